@@ -24,15 +24,19 @@ def investor_profiles(ledger: DataFrame) -> DataFrame:
 def segment_investors(ledger: DataFrame, segments: int = 5, seed: int = 1) -> DataFrame:
     """The profiles with a `segment` from 0, by k-means on standardised logarithms and shares."""
     profiles = materialize(investor_profiles(ledger))
+    undivided = profiles.withColumn("segment", F.lit(0))
     if profiles.isEmpty():
-        return profiles.withColumn("segment", F.lit(0))
+        return undivided
 
     logarithms = {"log_count": F.log("tx_count"), "log_amount": F.log("total_amount")}
     assembler = VectorAssembler(
         inputCols=[*logarithms, "sip_share", "redemption_share"], outputCol="unscaled"
     )
     points = assembler.transform(profiles.withColumns(logarithms))
-    scaler = StandardScaler(withMean=True, inputCol="unscaled", outputCol="features")
-    points = scaler.fit(points).transform(points)
+    scaler = StandardScaler(withMean=True, inputCol="unscaled", outputCol="features").fit(points)
+    if not any(scaler.std):
+        # All investors are alike, and MLlib's k-means fails on a single distinct point.
+        return undivided
+    points = scaler.transform(points)
     model = KMeans(k=segments, seed=seed, maxIter=30, tol=0.01, predictionCol="segment").fit(points)
     return model.transform(points).select(*profiles.columns, "segment")

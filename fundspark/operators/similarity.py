@@ -43,7 +43,7 @@ def tile_groups(vectors: DataFrame, members: DataFrame, block_size: int = BLOCK_
         F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("partner"),
     )
     tile = F.least("block", "partner") * F.col("blocks") + F.greatest("block", "partner")
-    return placed.select("group", tile.alias("tile"), "block", "member", "entries")
+    return placed.select("group", tile.alias("tile"), "block", "partner", "member", "entries")
 
 
 def _per_tile(tiles: DataFrame, compare: Callable[[pa.Table], pa.Table], schema: str) -> DataFrame:

@@ -27,8 +27,8 @@ def _unpack(table: pa.Table) -> Tile:
 
     # A tile of two blocks leaves the pairs inside each to that block's own tile.
     block = table["block"].to_numpy()
-    across = block[:, None] != block[None, :]
-    return Tile(table["member"].to_numpy(), values, np.triu(across | ~across.any(), k=1))
+    facing = table["partner"].to_numpy()[:, None] == block[None, :]
+    return Tile(table["member"].to_numpy(), values, np.triu(facing, k=1))
 
 
 def _two_pass_correlation(x: np.ndarray, y: np.ndarray) -> float:

@@ -5,11 +5,14 @@ WITH figures AS (
     UNION ALL BY NAME
     SELECT 'investor_transactions' AS table_name,
            (typeof(min(COLUMNS(*))), count(*), count(COLUMNS(*)))
-    FROM investor_transactions
+    FROM (SELECT * REPLACE (if(isfinite(annual_income_lakh), annual_income_lakh, NULL)
+                                AS annual_income_lakh)
+          FROM investor_transactions)
     UNION ALL BY NAME
     SELECT 'scheme_performance' AS table_name,
            (typeof(min(COLUMNS(*))), count(*), count(COLUMNS(*)))
-    FROM scheme_performance
+    FROM (SELECT * REPLACE (if(isfinite(aum_crore), aum_crore, NULL) AS aum_crore)
+          FROM scheme_performance)
 )
 SELECT table_name, column_name,
        CASE it[1] WHEN 'VARCHAR' THEN 'string' WHEN 'INTEGER' THEN 'int' ELSE lower(it[1]) END

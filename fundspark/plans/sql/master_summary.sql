@@ -1,14 +1,20 @@
 WITH firsts AS (
-    SELECT if(src_seq = min(src_seq) OVER (PARTITION BY COLUMNS(*)), COLUMNS(*), NULL)
-    FROM fund_master
+    SELECT role, value, min(src_seq) AS first_seen
+    FROM (SELECT * REPLACE (amfi_code::VARCHAR AS amfi_code) FROM fund_master)
+    UNPIVOT (value FOR role IN (fund_house, category, sub_category, risk_category, amfi_code))
+    GROUP BY role, value
 ),
 lists AS (
-    SELECT coalesce(list(COLUMNS(*)::VARCHAR ORDER BY src_seq) FILTER (COLUMNS(*) IS NOT NULL), [])
+    SELECT coalesce(list(value ORDER BY first_seen) FILTER (role = 'fund_house'), []) AS houses,
+           coalesce(list(value ORDER BY first_seen) FILTER (role = 'category'), []) AS categories,
+           coalesce(list(value ORDER BY first_seen) FILTER (role = 'sub_category'), []) AS styles,
+           coalesce(list(value ORDER BY first_seen) FILTER (role = 'risk_category'), []) AS grades,
+           coalesce(list(value ORDER BY first_seen) FILTER (role = 'amfi_code'), []) AS codes
     FROM firsts
 )
-SELECT len(src_seq) AS row_count, len(fund_house) AS unique_fund_houses,
-       fund_house[:10] AS fund_houses_sample, len(category) AS unique_categories,
-       category[:10] AS categories_sample, len(sub_category) AS unique_subcategories,
-       risk_category AS risk_grades, 'amfi_code' AS code_column, amfi_code[:10] AS sample_codes,
-       len(amfi_code) AS total_codes
+SELECT (SELECT count(*) FROM fund_master) AS row_count, len(houses) AS unique_fund_houses,
+       houses[:10] AS fund_houses_sample, len(categories) AS unique_categories,
+       categories[:10] AS categories_sample, len(styles) AS unique_subcategories,
+       grades AS risk_grades, 'amfi_code' AS code_column, codes[:10] AS sample_codes,
+       len(codes) AS total_codes
 FROM lists

@@ -1,11 +1,6 @@
 -- The terms that the queries beside this file are stated in, in DuckDB's dialect.
 -- Each query is appended to this WITH clause, and only the terms that it uses are evaluated.
 WITH
-patterns AS (
-    SELECT ' *[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)? *' AS number_pattern,
-           ' *(\d{3}[1-9]|\d\d[1-9]0|\d[1-9]00|[1-9]000)-\d\d-\d\d *' AS day_pattern
-),
-
 master AS (
     SELECT * REPLACE (
         if(isfinite(expense_ratio_pct), expense_ratio_pct, NULL) AS expense_ratio_pct,
@@ -22,10 +17,11 @@ funds AS (
 
 typed_nav AS (
     SELECT src_seq, amfi_code,
-           if(nav_date ~ day_pattern, try_cast(nav_date AS DATE), NULL) AS nav_date,
-           if(nav ~ number_pattern AND isfinite(try_cast(nav AS DOUBLE)),
+           if(nav_date ~ ' *\d{4}-\d\d-\d\d *' AND trim(nav_date) > '0001',
+              try_cast(nav_date AS DATE), NULL) AS nav_date,
+           if(nav ~ ' *[+-]?[\d.]+([eE][+-]?\d+)? *' AND isfinite(try_cast(nav AS DOUBLE)),
               try_cast(nav AS DOUBLE), NULL) AS nav
-    FROM nav_history, patterns
+    FROM nav_history
 ),
 observations AS (
     SELECT * FROM typed_nav
@@ -141,11 +137,11 @@ correlated_pairs AS (
 
 typed_performance AS (
     SELECT src_seq, amfi_code, scheme_name, fund_house, category, plan_type,
-           if(COLUMNS('_pct$|_ratio$|^alpha|^beta') ~ number_pattern
+           if(COLUMNS('_pct$|_ratio$|^alpha|^beta') ~ ' *[+-]?[\d.]+([eE][+-]?\d+)? *'
                   AND isfinite(try_cast(COLUMNS('_pct$|_ratio$|^alpha|^beta') AS DOUBLE)),
               try_cast(COLUMNS('_pct$|_ratio$|^alpha|^beta') AS DOUBLE), NULL),
            if(isfinite(aum_crore), aum_crore, NULL) AS aum_crore, morningstar_rating, risk_grade
-    FROM scheme_performance, patterns
+    FROM scheme_performance
 ),
 clean_performance AS (
     SELECT *,
@@ -188,15 +184,16 @@ scorecard AS (
 
 typed_transactions AS (
     SELECT src_seq, investor_id,
-           if(transaction_date ~ day_pattern, try_cast(transaction_date AS DATE), NULL)
-               AS transaction_date,
+           if(transaction_date ~ ' *\d{4}-\d\d-\d\d *' AND trim(transaction_date) > '0001',
+              try_cast(transaction_date AS DATE), NULL) AS transaction_date,
            amfi_code,
            CASE WHEN transaction_type IS NULL THEN NULL
                 WHEN regexp_matches(lower(transaction_type), 'sip') THEN 'SIP'
                 WHEN regexp_matches(lower(transaction_type), 'lump|one time|onet') THEN 'Lumpsum'
                 WHEN regexp_matches(lower(transaction_type), 'red') THEN 'Redemption'
                 ELSE 'Unknown' END AS transaction_type,
-           if(amount_inr ~ number_pattern AND isfinite(try_cast(amount_inr AS DOUBLE)),
+           if(amount_inr ~ ' *[+-]?[\d.]+([eE][+-]?\d+)? *'
+                  AND isfinite(try_cast(amount_inr AS DOUBLE)),
               try_cast(amount_inr AS DOUBLE), NULL) AS amount_inr,
            CASE WHEN regexp_matches(lower(kyc_status), 'verify|verified') THEN 'Verified'
                 WHEN regexp_matches(lower(kyc_status), 'pend') THEN 'Pending'
@@ -205,7 +202,7 @@ typed_transactions AS (
            state, city, city_tier, age_group, gender,
            if(isfinite(annual_income_lakh), annual_income_lakh, NULL) AS annual_income_lakh,
            payment_mode
-    FROM investor_transactions, patterns
+    FROM investor_transactions
 ),
 clean_transactions AS (
     FROM typed_transactions
@@ -263,8 +260,8 @@ holdings AS (
 inflows AS (
     SELECT category, try_cast(trim(inflow_month) || '-01' AS DATE) AS month,
            if(isfinite(net_inflow), net_inflow, NULL) AS net_inflow
-    FROM category_inflows, patterns
-    WHERE (trim(inflow_month) || '-01') ~ day_pattern AND month IS NOT NULL AND category IS NOT NULL
+    FROM category_inflows
+    WHERE inflow_month ~ ' *\d{4}-\d\d *' AND year(month) > 0 AND category IS NOT NULL
 ),
 
 responses AS (
@@ -278,9 +275,10 @@ quotes AS (
     SELECT fetch_id, position::INT AS position, amfi_code, fetched_at,
            if((record ->> 'date') ~ ' *\d\d-\d\d-\d{4} *',
               try_strptime(trim(record ->> 'date'), '%d-%m-%Y')::DATE, NULL) AS nav_date,
-           if((record ->> 'nav') ~ number_pattern AND isfinite(try_cast(record ->> 'nav' AS DOUBLE)),
+           if((record ->> 'nav') ~ ' *[+-]?[\d.]+([eE][+-]?\d+)? *'
+                  AND isfinite(try_cast(record ->> 'nav' AS DOUBLE)),
               try_cast(record ->> 'nav' AS DOUBLE), NULL) AS nav
     FROM (SELECT fetch_id, amfi_code, fetched_at, unnest(records) AS record,
                  generate_subscripts(records, 1) AS position
-          FROM responses), patterns
+          FROM responses)
 )
