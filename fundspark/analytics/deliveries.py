@@ -1,5 +1,6 @@
 """Checking and reading the CSV files that other offices deliver."""
 
+import re
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -7,7 +8,7 @@ from pyspark.sql import functions as F
 
 from fundspark.analytics.cleaning import TRANSACTION_COLUMNS, clean_transactions
 from fundspark.functions.parsing import to_day, to_number, to_whole_number
-from fundspark.operators.rows import aliased, evaluate_once, last_per_key, union_all
+from fundspark.operators.rows import aliased, evaluate_once, last_per_key, named, union_all
 from fundspark.sources.csv_text import file_records, open_files
 from fundspark.sources.schemas import DATASETS
 
@@ -76,6 +77,17 @@ def date_columns(landed: DataFrame) -> DataFrame:
     )
 
 
+def with_parsed_dates(table: DataFrame) -> DataFrame:
+    """Convert each text column named like a date, unless one of its values is no date."""
+    texts = [name for name, kind in table.dtypes if kind == "string"]
+    days = {name: to_day(named(name)) for name in texts if re.search(DATE_NAME, name.lower())}
+    if not days:
+        return table
+    failures = table.agg(*(F.count(named(name)) - F.count(day) for name, day in days.items()))
+    convertible = [name for name, failed in zip(days, failures.first()) if not failed]
+    return table.withColumns({name: days[name] for name in convertible})
+
+
 def _field(name: str) -> Column:
     """The record's field under the first header with this name; null if there is none."""
     return F.get("fields", (F.array_position("header", name) - 1).cast("int"))

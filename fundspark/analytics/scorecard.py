@@ -88,20 +88,20 @@ def scorecard(metrics: DataFrame, best_first: bool = False) -> DataFrame:
     return number_rows(scores, "position", order)
 
 
-def leaders(metrics: DataFrame, count: int = LEADERS, best_first: bool = False) -> DataFrame:
+def leaders(metrics: DataFrame, count: int = LEADERS, best_first: bool = False) -> list[int]:
     """The codes of the scorecard's first `count` funds, found without numbering the rest."""
     scores, order = _standing(metrics, best_first)
-    return scores.orderBy(*order).limit(count).select("amfi_code")
+    return [fund.amfi_code for fund in scores.orderBy(*order).take(count)]
 
 
 def levels_against_indices(
     observations: DataFrame,
-    chosen: DataFrame,
+    codes: Sequence[int],
     closes: DataFrame,
     indices: Sequence[str] = HEADLINE_INDICES,
     years: int = 3,
 ) -> DataFrame:
-    """Prices of the `chosen` funds and closes of the indices over the last years, not rebased."""
+    """Prices of the listed funds and closes of the indices over the last years, not rebased."""
     calendar = trading_calendar(observations)
     start = calendar.agg(F.add_months(F.max("nav_date"), -12 * years)).scalar()
 
@@ -113,7 +113,7 @@ def levels_against_indices(
             F.col(level).alias("level"),
         )
 
-    funds = observations.join(chosen, "amfi_code", "left_semi")
+    funds = observations.filter(F.col("amfi_code").isin(codes))
     aligned = align_indices(closes.filter(F.col("index_name").isin(*indices)), calendar)
     return (
         levels(funds, "fund", "amfi_code", "nav")

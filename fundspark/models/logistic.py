@@ -1,4 +1,4 @@
-"""Logistic regression over a mix of numeric and text columns."""
+"""Logistic regression over a mix of numeric and categorical columns."""
 
 from collections.abc import Sequence
 
@@ -11,14 +11,15 @@ _HASHED_FEATURES = 256
 
 
 def fit_logistic(
-    train: DataFrame, label: str, numbers: Sequence[str], texts: Sequence[str], ridge: float
+    train: DataFrame, label: str, numbers: Sequence[str], categories: Sequence[str], ridge: float
 ) -> PipelineModel:
-    """Fit labels 0, 1, ... on non-null `numbers` and on `texts`, which may be null.
+    """Fit labels 0, 1, ... on non-null `numbers` and on `categories`, which may be null.
 
-    Text values are hashed, so no vocabulary is collected and an unseen value does no harm.
+    Categories are hashed, so no vocabulary is collected and an unseen value does no harm.
     """
+    hasher = FeatureHasher(numFeatures=_HASHED_FEATURES, outputCol="hashed")
     stages = [
-        FeatureHasher(inputCols=list(texts), outputCol="hashed", numFeatures=_HASHED_FEATURES),
+        hasher.setParams(inputCols=list(categories), categoricalCols=list(categories)),
         VectorAssembler(inputCols=[*numbers, "hashed"], outputCol="features"),
         LogisticRegression(labelCol=label, regParam=ridge, maxIter=30, tol=1e-4),
     ]

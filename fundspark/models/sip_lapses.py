@@ -34,7 +34,7 @@ def _running_accounts(ledger: DataFrame, cutoffs: dict[str, date]) -> DataFrame:
     days_ago = F.datediff("cutoff", "transaction_date")
     known = days_ago >= 0
     paid, idle_days = F.count_if(known), F.min(F.when(known, days_ago))
-    recency = F.when(known, F.struct("transaction_date", "src_seq"))
+    arrival = F.when(known, F.col("src_seq"))
     months_open = F.max(F.when(known, days_ago)) / _DAYS_PER_MONTH + 1
     columns = {
         "running": idle_days < MAX_GAP_DAYS,
@@ -43,14 +43,14 @@ def _running_accounts(ledger: DataFrame, cutoffs: dict[str, date]) -> DataFrame:
         "regularity": F.least(paid / months_open, F.lit(1.0)),
         "overdue": (idle_days >= _LONGEST_MONTH).cast("int"),
         "log_amount": F.log(F.max(F.when(known, F.col("amount_inr")))),
-        "latest": F.max_by(F.struct(*_ATTRIBUTES), recency),
+        # A hash names the value as well as its text does, and spares the aggregate a sort.
+        **{name: F.max_by(F.hash(name), arrival) for name in _ATTRIBUTES},
     }
     return (
         payments.filter(days_ago >= -LAPSE_DAYS)
         .groupBy("split", "investor_id", "amfi_code")
         .agg(*aliased(columns))
         .filter("running")
-        .select("split", "investor_id", "amfi_code", "lapsed", *_NUMBERS, "latest.*")
     )
 
 

@@ -67,3 +67,13 @@ def is_small(rows: DataFrame) -> bool:
     """
     limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
     return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) <= limit
+
+
+def fan_out(rows: DataFrame) -> DataFrame:
+    """Deal a small input out to all cores before heavy work per row.
+
+    A few MB of compressed documents are one file split, and a large input has splits enough.
+    """
+    if rows.isStreaming or not is_small(rows):
+        return rows
+    return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism)

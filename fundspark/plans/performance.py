@@ -154,9 +154,8 @@ def top_funds_vs_benchmark(
 def tracking_error(spark: SparkSession, data_dir: str, best_first: bool = False) -> DataFrame:
     """Measure how far each fund strays from the market index, marking the scorecard's first five."""
     metrics = materialize(fund_metrics(spark, data_dir))
-    first = scorecard.leaders(metrics, best_first=best_first).agg(F.collect_list("amfi_code"))
-    top_five = F.array_contains(first.scalar(), F.col("amfi_code")).alias("top_five")
-    return metrics.select("amfi_code", "pair_count", "tracking_error", top_five)
+    top_five = F.col("amfi_code").isin(scorecard.leaders(metrics, best_first=best_first))
+    return metrics.select("amfi_code", "pair_count", "tracking_error", top_five.alias("top_five"))
 
 
 def peer_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -79,6 +79,26 @@ def top_tx_dates(spark: SparkSession, data_dir: str, count: int = 5) -> DataFram
     return reports.top_tx_dates(open_mart(spark, data_dir), count)
 
 
+def industry_aum_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give the assets of all fund houses together on each reporting date."""
+    return reports.industry_aum_trend(open_mart(spark, data_dir))
+
+
+def risk_return_points(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Set each fund's supplied three-year return against its volatility and size."""
+    return reports.risk_return_points(open_mart(spark, data_dir))
+
+
+def top_states_by_amount(spark: SparkSession, data_dir: str, count: int = 15) -> DataFrame:
+    """List the states in which the most money moved."""
+    return reports.top_states_by_amount(open_mart(spark, data_dir), count)
+
+
+def monthly_sip_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give the SIP total of each month."""
+    return reports.monthly_sip_trend(open_mart(spark, data_dir))
+
+
 def dashboard_refresh(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Save the data of the four dashboard pages as CSV, and return all their points."""
     mart, folder = open_mart(spark, data_dir), f"{output_folder(spark, out_dir)}/dashboard"

@@ -11,7 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
-from fundspark.operators.rows import last_per_key
+from fundspark.operators.joins import join_back
+from fundspark.operators.rows import is_small, last_per_key
 from fundspark.sources.folders import exists, numbered_folders, write_marker
 
 _BATCH = "_batch"
@@ -56,6 +57,10 @@ class AppendTable:
         """The rows that one finished batch has stored."""
         return self._scan([batch]).drop(_BATCH)
 
+    def read_before(self, batch: int) -> DataFrame:
+        """The rows that the batches before `batch` have stored."""
+        return self._scan([it for it in self._live_batches() if it < batch]).drop(_BATCH)
+
     def _store(self, rows: DataFrame, batch: int, marker: str = _CHANGES_MARKER) -> None:
         rows.write.parquet(self._folder(batch), mode="overwrite")
         write_marker(self.spark, f"{self._folder(batch)}/{marker}")
@@ -110,15 +115,23 @@ class UpsertTable(AppendTable):
 
     def read(self) -> DataFrame:
         """The current row of every key."""
-        batches = self._live_batches()
-        rows = self._scan(batches)
-        current = last_per_key(rows, self.key, _BATCH) if len(batches) > 1 else rows
-        return current.select(*self.schema.names)
+        return self._current(self._live_batches()).select(*self.schema.names)
 
     def versions(self) -> DataFrame:
         """The current rows together with some replaced ones, which takes no shuffle."""
         return super().read()
 
+    def _current(self, batches: Sequence[int]) -> DataFrame:
+        if len(batches) < 2:
+            return self._scan(batches)
+        changes, oldest = self._scan(batches[:-1]), self._scan(batches[-1:])
+        if not is_small(changes) or is_small(oldest):
+            return last_per_key(self._scan(batches), self.key, _BATCH)
+        # Few changes to a large table: its other rows pass through without a shuffle.
+        changed_keys = F.broadcast(changes.select(*self.key))
+        unchanged = join_back(oldest, changed_keys, self.key, "left_anti")
+        return unchanged.unionByName(last_per_key(changes, self.key, _BATCH))
+
     def _store(self, rows: DataFrame, batch: int, marker: str = _CHANGES_MARKER) -> None:
         batches = self._live_batches()
         if len(batches) >= self.snapshot_every:

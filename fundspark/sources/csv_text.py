@@ -8,7 +8,7 @@ with patterns. They are possessive throughout: matching is linear and uses no st
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fundspark.operators.rows import evaluate_once
+from fundspark.operators.rows import evaluate_once, fan_out
 from fundspark.sources.schemas import NULL_TEXTS
 
 _QUOTED = r'"(?:[^"]++|"")*+"'
@@ -39,7 +39,7 @@ def open_files(files: DataFrame) -> DataFrame:
     """
     text, lines = F.col("file_text"), F.col("_lines")
     split = evaluate_once(
-        files.withColumn("file_text", F.regexp_replace(text, _BYTE_ORDER_MARK, "")),
+        fan_out(files).withColumn("file_text", F.regexp_replace(text, _BYTE_ORDER_MARK, "")),
         _lines=F.regexp_extract_all(text, F.lit(_RECORD)),
         _closed=text.rlike(_ALL_QUOTES_CLOSED),
     )

@@ -43,11 +43,14 @@ def materialize(rows: DataFrame) -> DataFrame:
     """Compute `rows` once into the shared space and read them from there.
 
     This cuts the lineage in a way that survives the loss of executors. Unlike a checkpoint, the
-    copy is columnar and has a known size, so later steps prune it and plan their joins well.
+    copy is columnar and has a known size, so later steps prune it and plan their joins well. It
+    lies in a folder made for it alone, which is removed when the application ends.
     """
     spark = rows.sparkSession
     path = work_folder(spark)
     rows.write.parquet(path)
+    file_system, location = _locate(spark, path)
+    file_system.deleteOnExit(location)
     return spark.read.schema(rows.schema).parquet(path)
 
 

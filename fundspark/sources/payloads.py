@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fundspark.functions.parsing import day_first_to_day, to_number
-from fundspark.operators.rows import evaluate_once
+from fundspark.operators.rows import evaluate_once, fan_out
 
 _FIRST_HTTP_ERROR = 400
 
@@ -28,7 +28,7 @@ def parse_responses(responses: DataFrame) -> DataFrame:
     wrapped = F.concat(F.lit(_ENVELOPE_START), "payload", F.lit(_ENVELOPE_END))
     successful = F.when(F.col("http_status") < _FIRST_HTTP_ERROR, wrapped)
     parsed = evaluate_once(
-        responses, payload=F.from_json(successful, _ENVELOPE_SCHEMA, _STRICT_JSON)
+        fan_out(responses), payload=F.from_json(successful, _ENVELOPE_SCHEMA, _STRICT_JSON)
     )
     body = F.get("payload.body", 0)
     answered = (

@@ -4,12 +4,15 @@ Each job resumes when it is given the same `out_dir` again. It works off the bac
 its stored result, or keeps following the input if `every` names an interval.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fundspark.analytics import cleaning, flows, investors
 from fundspark.operators.joins import lookup
 from fundspark.operators.rows import aliased, union_all
+from fundspark.session import run_together
 from fundspark.sources.batch_tables import AppendTable
 from fundspark.sources.folders import materialize, output_folder
 from fundspark.sources.raw import RawData
@@ -18,6 +21,7 @@ from fundspark.warehouse import star
 from fundspark.warehouse.mart import RawMart
 
 _LEDGER = "investor_transactions"
+_VALIDATED = ("src_seq", "transaction_date", "amfi_code", "transaction_type", "amount_inr")
 
 
 def sort_transactions(rows: DataFrame, fund_ids: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -45,10 +49,13 @@ def stream_transactions_load(
 
     def load(rows: DataFrame, batch: int) -> None:
         accepted, refused = sort_transactions(rows, fund_ids)
-        loaded.write(accepted, batch)
-        quarantine.write(refused, batch)
+        writes = {
+            "loaded": partial(loaded.write, accepted, batch),
+            "quarantine": partial(quarantine.write, refused, batch),
+        }
+        run_together(spark, writes)
 
-    run_stream(stream, load, quarantine, folder, every)
+    run_stream(stream, load, folder, every)
     shown = ["fund_id", "transaction_date", "transaction_type", "amount_inr", "kyc_status"]
     return union_all(
         loaded.read().select("src_seq", F.lit("loaded").alias("outcome"), *shown),
@@ -61,7 +68,7 @@ def stream_daily_flows(
 ) -> DataFrame:
     """Keep the daily transaction totals per fund category current, late rows included."""
     raw, folder = RawData(spark, data_dir), f"{output_folder(spark, out_dir)}/daily_flows"
-    ledger = RawMart(raw).as_ledger(read_stream(raw, _LEDGER, folder), "category")
+    ledger = RawMart(raw).as_ledger(read_stream(raw, _LEDGER, folder, _VALIDATED), "category")
     key = ["transaction_date", "category"]
     totals = ledger.groupBy(*key).agg(*flows.volume(), *aliased(flows.type_totals()))
     return keep_current(totals, key, folder, every)
@@ -72,5 +79,5 @@ def stream_sip_continuity(
 ) -> DataFrame:
     """Keep every SIP investor's status current: NEW, ACTIVE, or AT_RISK of lapsing."""
     raw, folder = RawData(spark, data_dir), f"{output_folder(spark, out_dir)}/sip_continuity"
-    ledger = RawMart(raw).as_ledger(read_stream(raw, _LEDGER, folder))
+    ledger = RawMart(raw).as_ledger(read_stream(raw, _LEDGER, folder, [*_VALIDATED, "investor_id"]))
     return keep_current(investors.sip_rhythm(ledger), ["investor_id"], folder, every)

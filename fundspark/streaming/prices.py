@@ -8,13 +8,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fundspark.analytics.cleaning import valid_nav
-from fundspark.operators.rows import first_per_key
+from fundspark.operators.rows import first_per_key, union_all
 from fundspark.sources.batch_tables import AppendTable, UpsertTable
-from fundspark.sources.folders import output_folder
+from fundspark.sources.folders import materialize, output_folder
 from fundspark.sources.payloads import best_quotes
 from fundspark.sources.raw import RawData
 from fundspark.streaming.runner import keep_current, read_stream, run_stream
 
+_FUND_DAY = ["amfi_code", "nav_date"]
+
 
 def stream_latest_nav(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, every: str | None = None
@@ -26,21 +28,61 @@ def stream_latest_nav(
     return board.select("amfi_code", "nav_date", "nav", "fetch_id")
 
 
-def distance_from_peak(observations: DataFrame, alert_below: float) -> DataFrame:
-    """Per fund: its latest and highest price, the fall between them and whether that is deep."""
-    latest, peak = F.max_by("nav", "nav_date"), F.max("nav")
+def _as_summaries(observations: DataFrame) -> DataFrame:
+    """Each observation as the summary of a one-day history."""
+    sources = {"date": "nav_date", "nav": "nav"}
+    points = (
+        F.col(source).alias(f"{point}_{part}")
+        for point in ("latest", "peak")
+        for part, source in sources.items()
+    )
+    return observations.select("amfi_code", F.lit(1).alias("obs_count"), *points)
+
+
+def _merge_summaries(summaries: DataFrame, alert_below: float) -> DataFrame:
+    """One summary per fund from summaries of different days."""
+    latest, peak = F.max_by("latest_nav", "latest_date"), F.max("peak_nav")
     drawdown = latest / peak - 1
-    return observations.groupBy("amfi_code").agg(
-        F.count("*").alias("obs_count"),
-        F.max("nav_date").alias("latest_date"),
+    return summaries.groupBy("amfi_code").agg(
+        F.sum("obs_count").alias("obs_count"),
+        F.max("latest_date").alias("latest_date"),
         latest.alias("latest_nav"),
-        F.min_by("nav_date", F.struct(-F.col("nav"), "nav_date")).alias("peak_date"),
+        F.min_by("peak_date", F.struct(-F.col("peak_nav"), "peak_date")).alias("peak_date"),
         peak.alias("peak_nav"),
         drawdown.alias("drawdown"),
         (drawdown < alert_below).alias("alert"),
     )
 
 
+def _changed_days(prices: AppendTable, batch: int) -> DataFrame:
+    """The days whose winning price is in this batch; `restated` if another had won before."""
+    arrived = prices.read_batch(batch)
+    rivals = prices.read_before(batch).join(arrived.select(*_FUND_DAY).distinct(), _FUND_DAY)
+    days = (
+        arrived.withColumn("earlier", F.lit(False))
+        .unionByName(rivals.withColumn("earlier", F.lit(True)))
+        .groupBy(*_FUND_DAY)
+        .agg(
+            F.min_by("nav", "src_seq").alias("nav"),
+            F.min_by("earlier", "src_seq").alias("unchanged"),
+            F.bool_or("earlier").alias("restated"),
+        )
+    )
+    return days.filter(~F.col("unchanged"))
+
+
+def _summaries_to_merge(monitor: UpsertTable, prices: AppendTable, batch: int) -> DataFrame:
+    """New days add to a fund's stored summary; a fund with a restated day starts from scratch."""
+    days = materialize(_changed_days(prices, batch))
+    stored = monitor.read().join(days, "amfi_code", "left_semi")
+    summaries = union_all(stored, _as_summaries(days))
+    restated = days.filter("restated")
+    if restated.isEmpty():
+        return summaries
+    histories = first_per_key(prices.read(), _FUND_DAY).join(restated, "amfi_code", "left_semi")
+    return union_all(summaries.join(restated, "amfi_code", "left_anti"), _as_summaries(histories))
+
+
 def stream_drawdown_monitor(
     spark: SparkSession,
     data_dir: str,
@@ -51,20 +93,18 @@ def stream_drawdown_monitor(
     """Keep each fund's distance below its all-time peak current, with an alert for deep falls.
 
     A row that arrives late may displace the very price that was the peak, so a running maximum
-    won't do. The valid prices are kept in a table, and the funds of a batch are recomputed from it.
+    alone won't do: the valid prices are kept in a table too.
     """
     raw, folder = RawData(spark, data_dir), f"{output_folder(spark, out_dir)}/drawdown_monitor"
     stream = valid_nav(read_stream(raw, "nav_history", folder))
     prices = AppendTable(spark, f"{folder}/prices", stream.schema)
-    schema = distance_from_peak(stream, alert_below).schema
+    schema = _merge_summaries(_as_summaries(stream), alert_below).schema
     monitor = UpsertTable(spark, f"{folder}/table", schema, ["amfi_code"])
 
     def update(rows: DataFrame, batch: int) -> None:
         prices.write(rows, batch)
-        touched = prices.read_batch(batch).select("amfi_code").distinct()
-        history = prices.read().join(touched, "amfi_code", "left_semi")
-        observations = first_per_key(history, ["amfi_code", "nav_date"])
-        monitor.write(distance_from_peak(observations, alert_below), batch)
+        summaries = _summaries_to_merge(monitor, prices, batch)
+        monitor.write(_merge_summaries(summaries, alert_below), batch)
 
-    run_stream(stream, update, monitor, folder, every)
+    run_stream(stream, update, folder, every)
     return monitor.read()

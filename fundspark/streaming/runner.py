@@ -1,64 +1,60 @@
 """Reading a raw input as a stream, and feeding a stream into batch tables exactly once."""
 
 import math
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 
-from fundspark.sources.batch_tables import AppendTable, UpsertTable
+from fundspark.sources.batch_tables import UpsertTable
 from fundspark.sources.folders import exists, is_folder, write_marker
 from fundspark.sources.raw import RawData, without_nan
-from fundspark.sources.schemas import INPUTS
 
+# Below this many rows, another file costs more than the task that could read it saves.
+_SMALLEST_PART = 30_000
 
-def read_stream(raw: RawData, name: str, folder: str, batches: int = 3) -> DataFrame:
-    """The input as a stream whose backlog arrives in about `batches` micro-batches.
+
+def read_stream(
+    raw: RawData, name: str, folder: str, columns: Sequence[str] = ("*",), batches: int = 3
+) -> DataFrame:
+    """Columns of an input as a stream whose backlog arrives in about `batches` micro-batches.
 
     A folder of Parquet files is followed where it is, and files added later are picked up. A
     single file can't be followed, so it is first cut into parts under `folder`.
     """
-    path = raw.path(name)
+    rows, path = raw[name].select(*columns), raw.path(name)
     if path.endswith(".csv") or not is_folder(raw.spark, path):
-        path = _cut_into_parts(raw, name, f"{folder}/backlog", batches)
-    schema = INPUTS[name].schema
-    files = len(raw.spark.read.schema(schema).parquet(path).inputFiles())
-    reader = raw.spark.readStream.option("maxFilesPerTrigger", max(files // batches, 1))
-    return without_nan(reader.schema(schema).parquet(path))
+        path = _cut_into_parts(rows, f"{folder}/backlog", batches)
+    files = len(raw.spark.read.schema(rows.schema).parquet(path).inputFiles())
+    reader = raw.spark.readStream.option("maxFilesPerTrigger", max(math.ceil(files / batches), 1))
+    return without_nan(reader.schema(rows.schema).parquet(path))
 
 
-def _cut_into_parts(raw: RawData, name: str, path: str, parts: int) -> str:
+def _cut_into_parts(rows: DataFrame, path: str, batches: int) -> str:
+    spark = rows.sparkSession
     # A resumed stream must meet the same files again, so a finished cut is never repeated.
-    if not exists(raw.spark, f"{path}/_CUT"):
-        rows = raw[name]
-        writer = rows.write.option("maxRecordsPerFile", math.ceil(rows.count() / parts))
+    if not exists(spark, f"{path}/_CUT"):
+        per_batch = math.ceil(rows.count() / batches)
+        per_task = max(math.ceil(per_batch / spark.sparkContext.defaultParallelism), _SMALLEST_PART)
+        writer = rows.write.option("maxRecordsPerFile", min(per_task, per_batch))
         writer.parquet(path, mode="overwrite")
-        write_marker(raw.spark, f"{path}/_CUT")
+        write_marker(spark, f"{path}/_CUT")
     return path
 
 
 def run_stream(
     stream: DataFrame,
     apply_batch: Callable[[DataFrame, int], None],
-    last_written: AppendTable,
     folder: str,
     every: str | None = None,
 ) -> None:
     """Pass each micro-batch to `apply_batch`, resuming from the progress kept under `folder`.
 
-    After a stop Spark offers the unfinished batch again. It is skipped if it has reached
-    `last_written`, the table that `apply_batch` writes last. The call returns when the backlog is
-    done, or, with an interval such as `every="1 minute"`, runs until the query is stopped.
+    After a stop Spark offers the unfinished batch again under the same number, which is what
+    batch tables need to store it once. The call returns when the backlog is done, or, with an
+    interval such as `every="1 minute"`, runs until the query is stopped.
     """
-
-    def apply_once(rows: DataFrame, batch: int) -> None:
-        if last_written.has_batch(batch):
-            # An aggregate commits its state only when its rows are read.
-            rows.write.format("noop").mode("overwrite").save()
-        else:
-            apply_batch(rows, batch)
-
     trigger = {"processingTime": every} if every else {"availableNow": True}
-    writer = stream.writeStream.outputMode("update").foreachBatch(apply_once).trigger(**trigger)
+    writer = stream.writeStream.outputMode("update").foreachBatch(apply_batch).trigger(**trigger)
     query = writer.option("checkpointLocation", f"{folder}/progress").start()
     try:
         query.awaitTermination()
@@ -75,5 +71,13 @@ def keep_current(
     so no larger than the table.
     """
     table = UpsertTable(aggregate.sparkSession, f"{folder}/table", aggregate.schema, key)
-    run_stream(aggregate, table.write, table, folder, every)
+
+    def upsert(changed: DataFrame, batch: int) -> None:
+        if table.has_batch(batch):
+            # An aggregate commits its state only when its rows are read.
+            changed.write.format("noop").mode("overwrite").save()
+        else:
+            table.write(changed, batch)
+
+    run_stream(aggregate, upsert, folder, every)
     return table.read()

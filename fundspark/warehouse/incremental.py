@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from fundspark.analytics.cleaning import valid_nav, with_code
 from fundspark.operators.joins import join_back
 from fundspark.operators.ordering import number_by_key
-from fundspark.operators.rows import first_per_key, last_per_key, union_all, with_missing_columns
+from fundspark.operators.rows import first_per_key, union_all, with_missing_columns
 from fundspark.operators.series import expand_steps, with_last_step
 from fundspark.sources.batch_tables import UpsertTable
 from fundspark.sources.folders import materialize
@@ -112,20 +112,37 @@ def daily_nav_table(spark: SparkSession, folder: str) -> UpsertTable:
 
 def merge_nav_rows(table: UpsertTable, nav_rows: DataFrame, batch: int) -> None:
     """Add raw price rows, rewriting only the stretches of days next to a new observation."""
-    # An observed day is never replaced, so any stored version of it is the current one.
-    known = table.versions().filter(F.col("nav_date") == F.col("observed_date"))
-    known = known.join(nav_rows.select("amfi_code").distinct(), "amfi_code", "left_semi")
-    known = known.drop("observed_date").withColumn("src_seq", F.lit(_BEFORE_ANY_ROW))
-    observations = first_per_key(union_all(known, valid_nav(nav_rows)), _FUND_DAY)
+    arrived = valid_nav(nav_rows).withColumns({"is_new": F.lit(True), "slot": F.col("nav_date")})
+    if table.last_batch() is not None:
+        arrived = union_all(arrived, _stored_observations(table, arrived))
+    observations = first_per_key(arrived, ["amfi_code", "slot"])
 
-    is_new = F.col("src_seq") != _BEFORE_ANY_ROW
     timeline = Window.partitionBy("amfi_code").orderBy("nav_date")
     spans = with_last_step(observations, "amfi_code", "nav_date").withColumn(
-        "changed", is_new | F.lead(is_new).over(timeline)
+        "changed", F.col("is_new") | F.lead("is_new").over(timeline)
     )
     table.write(expand_steps(spans.filter("changed"), "nav_date", "observed_date"), batch)
 
 
+def _stored_observations(table: UpsertTable, arrived: DataFrame) -> DataFrame:
+    """The stored observations of the arriving funds, with a `src_seq` that beats any arrival.
+
+    Of a fund's history before its earliest arrival only the last observation matters. All of it
+    competes for one `slot`, that of the eve, and so collapses before the shuffle.
+    """
+    eves = materialize(arrived.groupBy("amfi_code").agg((F.min("nav_date") - 1).alias("eve")))
+    # An observed day is never replaced, so any stored version of it is the current one.
+    observed = table.versions().filter(F.col("nav_date") == F.col("observed_date"))
+    slot = F.greatest("nav_date", "eve")
+    return observed.join(eves, "amfi_code").select(
+        *_FUND_DAY,
+        "nav",
+        F.lit(False).alias("is_new"),
+        slot.alias("slot"),
+        (F.datediff(slot, "nav_date") + _BEFORE_ANY_ROW).alias("src_seq"),
+    )
+
+
 def merged_prices_table(spark: SparkSession, folder: str) -> UpsertTable:
     """Prices per fund and day: the `history_nav` first stored, and the `nav` after downloads."""
     return UpsertTable(spark, f"{folder}/merged_prices", _MERGED_PRICES, _FUND_DAY)
@@ -139,13 +156,17 @@ def seed_prices(table: UpsertTable, observations: DataFrame) -> None:
 
 def merge_responses(table: UpsertTable, responses: DataFrame) -> None:
     """Add downloaded prices. The latest request wins a day, in whatever order they are merged."""
-    request = F.struct("fetched_at", "fetch_id")
-    versions = table.versions().select(*_FUND_DAY, "history_nav", request.alias("stored_request"))
-    compared = best_quotes(responses, *_FUND_DAY).join(versions, _FUND_DAY, "left")
-    # Requests only ever move forward, so a day's current row is its version with the latest.
-    current = last_per_key(compared.withColumn("age", F.struct("stored_request")), _FUND_DAY, "age")
-    newer = F.col("stored_request").isNull() | (request > F.col("stored_request"))
-    table.write(current.filter(newer), table.next_batch())
+    quotes = materialize(best_quotes(responses, *_FUND_DAY))
+    rivals = table.versions().join(quotes, _FUND_DAY, "left_semi").withColumn("stored", F.lit(True))
+    # On the same request the stored row wins, and so a repeated response changes nothing.
+    winner = F.max(F.struct("fetched_at", "fetch_id", "stored", "nav"))
+    days = (
+        union_all(quotes, rivals)
+        .groupBy(*_FUND_DAY)
+        .agg(winner.alias("winner"), F.max("history_nav").alias("history_nav"))
+        .select("*", "winner.*")
+    )
+    table.write(days.filter(F.col("stored").isNull()), table.next_batch())
 
 
 def merged_prices(table: UpsertTable) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from collections.abc import Mapping
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fundspark.analytics.cleaning import clean_transactions, fund_lives, valid_nav, with_code
@@ -29,82 +29,68 @@ class KeyViolation(Exception):
     """The loaded tables break a key, so they are not published."""
 
 
-def _stacked(checks: Mapping[str, DataFrame]) -> DataFrame:
-    """The rows of several constraints under their names, so that one job checks them all."""
+def _report(checks: Mapping[str, DataFrame]) -> DataFrame:
+    """Add up each constraint's `(checked, violations)` rows; one over no rows has zeros."""
+    totals = "coalesce(sum(checked), 0) AS checked", "coalesce(sum(violations), 0) AS violations"
     return union_all(
-        *(rows.withColumn("constraint_name", F.lit(name)) for name, rows in checks.items())
+        *(
+            rows.selectExpr(*totals).select(F.lit(name).alias("constraint_name"), "*")
+            for name, rows in checks.items()
+        )
     )
 
 
-def _totals(groups: DataFrame, names: list[str]) -> DataFrame:
-    """Add up `checked` and `violations` per constraint; one over no rows has zeros."""
-    listed = groups.sparkSession.range(1).select(F.explode(F.lit(names)).alias("constraint_name"))
-    totals = (F.zeroifnull(F.sum(name)).alias(name) for name in ("checked", "violations"))
-    return union_all(groups, listed).groupBy("constraint_name").agg(*totals)
+def _each_row(rows: DataFrame, broken: str) -> DataFrame:
+    return rows.selectExpr("1 AS checked", f"int({broken}) AS violations")
 
 
-def _keys(rows: DataFrame, key: Column | str, weight: str | None = None) -> DataFrame:
-    return rows.select(key, weight or F.lit(1)).toDF("key", "weight")
+def _orphans(counts: DataFrame, parents: DataFrame, key: str) -> DataFrame:
+    """Counting rows per key first leaves one row per key to join, however hot the key is."""
+    known = parents.selectExpr(key, "true AS known").distinct()
+    matched = counts.join(known, key, "left")
+    return matched.selectExpr("count AS checked", "if(known, 0, count) AS violations")
 
 
-def _per_key(checks: Mapping[str, DataFrame]) -> DataFrame:
-    return _stacked(checks).groupBy("constraint_name", "key").agg(F.sum("weight").alias("checked"))
-
-
-def _orphans(checks: Mapping[str, DataFrame], parents: DataFrame) -> DataFrame:
-    known = parents.toDF("key").distinct().withColumn("known", F.lit(True))
-    violations = F.when(F.col("known"), 0).otherwise(F.col("checked"))
-    matched = _per_key(checks).join(known, "key", "left")
-    return matched.select("constraint_name", "checked", violations.alias("violations"))
-
-
-def _repeated_ids(checks: Mapping[str, DataFrame]) -> DataFrame:
+def _repeated_ids(table: DataFrame, key: str) -> DataFrame:
     """Ids are dense, so 64 of them share one bit mask and the shuffle is 64 times smaller."""
-    distinct = F.zeroifnull(F.bit_count(F.bit_or(F.expr("shiftleft(1L, int(key & 63))"))))
-    words = _stacked(checks).groupBy("constraint_name", F.shiftright("key", 6).alias("word"))
-    rows = F.count("*")
-    return words.agg(rows.alias("checked"), (rows - distinct).alias("violations")).drop("word")
+    distinct = F.expr(f"coalesce(bit_count(bit_or(shiftleft(1L, int({key} & 63)))), 0)")
+    words, rows = table.groupBy(F.shiftright(key, 6)), F.count("*")
+    return words.agg(rows.alias("checked"), (rows - distinct).alias("violations"))
 
 
-def _repeated_values(checks: Mapping[str, DataFrame]) -> DataFrame:
-    allowed = F.col("key").isNotNull().cast("int")
-    return _per_key(checks).withColumn("violations", F.col("checked") - allowed).drop("key")
+def _repeated_values(table: DataFrame, key: str) -> DataFrame:
+    counts = table.groupBy(key).count()
+    return counts.selectExpr("count AS checked", f"count - int({key} IS NOT NULL) AS violations")
 
 
 def check_keys(tables: Mapping[str, DataFrame]) -> DataFrame:
     """Rows `checked` and `violations` for each primary, unique and foreign key of the star."""
-    primary = {
-        f"{name}.{key} is the primary key": _keys(tables[name], key)
-        for name, key in PRIMARY_KEYS.items()
-    }
-    unique = {
-        f"{name}.{key} is unique": _keys(tables[name], F.col(key).cast("string"))
-        for name, key in UNIQUE_KEYS.items()
-    }
-    names, groups = [*primary, *unique], [_repeated_ids(primary), _repeated_values(unique)]
+    checks = {}
+    for name, key in PRIMARY_KEYS.items():
+        checks[f"{name}.{key} is the primary key"] = _repeated_ids(tables[name], key)
+    for name, key in UNIQUE_KEYS.items():
+        checks[f"{name}.{key} is unique"] = _repeated_values(tables[name], key)
     for parent, children in FOREIGN_KEYS.items():
         key = PRIMARY_KEYS[parent]
-        foreign = {f"{name}.{key} is in {parent}": _keys(tables[name], key) for name in children}
-        names.extend(foreign)
-        groups.append(_orphans(foreign, tables[parent].select(key)))
-    return _totals(union_all(*groups), names)
+        for name in children:
+            counts = tables[name].groupBy(key).count()
+            checks[f"{name}.{key} is in {parent}"] = _orphans(counts, tables[parent], key)
+    return _report(checks)
 
 
 def check_raw_keys(raw: RawData) -> DataFrame:
     """What would break the star's keys if the load didn't resolve conflicts and drop orphans."""
-    master = with_code(raw["fund_master"])
-    fund_keys = {
-        "nav_fund": _keys(fund_lives(valid_nav(raw["nav_history"])), "amfi_code", weight="days"),
-        "transactions_fund": _keys(clean_transactions(raw["investor_transactions"]), "amfi_code"),
-        "performance_fund": _keys(raw["scheme_performance"], "amfi_code"),
-    }
-    versions = master.drop("src_seq").distinct().groupBy("amfi_code").count()
-    row_checks = {
-        "fund_code_unique": versions.select((F.col("count") > 1).alias("broken")),
-        "aum_date": raw["aum_by_fund_house"].select(F.col("aum_date").isNull().alias("broken")),
+    code, master = "amfi_code", with_code(raw["fund_master"])
+    per_fund = {
+        "nav_fund": fund_lives(valid_nav(raw["nav_history"])).withColumnRenamed("days", "count"),
+        "transactions_fund": clean_transactions(raw["investor_transactions"]).groupBy(code).count(),
+        "performance_fund": raw["scheme_performance"].groupBy(code).count(),
     }
-    rows = _stacked(row_checks).withColumns(
-        {"checked": F.lit(1), "violations": F.col("broken").cast("int")}
+    versions = master.drop("src_seq").distinct().groupBy(code).count()
+    return _report(
+        {
+            "fund_code_unique": _each_row(versions, broken="count > 1"),
+            **{name: _orphans(counts, master, code) for name, counts in per_fund.items()},
+            "aum_date": _each_row(raw["aum_by_fund_house"], broken="aum_date IS NULL"),
+        }
     )
-    groups = union_all(_orphans(fund_keys, master.select("amfi_code")), rows)
-    return _totals(groups, [*fund_keys, *row_checks])

@@ -16,7 +16,7 @@ from fundspark.analytics import cleaning
 from fundspark.functions.exact import exact_sum
 from fundspark.operators.rows import union_all
 from fundspark.session import run_together
-from fundspark.sources.folders import exists, numbered_folders, write_marker
+from fundspark.sources.folders import exists, materialize, numbered_folders, write_marker
 from fundspark.sources.raw import RawData
 from fundspark.sources.sinks import save_csv, save_table, set_aside
 from fundspark.warehouse import star
@@ -61,6 +61,11 @@ class StarLoader:
         """The cleaned performance rows, orphans included."""
         return cleaning.clean_performance(self.raw.as_stored("scheme_performance"))
 
+    @cached_property
+    def _coverage(self) -> DataFrame:
+        reports = self.raw["aum_by_fund_house"]
+        return materialize(star.date_coverage(self.observations, self.transactions, reports))
+
     def table(self, name: str) -> DataFrame:
         """The stored table. A fact first writes the dimensions that it refers to."""
         if name not in self._written:
@@ -98,8 +103,7 @@ class StarLoader:
                 set_aside(star.conflicting_master_rows(master), self.folder, "fund_master")
                 return star.dim_fund(master)
             case "dim_date":
-                reports = self.raw["aum_by_fund_house"]
-                return star.dim_date(self.observations, self.transactions, reports)
+                return star.dim_date(self._coverage)
             case "fact_nav":
                 return star.fact_nav(self.observations, *self._dimensions().values())
             case "fact_transactions":
@@ -113,14 +117,12 @@ class StarLoader:
         raise ValueError(f"The star schema has no table {name}")
 
     def _count_source(self, name: str) -> DataFrame:
-        if name == "fact_nav":
-            return cleaning.fund_lives(self.observations).agg(F.zeroifnull(F.sum("days")))
+        if name in star.DATED_FACTS:
+            return self._coverage.agg(F.zeroifnull(F.sum(name)))
         sources = {
             "dim_fund": lambda: self.raw["fund_master"],
             "dim_date": lambda: self.table("dim_date"),
-            "fact_transactions": lambda: self.transactions,
             "fact_performance": lambda: self.performance,
-            "fact_aum": lambda: self.raw["aum_by_fund_house"],
         }
         return sources[name]().agg(F.count("*"))
 

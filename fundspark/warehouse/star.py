@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from fundspark.analytics.cleaning import fill_calendar, fund_lives, master_funds, with_code
 from fundspark.operators.joins import join_back, lookup
 from fundspark.operators.ordering import accumulate, key_blocks, number_by_key, sum_before
-from fundspark.operators.rows import with_missing_columns
+from fundspark.operators.rows import union_all, with_missing_columns
 from fundspark.sources.schemas import DATASETS, column_types
 
 SCHEMAS = {
@@ -32,6 +32,7 @@ SCHEMAS = {
 
 # The two large facts repeat their date's year, and are stored in one partition per year.
 PARTITION_COLUMNS = {"fact_nav": "year", "fact_transactions": "year"}
+DATED_FACTS = ("fact_nav", "fact_transactions", "fact_aum")
 
 FUND_ATTRIBUTES = tuple(
     name for name in DATASETS["fund_master"].types if name not in ("src_seq", "amfi_code")
@@ -68,20 +69,30 @@ def conflicting_master_rows(fund_master: DataFrame) -> DataFrame:
     return compared.filter(attributes != F.col("first")).drop("first")
 
 
-def dim_date(prices: DataFrame, transactions: DataFrame, aum_reports: DataFrame) -> DataFrame:
-    """Every day of any fund's life, of any transaction and of any AUM report, numbered in order.
+def date_coverage(prices: DataFrame, transactions: DataFrame, aum_reports: DataFrame) -> DataFrame:
+    """The periods that have facts, one per `first_day`, with how many cleaned rows they stand for.
 
     `prices` need be neither deduplicated nor filled: only each fund's first and last day matter.
-    The calendar bounds the dimension, so it is always broadcast.
     """
-    periods = (
-        fund_lives(prices)
-        .select("first_day", "last_day")
-        .union(transactions.select("transaction_date", "transaction_date"))
-        .union(aum_reports.select("aum_date", "aum_date"))
-        .groupBy("first_day")
-        .agg(F.max("last_day").alias("last_day"))
+
+    def single_days(rows: DataFrame, day: str, count_name: str) -> DataFrame:
+        counted = rows.groupBy(F.col(day).alias("first_day")).agg(F.count("*").alias(count_name))
+        return counted.withColumn("last_day", F.col("first_day"))
+
+    periods = union_all(
+        fund_lives(prices).withColumnRenamed("days", "fact_nav"),
+        single_days(transactions, "transaction_date", "fact_transactions"),
+        single_days(aum_reports, "aum_date", "fact_aum"),
     )
+    counts = (F.sum(name).alias(name) for name in DATED_FACTS)
+    return periods.groupBy("first_day").agg(F.max("last_day").alias("last_day"), *counts)
+
+
+def dim_date(periods: DataFrame) -> DataFrame:
+    """Every day of the `date_coverage`, numbered in order.
+
+    The calendar bounds the dimension, so it is always broadcast.
+    """
     days = periods.select(F.explode(F.sequence("first_day", "last_day")).alias("day"))
     calendar = days.agg(F.sort_array(F.collect_set("day")).alias("days"))
     return calendar.select(F.posexplode("days").alias("index", "date")).select(

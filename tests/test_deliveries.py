@@ -77,6 +77,12 @@ def test_date_columns(spark, folder):
     assert_rows(ingestion.csv_date_scan(spark, folder), expected)
 
 
+def test_a_table_column_becomes_dates_only_if_all_its_values_are(spark):
+    rows = [("2024-01-01",) * 3, (None, "soon", "2024-01-02")]
+    parsed = deliveries.with_parsed_dates(spark.createDataFrame(rows, ["End.DT", "date", "note"]))
+    assert parsed.dtypes == [("End.DT", "date"), ("date", "string"), ("note", "string")]
+
+
 def test_delivered_transactions(spark, folder, tmp_path):
     origins, rows = [], []
     for file in read_raw(folder, "landed_files"):

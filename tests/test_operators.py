@@ -124,15 +124,26 @@ def test_a_large_lookup_spreads_a_hot_key(spark, large_scale):
     assert max(sizes) < 2 * statistics.mean(sizes)
 
 
-def test_joining_aggregates_back_lets_spark_split_a_hot_key(spark, large_scale):
-    rows = with_hot_key(spark, 60_000)
+def splits_a_hot_key(spark, joined):
     tiny_partitions = {
         "spark.sql.shuffle.partitions": "64",
         "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
         "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k",
+        "spark.sql.adaptive.forceOptimizeSkewedJoin": "false",
     }
     with settings(spark, tiny_partitions):
-        assert "skew=true" in executed_plan(join_back(rows, rows.groupBy("key").count(), ["key"]))
+        return "skew=true" in executed_plan(joined)
+
+
+def test_joining_aggregates_back_lets_spark_split_a_hot_key(spark, large_scale):
+    rows = with_hot_key(spark, 60_000)
+    assert splits_a_hot_key(spark, join_back(rows, rows.groupBy("key").count(), ["key"]))
+
+
+def test_an_asof_join_lets_spark_split_a_hot_day(spark, large_scale):
+    events = with_hot_key(spark, 60_000).withColumn("at", F.expr("date_from_unix_date(int(key))"))
+    series = spark.range(500).select(F.col("id").alias("key"), F.lit(day(1)).alias("since"))
+    assert splits_a_hot_key(spark, asof_join(events, series, "key", "at", "since"))
 
 
 def test_components_follow_chains_of_any_length(spark):

@@ -110,7 +110,7 @@ def test_the_direction_of_the_scorecard(spark, best_first, expected):
     )
     placed = scorecard.scorecard(metrics, best_first)
     assert_rows(placed.select("amfi_code", "score", "position"), expected)
-    assert_rows(scorecard.leaders(metrics, 1, best_first), [expected[0][:1]])
+    assert scorecard.leaders(metrics, 1, best_first) == [expected[0][0]]
 
 
 def test_listed_funds_get_a_column_each(spark):

@@ -11,7 +11,15 @@ from fundspark.sources.folders import materialize, work_folder
 from fundspark.sources.raw import RawData
 from fundspark.sources.schemas import DATASETS, NULL_TEXTS
 from fundspark.sources.sinks import save_csv
-from tests.support import assert_rows, read_raw, rows_of, settings, sql_result, write_raw
+from tests.support import (
+    assert_rows,
+    executed_plan,
+    read_raw,
+    rows_of,
+    settings,
+    sql_result,
+    write_raw,
+)
 
 
 def test_work_is_stored_in_the_configured_shared_folder(spark):
@@ -105,3 +113,14 @@ def test_upserts_replace_rows_and_snapshots_end_the_reading_of_old_batches(spark
         table.write(spark.createDataFrame(rows, SCHEMA), batch)
     assert_rows(table.read(), [(1, "a"), (None, "d"), (2, None), (3, "e")])
     assert {Path(file).parent.name for file in table.read().inputFiles()} == {"batch_2", "batch_3"}
+
+
+def test_few_changes_to_a_large_table_are_read_without_shuffling_it(spark, tmp_path):
+    table = UpsertTable(spark, str(tmp_path), SCHEMA, ["key"])
+    rows = {key: f"value {key}" for key in [None, *range(5000)]}
+    changes = {None: "new", 7: None, -1: "added"}
+    for batch, content in enumerate([rows, changes]):
+        table.write(spark.createDataFrame(list(content.items()), SCHEMA).coalesce(1), batch)
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "8k"}):
+        assert_rows(table.read(), (rows | changes).items())
+        assert "LeftAnti, BuildRight" in executed_plan(table.read())
