@@ -46,7 +46,7 @@ def sector_exposure(positions: DataFrame, holdings: DataFrame) -> DataFrame:
     weights = holdings.groupBy("amfi_code", "sector").agg(F.sum("weight").alias("weight"))
     held = positions.filter("market_value > 0")
     exposure = (
-        lookup(held, weights, ["amfi_code"], spread_by="investor_id")
+        lookup(held, weights, ["amfi_code"], spread_by="investor_id", salts=8)
         .groupBy("investor_id", "sector")
         .agg(F.sum(F.col("market_value") * F.col("weight") / 100).alias("exposure"))
     )

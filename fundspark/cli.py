@@ -23,7 +23,7 @@ def _add_option(parser: argparse.ArgumentParser, parameter: inspect.Parameter) -
 
 
 def _parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="fundspark", description="Mutual fund analytics on Spark.")
+    parser = argparse.ArgumentParser(prog="fundspark", description="Fund analytics on Spark.")
     commands = parser.add_subparsers(dest="job", metavar="JOB", required=True)
     for name, job in JOBS.items():
         purpose = inspect.getdoc(job)
@@ -31,7 +31,7 @@ def _parser() -> argparse.ArgumentParser:
         command.add_argument("data_dir", help="the folder to read")
         for parameter in list(inspect.signature(job).parameters.values())[2:]:
             _add_option(command, parameter)
-        command.add_argument("--save", metavar="PATH", help="write the result to a new Parquet table")
+        command.add_argument("--save", metavar="PATH", help="write the result as new Parquet")
         command.add_argument("--show", metavar="ROWS", type=int, default=20, help="rows to print")
     return parser
 

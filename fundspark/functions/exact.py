@@ -1,9 +1,10 @@
 """Sums and means of money and prices that don't depend on the order of addition.
 
 A plain floating-point sum changes in its last digits with the partitioning, which is enough to
-break a tie in a ranking or to round a half the wrong way. These aggregates add whole millionths
-as integers. What a value has beyond six decimals, and a value too large to scale, is added as a
-double, so nothing is lost and nothing overflows.
+break a tie in a ranking or to round a half the wrong way. These aggregates add whole millionths, in
+a high and a low part that each stay within the integers that a double holds exactly; that is
+several times faster than wide decimals. What a value has beyond six decimals, and a value too
+large to scale, is added as it is, so nothing is lost and nothing overflows.
 """
 
 from pyspark.sql import Column
@@ -13,11 +14,13 @@ from fundspark.functions.parsing import as_column
 
 _SCALE = 1e6
 _LARGEST_SCALED = 2**53 / _SCALE
+_HIGH_UNIT = 2.0**24
 
 
 def _divided_total(value: Column, divisor: Column) -> Column:
     millionths = F.when(F.abs(value) < _LARGEST_SCALED, F.rint(value * _SCALE)).otherwise(0.0)
-    scaled = F.sum(millionths.cast("bigint").cast("decimal(20,0)")).cast("double")
+    high = F.rint(millionths / _HIGH_UNIT) * _HIGH_UNIT
+    scaled = F.sum(high) + F.sum(millionths - high)
     remainder = F.sum(value - millionths / _SCALE)
     return F.try_divide(scaled, divisor * _SCALE) + F.try_divide(remainder, divisor)
 

@@ -39,6 +39,9 @@ TYPE_TOTALS = {"sip_amount": SIP, "lumpsum_amount": LUMPSUM, "redemption_amount"
 def _standardise(value: Column | str, rules: Rules, if_null: str | None) -> Column:
     text = as_column(value)
     label = F.when(text.isNull(), F.lit(if_null))
+    if rules in (TYPE_RULES, KYC_RULES):
+        # Most rows already hold a standard label, which these rules leave as it is.
+        label = label.when(text.isin(*rules), text)
     for name, fragments in rules.items():
         label = label.when(reduce(or_, map(F.lower(text).contains, fragments)), name)
     return label.otherwise(UNKNOWN)

@@ -1,7 +1,8 @@
 """Strict text parsing: whatever is not exactly a date or a number becomes null.
 
 Spark's casts alone are too forgiving (`2024-1-5`, `12d` and `NaN` all pass), so each cast sits
-behind a pattern. The pattern also spares junk the cost of a failed cast.
+behind a pattern. Every job parses every row and a pattern costs more than the cast, so text of the
+usual shape, on which the cast is strict by itself, skips it.
 """
 
 import math
@@ -23,10 +24,17 @@ def _as_text(value: Column | str) -> Column:
     return as_column(value).cast("string")
 
 
+def _digit_to_digit(text: Column) -> Column:
+    """Whether the text starts with 1 to 9 and ends with a digit: no padding, prefix or suffix."""
+    return (text >= "1") & (text < ":") & F.lit("0123456789").contains(text.substr(-1, 1))
+
+
 def to_day(value: Column | str) -> Column:
     """A real day written `yyyy-MM-dd`; spaces around it are ignored."""
     text = _as_text(value)
-    return F.when(text.rlike(_DAY), text.try_cast("date"))
+    dashes_in_place = (F.locate("-", text) == 5) & (F.locate("-", text, 6) == 8)
+    usual = (F.octet_length(text) == 10) & dashes_in_place & _digit_to_digit(text)
+    return F.when(usual | text.rlike(_DAY), text.try_cast("date"))
 
 
 def day_first_to_day(value: Column | str) -> Column:
@@ -44,7 +52,7 @@ def to_month(value: Column | str) -> Column:
 def to_number(value: Column | str) -> Column:
     """A finite decimal number with optional sign and exponent; spaces around it are ignored."""
     text = _as_text(value)
-    number = F.when(text.rlike(_NUMBER), text.try_cast("double"))
+    number = F.when(_digit_to_digit(text) | text.rlike(_NUMBER), text.try_cast("double"))
     return F.nullif(F.nullif(number, F.lit(math.inf)), F.lit(-math.inf))
 
 

@@ -11,7 +11,7 @@ most appealing of their houses and of the market, so only the heads of those lis
 
 from datetime import date
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fundspark.analytics.investors import identified
@@ -76,15 +76,19 @@ def _loyalty(visits: DataFrame) -> float:
         F.sum(owned * (owned - 1)).alias("own_pairs"), (F.sum(owned) ** 2).alias("any_pairs")
     )
     on_market = F.col("shelf") == _MARKET
-    same_house = (
-        F.try_divide(F.sum(F.when(~on_market, F.col(pairs))), F.sum(F.when(on_market, F.col(pairs))))
-        for pairs in ("own_pairs", "any_pairs")
-    )
-    observed, by_chance = shelves.agg(*map(F.zeroifnull, same_house)).first()
+
+    def within_houses(pairs: Column) -> Column:
+        share = F.try_divide(F.sum(F.when(~on_market, pairs)), F.sum(F.when(on_market, pairs)))
+        return F.zeroifnull(share)
+
+    shares = shelves.agg(within_houses(F.col("own_pairs")), within_houses(F.col("any_pairs")))
+    observed, by_chance = shares.first()
     return max(observed - by_chance, 0.0) / (1 - by_chance) if by_chance < 1 else 0.0
 
 
-def _best_new_funds(visits: DataFrame, shelves: DataFrame, held: DataFrame, count: int) -> DataFrame:
+def _best_new_funds(
+    visits: DataFrame, shelves: DataFrame, held: DataFrame, count: int
+) -> DataFrame:
     """Score the head of each shelf for its visitors, and keep each investor's best new funds.
 
     A visitor who owns n funds of a shelf finds `count` new ones within its first n + `count`.

@@ -51,7 +51,7 @@ def predict_grades(observations: DataFrame, funds: DataFrame) -> DataFrame:
             train.withColumn("label", F.array_position(grades, F.col("given_grade")) - 1),
             label="label",
             numbers=["volatility", "log_volatility", "losing_days"],
-            texts=["category", "sub_category"],
+            categories=["category", "sub_category"],
             ridge=0.01,
         )
         scored = model.transform(features)

@@ -57,7 +57,7 @@ def _running_accounts(ledger: DataFrame, cutoffs: dict[str, date]) -> DataFrame:
 def predict_lapses(ledger: DataFrame, train_cutoff: date, test_cutoff: date) -> DataFrame:
     """For each SIP running at either cutoff: whether it `lapsed`, and the predicted probability."""
     if (test_cutoff - train_cutoff).days < LAPSE_DAYS:
-        raise ValueError(f"The cutoffs must be {LAPSE_DAYS} days apart, or training sees the future")
+        raise ValueError(f"Cutoffs under {LAPSE_DAYS} days apart let training see the future")
     accounts = materialize(_running_accounts(ledger, {"train": train_cutoff, "test": test_cutoff}))
     train = accounts.filter(F.col("split") == "train")
     size, lapses = train.agg(F.count("*"), F.count_if(F.col("lapsed") == 1)).first()

@@ -7,22 +7,26 @@ from pyspark.sql import functions as F
 
 from fundspark.operators.rows import is_small, union_all
 
-_SALTS = 32
-
 
 def lookup(
-    facts: DataFrame, table: DataFrame, key: Sequence[str], how: str = "inner", *, spread_by: str
+    facts: DataFrame,
+    table: DataFrame,
+    key: Sequence[str],
+    how: str = "inner",
+    *,
+    spread_by: str,
+    salts: int = 32,
 ) -> DataFrame:
     """Join many facts to a much smaller table, such as a ledger to its funds.
 
-    A table of checked, small size is broadcast. A larger one is joined on a salted key, which
-    deals each key's facts out by the hash of `spread_by`; adaptive execution splits further
-    whatever is still too large. The salt is deterministic, so a retried task deals the same way.
+    A table of checked, small size is broadcast. A larger one is copied `salts` times, and each
+    key's facts are dealt out to the copies by the hash of `spread_by`; adaptive execution splits
+    further whatever is still too large. A retried task deals the same way.
     """
     if is_small(table):
         return facts.join(F.broadcast(table), list(key), how)
-    salted = facts.withColumn("_salt", F.pmod(F.xxhash64(spread_by), F.lit(_SALTS)).cast("int"))
-    copies = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(_SALTS - 1))))
+    salted = facts.withColumn("_salt", F.pmod(F.xxhash64(spread_by), F.lit(salts)).cast("int"))
+    copies = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
     return salted.join(copies, [*key, "_salt"], how).drop("_salt")
 
 

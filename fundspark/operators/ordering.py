@@ -43,7 +43,8 @@ def max_before(value: Column | str) -> Running:
 def sorted_blocks(rows: DataFrame, order: Order) -> tuple[DataFrame, list[str]]:
     """Cut rows into blocks of similar size along any order; returns them and the block columns.
 
-    Spark samples the cuts, and a second sample would give others, so the blocks are stored.
+    Spark samples the cuts, and a second sample would give others, so the blocks are stored. Rows
+    that tie stay together, so the order should end in a unique column.
     """
     if is_small(rows):
         return rows, []

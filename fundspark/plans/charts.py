@@ -25,7 +25,7 @@ MILESTONES = {
 def category_month_matrix(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
-    """Build the full grid of net inflows for a heat map, and also save it with a column per month."""
+    """Build the full grid of net inflows for a heat map, and save it with a column per month."""
     folder = output_folder(spark, out_dir)
     cells = charts.inflow_grid(RawData(spark, data_dir)["category_inflows"])
     grid = save_table(cells, folder, "inflow_grid")

@@ -45,7 +45,7 @@ def sip_by_state(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def investor_cohorts(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Group investors by the year they started, and save each cohort's amounts and favourite fund."""
+    """Group investors by their first year, and save each cohort's amounts and favourite fund."""
     raw = RawData(spark, data_dir)
     ids = star.fund_ids(star.dim_fund(raw["fund_master"]))
     cohorts = investors.yearly_cohorts(RawMart(raw).transactions(), ids)
@@ -82,7 +82,7 @@ def fund_sip_forecast(spark: SparkSession, data_dir: str, horizon: int = 3) -> D
 def approx_active_investors(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
-    """Store a mergeable sketch of investors per fund and month, and estimate all roll-ups from it."""
+    """Store mergeable sketches of investors per fund and month, and estimate their roll-ups."""
     sketches = flows.investor_sketches(_ledger(spark, data_dir, "amfi_code"))
     stored = save_table(sketches, output_folder(spark, out_dir), "investor_sketches")
     return flows.active_investors(stored)

@@ -152,7 +152,7 @@ def top_funds_vs_benchmark(
 
 
 def tracking_error(spark: SparkSession, data_dir: str, best_first: bool = False) -> DataFrame:
-    """Measure how far each fund strays from the market index, marking the scorecard's first five."""
+    """Measure how far each fund strays from the market, marking the scorecard's first five."""
     metrics = materialize(fund_metrics(spark, data_dir))
     top_five = F.col("amfi_code").isin(scorecard.leaders(metrics, best_first=best_first))
     return metrics.select("amfi_code", "pair_count", "tracking_error", top_five.alias("top_five"))

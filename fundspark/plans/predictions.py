@@ -10,7 +10,7 @@ from fundspark.models import recommendations, risk_grades, segments, sip_lapses
 from fundspark.sources.folders import output_folder
 from fundspark.sources.raw import RawData
 from fundspark.sources.sinks import save_csv, save_table
-from fundspark.warehouse.mart import RawMart
+from fundspark.warehouse.refresh import open_mart
 
 log = logging.getLogger(__name__)
 
@@ -28,7 +28,8 @@ def risk_grade_classifier(
     raw = RawData(spark, data_dir)
     observations, funds = nav_observations(raw["nav_history"]), master_funds(raw["fund_master"])
     grades = risk_grades.predict_grades(observations, funds)
-    _report_quality(risk_grades.grade_accuracy(grades), output_folder(spark, out_dir), "risk_grades")
+    accuracy = risk_grades.grade_accuracy(grades)
+    _report_quality(accuracy, output_folder(spark, out_dir), "risk_grades")
     return grades
 
 
@@ -40,7 +41,7 @@ def sip_lapse_model(
     test_cutoff: str = "2025-09-30",
 ) -> DataFrame:
     """Predict which running SIPs will stop within 90 days, so that those are contacted first."""
-    ledger = RawMart(RawData(spark, data_dir)).transactions()
+    ledger = open_mart(spark, data_dir).transactions("amfi_code")
     cutoffs = map(date.fromisoformat, (train_cutoff, test_cutoff))
     lapses = sip_lapses.predict_lapses(ledger, *cutoffs)
     _report_quality(sip_lapses.lapse_auc(lapses), output_folder(spark, out_dir), "sip_lapses")
@@ -49,7 +50,7 @@ def sip_lapse_model(
 
 def investor_segments(spark: SparkSession, data_dir: str, count: int = 5) -> DataFrame:
     """Divide investors into segments by how much, how often and in what way they invest."""
-    return segments.segment_investors(RawMart(RawData(spark, data_dir)).transactions(), count)
+    return segments.segment_investors(open_mart(spark, data_dir).transactions(), count)
 
 
 def fund_recommendations(
@@ -61,7 +62,7 @@ def fund_recommendations(
 ) -> DataFrame:
     """Suggest new funds to each investor from purchases before the cutoff, and save them."""
     folder = output_folder(spark, out_dir)
-    ledger = RawMart(RawData(spark, data_dir)).transactions("fund_house")
+    ledger = open_mart(spark, data_dir).transactions("amfi_code", "fund_house")
     history = recommendations.purchase_history(ledger, date.fromisoformat(cutoff))
     suggested = save_table(recommendations.recommend(history, count), folder, "recommendations")
     hits = recommendations.count_hits(

@@ -136,5 +136,5 @@ def kpi_by_category_year(
 
 
 def kpi_by_transaction_type(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Slice the transaction measures by city tier and type; the three type totals ignore the type."""
+    """Slice the transaction measures by city tier and type; the type totals span their tier."""
     return kpis(open_mart(spark, data_dir), TRANSACTION_MEASURES, ["city_tier", "transaction_type"])

@@ -8,7 +8,8 @@ WITH cells AS (
                                  if(isfinite(aum_crore), aum_crore::VARCHAR, NULL)]
     FROM aum_by_fund_house
     UNION ALL
-    SELECT 'monthly_sip_inflows', [inflow_month, if(isfinite(sip_inflow), sip_inflow::VARCHAR, NULL)]
+    SELECT 'monthly_sip_inflows',
+           [inflow_month, if(isfinite(sip_inflow), sip_inflow::VARCHAR, NULL)]
     FROM monthly_sip_inflows
     UNION ALL
     SELECT 'category_inflows',
@@ -29,8 +30,9 @@ WITH cells AS (
                  if(isfinite(annual_income_lakh), annual_income_lakh::VARCHAR, NULL) AS income
           FROM investor_transactions)
     UNION ALL
-    SELECT 'portfolio_holdings', [amfi_code::VARCHAR, portfolio_date::VARCHAR, security_id::VARCHAR,
-                                  security_name, sector, if(isfinite(weight), weight::VARCHAR, NULL)]
+    SELECT 'portfolio_holdings',
+           [amfi_code::VARCHAR, portfolio_date::VARCHAR, security_id::VARCHAR,
+            security_name, sector, if(isfinite(weight), weight::VARCHAR, NULL)]
     FROM portfolio_holdings
     UNION ALL
     SELECT 'benchmark_indices',

@@ -1,4 +1,4 @@
-WITH judged AS (
+WITH statuses AS (
     SELECT *,
            CASE WHEN amfi_code > min(amfi_code) OVER ()
                      AND fetch_id > min(fetch_id) FILTER (records IS NOT NULL)
@@ -11,4 +11,4 @@ WITH judged AS (
 SELECT fetch_id, amfi_code, status, if(status = 'saved', len(records), NULL) AS row_count,
        fetch_id IS NOT DISTINCT FROM
            max(fetch_id) FILTER (status = 'saved') OVER (PARTITION BY amfi_code) AS in_store
-FROM judged
+FROM statuses

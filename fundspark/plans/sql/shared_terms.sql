@@ -122,7 +122,8 @@ own_benchmark_fit AS (
 ),
 drawdowns AS (
     SELECT amfi_code, min(fall) AS max_drawdown
-    FROM (SELECT amfi_code, nav / max(nav) OVER (PARTITION BY amfi_code ORDER BY nav_date) - 1 AS fall
+    FROM (SELECT amfi_code,
+                 nav / max(nav) OVER (PARTITION BY amfi_code ORDER BY nav_date) - 1 AS fall
           FROM observations)
     GROUP BY amfi_code
 ),
@@ -252,7 +253,8 @@ dates AS (
 holdings AS (
     SELECT amfi_code, security_id, weight, coalesce(sector, 'Unclassified') AS sector_name
     FROM (FROM portfolio_holdings
-          WHERE amfi_code IS NOT NULL AND security_id IS NOT NULL AND weight > 0 AND isfinite(weight)
+          WHERE amfi_code IS NOT NULL AND security_id IS NOT NULL
+            AND weight > 0 AND isfinite(weight)
           QUALIFY portfolio_date = max(portfolio_date) OVER (PARTITION BY amfi_code))
     QUALIFY row_number() OVER (PARTITION BY amfi_code, security_id
                                ORDER BY weight DESC, sector_name) = 1
@@ -265,7 +267,8 @@ inflows AS (
 ),
 
 responses AS (
-    SELECT *, if(json_type(body, '$.data') = 'ARRAY', json_extract(body, '$.data[*]'), NULL) AS records
+    SELECT *,
+           if(json_type(body, '$.data') = 'ARRAY', json_extract(body, '$.data[*]'), NULL) AS records
     FROM (SELECT fetch_id, amfi_code, fetched_at,
                  if(http_status < 400 AND json_valid(payload) AND regexp_matches(payload, '^\s*\{'),
                     payload, NULL) AS body

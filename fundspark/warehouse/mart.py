@@ -17,7 +17,10 @@ from fundspark.warehouse import star
 
 
 class Mart(ABC):
-    """Facts of known funds with their dates. `fund_columns` asks for attributes of the fund."""
+    """Facts of known funds with their dates. `fund_columns` asks for attributes of the fund.
+
+    Transactions and performance rows have a unique `src_seq` that follows their order of arrival.
+    """
 
     @abstractmethod
     def funds(self) -> DataFrame:
@@ -47,7 +50,7 @@ class RawMart(Mart):
         self.raw = raw
 
     def funds(self) -> DataFrame:
-        return star.described_funds(self.raw["fund_master"]).drop("src_seq")
+        return star.with_dimension_names(cleaning.master_funds(self.raw["fund_master"]))
 
     def daily_nav(self, *fund_columns: str) -> DataFrame:
         daily = cleaning.clean_nav_history(self.raw["nav_history"])
@@ -74,7 +77,9 @@ class RawMart(Mart):
         return reports.withColumn("year", F.year("aum_date"))
 
     def _keyed_funds(self, fund_columns: Sequence[str]) -> DataFrame:
-        return self.funds().select(*dict.fromkeys(("amfi_code", *fund_columns)))
+        master = star.with_dimension_names(self.raw["fund_master"])
+        needed = master.select(*dict.fromkeys(("src_seq", "amfi_code", *fund_columns)))
+        return cleaning.master_funds(needed).drop("src_seq")
 
 
 class StarMart(Mart):
@@ -91,11 +96,11 @@ class StarMart(Mart):
 
     def transactions(self, *fund_columns: str) -> DataFrame:
         facts = self._described("fact_transactions", "tx_id", fund_columns)
-        return self._dated(facts, "transaction_date")
+        return self._dated(facts, "transaction_date").withColumnRenamed("tx_id", "src_seq")
 
     def performance(self, *fund_columns: str) -> DataFrame:
-        funds = self.funds().select("fund_id", *fund_columns)
-        return join_back(self.tables["fact_performance"], funds, ["fund_id"])
+        facts = self.tables["fact_performance"].withColumnRenamed("perf_id", "src_seq")
+        return join_back(facts, self.funds().select("fund_id", *fund_columns), ["fund_id"])
 
     def aum(self) -> DataFrame:
         reports = self._dated(self.tables["fact_aum"], "aum_date")

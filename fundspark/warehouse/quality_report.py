@@ -55,7 +55,7 @@ def _status_totals(statuses: DataFrame) -> dict:
 
 
 def build_report(raw: RawData, fetch_statuses: DataFrame | None = None) -> DataFrame:
-    """The report as one nested row. A missing or unreadable dataset is recorded, and no obstacle."""
+    """The report as one nested row. A missing or unreadable dataset is merely recorded."""
     sections = {name: partial(_section, raw, profiling.table_profile, name) for name in DATASETS}
     sections["master"] = partial(_section, raw, profiling.master_summary, "fund_master")
     sections["codes"] = partial(

@@ -52,9 +52,9 @@ def tx_by_state(mart: Mart, count: int = 10) -> DataFrame:
 def low_expense_funds(mart: Mart, below_pct: float = 1.0) -> DataFrame:
     """All funds whose rated expense ratio is below the limit, cheapest first."""
     cheap = mart.performance("scheme_name").filter(F.col("expense_ratio_pct") < below_pct)
-    columns = ["scheme_name", "expense_ratio_pct"]
-    placed = number_rows(cheap.select(*columns), "position", ["expense_ratio_pct", "scheme_name"])
-    return placed.select("position", *columns).orderBy("position")
+    order = ["expense_ratio_pct", "scheme_name", "src_seq"]
+    placed = number_rows(cheap.select(*order), "position", order)
+    return placed.select("position", "scheme_name", "expense_ratio_pct").orderBy("position")
 
 
 def top_funds_by_return(mart: Mart, count: int = 5) -> DataFrame:

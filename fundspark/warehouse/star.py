@@ -44,14 +44,14 @@ def _as_table(rows: DataFrame, name: str) -> DataFrame:
     return rows.select(*column_types(SCHEMAS[name]))
 
 
-def described_funds(fund_master: DataFrame) -> DataFrame:
-    """One row per fund, with its attributes under the dimension's names."""
-    return master_funds(fund_master).withColumnRenamed("risk_category", "risk_grade")
+def with_dimension_names(master_rows: DataFrame) -> DataFrame:
+    """Master rows with their attributes named as in the fund dimension."""
+    return master_rows.withColumnRenamed("risk_category", "risk_grade")
 
 
 def dim_fund(fund_master: DataFrame) -> DataFrame:
     """One row per fund code, numbered in order of arrival. The code is text here."""
-    numbered = number_by_key(described_funds(fund_master), "fund_id", "src_seq")
+    numbered = number_by_key(with_dimension_names(master_funds(fund_master)), "fund_id", "src_seq")
     code_as_text = F.col("amfi_code").cast("string")
     return _as_table(numbered.withColumn("amfi_code", code_as_text), "dim_fund")
 

@@ -7,7 +7,8 @@ from datetime import UTC, date, datetime
 from fundspark.sources.schemas import INPUTS
 from tests.support import prices, read_raw, trade, write_raw
 
-_NEVER_NULL = {"src_seq", "fetch_id", "fetched_at", "file_id", "delivery_id", "file_name", "landed_at"}
+_IDS = {"src_seq", "fetch_id", "file_id"}
+_NEVER_NULL = _IDS | {"fetched_at", "delivery_id", "file_name", "landed_at"}
 _JUNK_DAYS = ["2023-02-30", "2023-1-05", "2023-01-05T00", "0000-01-01", "20230105", " 2023-01-07  "]
 _JUNK_NUMBERS = ["12d", "0x1p3", "Infinity", "1e999", "1e", ".", "-0", "+.5e2", "7.", " 11 ", "１２"]
 _LANDED = datetime(2026, 1, 20, tzinfo=UTC)
@@ -77,8 +78,8 @@ def _extra_rows(known_code):
             trade("Lumpsum", "10.005", code=10, on="2026-03-01", gender="x"),
         ],
         "scheme_performance": [
-            {"amfi_code": 2, "expense_ratio_pct": text, "return_3yr_pct": text, "aum_crore": math.nan}
-            for text in _JUNK_NUMBERS
+            {"amfi_code": 2, "expense_ratio_pct": it, "return_3yr_pct": it, "aum_crore": math.nan}
+            for it in _JUNK_NUMBERS
         ],
         "aum_by_fund_house": [
             {**house, "aum_date": date(2015, 1, 1), "aum_crore": math.inf, "num_schemes": 1}
@@ -131,7 +132,7 @@ def write_odd_tables(source, folder):
         ]
         rows += extras[name] + chance.choices(rows, k=len(rows) // 10 + 1)
         identity = next(iter(dataset.types))
-        if identity in _NEVER_NULL:
+        if identity in _IDS:
             rows = [{**row, identity: (number - 3) ** 3 * 7919} for number, row in enumerate(rows)]
         chance.shuffle(rows)
         tables[name] = rows

@@ -25,7 +25,8 @@ def test_a_footer_row_is_set_aside_and_cannot_be_the_peak(spark, tmp_path):
 
 def test_overlapping_phases_do_not_multiply_prices(spark, tmp_path):
     phases = {"Rise": ("2024-01-01", "2024-01-02"), "Fall": ("2024-01-02", "2024-01-03")}
-    labelled = charts.nav_regimes(spark, write_raw(tmp_path, nav_history=prices(1, [1] * 4)), phases)
+    data = write_raw(tmp_path, nav_history=prices(1, [1] * 4))
+    labelled = charts.nav_regimes(spark, data, phases)
     expected = [(day(1), "Rise"), (day(2), "Rise"), (day(3), "Fall"), (day(4), None)]
     assert_rows(labelled.select("nav_date", "regime"), expected)
 

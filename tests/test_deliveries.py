@@ -86,15 +86,17 @@ def test_a_table_column_becomes_dates_only_if_all_its_values_are(spark):
 def test_delivered_transactions(spark, folder, tmp_path):
     origins, rows = [], []
     for file in read_raw(folder, "landed_files"):
-        header, records = file["file_name"] == LEDGER_FILE and read_file(file["file_text"]) or ([], [])
+        content = read_file(file["file_text"]) if file["file_name"] == LEDGER_FILE else None
+        header, records = content or ([], [])
         for number, record in enumerate(records, start=1):
-            row = {name: record[header.index(name)] for name in TRANSACTION_COLUMNS if name in header}
+            row = {it: record[header.index(it)] for it in TRANSACTION_COLUMNS if it in header}
             code, income = map(as_number, map(row.get, ("amfi_code", "annual_income_lakh")))
             row["amfi_code"] = int(code) if code is not None and abs(code) < 2**63 else None
             row["annual_income_lakh"] = None if income is None else float(income)
             origins.append((file["file_id"], number))
             rows.append(row)
-    _, kept = sql_result(loading.transactions_clean, write_raw(tmp_path, investor_transactions=rows))
+    as_one_ledger = write_raw(tmp_path, investor_transactions=rows)
+    _, kept = sql_result(loading.transactions_clean, as_one_ledger)
     expected = [(*origins[src_seq - 1], *values) for src_seq, *values in kept]
     assert_rows(ingestion.csv_transactions_load(spark, folder), expected)
 

@@ -1,3 +1,4 @@
+import itertools
 import math
 import statistics
 from datetime import date
@@ -73,6 +74,17 @@ def test_a_number_is_what_python_reads_from_digits_signs_and_exponents(spark, te
     assert applied(spark, parsing.to_number, texts) == {text: number(text) for text in texts}
 
 
+def test_no_single_slip_in_a_date_or_number_is_forgiven(spark):
+    def slips(text):
+        edits = itertools.product(range(len(text) + 1), (0, 1), ["", *"019- \tTdfx.+:"])
+        return {text[:at] + typed + text[at + lost :] for at, lost, typed in edits}
+
+    days = applied(spark, parsing.to_day, slips("2024-10-15") | slips("2024-1-15"))
+    assert all(text.strip(" ") == str(day) for text, day in days.items() if day)
+    numbers = applied(spark, parsing.to_number, slips("10.25") | slips("0x1p3"))
+    assert all(set(text) <= set("0123456789+-. ") for text, it in numbers.items() if it is not None)
+
+
 def test_the_first_matching_rule_gives_the_type(spark):
     expected = {
         "SIP redemption": "SIP",
@@ -113,6 +125,13 @@ def test_exact_sums_have_no_rounding_noise(spark):
     assert aggregated(spark, [0.1] * 1000 + [None], exact_sum("x"), exact_mean("x")) == (100.0, 0.1)
 
 
+def test_a_large_exact_sum_is_the_same_however_it_is_partitioned(spark):
+    for partitions in (1, 7):
+        amounts = spark.range(300_000, numPartitions=partitions).select(F.col("id") * 997 / 100)
+        total = amounts.toDF("x").agg(exact_sum("x")).first()[0]
+        assert total == sum(range(300_000)) * 997 / 100
+
+
 def test_an_exact_mean_rounds_its_half_up(spark):
     assert aggregated(spark, [1.0, 1.01], F.round(exact_mean("x"), 2)) == (1.01,)
 
@@ -142,6 +161,7 @@ def test_internal_rates(spark):
         ([(0, -100.0), (1, 1000.0)], None),
         ([(5, 0.0)], None),
     ]
-    frame = spark.createDataFrame(cases, "flows array<struct<day: int, amount: double>>, rate double")
+    schema = "flows array<struct<day: int, amount: double>>, rate double"
+    frame = spark.createDataFrame(cases, schema)
     rates = [rate for (rate,) in rows_of(frame.select(internal_rate(F.col("flows"))))]
     assert rates == [pytest.approx(rate, abs=1e-9) for _, rate in cases]

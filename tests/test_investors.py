@@ -43,8 +43,9 @@ def test_forecasts_extend_the_trend_and_stop_at_zero(spark):
         for code, amounts in series.items()
         for month, amount in enumerate(amounts, start=1)
     ]
-    forecasts = flows.sip_forecast(ledger_of(spark, rows), horizon=2).select("amfi_code", "forecast")
-    assert_rows(forecasts, [(1, 50.0), (1, 50.0), (2, 70.0), (2, 80.0), (3, 0.0), (3, 0.0)])
+    forecasts = flows.sip_forecast(ledger_of(spark, rows), horizon=2)
+    expected = [(1, 50.0), (1, 50.0), (2, 70.0), (2, 80.0), (3, 0.0), (3, 0.0)]
+    assert_rows(forecasts.select("amfi_code", "forecast"), expected)
 
 
 def test_oversold_units_are_never_covered_later(spark):
@@ -125,7 +126,8 @@ def test_each_rate_is_a_root_of_the_investors_flows(spark, folder):
 
 def known_ledger(folder):
     codes = {int(row.amfi_code) for row in sql_records(loading.dim_fund_build, folder)}
-    return [row for row in sql_records(loading.transactions_clean, folder) if row.amfi_code in codes]
+    cleaned = sql_records(loading.transactions_clean, folder)
+    return [row for row in cleaned if row.amfi_code in codes]
 
 
 def test_estimated_investors_are_close_at_every_level(spark, folder):

@@ -17,9 +17,9 @@ def run_selected(request, spark, folder):
         result = JOBS[name](spark, folder)
         return result.columns, rows_of(result)
 
-    tests = [item for item in request.session.items if item.cls is request.cls]
+    names = [it.callspec.params["name"] for it in request.session.items if it.cls is request.cls]
     with ThreadPoolExecutor(6) as pool:
-        return {name: pool.submit(run, name) for name in (it.callspec.params["name"] for it in tests)}
+        return {name: pool.submit(run, name) for name in names}
 
 
 def check(name, runs, folder):

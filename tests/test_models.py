@@ -1,4 +1,4 @@
-"""The models are judged on data that they haven't seen, and must not learn from it."""
+"""The models are measured on data that they haven't seen, and must not learn from it."""
 
 from collections import Counter, defaultdict
 from datetime import date
@@ -18,7 +18,8 @@ def quality(spark, folder, model):
 def without_transactions_after(source, last_day, folder):
     ledger = read_raw(source, "investor_transactions")
     kept = [row for row in ledger if (row["transaction_date"] or "").strip() <= last_day]
-    return write_raw(folder, fund_master=read_raw(source, "fund_master"), investor_transactions=kept)
+    master = read_raw(source, "fund_master")
+    return write_raw(folder, fund_master=master, investor_transactions=kept)
 
 
 def test_grades_beat_always_answering_the_commonest(spark, medium_dir, tmp_path):
@@ -85,16 +86,15 @@ def test_running_and_lapsed_are_decided_to_the_day(spark, tmp_path):
 
 def test_later_payments_change_no_lapse_probability(spark, odd_dir, tmp_path):
     earlier = without_transactions_after(odd_dir, "2025-09-30", tmp_path)
-    before, after = (predictions.sip_lapse_model(spark, it).drop("lapsed") for it in (odd_dir, earlier))
-    assert_rows(after, rows_of(before))
+    before, after = (predictions.sip_lapse_model(spark, it) for it in (odd_dir, earlier))
+    assert_rows(after.drop("lapsed"), rows_of(before.drop("lapsed")))
 
 
 @pytest.mark.parametrize("sample", ["odd_dir", "small_dir"])
 def test_segments_are_compact(spark, request, sample):
     found = predictions.investor_segments(spark, request.getfixturevalue(sample)).toPandas()
-    points = np.column_stack(
-        [np.log(found.tx_count), np.log(found.total_amount), found.sip_share, found.redemption_share]
-    )
+    sizes = np.log(found[["tx_count", "total_amount"]])
+    points = np.column_stack([sizes, found.sip_share, found.redemption_share])
     points = (points - points.mean(axis=0)) / points.std(axis=0)
     assert set(found.segment) == set(range(5))
     means = np.array([points[found.segment == segment].mean(axis=0) for segment in range(5)])
@@ -125,8 +125,8 @@ def check_suggestions(spark, folder, out_dir):
         if row.transaction_date >= date(2025, 6, 1):
             recent.add(row.amfi_code)
 
-    suggested = defaultdict(dict)
-    for investor, position, code in rows_of(predictions.fund_recommendations(spark, folder, out_dir)):
+    result, suggested = predictions.fund_recommendations(spark, folder, out_dir), defaultdict(dict)
+    for investor, position, code in rows_of(result):
         suggested[investor][code] = position
     assert suggested.keys() <= owned.keys()
     buyers = Counter(code for funds in owned.values() for code in funds)

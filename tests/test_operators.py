@@ -168,7 +168,8 @@ def vectors():
     }
     made[20] = dict.fromkeys(range(30), 0.1)
     made[21] = dict.fromkeys(range(30), 0.3) | dict.fromkeys(range(40, 90), 500.0)
-    made[22] = {slot: 1 + trend[slot] * 1e-5 for slot in range(30)} | dict.fromkeys(range(40, 90), 0.0)
+    made[22] = {slot: 1 + trend[slot] * 1e-5 for slot in range(30)}
+    made[22] |= dict.fromkeys(range(40, 90), 0.0)
     return made
 
 

@@ -52,7 +52,8 @@ def test_a_late_fund_gets_a_beta_only_on_request(spark, require_full_history, la
 
 def test_a_market_with_constant_returns_gives_no_beta(spark):
     paired = risk.against_market(observed(spark, prices(1, NAVS[:4])), market(spark, [1, 3, 9, 27]))
-    assert_rows(risk.per_fund(paired, risk.market_figures()).select("alpha", "beta"), [(None, None)])
+    fitted = risk.per_fund(paired, risk.market_figures())
+    assert_rows(fitted.select("alpha", "beta"), [(None, None)])
 
 
 def test_value_at_risk_interpolates_and_counts_missed_days(spark):

@@ -34,7 +34,7 @@ def test_a_cluster_without_a_shared_folder_is_refused():
 
 
 def test_saved_csv_reads_back_equal(spark, tmp_path):
-    texts = [None, "", " pad ", 'say "hi"', '""', "a,b", "a\nb", "a\r\nb", "\r", "\\", "#", "NA", "₹"]
+    texts = [None, "", " ₹ ", 'say "hi"', '""', "a,b", "a\nb", "a\r\nb", "\r", "\\", "#", "NA"]
     rows = [(text, 1 / 3, date(2024, 2, 29), text) for text in texts] + [(None,) * 4]
     frame = spark.createDataFrame(rows, "first string, x double, day date, last string")
     assert_rows(save_csv(frame, str(tmp_path), "table"), rows, tolerance=0)
@@ -53,7 +53,7 @@ def test_csv_headers_are_matched_by_name_or_alias(spark, tmp_path):
     )
     reports = RawData(spark, str(tmp_path))["aum_by_fund_house"]
     assert dict(reports.dtypes) == DATASETS["aum_by_fund_house"].types
-    assert_rows(reports, [(1, date(2024, 3, 31), 'A, "B"\nC', None, 3), (2, None, None, None, None)])
+    assert_rows(reports, [(1, date(2024, 3, 31), 'A, "B"\nC', None, 3), (2, *[None] * 4)])
 
 
 def test_csv_rows_keep_their_order_across_files_and_splits(spark, tmp_path):

@@ -70,7 +70,7 @@ def test_a_broken_load_publishes_nothing_and_a_rerun_gives_the_same_tables(
 ):
     published, fact_aum = refresh.published_release(spark, warehouse), star.fact_aum
     with monkeypatch.context() as patch, pytest.raises(KeyViolation, match="aum_id"):
-        patch.setattr(star, "fact_aum", lambda *it: fact_aum(*it).withColumn("aum_id", F.lit(2**40)))
+        patch.setattr(star, "fact_aum", lambda *it: fact_aum(*it).withColumn("aum_id", F.lit(7)))
         loading.warehouse_refresh(spark, tiny_dir, warehouse)
     assert refresh.published_release(spark, warehouse) == published
 
@@ -182,7 +182,8 @@ def test_a_filter_reaches_only_linked_tables(mart):
     measures = ["total_aum", "total_schemes", "total_transactions", "avg_beta"]
     assert_rows(kpis(mart, measures, where={"category": [None]}), [(9.0, 1, 1, 1.0)])
     assert_rows(kpis(mart, measures, where={"year": [2030]}), [(None, 2, 0, 1.5)])
-    assert_rows(kpis(mart, measures, ["category"]), [("Equity", 9.0, 1, 3, 2.0), (None, 9.0, 1, 1, 1.0)])
+    categories = [("Equity", 9.0, 1, 3, 2.0), (None, 9.0, 1, 1, 1.0)]
+    assert_rows(kpis(mart, measures, ["category"]), categories)
     assert_rows(kpis(mart, ["total_aum"], ["reporting_house", "quarter"]), [("H", 1, 9.0)])
 
 
