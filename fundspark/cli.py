@@ -10,6 +10,13 @@ from fundspark.jobs import JOBS
 from fundspark.session import build_session
 
 
+def _json_value(text: str) -> object:
+    try:
+        return json.loads(text)
+    except ValueError as error:
+        raise argparse.ArgumentTypeError('expected JSON, such as 5 or ["a", "b"]') from error
+
+
 def _add_option(parser: argparse.ArgumentParser, parameter: inspect.Parameter) -> None:
     """Offer a job's keyword argument as an option. Whatever isn't text or a switch is JSON."""
     flag, default = f"--{parameter.name.replace('_', '-')}", parameter.default
@@ -18,7 +25,7 @@ def _add_option(parser: argparse.ArgumentParser, parameter: inspect.Parameter) -
     elif parameter.annotation in (str, str | None):
         kind = {"metavar": "TEXT"}
     else:
-        kind = {"metavar": "JSON", "type": json.loads}
+        kind = {"metavar": "JSON", "type": _json_value}
     parser.add_argument(flag, default=default, help=f"default: {json.dumps(default)}", **kind)
 
 

@@ -36,12 +36,16 @@ KYC_RULES: Rules = {
 TYPE_TOTALS = {"sip_amount": SIP, "lumpsum_amount": LUMPSUM, "redemption_amount": REDEMPTION}
 
 
+def _label_for(text: str, rules: Rules) -> str:
+    matching = (name for name, parts in rules.items() if any(it in text.lower() for it in parts))
+    return next(matching, UNKNOWN)
+
+
 def _standardise(value: Column | str, rules: Rules, if_null: str | None) -> Column:
     text = as_column(value)
-    label = F.when(text.isNull(), F.lit(if_null))
-    if rules in (TYPE_RULES, KYC_RULES):
-        # Most rows already hold a standard label, which these rules leave as it is.
-        label = label.when(text.isin(*rules), text)
+    # Most rows already hold a label, and comparing is cheaper than lower-casing and searching.
+    settled = [name for name in rules if _label_for(name, rules) == name]
+    label = F.when(text.isNull(), F.lit(if_null)).when(text.isin(settled), text)
     for name, fragments in rules.items():
         label = label.when(reduce(or_, map(F.lower(text).contains, fragments)), name)
     return label.otherwise(UNKNOWN)

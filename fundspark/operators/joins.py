@@ -2,11 +2,21 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fundspark.operators.rows import is_small, union_all
 
+_SALTS_PER_DAY = 16
+
+
+def _salt(spread_by: str, salts: int) -> Column:
+    return F.pmod(F.xxhash64(spread_by), F.lit(salts)).cast("int")
+
+
+def _every_salt(salts: int) -> Column:
+    return F.explode(F.sequence(F.lit(0), F.lit(salts - 1)))
+
 
 def lookup(
     facts: DataFrame,
@@ -25,8 +35,8 @@ def lookup(
     """
     if is_small(table):
         return facts.join(F.broadcast(table), list(key), how)
-    salted = facts.withColumn("_salt", F.pmod(F.xxhash64(spread_by), F.lit(salts)).cast("int"))
-    copies = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
+    salted = facts.withColumn("_salt", _salt(spread_by, salts))
+    copies = table.withColumn("_salt", _every_salt(salts))
     return salted.join(copies, [*key, "_salt"], how).drop("_salt")
 
 
@@ -45,24 +55,38 @@ def join_back(
 
 
 def asof_join(
-    events: DataFrame, series: DataFrame, key: str, event_day: str, series_day: str
+    events: DataFrame,
+    series: DataFrame,
+    key: str,
+    event_day: str,
+    series_day: str,
+    *,
+    spread_by: str,
 ) -> DataFrame:
     """Give each event the row of `series` in force on its day: the latest one on or before it.
 
     `series` has one row per key and day. Its columns are null for an event that precedes them all.
     Only the events' distinct days pass through the window, so the calendar bounds a key's
-    timeline however many events it has, and the join back spreads them by day.
+    timeline however many events it has. The join back is salted like a `lookup`, with a day's
+    answer copied only to the salts that its events have.
     """
     carried = [name for name in series.columns if name != key]
-    timeline = union_all(
-        series.withColumns({event_day: F.col(series_day), "_asked": F.lit(False)}),
-        events.select(key, event_day).distinct().withColumn("_asked", F.lit(True)),
-    )
+    salted = events.withColumn("_salt", _salt(spread_by, _SALTS_PER_DAY))
+    days = salted.groupBy(key, event_day).agg(F.expr("bit_or(shiftleft(1, _salt)) AS _salts"))
+    timeline = union_all(series.withColumn(event_day, F.col(series_day)), days)
+
+    # Rows of the series have no salts, and so come first on their day.
     so_far = (
         Window.partitionBy(key)
-        .orderBy(event_day, "_asked")
+        .orderBy(event_day, F.asc_nulls_first("_salts"))
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     )
-    in_force = F.last(F.when(~F.col("_asked"), F.struct(*carried)), ignorenulls=True).over(so_far)
-    answers = timeline.withColumn("_in_force", in_force).filter("_asked")
-    return events.join(answers.select(key, event_day, "_in_force.*"), [key, event_day], "left")
+    series_row = F.when(F.col("_salts").isNull(), F.struct(*carried))
+    answers = (
+        timeline.withColumn("_in_force", F.last(series_row, ignorenulls=True).over(so_far))
+        .filter(F.col("_salts").isNotNull())
+        .withColumn("_salt", _every_salt(_SALTS_PER_DAY))
+        .filter(F.bit_get("_salts", "_salt") == 1)
+        .select(key, event_day, "_salt", "_in_force.*")
+    )
+    return salted.join(answers, [key, event_day, "_salt"], "left").drop("_salt")

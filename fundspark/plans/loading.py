@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from fundspark.analytics import cleaning
 from fundspark.sources.folders import output_folder
 from fundspark.sources.raw import RawData
-from fundspark.sources.sinks import save_table
+from fundspark.sources.sinks import record_figures
 from fundspark.warehouse import incremental
 from fundspark.warehouse.refresh import StarLoader, refresh_warehouse, save_cleaned
 
@@ -41,7 +41,7 @@ def _loader(spark: SparkSession, data_dir: str, out_dir: str | None) -> StarLoad
 def _load_fact(loader: StarLoader, name: str) -> DataFrame:
     """Store one fact, and beside it how its rows compare with those of its source."""
     fact = loader.table(name)
-    save_table(loader.summary(name), f"{loader.folder}/load_summaries", name)
+    record_figures(loader.summary(name), f"{loader.folder}/load_summaries", name)
     return fact.drop("year")
 
 

@@ -1,6 +1,5 @@
 """Jobs that train a model and apply it. Held-out quality is saved under `model_quality`."""
 
-import logging
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,16 +8,12 @@ from fundspark.analytics.cleaning import master_funds, nav_observations
 from fundspark.models import recommendations, risk_grades, segments, sip_lapses
 from fundspark.sources.folders import output_folder
 from fundspark.sources.raw import RawData
-from fundspark.sources.sinks import save_csv, save_table
+from fundspark.sources.sinks import record_figures, save_table
 from fundspark.warehouse.refresh import open_mart
 
-log = logging.getLogger(__name__)
-
 
 def _report_quality(figures: DataFrame, folder: str, model: str) -> None:
-    saved = save_csv(figures, f"{folder}/model_quality", model)
-    if log.isEnabledFor(logging.INFO):
-        log.info("Held-out quality of %s: %s", model, saved.first().asDict())
+    record_figures(figures, f"{folder}/model_quality", model)
 
 
 def risk_grade_classifier(

@@ -15,6 +15,10 @@ SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     # Split an oversized join key even where that costs the next step another shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # A load runs more stages than the default of 100, and jobs share much of their code.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    # Adaptive execution renders the plan after every stage; the short form is far cheaper.
+    "spark.sql.ui.explainMode": "simple",
     # Recording a Python call site per expression doubles the time it takes to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

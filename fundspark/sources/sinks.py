@@ -1,4 +1,4 @@
-"""Writing results. Each writer replaces its earlier output and returns the stored rows."""
+"""Writing results. Each writer replaces its own earlier output and nothing else."""
 
 import logging
 
@@ -23,7 +23,7 @@ _UNUSED_NULL_MARKER = "\0null\0"
 
 
 def save_csv(rows: DataFrame, folder: str, name: str) -> DataFrame:
-    """Write headed RFC 4180 CSV to `<folder>/<name>` such that it reads back equal."""
+    """Write headed RFC 4180 CSV to `<folder>/<name>` and return the stored, equal rows."""
     path = f"{folder}/{name}"
     writer = rows.write.options(**_CSV_FORMAT, maxRecordsPerFile=_CSV_ROWS_PER_FILE)
     writer.csv(path, mode="overwrite")
@@ -40,7 +40,7 @@ def read_saved_csv(spark: SparkSession, path: str, schema: StructType) -> DataFr
 def save_table(
     rows: DataFrame, folder: str, name: str, partition_by: str | None = None
 ) -> DataFrame:
-    """Write a Parquet table to `<folder>/<name>`."""
+    """Write a Parquet table to `<folder>/<name>` and return the stored rows."""
     path = f"{folder}/{name}"
     writer = rows.write.option("partitionOverwriteMode", "static")
     writer.parquet(path, mode="overwrite", partitionBy=partition_by)
@@ -53,3 +53,10 @@ def set_aside(rows: DataFrame, folder: str, name: str) -> DataFrame:
     if log.isEnabledFor(logging.INFO):
         log.info("%d rows set aside in %s/refused/%s", refused.count(), folder, name)
     return refused
+
+
+def record_figures(figures: DataFrame, folder: str, name: str) -> None:
+    """Save one row of figures about a run as CSV in `<folder>/<name>`, and log it."""
+    saved = save_csv(figures, folder, name)
+    if log.isEnabledFor(logging.INFO):
+        log.info("%s/%s: %s", folder, name, saved.first().asDict())

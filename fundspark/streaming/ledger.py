@@ -1,4 +1,4 @@
-"""Streams over the investor ledger.
+"""Streams over the investor ledger. A stream sees the fund master as it was at its start.
 
 Each job resumes when it is given the same `out_dir` again. It works off the backlog and returns
 its stored result, or keeps following the input if `every` names an interval.

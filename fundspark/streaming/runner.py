@@ -1,9 +1,10 @@
 """Reading a raw input as a stream, and feeding a stream into batch tables exactly once."""
 
 import math
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from fundspark.sources.batch_tables import UpsertTable
 from fundspark.sources.folders import exists, is_folder, write_marker
@@ -19,7 +20,7 @@ def read_stream(
     """Columns of an input as a stream whose backlog arrives in about `batches` micro-batches.
 
     A folder of Parquet files is followed where it is, and files added later are picked up. A
-    single file can't be followed, so it is first cut into parts under `folder`.
+    single file can't be followed, so it is cut into parts under `folder`, once.
     """
     rows, path = raw[name].select(*columns), raw.path(name)
     if path.endswith(".csv") or not is_folder(raw.spark, path):
@@ -41,6 +42,23 @@ def _cut_into_parts(rows: DataFrame, path: str, batches: int) -> str:
     return path
 
 
+@contextmanager
+def _local_state_partitions(spark: SparkSession) -> Iterator[None]:
+    """Start a local stream with one state partition per core, unless the user has chosen.
+
+    Spark never coalesces them, and its default of 200 commits 200 sets of files per batch.
+    """
+    setting, context = "spark.sql.shuffle.partitions", spark.sparkContext
+    if spark.conf.get(setting, None) or not context.master.startswith("local"):
+        yield
+        return
+    spark.conf.set(setting, context.defaultParallelism)
+    try:
+        yield
+    finally:
+        spark.conf.unset(setting)
+
+
 def run_stream(
     stream: DataFrame,
     apply_batch: Callable[[DataFrame, int], None],
@@ -55,7 +73,8 @@ def run_stream(
     """
     trigger = {"processingTime": every} if every else {"availableNow": True}
     writer = stream.writeStream.outputMode("update").foreachBatch(apply_batch).trigger(**trigger)
-    query = writer.option("checkpointLocation", f"{folder}/progress").start()
+    with _local_state_partitions(stream.sparkSession):
+        query = writer.option("checkpointLocation", f"{folder}/progress").start()
     try:
         query.awaitTermination()
     finally:

@@ -195,19 +195,22 @@ def open_warehouse(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
     release = published_release(spark, folder)
     if release is None:
         raise FileNotFoundError(f"{folder} holds no published warehouse")
-    tables = {
-        name: spark.read.schema(schema).parquet(f"{release}/{name}")
-        for name, schema in star.SCHEMAS.items()
-    }
+    tables = _read_release(spark, release)
     _expose_to_sql(tables)
     return tables
 
 
 def open_mart(spark: SparkSession, folder: str) -> Mart:
     """The warehouse published in `folder` if there is one, or else the raw inputs in it."""
-    if published_release(spark, folder):
-        return StarMart(open_warehouse(spark, folder))
-    return RawMart(RawData(spark, folder))
+    release = published_release(spark, folder)
+    return StarMart(_read_release(spark, release)) if release else RawMart(RawData(spark, folder))
+
+
+def _read_release(spark: SparkSession, release: str) -> dict[str, DataFrame]:
+    return {
+        name: spark.read.schema(schema).parquet(f"{release}/{name}")
+        for name, schema in star.SCHEMAS.items()
+    }
 
 
 def _expose_to_sql(tables: Mapping[str, DataFrame]) -> None:

@@ -4,6 +4,7 @@ import math
 from collections import namedtuple
 from contextlib import contextmanager
 from datetime import date, timedelta
+from functools import cache
 from pathlib import Path
 
 import duckdb
@@ -102,6 +103,7 @@ def rows_of(frame):
     return list(zip(*(column.to_pylist() for column in frame.toArrow().columns)))
 
 
+@cache
 def sql_result(job, folder):
     """The column names and rows of the job's stated SQL over the raw tables in `folder`."""
     with duckdb.connect() as database:

@@ -106,6 +106,7 @@ def test_an_event_takes_the_latest_row_on_or_before_its_day(spark, either_scale)
         "key",
         event_day="at",
         series_day="since",
+        spread_by="at",
     )
     matches = [(None, None), *[(day(2), 10.0)] * 3, (day(5), None), (None, None)]
     assert_rows(joined, [(*event, *match) for event, match in zip(events, matches)])
@@ -116,15 +117,26 @@ def with_hot_key(spark, rows):
     return spark.range(rows, numPartitions=8).withColumn("key", key)
 
 
-def test_a_large_lookup_spreads_a_hot_key(spark, large_scale):
-    table = spark.range(499).toDF("key")
-    joined = lookup(with_hot_key(spark, 30_000), table, ["key"], spread_by="id")
+def assert_balanced(joined, rows):
     sizes = [size for _, size in rows_of(joined.groupBy(F.spark_partition_id()).count())]
-    assert sum(sizes) == 30_000 - 40
+    assert sum(sizes) == rows
     assert max(sizes) < 2 * statistics.mean(sizes)
 
 
-def splits_a_hot_key(spark, joined):
+def test_a_large_lookup_spreads_a_hot_key(spark, large_scale):
+    table = spark.range(499).toDF("key")
+    assert_balanced(lookup(with_hot_key(spark, 30_000), table, ["key"], spread_by="id"), 29_960)
+
+
+def test_an_asof_join_spreads_a_hot_day(spark, large_scale):
+    events = with_hot_key(spark, 30_000).withColumn("at", F.lit(day(2)))
+    series = spark.range(500).select(F.col("id").alias("key"), F.lit(day(1)).alias("since"))
+    joined = asof_join(events, series, "key", "at", "since", spread_by="id")
+    assert_balanced(joined.dropna(), 30_000)
+
+
+def test_joining_aggregates_back_lets_spark_split_a_hot_key(spark, large_scale):
+    rows = with_hot_key(spark, 60_000)
     tiny_partitions = {
         "spark.sql.shuffle.partitions": "64",
         "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
@@ -132,18 +144,7 @@ def splits_a_hot_key(spark, joined):
         "spark.sql.adaptive.forceOptimizeSkewedJoin": "false",
     }
     with settings(spark, tiny_partitions):
-        return "skew=true" in executed_plan(joined)
-
-
-def test_joining_aggregates_back_lets_spark_split_a_hot_key(spark, large_scale):
-    rows = with_hot_key(spark, 60_000)
-    assert splits_a_hot_key(spark, join_back(rows, rows.groupBy("key").count(), ["key"]))
-
-
-def test_an_asof_join_lets_spark_split_a_hot_day(spark, large_scale):
-    events = with_hot_key(spark, 60_000).withColumn("at", F.expr("date_from_unix_date(int(key))"))
-    series = spark.range(500).select(F.col("id").alias("key"), F.lit(day(1)).alias("since"))
-    assert splits_a_hot_key(spark, asof_join(events, series, "key", "at", "since"))
+        assert "skew=true" in executed_plan(join_back(rows, rows.groupBy("key").count(), ["key"]))
 
 
 def test_components_follow_chains_of_any_length(spark):

@@ -154,8 +154,8 @@ def mart(spark, little_dir):
 
 def test_an_orphan_is_dropped_but_counted_and_its_date_is_kept(spark, little_dir, tmp_path):
     assert loading.fact_transactions_load(spark, little_dir, str(tmp_path)).count() == 4
-    summary = spark.read.parquet(f"{tmp_path}/load_summaries/fact_transactions")
-    assert_rows(summary, [("fact_transactions", 5, 4, 590.0)])
+    [summary] = csv_rows(tmp_path / "load_summaries" / "fact_transactions")
+    assert list(summary.values()) == ["fact_transactions", "5", "4", "590.0"]
     assert spark.read.parquet(f"{tmp_path}/dim_date").filter("year = 2019").count() == 1
     conflicts = spark.read.parquet(f"{tmp_path}/refused/fund_master")
     assert_rows(conflicts.select("src_seq", "fund_manager"), [(4, "New")])
