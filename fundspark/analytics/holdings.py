@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from fundspark.functions.exact import exact_sum
-from fundspark.operators.joins import join_back, lookup
+from fundspark.operators.joins import lookup
 
 UNCLASSIFIED = "Unclassified"
 
@@ -14,15 +14,20 @@ def current_holdings(portfolio_holdings: DataFrame) -> DataFrame:
 
     Of repeated rows the heaviest counts, and of equally heavy ones the first sector by name.
     """
-    disclosure = ["amfi_code", "portfolio_date"]
-    usable = portfolio_holdings.dropna(subset=[*disclosure, "security_id"]).filter("weight > 0")
-    latest = usable.groupBy("amfi_code").agg(F.max("portfolio_date").alias("portfolio_date"))
-    sector = F.coalesce("sector", F.lit(UNCLASSIFIED)).alias("sector")
-    heaviest = F.min(F.struct((-F.col("weight")).alias("lightness"), sector))
+    known = portfolio_holdings.dropna(subset=["amfi_code", "portfolio_date", "security_id"])
+    preference = F.struct(
+        (-F.unix_date("portfolio_date")).alias("age"),
+        (-F.col("weight")).alias("lightness"),
+        F.coalesce("sector", F.lit(UNCLASSIFIED)).alias("sector"),
+    )
+    # One row per security comes first, so the market's securities bound the window over a fund.
     return (
-        join_back(usable, latest, disclosure)
+        known.filter("weight > 0")
         .groupBy("amfi_code", "security_id")
-        .agg(F.max("weight").alias("weight"), heaviest["sector"].alias("sector"))
+        .agg(F.min(preference).alias("best"))
+        .withColumn("least_age", F.min("best.age").over(Window.partitionBy("amfi_code")))
+        .filter(F.col("best.age") == F.col("least_age"))
+        .selectExpr("amfi_code", "security_id", "-best.lightness AS weight", "best.sector")
     )
 
 
@@ -31,9 +36,11 @@ def sector_allocation(
 ) -> DataFrame:
     """The disclosed weights of a category's funds summed per sector, regardless of fund size."""
     chosen = funds.filter(F.col("category") == category).select("amfi_code")
-    classified = portfolio_holdings.filter(F.col("sector").isNotNull())
     sectors = (
-        join_back(classified, chosen, ["amfi_code"])
+        portfolio_holdings.filter(F.col("sector").isNotNull())
+        .groupBy("amfi_code", "sector")
+        .agg(exact_sum("weight").alias("weight"))
+        .join(chosen, "amfi_code")
         .groupBy("sector")
         .agg(F.zeroifnull(exact_sum("weight")).alias("total_weight"))
     )

@@ -69,11 +69,26 @@ def _on_shelves(rows: DataFrame) -> DataFrame:
     return shelved.filter(F.col("shelf").isNotNull())
 
 
-def _loyalty(visits: DataFrame) -> float:
-    """How much likelier than by chance two funds of one investor are to share a house."""
-    owned = F.col("owned").cast("double")
-    shelves = visits.groupBy("shelf").agg(
-        F.sum(owned * (owned - 1)).alias("own_pairs"), (F.sum(owned) ** 2).alias("any_pairs")
+def _visits(held: DataFrame) -> DataFrame:
+    """Per investor and shelf that they use: the funds `owned` on it, and `all_owned` on any."""
+    visits = materialize(
+        _on_shelves(held).groupBy("investor_id", "shelf").agg(F.count("*").alias("owned"))
+    )
+    on_market = visits.filter(F.col("shelf") == _MARKET)
+    return visits.join(on_market.selectExpr("investor_id", "owned AS all_owned"), "investor_id")
+
+
+def _loyalty(visits: DataFrame, funds: DataFrame) -> float:
+    """How much likelier than any two different funds two of one investor are to share a house.
+
+    Each held fund counts once, or else the pairs of one huge portfolio would decide it.
+    """
+    owned, buyers = F.col("owned"), F.col("buyers")
+    own_pairs = owned * F.try_divide(owned - 1, F.col("all_owned") - 1)
+    any_pairs = F.sum(buyers) ** 2 - F.sum(buyers**2)
+    shelves = union_all(
+        visits.select("shelf", own_pairs.alias("own_pairs")),
+        funds.groupBy("shelf").agg(any_pairs.alias("any_pairs")),
     )
     on_market = F.col("shelf") == _MARKET
 
@@ -83,7 +98,10 @@ def _loyalty(visits: DataFrame) -> float:
 
     shares = shelves.agg(within_houses(F.col("own_pairs")), within_houses(F.col("any_pairs")))
     observed, by_chance = shares.first()
-    return max(observed - by_chance, 0.0) / (1 - by_chance) if by_chance < 1 else 0.0
+    if by_chance >= min(observed, 1):
+        return 0.0
+    # Rounding keeps the order of floating-point sums out of the suggestions.
+    return round((observed - by_chance) / (1 - by_chance), 3)
 
 
 def _best_new_funds(
@@ -110,12 +128,9 @@ def _best_new_funds(
 def recommend(history: DataFrame, count: int = 5) -> DataFrame:
     """Up to `count` recently bought funds that are new to each investor, best first."""
     held = _held(history)
-    visits = materialize(
-        _on_shelves(held).groupBy("investor_id", "shelf").agg(F.count("*").alias("owned"))
-    )
-    loyalty = _loyalty(visits)
+    visits, funds = _visits(held), materialize(_on_shelves(_open_funds(held)))
+    loyalty = _loyalty(visits, funds)
 
-    funds = materialize(_on_shelves(_open_funds(held)))
     totals = funds.groupBy("shelf").agg(exact_sum("appeal").alias("shelf_appeal"))
     on_market = F.col("shelf") == _MARKET
     market_appeal = funds.filter(on_market).agg(exact_sum("appeal")).scalar()
@@ -127,11 +142,8 @@ def recommend(history: DataFrame, count: int = 5) -> DataFrame:
         ((1 - loyalty) * F.col("appeal") / market_appeal).alias("base_score"),
         (loyalty * F.col("appeal") / F.col("shelf_appeal")).alias("shelf_score"),
     )
-
-    portfolios = visits.filter(on_market).select("investor_id", F.col("owned").alias("all_owned"))
     affinity = F.when(on_market, 0.0).otherwise(F.col("owned") / F.col("all_owned"))
-    visits = visits.join(portfolios, "investor_id").withColumn("affinity", affinity)
-    return _best_new_funds(visits, shelves, held, count)
+    return _best_new_funds(visits.withColumn("affinity", affinity), shelves, held, count)
 
 
 def most_purchased(history: DataFrame, count: int = 5) -> DataFrame:

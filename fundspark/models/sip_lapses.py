@@ -20,7 +20,7 @@ from fundspark.sources.folders import materialize
 LAPSE_DAYS = 90
 
 _ATTRIBUTES = ("payment_mode", "kyc_status", "city_tier", "age_group")
-_NUMBERS = ("log_payments", "regularity", "overdue", "log_amount")
+_NUMBERS = ("log_payments", "log_recent_payments", "regularity", "overdue", "log_amount")
 _DAYS_PER_MONTH = 30.44
 _LONGEST_MONTH = 31
 
@@ -40,6 +40,7 @@ def _running_accounts(ledger: DataFrame, cutoffs: dict[str, date]) -> DataFrame:
         "running": idle_days < MAX_GAP_DAYS,
         "lapsed": F.bool_and(known).cast("int"),
         "log_payments": F.log(paid),
+        "log_recent_payments": F.log(F.count_if(known & (days_ago < LAPSE_DAYS))),
         "regularity": F.least(paid / months_open, F.lit(1.0)),
         "overdue": (idle_days >= _LONGEST_MONTH).cast("int"),
         "log_amount": F.log(F.max(F.when(known, F.col("amount_inr")))),

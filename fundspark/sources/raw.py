@@ -1,13 +1,11 @@
 """A folder of raw inputs, each a Parquet table `<name>.parquet` or a headed CSV file."""
 
-from dataclasses import dataclass
-
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from fundspark.functions.parsing import finite, to_day, to_number, to_whole_number
 from fundspark.operators.rows import named, with_missing_columns
-from fundspark.sources.folders import exists
+from fundspark.sources.folders import exists, materialize
 from fundspark.sources.schemas import INPUTS, NULL_TEXTS, SEQUENCE, Dataset
 
 _PARSERS = {"bigint": to_whole_number, "int": to_whole_number, "double": to_number, "date": to_day}
@@ -19,12 +17,13 @@ _SPLITTABLE = {"nav_history"}
 _ROWS_PER_TASK = 2**33
 
 
-@dataclass(frozen=True)
 class RawData:
     """Reads the inputs under `folder`. NaN and infinite doubles are always read as null."""
 
-    spark: SparkSession
-    folder: str
+    def __init__(self, spark: SparkSession, folder: str):
+        self.spark = spark
+        self.folder = folder
+        self._parsed_csv: dict[str, DataFrame] = {}
 
     def __getitem__(self, name: str) -> DataFrame:
         """The input with exactly its declared columns; those that it lacks are null."""
@@ -36,9 +35,11 @@ class RawData:
     def as_stored(self, name: str) -> DataFrame:
         """The input with the columns that it really has, for jobs that depend on which exist."""
         path = self.path(name)
-        if path.endswith(".csv"):
-            return _read_delivered_csv(self.spark, path, INPUTS[name], name in _SPLITTABLE)
-        return without_nan(self.spark.read.parquet(path))
+        if not path.endswith(".csv"):
+            return without_nan(self.spark.read.parquet(path))
+        if name not in self._parsed_csv:
+            self._parsed_csv[name] = _read_csv(self.spark, path, name)
+        return self._parsed_csv[name]
 
     def __contains__(self, name: str) -> bool:
         return self._find(name) is not None
@@ -63,11 +64,9 @@ def without_nan(rows: DataFrame) -> DataFrame:
     )
 
 
-def _read_delivered_csv(
-    spark: SparkSession, path: str, dataset: Dataset, splittable: bool
-) -> DataFrame:
-    text = spark.read.csv(path, header=True, escape='"', multiLine=not splittable)
-    headers = text.columns
+def _read_csv(spark: SparkSession, path: str, name: str) -> DataFrame:
+    text = spark.read.csv(path, header=True, escape='"', multiLine=name not in _SPLITTABLE)
+    dataset, headers = INPUTS[name], text.columns
     if not headers:
         raise ValueError(f"{path} has no header")
     columns = [_typed_field(header, headers, dataset) for header in headers]
@@ -85,12 +84,14 @@ def _typed_field(header: str, headers: list[str], dataset: Dataset) -> Column:
 
 
 def _with_file_order(text: DataFrame) -> DataFrame:
-    """Add a unique `src_seq` that follows file name and line order, without moving the rows."""
-    rows = text.select(
-        "*",
-        F.struct("_metadata.file_path", "_metadata.file_block_start").alias("_split"),
-        (F.monotonically_increasing_id() % _ROWS_PER_TASK).alias("_row"),
-    )
+    """Add a unique `src_seq` that follows file name and line order, without a shuffle of the rows.
+
+    How Spark splits files depends on the executors that it has, so the rows are stored with their
+    places. Later steps then read that copy, and don't parse the CSV again.
+    """
+    split = F.struct("_metadata.file_path", "_metadata.file_block_start")
+    row = F.monotonically_increasing_id() % _ROWS_PER_TASK
+    rows = materialize(text.select("*", split.alias("_split"), row.alias("_row")))
     # One row per file split: no more than Spark already holds in memory to plan the scan.
     splits = rows.select("_split").distinct()
     splits = splits.withColumn("_split_no", F.row_number().over(Window.orderBy("_split")))

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from fundspark.analytics.cleaning import valid_nav, with_code
 from fundspark.operators.joins import join_back
-from fundspark.operators.ordering import number_by_key
+from fundspark.operators.ordering import key_blocks, number_by_key
 from fundspark.operators.rows import first_per_key, union_all, with_missing_columns
 from fundspark.operators.series import expand_steps, with_last_step
 from fundspark.sources.batch_tables import UpsertTable
@@ -26,9 +26,6 @@ _BEFORE_ANY_ROW = -(2**63)
 _MERGED_PRICES = """amfi_code bigint, nav_date date, nav double, history_nav double,
     fetched_at timestamp, fetch_id bigint"""
 
-# A code's master rows are compared in runs of at most 2**16, so a hot code spreads over tasks.
-_RUN_BITS = 16
-
 
 def pending_batches(
     rows: DataFrame, table: UpsertTable, batches: int
@@ -88,14 +85,16 @@ def merge_fund_updates(table: UpsertTable, master_rows: DataFrame, batch: int) -
     attributes = F.struct(*FUND_ATTRIBUTES)
     rows_as_runs = union_all(touched, fresh).withColumns(
         {
-            "run": F.shiftright("last_src_seq", _RUN_BITS),
             "first_src_seq": F.col("last_src_seq"),
             "opening": attributes,
             "closing": attributes,
         }
     )
-    merged = _join_runs(_join_runs(rows_as_runs, "amfi_code", "run"), "amfi_code")
-    merged = materialize(merged.select("*", "closing.*").drop("opening", "closing"))
+    # Joining runs block by block, fine to coarse, spreads a hot code's rows over many tasks.
+    runs, blocks = key_blocks(rows_as_runs, "last_src_seq")
+    for depth in reversed(range(len(blocks) + 1)):
+        runs = _join_runs(runs, "amfi_code", *blocks[:depth])
+    merged = materialize(runs.select("*", "closing.*").drop("opening", "closing"))
 
     is_new = F.col("fund_id").isNull()
     highest_id = F.zeroifnull(table.versions().agg(F.max("fund_id")).scalar())

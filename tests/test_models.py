@@ -154,3 +154,16 @@ def test_later_purchases_change_no_suggestion(spark, small_dir, tmp_path):
     earlier = without_transactions_after(small_dir, "2025-06-30", tmp_path)
     before, after = (predictions.fund_recommendations(spark, it) for it in (small_dir, earlier))
     assert_rows(after, rows_of(before))
+
+
+def test_clients_of_a_house_are_offered_its_funds_despite_a_huge_investor(spark, tmp_path):
+    master = [{"amfi_code": code, "fund_house": str(code // 3)} for code in range(60)]
+    portfolios = {f"client {code}": [code, code + 1] for code in range(0, 60, 3)}
+    ledger = [
+        trade(investor=investor, code=code, on="2025-06-15")
+        for investor, codes in {**portfolios, "huge": range(60)}.items()
+        for code in codes
+    ]
+    data = write_raw(tmp_path, fund_master=master, investor_transactions=ledger)
+    expected = [(investor, 1, codes[-1] + 1) for investor, codes in portfolios.items()]
+    assert_rows(predictions.fund_recommendations(spark, data, count=1), expected)
