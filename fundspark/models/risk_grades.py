@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from fundspark.analytics.returns import own_returns
 from fundspark.models.logistic import fit_logistic
-from fundspark.sources.folders import materialize
+from fundspark.sources.folders import materialize_for_training
 
 GRADES = ("Low", "Moderate", "Moderately High", "High", "Very High")
 MIN_OBSERVATIONS = 21
@@ -42,7 +42,7 @@ def _features(observations: DataFrame, funds: DataFrame) -> DataFrame:
 
 def predict_grades(observations: DataFrame, funds: DataFrame) -> DataFrame:
     """A `predicted_grade` for every fund with enough prices, learned from the train funds only."""
-    features = materialize(_features(observations, funds))
+    features = materialize_for_training(_features(observations, funds))
     train = features.filter(F.col("split") == "train")
     seen = sorted(train.agg(F.collect_set("given_grade")).first()[0])
     grades = F.array(*map(F.lit, seen)).cast("array<string>")

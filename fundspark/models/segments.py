@@ -9,7 +9,7 @@ from fundspark.analytics.flows import volume
 from fundspark.analytics.investors import identified
 from fundspark.functions.exact import exact_sum
 from fundspark.functions.labels import REDEMPTION, SIP, amount_of
-from fundspark.sources.folders import materialize
+from fundspark.sources.folders import materialize_for_training
 
 
 def investor_profiles(ledger: DataFrame) -> DataFrame:
@@ -22,13 +22,16 @@ def investor_profiles(ledger: DataFrame) -> DataFrame:
 
 
 def segment_investors(ledger: DataFrame, segments: int = 5, seed: int = 1) -> DataFrame:
-    """The profiles with a `segment` from 0, by k-means on standardised logarithms and shares."""
-    profiles = materialize(investor_profiles(ledger))
+    """The profiles with a `segment`, by k-means on standardised logarithms and shares.
+
+    Segments count from 0 by ascending amount, so a number keeps its meaning from run to run.
+    """
+    profiles = materialize_for_training(investor_profiles(ledger))
     undivided = profiles.withColumn("segment", F.lit(0))
     if profiles.isEmpty():
         return undivided
 
-    logarithms = {"log_count": F.log("tx_count"), "log_amount": F.log("total_amount")}
+    logarithms = {"log_amount": F.log("total_amount"), "log_count": F.log("tx_count")}
     assembler = VectorAssembler(
         inputCols=[*logarithms, "sip_share", "redemption_share"], outputCol="unscaled"
     )
@@ -38,5 +41,8 @@ def segment_investors(ledger: DataFrame, segments: int = 5, seed: int = 1) -> Da
         # All investors are alike, and MLlib's k-means fails on a single distinct point.
         return undivided
     points = scaler.transform(points)
-    model = KMeans(k=segments, seed=seed, maxIter=30, tol=0.01, predictionCol="segment").fit(points)
-    return model.transform(points).select(*profiles.columns, "segment")
+    model = KMeans(k=segments, seed=seed, maxIter=30, tol=0.01).fit(points)
+    amounts = [centre[0] for centre in model.clusterCenters()]
+    by_amount = F.lit(sorted(range(len(amounts)), key=amounts.__getitem__))
+    segment = (F.array_position(by_amount, F.col("prediction")) - 1).cast("int")
+    return model.transform(points).select(*profiles.columns, segment.alias("segment"))

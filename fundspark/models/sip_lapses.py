@@ -14,7 +14,7 @@ from fundspark.analytics.investors import MAX_GAP_DAYS, identified, sip_payments
 from fundspark.models.logistic import fit_logistic
 from fundspark.operators.ordering import value_positions
 from fundspark.operators.rows import aliased
-from fundspark.sources.folders import materialize
+from fundspark.sources.folders import materialize_for_training
 
 # A SIP runs if it was paid within MAX_GAP_DAYS, and has lapsed after this long without a payment.
 LAPSE_DAYS = 90
@@ -59,7 +59,8 @@ def predict_lapses(ledger: DataFrame, train_cutoff: date, test_cutoff: date) ->
     """For each SIP running at either cutoff: whether it `lapsed`, and the predicted probability."""
     if (test_cutoff - train_cutoff).days < LAPSE_DAYS:
         raise ValueError(f"Cutoffs under {LAPSE_DAYS} days apart let training see the future")
-    accounts = materialize(_running_accounts(ledger, {"train": train_cutoff, "test": test_cutoff}))
+    cutoffs = {"train": train_cutoff, "test": test_cutoff}
+    accounts = materialize_for_training(_running_accounts(ledger, cutoffs))
     train = accounts.filter(F.col("split") == "train")
     size, lapses = train.agg(F.count("*"), F.count_if(F.col("lapsed") == 1)).first()
     if 0 < lapses < size:

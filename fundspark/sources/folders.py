@@ -54,6 +54,14 @@ def materialize(rows: DataFrame) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(path)
 
 
+def materialize_for_training(rows: DataFrame) -> DataFrame:
+    """Like `materialize`, in files sized for the rows and not for the far larger input behind them.
+
+    Training passes over its data many times, and would pay for every tiny file each time.
+    """
+    return materialize(rows.hint("rebalance"))
+
+
 def _locate(spark: SparkSession, path: str):
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location

@@ -1,5 +1,6 @@
 """The data quality report that precedes a load: one JSON document about the ten raw datasets."""
 
+import json
 import logging
 from collections.abc import Callable
 from datetime import UTC, datetime
@@ -50,8 +51,8 @@ def _section(raw: RawData, summarise: Callable[..., DataFrame], *datasets: str)
 
 
 def _status_totals(statuses: DataFrame) -> dict:
-    totals = statuses.groupBy("status").agg(F.count("*"), F.sum("row_count"))
-    return {status: (responses, records) for status, responses, records in totals.collect()}
+    totals = statuses.groupBy("status").agg(F.count("*"), F.sum("row_count")).collect()
+    return {status: {"responses": count, "records": records} for status, count, records in totals}
 
 
 def build_report(raw: RawData, fetch_statuses: DataFrame | None = None) -> DataFrame:
@@ -72,13 +73,14 @@ def build_report(raw: RawData, fetch_statuses: DataFrame | None = None) -> DataF
         "master_summary": results["master"],
         "code_reconciliation": results["codes"],
     }
-    return raw.spark.createDataFrame([report], REPORT_SCHEMA)
+    document = F.from_json(F.lit(json.dumps(report)), REPORT_SCHEMA)
+    return raw.spark.range(1, numPartitions=1).select(F.inline(F.array(document)))
 
 
 def save_report(report: DataFrame, folder: str) -> DataFrame:
     """Replace `<folder>/data_quality_report` with one JSON file, and read it back."""
     path = f"{folder}/data_quality_report"
-    report.coalesce(1).write.json(path, mode="overwrite")
+    report.write.json(path, mode="overwrite")
     return report.sparkSession.read.json(path, schema=REPORT_SCHEMA)
 
 

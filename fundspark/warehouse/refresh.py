@@ -36,6 +36,11 @@ CONTROL_COLUMNS = {
     "fact_performance": "aum_crore",
     "fact_aum": "aum_crore",
 }
+# The tables that refuse rows of their dataset, with the function that picks those rows.
+_REFUSED_ROWS = {
+    "dim_fund": ("fund_master", star.conflicting_master_rows),
+    "fact_aum": ("aum_by_fund_house", star.refused_aum),
+}
 
 
 class StarLoader:
@@ -69,8 +74,7 @@ class StarLoader:
     def table(self, name: str) -> DataFrame:
         """The stored table. A fact first writes the dimensions that it refers to."""
         if name not in self._written:
-            partition_by = star.PARTITION_COLUMNS.get(name)
-            self._written[name] = save_table(self._build(name), self.folder, name, partition_by)
+            self._written[name] = self._write(name)
         return self._written[name]
 
     def all_tables(self) -> dict[str, DataFrame]:
@@ -96,12 +100,18 @@ class StarLoader:
     def _dimensions(self) -> dict[str, DataFrame]:
         return self._together("dim_fund", "dim_date")
 
+    def _write(self, name: str) -> DataFrame:
+        partition_by = star.PARTITION_COLUMNS.get(name)
+        writes = {name: lambda: save_table(self._build(name), self.folder, name, partition_by)}
+        if name in _REFUSED_ROWS:
+            dataset, refused = _REFUSED_ROWS[name]
+            writes[dataset] = partial(set_aside, refused(self.raw[dataset]), self.folder, dataset)
+        return run_together(self.raw.spark, writes)[name]
+
     def _build(self, name: str) -> DataFrame:
         match name:
             case "dim_fund":
-                master = self.raw["fund_master"]
-                set_aside(star.conflicting_master_rows(master), self.folder, "fund_master")
-                return star.dim_fund(master)
+                return star.dim_fund(self.raw["fund_master"])
             case "dim_date":
                 return star.dim_date(self._coverage)
             case "fact_nav":
@@ -111,9 +121,7 @@ class StarLoader:
             case "fact_performance":
                 return star.fact_performance(self.performance, self.table("dim_fund"))
             case "fact_aum":
-                reports = self.raw["aum_by_fund_house"]
-                set_aside(star.refused_aum(reports), self.folder, "aum_by_fund_house")
-                return star.fact_aum(reports, self.table("dim_date"))
+                return star.fact_aum(self.raw["aum_by_fund_house"], self.table("dim_date"))
         raise ValueError(f"The star schema has no table {name}")
 
     def _count_source(self, name: str) -> DataFrame:
@@ -130,30 +138,32 @@ class StarLoader:
 def refresh_warehouse(raw: RawData, folder: str) -> DataFrame:
     """Run the full load, and return the source rows, loaded rows and control total per table.
 
-    Raises KeyViolation, and publishes nothing, if the new tables break a key.
+    Raises KeyViolation, and publishes no table and no report, if the new tables break a key.
     """
-    spark, home = raw.spark, f"{folder}/warehouse"
-    number = max(numbered_folders(spark, home, _RELEASE_PREFIX), default=0) + 1
+    home = f"{folder}/warehouse"
+    number = max(numbered_folders(raw.spark, home, _RELEASE_PREFIX), default=0) + 1
     loader = StarLoader(raw, f"{home}/{_RELEASE_PREFIX}{number}")
-    tables = loader.all_tables()
+    cleaned = {
+        "nav_history": cleaning.clean_nav_history(raw["nav_history"]),
+        "investor_transactions": loader.transactions,
+        "scheme_performance": loader.performance,
+    }
+    exports = {name: partial(save_cleaned, rows, folder, name) for name, rows in cleaned.items()}
+    return run_together(raw.spark, {"star": partial(_publish, loader, folder), **exports})["star"]
 
+
+def _publish(loader: StarLoader, folder: str) -> DataFrame:
+    spark, tables = loader.raw.spark, loader.all_tables()
     checks = {
-        "broken": check_keys(tables).filter("violations > 0").collect,
-        "summary": partial(save_table, loader.summary(*tables), loader.folder, "load_summary"),
+        "broken": lambda: check_keys(tables).filter("violations > 0").collect(),
+        "summary": lambda: save_table(loader.summary(*tables), loader.folder, "load_summary"),
     }
     broken, summary = run_together(spark, checks).values()
     if broken:
         raise KeyViolation({row.constraint_name: row.violations for row in broken})
     write_marker(spark, f"{loader.folder}/{_PUBLISHED_MARKER}")
     _expose_to_sql(tables)
-
-    cleaned = {
-        "nav_history": cleaning.clean_nav_history(raw["nav_history"]),
-        "investor_transactions": loader.transactions,
-        "scheme_performance": loader.performance,
-    }
-    exports = {name: partial(save_cleaned, rows, folder, name) for name, rows in cleaned.items()}
-    run_together(spark, {**exports, "reports": partial(save_reports, StarMart(tables), folder)})
+    save_reports(StarMart(tables), folder)
     return summary
 
 

@@ -98,6 +98,7 @@ def test_segments_are_compact(spark, request, sample):
     points = (points - points.mean(axis=0)) / points.std(axis=0)
     assert set(found.segment) == set(range(5))
     means = np.array([points[found.segment == segment].mean(axis=0) for segment in range(5)])
+    assert list(means[:, 1]) == sorted(means[:, 1])
     distances = ((points[:, None] - means) ** 2).sum(axis=2)
     assert (distances.argmin(axis=1) == found.segment).mean() > 0.95
     assert ((points - means[found.segment]) ** 2).sum() < 0.45 * (points**2).sum()
