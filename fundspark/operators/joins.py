@@ -81,12 +81,11 @@ def asof_join(
         .orderBy(event_day, F.asc_nulls_first("_salts"))
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     )
-    series_row = F.when(F.col("_salts").isNull(), F.struct(*carried))
     answers = (
-        timeline.withColumn("_in_force", F.last(series_row, ignorenulls=True).over(so_far))
+        timeline.withColumns({name: F.max_by(name, series_day).over(so_far) for name in carried})
         .filter(F.col("_salts").isNotNull())
         .withColumn("_salt", _every_salt(_SALTS_PER_DAY))
         .filter(F.bit_get("_salts", "_salt") == 1)
-        .select(key, event_day, "_salt", "_in_force.*")
+        .drop("_salts")
     )
     return salted.join(answers, [key, event_day, "_salt"], "left").drop("_salt")

@@ -68,6 +68,7 @@ class AppendTable:
     def _scan(self, batches: Sequence[int]) -> DataFrame:
         schema = StructType([*self.schema, StructField(_BATCH, LongType())])
         if not batches:
+            # The limit tells Catalyst that there are no rows, so it drops any join with them.
             return self.spark.createDataFrame([], schema).limit(0)
         return self.spark.read.schema(schema).parquet(*map(self._folder, batches))
 

@@ -12,6 +12,7 @@ from fundspark.operators.rows import evaluate_once, fan_out
 from fundspark.sources.schemas import NULL_TEXTS
 
 _QUOTED = r'"(?:[^"]++|"")*+"'
+_QUOTED_PARTS = r'(?s)\A"((?:[^"]++|"")*+)"(.*)'
 _PLAIN = r"(?:[^,\r\n]++|\r(?!\n))*+"
 # A quote is special only at the start of a field.
 _FIELD = rf'(?:{_QUOTED}|(?!")){_PLAIN}'
@@ -27,8 +28,9 @@ def _raw_fields(record: Column) -> Column:
 
 
 def _unquote(field: Column) -> Column:
-    inner = F.regexp_replace(field, r'\A"((?:[^"]++|"")*+)"', "$1")
-    return F.when(field.startswith('"'), F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(field)
+    inside, after = (F.regexp_extract(field, _QUOTED_PARTS, group) for group in (1, 2))
+    text = F.concat(F.replace(inside, F.lit('""'), F.lit('"')), after)
+    return F.when(field.startswith('"'), text).otherwise(field)
 
 
 def open_files(files: DataFrame) -> DataFrame:

@@ -30,13 +30,14 @@ def stream_latest_nav(
 
 def _as_summaries(observations: DataFrame) -> DataFrame:
     """Each observation as the summary of a one-day history."""
-    sources = {"date": "nav_date", "nav": "nav"}
-    points = (
-        F.col(source).alias(f"{point}_{part}")
-        for point in ("latest", "peak")
-        for part, source in sources.items()
+    return observations.selectExpr(
+        "amfi_code",
+        "1 AS obs_count",
+        "nav_date AS latest_date",
+        "nav AS latest_nav",
+        "nav_date AS peak_date",
+        "nav AS peak_nav",
     )
-    return observations.select("amfi_code", F.lit(1).alias("obs_count"), *points)
 
 
 def _merge_summaries(summaries: DataFrame, alert_below: float) -> DataFrame:
@@ -57,7 +58,7 @@ def _merge_summaries(summaries: DataFrame, alert_below: float) -> DataFrame:
 def _changed_days(prices: AppendTable, batch: int) -> DataFrame:
     """The days whose winning price is in this batch; `restated` if another had won before."""
     arrived = prices.read_batch(batch)
-    rivals = prices.read_before(batch).join(arrived.select(*_FUND_DAY).distinct(), _FUND_DAY)
+    rivals = prices.read_before(batch).join(arrived, _FUND_DAY, "left_semi")
     days = (
         arrived.withColumn("earlier", F.lit(False))
         .unionByName(rivals.withColumn("earlier", F.lit(True)))
@@ -102,7 +103,7 @@ def stream_drawdown_monitor(
     monitor = UpsertTable(spark, f"{folder}/table", schema, ["amfi_code"])
 
     def update(rows: DataFrame, batch: int) -> None:
-        prices.write(rows, batch)
+        prices.write(first_per_key(rows, _FUND_DAY), batch)
         summaries = _summaries_to_merge(monitor, prices, batch)
         monitor.write(_merge_summaries(summaries, alert_below), batch)
 

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fundspark.analytics.cleaning import INVESTOR_ATTRIBUTES
 from fundspark.analytics.deliveries import delivered_transactions
 from fundspark.operators.joins import join_back
 from fundspark.operators.rows import first_per_key
@@ -63,6 +64,15 @@ def handled_files_table(spark: SparkSession, folder: str) -> AppendTable:
     return AppendTable(spark, f"{folder}/delivered_files", schema)
 
 
+def delivered_ledger_table(spark: SparkSession, folder: str) -> AppendTable:
+    """The cleaned transactions of all delivered files, each with its place in its file."""
+    attributes = ", ".join(f"{name} {kind}" for name, kind in INVESTOR_ATTRIBUTES.items())
+    schema = f"""file_id bigint, record_no bigint, investor_id string, transaction_date date,
+        amfi_code bigint, transaction_type string, amount_inr double, kyc_status string,
+        {attributes}"""
+    return AppendTable(spark, f"{folder}/delivered_transactions", schema)
+
+
 def load_ledger_files(landed: DataFrame, folder: str) -> DataFrame:
     """Append the transactions of the ledger files not handled yet; returns the whole table.
 
@@ -70,15 +80,14 @@ def load_ledger_files(landed: DataFrame, folder: str) -> DataFrame:
     same files again and skips those whose transactions are already stored.
     """
     spark = landed.sparkSession
-    handled = handled_files_table(spark, folder)
-    ledgers = landed.filter(F.col("file_name") == DATASETS["investor_transactions"].file_name)
-    new_files = ledgers.join(handled.read(), "file_id", "left_anti")
-    opened = open_files(new_files.withColumn("original", F.col("file_text")))
-
-    transactions = delivered_transactions(opened)
-    ledger = AppendTable(spark, f"{folder}/delivered_transactions", transactions.schema)
-    stored = ledger.read().select("file_id").distinct()
-    ledger.write(transactions.join(stored, "file_id", "left_anti"), ledger.next_batch())
+    ledger, handled = delivered_ledger_table(spark, folder), handled_files_table(spark, folder)
+    files = landed.filter(F.col("file_name") == DATASETS["investor_transactions"].file_name)
+    new_files = files.join(handled.read(), "file_id", "left_anti")
+
+    unloaded = new_files.join(ledger.read().select("file_id").distinct(), "file_id", "left_anti")
+    ledger.write(delivered_transactions(open_files(unloaded)), ledger.next_batch())
+
+    checked = open_files(new_files.withColumn("original", F.col("file_text")))
     refused_text = F.when(F.col("problem").isNotNull(), F.col("original"))
-    handled.write(opened.withColumn("file_text", refused_text), handled.next_batch())
+    handled.write(checked.withColumn("file_text", refused_text), handled.next_batch())
     return ledger.read()

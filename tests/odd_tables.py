@@ -1,8 +1,8 @@
-"""A copy of a sample data set with far more dirt. All rows and corrupted texts are made up."""
+"""Data sets with far more dirt than the samples. All rows and corrupted texts are made up."""
 
 import math
 import random
-from datetime import UTC, date, datetime
+from datetime import UTC, date, datetime, timedelta
 
 from fundspark.sources.schemas import INPUTS
 from tests.support import prices, read_raw, trade, write_raw
@@ -137,3 +137,31 @@ def write_odd_tables(source, folder):
         chance.shuffle(rows)
         tables[name] = rows
     return write_raw(folder, **tables)
+
+
+def write_short_histories(folder):
+    """Funds with few, gappy and often equal prices, and indices that start late and end early."""
+    chance = random.Random(8)
+    days = [date(2024, 2, 29) - timedelta(100 * step) for step in range(20)]
+    navs = [
+        {"amfi_code": code, "nav_date": str(on), "nav": chance.choice(["10", "10", "12.5", "8"])}
+        for code in range(30)
+        for on in chance.sample(days, chance.choice([1, 2, 3, 10, 20]))
+    ]
+    indices = [
+        {
+            "index_name": name,
+            "index_date": on - timedelta(chance.choice([0, 0, 1])),
+            "close_value": chance.choice([100.0, 101.0, 97.0, 0.0]),
+        }
+        for name in ("NIFTY50", "NIFTY100")
+        for on in days[2:-3]
+    ]
+    fund = {"fund_house": "A", "sub_category": "Index", "expense_ratio_pct": 1.0}
+    master = [
+        {**fund, "amfi_code": code, "benchmark_name": chance.choice(["NIFTY50", "NIFTY100", "?"])}
+        for code in range(28)
+    ]
+    fees = [{"amfi_code": code, "expense_ratio_pct": chance.choice("12x")} for code in range(30)]
+    tables = {"nav_history": navs, "benchmark_indices": indices, "scheme_performance": fees}
+    return write_raw(folder, fund_master=master, **tables)

@@ -2,6 +2,7 @@
 
 import csv
 import io
+import random
 import re
 from datetime import date
 from decimal import Decimal
@@ -12,6 +13,7 @@ from fundspark.analytics import deliveries
 from fundspark.analytics.cleaning import TRANSACTION_COLUMNS
 from fundspark.plans import ingestion, loading
 from fundspark.sources.batch_tables import AppendTable
+from fundspark.sources.csv_text import file_records, open_files
 from fundspark.warehouse.landing import handled_files_table, load_ledger_files
 from tests.support import assert_rows, raw_frame, read_raw, rows_of, sql_result, write_raw
 
@@ -47,6 +49,24 @@ def as_number(text):
     return Decimal(text) if is_number else None
 
 
+def test_random_texts_are_split_as_by_the_csv_module(spark):
+    chance, pieces = random.Random(6), ["a", "NA", " ", ",", ",", '"', '""', "\n", "\r\n", "é"]
+    texts = [
+        chance.choice(["", "x,y,z\n"]) + "".join(chance.choices(pieces, k=chance.randrange(12)))
+        for _ in range(3000)
+    ]
+    files = spark.createDataFrame(list(enumerate(texts)), "file_id long, file_text string")
+    opened, contents = open_files(files), dict(enumerate(map(read_file, texts)))
+    headers = [(number, content and content[0]) for number, content in contents.items()]
+    assert_rows(opened.select("file_id", "header"), headers)
+    records = [
+        (number, record_no, list(record))
+        for number, content in contents.items()
+        for record_no, record in enumerate(content[1] if content else [], start=1)
+    ]
+    assert_rows(file_records(opened).select("file_id", "record_no", "fields"), records)
+
+
 def test_catalog(spark, folder):
     files = sorted(read_raw(folder, "landed_files"), key=lambda file: file["file_id"])
     latest = {(file["delivery_id"], file["file_name"]): file["file_text"] for file in files}

@@ -5,9 +5,12 @@ from concurrent.futures import ThreadPoolExecutor
 import pytest
 
 from fundspark.jobs import JOBS, stated_sql
+from fundspark.plans import performance
+from tests.odd_tables import write_short_histories
 from tests.support import LARGE_SCALE, assert_same_rows, rows_of, settings, sql_result
 
 STATED = [name for name, job in JOBS.items() if stated_sql(job)]
+ON_PRICES = [name for name in STATED if JOBS[name].__module__ == performance.__name__]
 
 
 def run_selected(request, spark, folder):
@@ -45,6 +48,16 @@ def empty_runs(request, spark, empty_dir):
     return run_selected(request, spark, empty_dir)
 
 
+@pytest.fixture(scope="class")
+def short_dir(tmp_path_factory):
+    return write_short_histories(tmp_path_factory.mktemp("short"))
+
+
+@pytest.fixture(scope="class")
+def short_runs(request, spark, short_dir):
+    return run_selected(request, spark, short_dir)
+
+
 class TestSampleData:
     @pytest.mark.parametrize("name", STATED)
     def test_result(self, name, sample_runs, small_dir):
@@ -57,6 +70,12 @@ class TestOddDataOnTheLargeScaleRoute:
         check(name, odd_runs, odd_dir)
 
 
+class TestShortHistories:
+    @pytest.mark.parametrize("name", [*ON_PRICES, "return_correlation"])
+    def test_result(self, name, short_runs, short_dir):
+        check(name, short_runs, short_dir)
+
+
 class TestEmptyTables:
     @pytest.mark.parametrize("name", JOBS)
     def test_result(self, name, empty_runs, empty_dir):
