@@ -3,8 +3,8 @@
 A plain floating-point sum changes in its last digits with the partitioning, which is enough to
 break a tie in a ranking or to round a half the wrong way. These aggregates add whole millionths, in
 a high and a low part that each stay within the integers that a double holds exactly; that is
-several times faster than wide decimals. What a value has beyond six decimals, and a value too
-large to scale, is added as it is, so nothing is lost and nothing overflows.
+cheaper than wide decimals. What a value has beyond six decimals, and a value too large to scale,
+is added as it is, so nothing is lost and nothing overflows.
 """
 
 from pyspark.sql import Column

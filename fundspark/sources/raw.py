@@ -65,7 +65,9 @@ def without_nan(rows: DataFrame) -> DataFrame:
 
 
 def _read_csv(spark: SparkSession, path: str, name: str) -> DataFrame:
-    text = spark.read.csv(path, header=True, escape='"', multiLine=name not in _SPLITTABLE)
+    # Spark would read all files of a folder by the first one's header; this makes it check them.
+    reader = spark.read.option("enforceSchema", False)
+    text = reader.csv(path, header=True, escape='"', multiLine=name not in _SPLITTABLE)
     dataset, headers = INPUTS[name], text.columns
     if not headers:
         raise ValueError(f"{path} has no header")

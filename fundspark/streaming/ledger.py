@@ -14,9 +14,8 @@ from fundspark.operators.joins import lookup
 from fundspark.operators.rows import aliased, union_all
 from fundspark.session import run_together
 from fundspark.sources.batch_tables import AppendTable
-from fundspark.sources.folders import materialize, output_folder
-from fundspark.sources.raw import RawData
-from fundspark.streaming.runner import keep_current, read_stream, run_stream
+from fundspark.sources.folders import materialize
+from fundspark.streaming.runner import StreamRunner
 from fundspark.warehouse import star
 from fundspark.warehouse.mart import RawMart
 
@@ -39,11 +38,11 @@ def stream_transactions_load(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, every: str | None = None
 ) -> DataFrame:
     """Clean and load transactions as they land, and quarantine each refused row with its reason."""
-    raw, folder = RawData(spark, data_dir), f"{output_folder(spark, out_dir)}/transactions_load"
-    fund_ids = materialize(star.fund_ids(star.dim_fund(raw["fund_master"])))
-    stream = read_stream(raw, _LEDGER, folder)
+    runner = StreamRunner(spark, "transactions_load", data_dir, out_dir, every)
+    fund_ids = materialize(star.fund_ids(star.dim_fund(runner.raw["fund_master"])))
+    stream = runner.read(_LEDGER)
     loaded, quarantine = (
-        AppendTable(spark, f"{folder}/{name}", rows.schema)
+        AppendTable(spark, f"{runner.folder}/{name}", rows.schema)
         for name, rows in zip(("loaded", "quarantine"), sort_transactions(stream, fund_ids))
     )
 
@@ -55,7 +54,7 @@ def stream_transactions_load(
         }
         run_together(spark, writes)
 
-    run_stream(stream, load, folder, every)
+    runner.run(stream, load)
     shown = ["fund_id", "transaction_date", "transaction_type", "amount_inr", "kyc_status"]
     return union_all(
         loaded.read().select("src_seq", F.lit("loaded").alias("outcome"), *shown),
@@ -67,17 +66,17 @@ def stream_daily_flows(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, every: str | None = None
 ) -> DataFrame:
     """Keep the daily transaction totals per fund category current, late rows included."""
-    raw, folder = RawData(spark, data_dir), f"{output_folder(spark, out_dir)}/daily_flows"
-    ledger = RawMart(raw).as_ledger(read_stream(raw, _LEDGER, folder, _VALIDATED), "category")
+    runner = StreamRunner(spark, "daily_flows", data_dir, out_dir, every)
+    ledger = RawMart(runner.raw).as_ledger(runner.read(_LEDGER, _VALIDATED), "category")
     key = ["transaction_date", "category"]
     totals = ledger.groupBy(*key).agg(*flows.volume(), *aliased(flows.type_totals()))
-    return keep_current(totals, key, folder, every)
+    return runner.keep_current(totals, key)
 
 
 def stream_sip_continuity(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, every: str | None = None
 ) -> DataFrame:
     """Keep every SIP investor's status current: NEW, ACTIVE, or AT_RISK of lapsing."""
-    raw, folder = RawData(spark, data_dir), f"{output_folder(spark, out_dir)}/sip_continuity"
-    ledger = RawMart(raw).as_ledger(read_stream(raw, _LEDGER, folder, [*_VALIDATED, "investor_id"]))
-    return keep_current(investors.sip_rhythm(ledger), ["investor_id"], folder, every)
+    runner = StreamRunner(spark, "sip_continuity", data_dir, out_dir, every)
+    ledger = RawMart(runner.raw).as_ledger(runner.read(_LEDGER, [*_VALIDATED, "investor_id"]))
+    return runner.keep_current(investors.sip_rhythm(ledger), ["investor_id"])

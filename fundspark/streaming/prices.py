@@ -10,10 +10,9 @@ from pyspark.sql import functions as F
 from fundspark.analytics.cleaning import valid_nav
 from fundspark.operators.rows import first_per_key, union_all
 from fundspark.sources.batch_tables import AppendTable, UpsertTable
-from fundspark.sources.folders import materialize, output_folder
+from fundspark.sources.folders import materialize
 from fundspark.sources.payloads import best_quotes
-from fundspark.sources.raw import RawData
-from fundspark.streaming.runner import keep_current, read_stream, run_stream
+from fundspark.streaming.runner import StreamRunner
 
 _FUND_DAY = ["amfi_code", "nav_date"]
 
@@ -22,9 +21,9 @@ def stream_latest_nav(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, every: str | None = None
 ) -> DataFrame:
     """Keep a board of each scheme's newest price; a failed or late response never sets it back."""
-    raw, folder = RawData(spark, data_dir), f"{output_folder(spark, out_dir)}/price_board"
-    newest = best_quotes(read_stream(raw, "nav_payloads", folder), "amfi_code")
-    board = keep_current(newest, ["amfi_code"], folder, every)
+    runner = StreamRunner(spark, "price_board", data_dir, out_dir, every)
+    newest = best_quotes(runner.read("nav_payloads"), "amfi_code")
+    board = runner.keep_current(newest, ["amfi_code"])
     return board.select("amfi_code", "nav_date", "nav", "fetch_id")
 
 
@@ -96,16 +95,16 @@ def stream_drawdown_monitor(
     A row that arrives late may displace the very price that was the peak, so a running maximum
     alone won't do: the valid prices are kept in a table too.
     """
-    raw, folder = RawData(spark, data_dir), f"{output_folder(spark, out_dir)}/drawdown_monitor"
-    stream = valid_nav(read_stream(raw, "nav_history", folder))
-    prices = AppendTable(spark, f"{folder}/prices", stream.schema)
+    runner = StreamRunner(spark, "drawdown_monitor", data_dir, out_dir, every)
+    stream = valid_nav(runner.read("nav_history"))
+    prices = AppendTable(spark, f"{runner.folder}/prices", stream.schema)
     schema = _merge_summaries(_as_summaries(stream), alert_below).schema
-    monitor = UpsertTable(spark, f"{folder}/table", schema, ["amfi_code"])
+    monitor = UpsertTable(spark, f"{runner.folder}/table", schema, ["amfi_code"])
 
     def update(rows: DataFrame, batch: int) -> None:
         prices.write(first_per_key(rows, _FUND_DAY), batch)
         summaries = _summaries_to_merge(monitor, prices, batch)
         monitor.write(_merge_summaries(summaries, alert_below), batch)
 
-    run_stream(stream, update, folder, every)
+    runner.run(stream, update)
     return monitor.read()

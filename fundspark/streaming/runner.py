@@ -7,27 +7,81 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 
 from fundspark.sources.batch_tables import UpsertTable
-from fundspark.sources.folders import exists, is_folder, write_marker
+from fundspark.sources.folders import exists, is_folder, output_folder, write_marker
 from fundspark.sources.raw import RawData, without_nan
 
 # Below this many rows, another file costs more than the task that could read it saves.
 _SMALLEST_PART = 30_000
 
 
-def read_stream(
-    raw: RawData, name: str, folder: str, columns: Sequence[str] = ("*",), batches: int = 3
-) -> DataFrame:
-    """Columns of an input as a stream whose backlog arrives in about `batches` micro-batches.
+class StreamRunner:
+    """Runs one stream over the raw inputs in `data_dir`, and keeps its files in `<out_dir>/<name>`.
 
-    A folder of Parquet files is followed where it is, and files added later are picked up. A
-    single file can't be followed, so it is cut into parts under `folder`, once.
+    Given the same folder again, the stream resumes. It ends when the backlog is done, or, with an
+    interval such as `every="1 minute"`, follows the input until its query is stopped.
     """
-    rows, path = raw[name].select(*columns), raw.path(name)
-    if path.endswith(".csv") or not is_folder(raw.spark, path):
-        path = _cut_into_parts(rows, f"{folder}/backlog", batches)
-    files = len(raw.spark.read.schema(rows.schema).parquet(path).inputFiles())
-    reader = raw.spark.readStream.option("maxFilesPerTrigger", max(math.ceil(files / batches), 1))
-    return without_nan(reader.schema(rows.schema).parquet(path))
+
+    def __init__(
+        self, spark: SparkSession, name: str, data_dir: str, out_dir: str | None, every: str | None
+    ):
+        self.spark = spark
+        self.raw = RawData(spark, data_dir)
+        self.folder = f"{output_folder(spark, out_dir)}/{name}"
+        self.every = every
+
+    def read(self, dataset: str, columns: Sequence[str] = ("*",), batches: int = 3) -> DataFrame:
+        """Columns of an input as a stream.
+
+        A folder of Parquet files is followed where it is, and files added later are picked up. A
+        single file can't be followed, so it is cut into parts, once. A run that ends takes the
+        backlog in about `batches` steps; one that follows takes all new files, and so keeps up.
+        """
+        rows, path = self.raw[dataset].select(*columns), self.raw.path(dataset)
+        if path.endswith(".csv") or not is_folder(self.spark, path):
+            path = _cut_into_parts(rows, f"{self.folder}/backlog", batches)
+        reader = self.spark.readStream.schema(rows.schema)
+        if not self.every:
+            files = len(self.spark.read.schema(rows.schema).parquet(path).inputFiles())
+            reader = reader.option("maxFilesPerTrigger", max(math.ceil(files / batches), 1))
+        return without_nan(reader.parquet(path))
+
+    def run(self, stream: DataFrame, apply_batch: Callable[[DataFrame, int], None]) -> None:
+        """Pass each micro-batch to `apply_batch`.
+
+        After a stop Spark offers the unfinished batch again under the same number, which is what
+        batch tables need to store it once.
+        """
+        trigger = {"processingTime": self.every} if self.every else {"availableNow": True}
+        writer = (
+            stream.writeStream.outputMode("update")
+            .foreachBatch(apply_batch)
+            .trigger(**trigger)
+            .option("checkpointLocation", f"{self.folder}/progress")
+        )
+        with _local_state_partitions(self.spark):
+            query = writer.start()
+        try:
+            query.awaitTermination()
+        finally:
+            query.stop()
+
+    def keep_current(self, aggregate: DataFrame, key: Sequence[str]) -> DataFrame:
+        """Upsert a streaming aggregate's changed rows after each batch; returns the stored table.
+
+        There is no watermark, since a row counts however late it is. The state is one row per key,
+        and so no larger than the table.
+        """
+        table = UpsertTable(self.spark, f"{self.folder}/table", aggregate.schema, key)
+
+        def upsert(changed: DataFrame, batch: int) -> None:
+            if table.has_batch(batch):
+                # An aggregate commits its state only when its rows are read.
+                changed.write.format("noop").mode("overwrite").save()
+            else:
+                table.write(changed, batch)
+
+        self.run(aggregate, upsert)
+        return table.read()
 
 
 def _cut_into_parts(rows: DataFrame, path: str, batches: int) -> str:
@@ -57,46 +111,3 @@ def _local_state_partitions(spark: SparkSession) -> Iterator[None]:
         yield
     finally:
         spark.conf.unset(setting)
-
-
-def run_stream(
-    stream: DataFrame,
-    apply_batch: Callable[[DataFrame, int], None],
-    folder: str,
-    every: str | None = None,
-) -> None:
-    """Pass each micro-batch to `apply_batch`, resuming from the progress kept under `folder`.
-
-    After a stop Spark offers the unfinished batch again under the same number, which is what
-    batch tables need to store it once. The call returns when the backlog is done, or, with an
-    interval such as `every="1 minute"`, runs until the query is stopped.
-    """
-    trigger = {"processingTime": every} if every else {"availableNow": True}
-    writer = stream.writeStream.outputMode("update").foreachBatch(apply_batch).trigger(**trigger)
-    with _local_state_partitions(stream.sparkSession):
-        query = writer.option("checkpointLocation", f"{folder}/progress").start()
-    try:
-        query.awaitTermination()
-    finally:
-        query.stop()
-
-
-def keep_current(
-    aggregate: DataFrame, key: list[str], folder: str, every: str | None = None
-) -> DataFrame:
-    """Upsert the changed rows of a streaming aggregate after each batch; returns the stored table.
-
-    There is no watermark, since a row counts however late it is. The state is one row per key, and
-    so no larger than the table.
-    """
-    table = UpsertTable(aggregate.sparkSession, f"{folder}/table", aggregate.schema, key)
-
-    def upsert(changed: DataFrame, batch: int) -> None:
-        if table.has_batch(batch):
-            # An aggregate commits its state only when its rows are read.
-            changed.write.format("noop").mode("overwrite").save()
-        else:
-            table.write(changed, batch)
-
-    run_stream(aggregate, upsert, folder, every)
-    return table.read()

@@ -67,6 +67,15 @@ def test_csv_rows_keep_their_order_across_files_and_splits(spark, tmp_path):
     assert list(dict(sorted(rows)).values()) == list(range(3500))
 
 
+def test_csv_files_of_one_dataset_must_share_their_header(spark, tmp_path):
+    folder = tmp_path / "02_nav_history.csv"
+    folder.mkdir()
+    (folder / "a.csv").write_text("amfi_code,date,nav\n1,2024-01-01,10\n")
+    (folder / "b.csv").write_text("nav,date,amfi_code\n10,2024-01-02,1\n")
+    with pytest.raises(Exception, match="header does not conform"):
+        RawData(spark, str(tmp_path))["nav_history"].collect()
+
+
 def test_jobs_give_the_same_from_csv_as_from_tables(spark, tiny_dir, tmp_path):
     for name, dataset in DATASETS.items():
         rows = sorted(read_raw(tiny_dir, name), key=lambda row: row.get("src_seq", 0))

@@ -1,5 +1,7 @@
 """Streams give the batch result however their input is cut, ordered or interrupted."""
 
+import time
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -23,7 +25,10 @@ STREAMS = [
 def land(data_dir, dataset, rows):
     folder = Path(data_dir, f"{dataset}.parquet")
     folder.mkdir(parents=True, exist_ok=True)
-    pq.write_table(raw_table(dataset, rows), folder / f"{len(list(folder.iterdir()))}.parquet")
+    # Spark ignores names with a leading underscore, so a file appears only once it is whole.
+    arriving = folder / "_arriving"
+    pq.write_table(raw_table(dataset, rows), arriving)
+    arriving.rename(folder / f"{len(list(folder.iterdir()))}.parquet")
 
 
 @pytest.mark.parametrize(("job", "dataset"), STREAMS)
@@ -55,6 +60,23 @@ def test_a_single_file_is_streamed_in_several_batches_and_only_once(spark, tiny_
     assert_rows(board, sql_result(price_streams.stream_latest_nav, tiny_dir)[1])
 
 
+def test_a_following_stream_takes_files_as_they_land(spark, tiny_dir, tmp_path):
+    data, rows = str(tmp_path / "data"), read_raw(tiny_dir, "nav_payloads")
+    land(data, "nav_payloads", rows[:5])
+    with ThreadPoolExecutor(1) as pool:
+        board = pool.submit(price_streams.stream_latest_nav, spark, data, every="100 milliseconds")
+        while not (spark.streams.active or board.done()):
+            time.sleep(0.1)
+        for query in spark.streams.active:
+            try:
+                query.processAllAvailable()
+                land(data, "nav_payloads", rows[5:])
+                query.processAllAvailable()
+            finally:
+                query.stop()
+    assert_rows(board.result(), sql_result(price_streams.stream_latest_nav, tiny_dir)[1])
+
+
 def test_a_late_row_can_take_the_peak_away(spark, tmp_path):
     data, out = str(tmp_path / "data"), str(tmp_path / "out")
     land(data, "nav_history", prices(1, [10, 100, 9.5]))
