@@ -1,6 +1,8 @@
 from datetime import date
 
-from fundspark.plans import charts
+import pytest
+
+from fundspark.plans import charts, fund_ranges
 from tests.support import assert_rows, day, prices, rows_of, write_raw
 
 
@@ -35,3 +37,14 @@ def test_a_caller_chooses_the_highlighted_house(spark, tmp_path):
     rows = [{"fund_house": house, "aum_date": day(1), "aum_crore": 1.0} for house in "AB"]
     means = charts.aum_by_house_year(spark, write_raw(tmp_path, aum_by_fund_house=rows), "B")
     assert_rows(means, [("A", 2024, 1.0, False), ("B", 2024, 1.0, True)])
+
+
+@pytest.mark.parametrize(
+    ("job", "output"),
+    [(charts.nav_wide, "nav_panel"), (fund_ranges.return_correlation, "correlation_matrix")],
+)
+def test_listed_codes_are_saved_with_a_column_each(spark, tmp_path, job, output):
+    history = prices(1, [1, 2, 1]) + prices(2, [2, 1, 2]) + prices(3, [1, 2, 3])
+    data = write_raw(tmp_path / "data", fund_master=[], nav_history=history)
+    job(spark, data, str(tmp_path), codes=[2, 1])
+    assert spark.read.csv(f"{tmp_path}/{output}", header=True).columns[1:] == ["1", "2"]

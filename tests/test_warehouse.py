@@ -5,7 +5,7 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
-from fundspark.plans import investors, loading, reporting
+from fundspark.plans import investors, loading, predictions, reporting
 from fundspark.sources.raw import RawData
 from fundspark.warehouse import refresh, reports, star
 from fundspark.warehouse.integrity import KeyViolation, check_keys
@@ -65,6 +65,11 @@ def test_reports_on_the_stored_star_equal_those_on_raw_data(spark, warehouse, od
     assert_rows(job(spark, warehouse), sql_result(job, odd_dir)[1])
 
 
+def test_a_model_learns_the_same_from_the_stored_star(spark, warehouse, odd_dir):
+    from_raw = rows_of(predictions.sip_lapse_model(spark, odd_dir))
+    assert_rows(predictions.sip_lapse_model(spark, warehouse), from_raw)
+
+
 def test_a_broken_load_publishes_nothing_and_a_rerun_gives_the_same_tables(
     spark, warehouse, odd_dir, tiny_dir, monkeypatch
 ):
