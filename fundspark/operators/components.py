@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fundspark.operators.joins import join_back
+from fundspark.operators.joins import with_group_values
 from fundspark.sources.folders import materialize
 
 
@@ -33,19 +33,17 @@ def _only_stars(edges: DataFrame) -> bool:
     return nodes.agg(unsettled.alias("unsettled")).filter("unsettled").isEmpty()
 
 
-def _smallest_neighbours(edges: DataFrame) -> DataFrame:
-    return edges.groupBy("node").agg(F.min("root").alias("smallest"))
+def _with_smallest(edges: DataFrame, neighbour: str) -> DataFrame:
+    return with_group_values(edges, ["node"], {"smallest": F.min(neighbour)}, spread_by=neighbour)
 
 
 def _large_star(edges: DataFrame) -> DataFrame:
     """Hand every node's larger neighbours to the smallest of itself and its neighbours."""
-    smallest = _smallest_neighbours(edges).withColumnRenamed("node", "root")
-    handed = join_back(edges, smallest, ["root"], "left")
-    return handed.select("node", F.coalesce("smallest", "root").alias("root")).distinct()
+    handed = _with_smallest(_both_ways(edges), "neighbour").filter("neighbour > node")
+    return handed.select("neighbour", F.least("smallest", "node")).toDF("node", "root").distinct()
 
 
 def _small_star(edges: DataFrame) -> DataFrame:
     """Hand every node and its smaller neighbours to the smallest of them."""
-    handed = join_back(edges, _smallest_neighbours(edges), ["node"])
     moved = F.when(F.col("root") == F.col("smallest"), F.col("node")).otherwise(F.col("root"))
-    return handed.select(moved.alias("node"), F.col("smallest").alias("root")).distinct()
+    return _with_smallest(edges, "root").select(moved, "smallest").toDF("node", "root").distinct()

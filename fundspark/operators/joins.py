@@ -1,16 +1,18 @@
 """Joins that stay balanced when one key holds a large share of the rows."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from fundspark.operators.rows import is_small, union_all
+from fundspark.operators.rows import aliased, is_small, union_all
 
 _SALTS_PER_DAY = 16
+# The salts that a key's rows have are kept as the bits of one bigint.
+_SALTS_PER_KEY = 64
 
 
-def _salt(spread_by: str, salts: int) -> Column:
+def _salt(spread_by: Column | str, salts: int) -> Column:
     return F.pmod(F.xxhash64(spread_by), F.lit(salts)).cast("int")
 
 
@@ -54,6 +56,56 @@ def join_back(
     return rows.join(per_group.withColumnsRenamed(renamed), same_group, how).drop(*renamed.values())
 
 
+def _salts_in_use() -> Column:
+    return F.expr("bit_or(shiftleft(1L, _salt)) AS _salts")
+
+
+def _copy_to_salts(per_key: DataFrame) -> DataFrame:
+    every_salt = F.sequence(F.lit(0), F.lit(_SALTS_PER_KEY - 1))
+    in_use = F.filter(every_salt, lambda salt: F.bit_get("_salts", salt) == 1)
+    return per_key.withColumn("_salt", F.explode(in_use)).drop("_salts")
+
+
+def with_group_values(
+    rows: DataFrame,
+    key: Sequence[str],
+    values: Mapping[str, Column],
+    *,
+    spread_by: Column | str,
+    having: Column | None = None,
+) -> DataFrame:
+    """Add each group's aggregate `values` to its rows, keeping the groups that meet `having`.
+
+    It does what a window over the whole group does, but no task sees a whole group: the values are
+    pre-aggregated, and then copied to just those salts that the group's rows have.
+    """
+    salted = rows.withColumn("_salt", _salt(spread_by, _SALTS_PER_KEY))
+    groups = salted.groupBy(*key).agg(*aliased(values), _salts_in_use())
+    if having is not None:
+        groups = groups.filter(having)
+    return join_back(salted, _copy_to_salts(groups), [*key, "_salt"]).drop("_salt")
+
+
+def balanced_join(
+    rows: DataFrame,
+    table: DataFrame,
+    key: Sequence[str],
+    how: str = "inner",
+    *,
+    spread_by: Column | str,
+) -> DataFrame:
+    """Like `lookup`, for a table that is too large to copy to every salt.
+
+    An extra pass over the keys of `rows` finds the salts that each key has, so only the entries of
+    busy keys are copied. `how` is inner, left, left_semi or left_anti.
+    """
+    if is_small(table):
+        return rows.join(F.broadcast(table), list(key), how)
+    salted = rows.withColumn("_salt", _salt(spread_by, _SALTS_PER_KEY))
+    wanted = salted.groupBy(*key).agg(_salts_in_use()).join(table, list(key))
+    return salted.join(_copy_to_salts(wanted), [*key, "_salt"], how).drop("_salt")
+
+
 def asof_join(
     events: DataFrame,
     series: DataFrame,
