@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 
 from fundspark.analytics.cleaning import TRANSACTION_COLUMNS, clean_transactions
 from fundspark.functions.parsing import to_day, to_number, to_whole_number
-from fundspark.operators.rows import aliased, evaluate_once, last_per_key, named, union_all
-from fundspark.sources.csv_text import file_records, open_files
+from fundspark.operators.rows import aliased, evaluate_once, last_per_key, union_all
+from fundspark.sources.csv_text import file_records, open_files, record_fields
 from fundspark.sources.schemas import DATASETS
 
 EXPECTED_FILES = tuple(dataset.file_name for dataset in DATASETS.values())
@@ -77,15 +77,59 @@ def date_columns(landed: DataFrame) -> DataFrame:
     )
 
 
+def dated_fields(landed: DataFrame) -> DataFrame:
+    """Every field of every readable file: a `date_value` where `date_columns` converts, else text.
+
+    A file's columns are judged within its own row, so nothing is shuffled.
+    """
+
+    def converts(name: Column, index: Column) -> Column:
+        def is_day(fields: Column) -> Column:
+            return fields[index].isNull() | to_day(fields[index]).isNotNull()
+
+        return F.lower(name).rlike(DATE_NAME) & F.forall("table", is_day)
+
+    table = F.transform("records", lambda record: record_fields(record, F.size("header")))
+    files = evaluate_once(open_files(landed), table=table)
+    judged = evaluate_once(files, converted=F.transform("header", converts))
+    records = judged.select("*", F.posexplode("table").alias("record", "fields"))
+    fields = records.select("*", F.posexplode("fields").alias("column", "field"))
+    is_date = F.get("converted", "column")
+    return fields.select(
+        "file_id",
+        (F.col("record").cast("bigint") + 1).alias("record_no"),
+        (F.col("column") + 1).alias("column_position"),
+        F.get("header", "column").alias("column_name"),
+        F.when(is_date, "date").otherwise("string").alias("data_type"),
+        F.when(is_date, to_day("field")).alias("date_value"),
+        F.when(~is_date, F.col("field")).alias("text_value"),
+    )
+
+
+def file_as_table(landed: DataFrame, file_id: int) -> DataFrame:
+    """One delivered file as text columns named by its header. Raises ValueError if unreadable."""
+    opened = open_files(landed.filter(F.col("file_id") == file_id))
+    header, problem = opened.select("header", "problem").first() or (None, "no such file")
+    if problem:
+        raise ValueError(f"File {file_id} can't be read: {problem}")
+    columns = (F.col("fields")[index].alias(name) for index, name in enumerate(header))
+    return file_records(opened).select(*columns)
+
+
 def with_parsed_dates(table: DataFrame) -> DataFrame:
     """Convert each text column named like a date, unless one of its values is no date."""
-    texts = [name for name, kind in table.dtypes if kind == "string"]
-    days = {name: to_day(named(name)) for name in texts if re.search(DATE_NAME, name.lower())}
+    # A header may repeat a name, so the columns go by their positions meanwhile.
+    numbered = table.toDF(*map(str, range(len(table.columns))))
+    days = {
+        str(position): to_day(str(position))
+        for position, (name, kind) in enumerate(table.dtypes)
+        if kind == "string" and re.search(DATE_NAME, name.lower())
+    }
     if not days:
         return table
-    failures = table.agg(*(F.count(named(name)) - F.count(day) for name, day in days.items()))
-    convertible = [name for name, failed in zip(days, failures.first()) if not failed]
-    return table.withColumns({name: days[name] for name in convertible})
+    failures = numbered.agg(*(F.count(column) - F.count(day) for column, day in days.items()))
+    converted = {it: days[it] for it, failed in zip(days, failures.first()) if not failed}
+    return numbered.withColumns(converted).toDF(*table.columns)
 
 
 def _field(name: str) -> Column:

@@ -10,18 +10,38 @@ from fundspark.sources.raw import RawData
 from fundspark.warehouse import landing
 
 
+def _responses(
+    spark: SparkSession, data_dir: str, designated: int | None
+) -> tuple[DataFrame, int | None]:
+    responses = RawData(spark, data_dir)["nav_payloads"]
+    if designated is None:
+        designated = responses.agg(F.min("amfi_code")).first()[0]
+    return responses, designated
+
+
 def nav_fetch_ingest(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, designated: int | None = None
 ) -> DataFrame:
     """Store each scheme's downloaded history once, and give every response a status.
 
-    The `designated` scheme, by default the smallest code, is refreshed by every good response.
+    The `designated` scheme, by default the smallest code, is refreshed by every good response. The
+    statuses are saved too, with the reason for each failure.
     """
-    responses = RawData(spark, data_dir)["nav_payloads"]
-    if designated is None:
-        designated = responses.agg(F.min("amfi_code")).first()[0]
-    store = landing.scheme_store(spark, output_folder(spark, out_dir))
-    return landing.ingest_responses(store, responses, designated)
+    folder = output_folder(spark, out_dir)
+    store = landing.scheme_store(spark, folder)
+    statuses = landing.ingest_responses(store, *_responses(spark, data_dir, designated))
+    return landing.save_statuses(statuses, folder).drop("http_status", "reason", "detail")
+
+
+def nav_fetch_failures(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, designated: int | None = None
+) -> DataFrame:
+    """Report which price downloads failed, why, and which later download made up for each.
+
+    All responses are replayed as by a first `nav_fetch_ingest`, and their statuses are saved.
+    """
+    statuses = landing.response_statuses(*_responses(spark, data_dir, designated))
+    return landing.fetch_failures(landing.save_statuses(statuses, output_folder(spark, out_dir)))
 
 
 def nav_payload_flatten(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -40,6 +60,17 @@ def csv_date_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     return deliveries.date_columns(RawData(spark, data_dir)["landed_files"])
 
 
+def csv_dated_load(spark: SparkSession, data_dir: str, file_id: int | None = None) -> DataFrame:
+    """Load every field of the delivered files, converting the columns that hold nothing but dates.
+
+    Given a `file_id`, it returns that one file as a table with its own columns instead.
+    """
+    landed = RawData(spark, data_dir)["landed_files"]
+    if file_id is None:
+        return deliveries.dated_fields(landed)
+    return deliveries.with_parsed_dates(deliveries.file_as_table(landed, file_id))
+
+
 def csv_transactions_load(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:

@@ -2,23 +2,28 @@
 
 Every batch writes a folder of its own and then marks it complete. Readers see only marked
 folders, a batch that stopped midway is written again, and a finished one is skipped. Nothing is
-ever changed in place. Batch numbers must ascend, and a table has one writer at a time.
+ever changed in place. Batch numbers must ascend, and a table has one writer at a time: an object
+sees the batches that were finished when it was made, and its own.
 """
 
-from collections.abc import Sequence
+import json
+from collections.abc import Collection, Iterable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
 from fundspark.operators.joins import join_back
 from fundspark.operators.rows import is_small, last_per_key
-from fundspark.sources.folders import exists, numbered_folders, write_marker
+from fundspark.sources.folders import exists, numbered_folders, read_note, write_marker, write_note
 
 _BATCH = "_batch"
 _PREFIX = "batch_"
-_CHANGES_MARKER = "_CHANGES"
-_SNAPSHOT_MARKER = "_SNAPSHOT"
+_MARKER = "_FINISHED"
+_LIVE_BATCHES = "_LIVE"
+_MONTH = "month"
+# The one month of a table that is not cut into months.
+_WHOLE_TABLE = 0
 
 
 class AppendTable:
@@ -28,67 +33,58 @@ class AppendTable:
         self.spark = spark
         self.path = path
         self.schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+        self._last_batch = next(filter(self._is_finished, reversed(self._started())), None)
 
     def last_batch(self) -> int | None:
         """The number of the latest finished batch, or None for a new table."""
-        return next(filter(self._is_finished, self._newest_first()), None)
+        return self._last_batch
 
     def next_batch(self) -> int:
         """A batch number for callers that have none of their own."""
-        last = self.last_batch()
-        return 0 if last is None else last + 1
+        return 0 if self._last_batch is None else self._last_batch + 1
 
     def has_batch(self, batch: int) -> bool:
         """Whether the table is already at or past `batch`."""
-        last = self.last_batch()
-        return last is not None and batch <= last
+        return self._last_batch is not None and batch <= self._last_batch
 
     def write(self, rows: DataFrame, batch: int) -> None:
         """Store `rows` as the given batch, unless it is stored already."""
         if not self.has_batch(batch):
             numbered = rows.select(*self.schema.names, F.lit(batch).cast("bigint").alias(_BATCH))
             self._store(numbered, batch)
+            write_marker(self.spark, f"{self._folder(batch)}/{_MARKER}")
+            self._last_batch = batch
 
     def read(self) -> DataFrame:
         """The table's rows."""
-        return self._scan(self._live_batches()).drop(_BATCH)
+        return self._read_batches(self._started())
 
     def read_batch(self, batch: int) -> DataFrame:
         """The rows that one finished batch has stored."""
-        return self._scan([batch]).drop(_BATCH)
+        return self._read_batches([batch])
 
-    def read_before(self, batch: int) -> DataFrame:
-        """The rows that the batches before `batch` have stored."""
-        return self._scan([it for it in self._live_batches() if it < batch]).drop(_BATCH)
+    def read_from(self, batch: int) -> DataFrame:
+        """The rows that `batch` and the later ones have stored."""
+        return self._read_batches(it for it in self._started() if it >= batch)
 
-    def _store(self, rows: DataFrame, batch: int, marker: str = _CHANGES_MARKER) -> None:
+    def _store(self, rows: DataFrame, batch: int) -> None:
         rows.write.parquet(self._folder(batch), mode="overwrite")
-        write_marker(self.spark, f"{self._folder(batch)}/{marker}")
 
-    def _scan(self, batches: Sequence[int]) -> DataFrame:
+    def _read_batches(self, batches: Iterable[int]) -> DataFrame:
+        return self._scan(list(map(self._folder, filter(self._is_finished, batches)))).drop(_BATCH)
+
+    def _scan(self, folders: Sequence[str]) -> DataFrame:
         schema = StructType([*self.schema, StructField(_BATCH, LongType())])
-        if not batches:
+        if not folders:
             # The limit tells Catalyst that there are no rows, so it drops any join with them.
             return self.spark.createDataFrame([], schema).limit(0)
-        return self.spark.read.schema(schema).parquet(*map(self._folder, batches))
-
-    def _live_batches(self) -> list[int]:
-        """The finished batches back to the latest snapshot, which stands for all before it."""
-        live = []
-        for batch in filter(self._is_finished, self._newest_first()):
-            live.append(batch)
-            if self._is_marked(batch, _SNAPSHOT_MARKER):
-                break
-        return live
+        return self.spark.read.schema(schema).parquet(*folders, recursiveFileLookup=True)
 
-    def _newest_first(self) -> list[int]:
-        return numbered_folders(self.spark, self.path, _PREFIX)[::-1]
+    def _started(self) -> list[int]:
+        return numbered_folders(self.spark, self.path, _PREFIX)
 
     def _is_finished(self, batch: int) -> bool:
-        return self._is_marked(batch, _CHANGES_MARKER) or self._is_marked(batch, _SNAPSHOT_MARKER)
-
-    def _is_marked(self, batch: int, marker: str) -> bool:
-        return exists(self.spark, f"{self._folder(batch)}/{marker}")
+        return exists(self.spark, f"{self._folder(batch)}/{_MARKER}")
 
     def _folder(self, batch: int) -> str:
         return f"{self.path}/{_PREFIX}{batch}"
@@ -97,9 +93,10 @@ class AppendTable:
 class UpsertTable(AppendTable):
     """A table with one row per key, in which each batch inserts or replaces rows.
 
-    A batch stores only the rows that it changes, so its cost follows the change and not the
-    table. After `snapshot_every` batches the next one stores the whole table, which keeps reading
-    cheap; the folders before a snapshot are no longer read and may be expired.
+    A batch stores only the rows that it changes. If `by_month` names a date column of the key, it
+    stores them in a folder per month, and a reader can ask for just some months. Once a month, or
+    an uncut table, is spread over `snapshot_every` batches, the next batch stores it whole. Each
+    batch notes which folders are still read; the others may be expired.
     """
 
     def __init__(
@@ -109,33 +106,65 @@ class UpsertTable(AppendTable):
         schema: StructType | str,
         key: Sequence[str],
         snapshot_every: int = 20,
+        by_month: str | None = None,
     ):
         super().__init__(spark, path, schema)
         self.key = key
         self.snapshot_every = snapshot_every
+        self.by_month = by_month
 
-    def read(self) -> DataFrame:
-        """The current row of every key."""
-        return self._current(self._live_batches()).select(*self.schema.names)
+    def months_of(self, rows: DataFrame) -> list[int]:
+        """The months, as yyyymm, that `rows` would be stored in. The calendar bounds them."""
+        return rows.agg(F.collect_set(self._month())).first()[0]
+
+    def read(self, months: Collection[int] | None = None) -> DataFrame:
+        """The current row of every key, in the given months or in all."""
+        return self._current(self._live(months)).select(*self.schema.names)
 
-    def versions(self) -> DataFrame:
+    def versions(self, months: Collection[int] | None = None) -> DataFrame:
         """The current rows together with some replaced ones, which takes no shuffle."""
-        return super().read()
+        return self._scan_live(self._live(months)).drop(_BATCH)
 
-    def _current(self, batches: Sequence[int]) -> DataFrame:
-        if len(batches) < 2:
-            return self._scan(batches)
-        changes, oldest = self._scan(batches[:-1]), self._scan(batches[-1:])
+    def _current(self, live: dict[int, list[int]]) -> DataFrame:
+        oldest = self._scan_live({month: batches[:1] for month, batches in live.items()})
+        if all(len(batches) == 1 for batches in live.values()):
+            return oldest
+        changes = self._scan_live({month: batches[1:] for month, batches in live.items()})
         if not is_small(changes) or is_small(oldest):
-            return last_per_key(self._scan(batches), self.key, _BATCH)
+            return last_per_key(oldest.union(changes), self.key, _BATCH)
         # Few changes to a large table: its other rows pass through without a shuffle.
         changed_keys = F.broadcast(changes.select(*self.key))
         unchanged = join_back(oldest, changed_keys, self.key, "left_anti")
         return unchanged.unionByName(last_per_key(changes, self.key, _BATCH))
 
-    def _store(self, rows: DataFrame, batch: int, marker: str = _CHANGES_MARKER) -> None:
-        batches = self._live_batches()
-        if len(batches) >= self.snapshot_every:
-            rows = last_per_key(rows.unionByName(self._scan(batches)), self.key, _BATCH)
-            marker = _SNAPSHOT_MARKER
-        super()._store(rows, batch, marker)
+    def _store(self, rows: DataFrame, batch: int) -> None:
+        live, folder = self._live(), self._folder(batch)
+        due = {it: live.pop(it) for it in list(live) if len(live[it]) >= self.snapshot_every}
+        if due:
+            rows = last_per_key(rows.unionByName(self._scan_live(due)), self.key, _BATCH)
+        if self.by_month:
+            by_month = rows.withColumn(_MONTH, self._month()).hint("rebalance", _MONTH)
+            writer = by_month.write.option("partitionOverwriteMode", "static")
+            writer.parquet(folder, mode="overwrite", partitionBy=_MONTH)
+            written = numbered_folders(self.spark, folder, f"{_MONTH}=")
+        else:
+            super()._store(rows, batch)
+            written = [_WHOLE_TABLE]
+        live |= {month: [*live.get(month, []), batch] for month in written}
+        write_note(self.spark, f"{folder}/{_LIVE_BATCHES}", json.dumps(list(live.items())))
+
+    def _live(self, months: Collection[int] | None = None) -> dict[int, list[int]]:
+        """Per month, the batches that hold its rows, oldest first."""
+        if self._last_batch is None:
+            return {}
+        note = read_note(self.spark, f"{self._folder(self._last_batch)}/{_LIVE_BATCHES}")
+        return {it: batches for it, batches in json.loads(note) if months is None or it in months}
+
+    def _scan_live(self, live: dict[int, list[int]]) -> DataFrame:
+        def folder(batch: int, month: int) -> str:
+            return self._folder(batch) + (f"/{_MONTH}={month}" if self.by_month else "")
+
+        return self._scan([folder(it, month) for month, batches in live.items() for it in batches])
+
+    def _month(self) -> Column:
+        return F.year(self.by_month) * 100 + F.month(self.by_month)

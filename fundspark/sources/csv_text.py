@@ -33,6 +33,23 @@ def _unquote(field: Column) -> Column:
     return F.when(field.startswith('"'), text).otherwise(field)
 
 
+def leaves_quote_open(text: Column) -> Column:
+    """Whether CSV text ends inside a quoted field."""
+    return ~text.rlike(_ALL_QUOTES_CLOSED)
+
+
+def field_count(record: Column) -> Column:
+    """The number of fields of one record."""
+    return F.size(_raw_fields(record))
+
+
+def record_fields(record: Column, width: Column) -> Column:
+    """A record's `width` fields, unquoted; missing values and absent trailing fields are null."""
+    texts = F.transform(_raw_fields(record), _unquote)
+    values = F.transform(texts, lambda text: F.when(~text.isin(*NULL_TEXTS), text))
+    return F.slice(F.concat(values, F.array_repeat(F.lit(None).cast("string"), width)), 1, width)
+
+
 def open_files(files: DataFrame) -> DataFrame:
     """Replace `file_text` with the file's `header`, its unsplit `records` and any `problem`.
 
@@ -43,14 +60,14 @@ def open_files(files: DataFrame) -> DataFrame:
     split = evaluate_once(
         fan_out(files).withColumn("file_text", F.regexp_replace(text, _BYTE_ORDER_MARK, "")),
         _lines=F.regexp_extract_all(text, F.lit(_RECORD)),
-        _closed=text.rlike(_ALL_QUOTES_CLOSED),
+        _open=leaves_quote_open(text),
     )
     header = _raw_fields(F.get(lines, 0))
-    widest = F.array_max(F.transform(lines, lambda line: F.size(_raw_fields(line))))
+    widest = F.array_max(F.transform(lines, field_count))
     checked = evaluate_once(
         split,
         problem=F.when(lines.isNull(), "no content")
-        .when(~F.col("_closed"), "quote left open")
+        .when(F.col("_open"), "quote left open")
         .when(F.size(lines) == 0, "no header")
         .when(widest > F.size(header), "record longer than header"),
     )
@@ -60,7 +77,7 @@ def open_files(files: DataFrame) -> DataFrame:
             "header": F.when(readable, F.transform(header, _unquote)),
             "records": F.when(readable, F.slice(lines, 2, F.size(lines))),
         }
-    ).drop("file_text", "_lines", "_closed")
+    ).drop("file_text", "_lines", "_open")
 
 
 def file_records(opened: DataFrame, keep_empty_files: bool = False) -> DataFrame:
@@ -71,9 +88,6 @@ def file_records(opened: DataFrame, keep_empty_files: bool = False) -> DataFrame
     """
     explode = F.posexplode_outer if keep_empty_files else F.posexplode
     records = opened.select("*", explode("records").alias("_index", "_record")).drop("records")
-    texts = F.transform(_raw_fields(F.col("_record")), _unquote)
-    values = F.transform(texts, lambda text: F.when(~text.isin(*NULL_TEXTS), text))
-    width = F.size("header")
-    padded = F.slice(F.concat(values, F.array_repeat(F.lit(None).cast("string"), width)), 1, width)
     numbered = records.withColumn("record_no", F.col("_index").cast("bigint") + 1)
-    return evaluate_once(numbered, fields=padded).drop("_index", "_record")
+    fields = record_fields(F.col("_record"), F.size("header"))
+    return evaluate_once(numbered, fields=fields).drop("_index", "_record")

@@ -5,14 +5,19 @@ import shutil
 import tempfile
 import threading
 import uuid
+from collections.abc import Iterator
+from contextlib import ExitStack, closing, contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
 _SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 _choosing_shared_folder = threading.Lock()
+_cleanups: ContextVar[ExitStack | None] = ContextVar("cleanups", default=None)
 
 
-def _shared_folder(spark: SparkSession) -> str:
+def shared_folder(spark: SparkSession) -> str:
+    """The application's space under `spark.checkpoint.dir`. Only a local session may lack that."""
     context = spark.sparkContext
     with _choosing_shared_folder:
         if context.getCheckpointDir() is None:
@@ -30,8 +35,8 @@ def _local_folder(master: str) -> str:
 
 
 def work_folder(spark: SparkSession) -> str:
-    """A new path under `spark.checkpoint.dir`, which only a local session may leave unset."""
-    return f"{_shared_folder(spark)}/work-{uuid.uuid4().hex}"
+    """A new path in the shared space."""
+    return f"{shared_folder(spark)}/work-{uuid.uuid4().hex}"
 
 
 def output_folder(spark: SparkSession, out_dir: str | None) -> str:
@@ -44,16 +49,28 @@ def materialize(rows: DataFrame) -> DataFrame:
 
     This cuts the lineage in a way that survives the loss of executors. Unlike a checkpoint, the
     copy is columnar and has a known size, so later steps prune it and plan their joins well. It
-    lies in a folder made for it alone, which is removed when the application ends.
+    lies in a folder made for it alone, which is removed when the application, or the surrounding
+    `temporary_work`, ends.
     """
     spark = rows.sparkSession
     path = work_folder(spark)
     rows.write.parquet(path)
     file_system, location = _locate(spark, path)
-    file_system.deleteOnExit(location)
+    if cleanups := _cleanups.get():
+        cleanups.callback(file_system.delete, location, True)
+    else:
+        file_system.deleteOnExit(location)
     return spark.read.schema(rows.schema).parquet(path)
 
 
+@contextmanager
+def temporary_work() -> Iterator[None]:
+    """Remove at the end whatever this thread has materialized meanwhile, as for one batch."""
+    with ExitStack() as cleanups:
+        cleanups.callback(_cleanups.reset, _cleanups.set(cleanups))
+        yield
+
+
 def materialize_for_training(rows: DataFrame) -> DataFrame:
     """Like `materialize`, in files sized for the rows and not for the far larger input behind them.
 
@@ -91,5 +108,18 @@ def numbered_folders(spark: SparkSession, parent: str, prefix: str) -> list[int]
 
 def write_marker(spark: SparkSession, path: str) -> None:
     """Create an empty file whose presence says that a step is complete."""
+    write_note(spark, path, "")
+
+
+def write_note(spark: SparkSession, path: str, text: str) -> None:
+    """Create or replace a small text file."""
+    file_system, location = _locate(spark, path)
+    with closing(file_system.create(location)) as stream:
+        stream.write(text.encode())
+
+
+def read_note(spark: SparkSession, path: str) -> str:
+    """The text of a small file."""
     file_system, location = _locate(spark, path)
-    file_system.create(location).close()
+    with closing(file_system.open(location)) as stream:
+        return stream.readAllBytes().decode()

@@ -1,17 +1,15 @@
 """Landed JSON responses of the price service."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fundspark.functions.parsing import day_first_to_day, to_number
 from fundspark.operators.rows import evaluate_once, fan_out
 
-_FIRST_HTTP_ERROR = 400
+NO_DATA_ARRAY = "no_data_array"
 
-# Spark stops reading after the first JSON value. Wrapping the payload in an envelope with a
-# closing member makes it read to the end, so that trailing junk counts as malformed.
-_ENVELOPE_START, _ENVELOPE_END = '{"body":[', '],"closed":true}'
-_ENVELOPE_SCHEMA = "body array<struct<data: variant>>, closed boolean, malformed string"
+_FIRST_HTTP_ERROR = 400
+_QUOTED_CHARACTERS = 60
 _STRICT_JSON = {
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
@@ -19,26 +17,67 @@ _STRICT_JSON = {
 }
 
 
+def _json_object(payload: Column, *members: str) -> Column:
+    """The declared `members` of exactly one well-formed JSON object, and otherwise null.
+
+    Spark stops reading after the first JSON value, and would overlook trailing junk. So the payload
+    is put in an array between two seals. They are its own hash, which it can't contain.
+    """
+    seal = F.hex(F.xxhash64(payload))
+    sealed = F.concat(F.lit('{"seal":"'), seal, F.lit('"}'))
+    wrapped = F.concat(F.lit('{"body":['), F.concat_ws(",", sealed, payload, sealed), F.lit("]}"))
+    schema = f"body array<struct<{', '.join(['seal: string', *members])}>>, malformed string"
+
+    def unwrap(envelope: Column) -> Column:
+        opening, content, closing = (F.get(envelope["body"], at) for at in range(3))
+        whole = envelope["malformed"].isNull() & (F.size(envelope["body"]) == 3)
+        return F.when(whole & (opening["seal"] == seal) & (closing["seal"] == seal), content)
+
+    return F.transform(F.array(F.from_json(wrapped, schema, _STRICT_JSON)), unwrap)[0]
+
+
+def _body(payload: Column) -> Column:
+    """A well-formed object as a struct whose `data` is null unless that member is an array."""
+
+    # A variant can't repeat a member, so a record that does keeps only the two that are read.
+    def record(text: Column) -> Column:
+        declared = F.from_json(text, "date string, nav string")
+        return F.coalesce(F.try_parse_json(text), F.to_variant_object(declared))
+
+    one_by_one = F.transform(_json_object(payload, "data: array<string>")["data"], record)
+    unusual = _json_object(payload).withField("data", one_by_one)
+    return F.coalesce(_json_object(payload, "data: array<variant>"), unusual)
+
+
 def parse_responses(responses: DataFrame) -> DataFrame:
-    """Replace each `payload` with what it holds.
+    """Replace each `payload` with its `records`, or with the `reason` why it has none.
 
-    `answered` says that the request succeeded and returned one well-formed JSON object. `records`
-    is then that object's `data` array, uncleaned, and otherwise null.
+    The records are the uncleaned `data` array of the one JSON object that a successful request has
+    returned. A reason comes with a `detail` for people to read.
     """
-    wrapped = F.concat(F.lit(_ENVELOPE_START), "payload", F.lit(_ENVELOPE_END))
-    successful = F.when(F.col("http_status") < _FIRST_HTTP_ERROR, wrapped)
+    status, payload, length = F.col("http_status"), F.col("payload"), F.length("payload")
     parsed = evaluate_once(
-        fan_out(responses), payload=F.from_json(successful, _ENVELOPE_SCHEMA, _STRICT_JSON)
+        fan_out(responses), body=F.when((status < _FIRST_HTTP_ERROR) & (length > 0), _body(payload))
     )
-    body = F.get("payload.body", 0)
-    answered = (
-        F.col("payload.closed")
-        & F.col("payload.malformed").isNull()
-        & (F.size("payload.body") == 1)
-        & body.isNotNull()
+    ending = F.right(payload, F.lit(_QUOTED_CHARACTERS))
+    failures = {
+        "timeout": (status.isNull(), F.lit("No answer came")),
+        "http_error": (status >= _FIRST_HTTP_ERROR, F.format_string("HTTP status %d", status)),
+        "empty_payload": (F.zeroifnull(length) == 0, F.lit("The answer has no content")),
+        "malformed_payload": (
+            F.col("body").isNull(),
+            F.format_string("No JSON object: %d characters that end with %s", length, ending),
+        ),
+        NO_DATA_ARRAY: (F.col("body.data").isNull(), F.lit("The object has no array named data")),
+    }
+    failure = F.coalesce(
+        *(
+            F.when(applies, F.struct(F.lit(reason).alias("reason"), detail.alias("detail")))
+            for reason, (applies, detail) in failures.items()
+        )
     )
-    records = F.when(answered, body["data"].try_cast("array<variant>"))
-    return parsed.withColumns({"answered": answered, "records": records}).drop("payload")
+    found = {"records": F.col("body.data"), "reason": failure.reason, "detail": failure.detail}
+    return parsed.withColumns(found).drop("payload", "body")
 
 
 def flatten_responses(responses: DataFrame) -> DataFrame:

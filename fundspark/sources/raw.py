@@ -1,24 +1,19 @@
 """A folder of raw inputs, each a Parquet table `<name>.parquet` or a headed CSV file."""
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
-from fundspark.functions.parsing import finite, to_day, to_number, to_whole_number
+from fundspark.functions.parsing import finite
 from fundspark.operators.rows import named, with_missing_columns
-from fundspark.sources.folders import exists, materialize
-from fundspark.sources.schemas import INPUTS, NULL_TEXTS, SEQUENCE, Dataset
-
-_PARSERS = {"bigint": to_whole_number, "int": to_whole_number, "double": to_number, "date": to_day}
-
-# Datasets without free text. No field spans lines, so several tasks can share one file.
-_SPLITTABLE = {"nav_history"}
-
-# monotonically_increasing_id() counts a task's rows in its lowest 33 bits.
-_ROWS_PER_TASK = 2**33
+from fundspark.sources.csv_files import in_file_order, read_csv_files
+from fundspark.sources.folders import exists
+from fundspark.sources.schemas import INPUTS
 
 
 class RawData:
-    """Reads the inputs under `folder`. NaN and infinite doubles are always read as null."""
+    """Reads the inputs under `folder`. NaN and infinite doubles are always read as null.
+
+    Asking for an input with a broken CSV file raises UnreadableFile.
+    """
 
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
@@ -38,7 +33,8 @@ class RawData:
         if not path.endswith(".csv"):
             return without_nan(self.spark.read.parquet(path))
         if name not in self._parsed_csv:
-            self._parsed_csv[name] = _read_csv(self.spark, path, name)
+            rows = read_csv_files(self.spark, [path], INPUTS[name])
+            self._parsed_csv[name] = in_file_order(rows, INPUTS[name])
         return self._parsed_csv[name]
 
     def __contains__(self, name: str) -> bool:
@@ -62,40 +58,3 @@ def without_nan(rows: DataFrame) -> DataFrame:
     return rows.withColumns(
         {name: finite(named(name)) for name, kind in rows.dtypes if kind == "double"}
     )
-
-
-def _read_csv(spark: SparkSession, path: str, name: str) -> DataFrame:
-    # Spark would read all files of a folder by the first one's header; this makes it check them.
-    reader = spark.read.option("enforceSchema", False)
-    text = reader.csv(path, header=True, escape='"', multiLine=name not in _SPLITTABLE)
-    dataset, headers = INPUTS[name], text.columns
-    if not headers:
-        raise ValueError(f"{path} has no header")
-    columns = [_typed_field(header, headers, dataset) for header in headers]
-    if SEQUENCE in dataset.types and SEQUENCE not in headers:
-        return _with_file_order(text).select(SEQUENCE, *columns)
-    return text.select(*columns)
-
-
-def _typed_field(header: str, headers: list[str], dataset: Dataset) -> Column:
-    alias = dataset.aliases.get(header, header)
-    name = header if alias in headers else alias
-    kind = dataset.types.get(name, "string")
-    text = F.when(~named(header).isin(*NULL_TEXTS), named(header))
-    return (_PARSERS[kind](text).try_cast(kind) if kind in _PARSERS else text).alias(name)
-
-
-def _with_file_order(text: DataFrame) -> DataFrame:
-    """Add a unique `src_seq` that follows file name and line order, without a shuffle of the rows.
-
-    How Spark splits files depends on the executors that it has, so the rows are stored with their
-    places. Later steps then read that copy, and don't parse the CSV again.
-    """
-    split = F.struct("_metadata.file_path", "_metadata.file_block_start")
-    row = F.monotonically_increasing_id() % _ROWS_PER_TASK
-    rows = materialize(text.select("*", split.alias("_split"), row.alias("_row")))
-    # One row per file split: no more than Spark already holds in memory to plan the scan.
-    splits = rows.select("_split").distinct()
-    splits = splits.withColumn("_split_no", F.row_number().over(Window.orderBy("_split")))
-    position = (F.col("_split_no") - 1) * _ROWS_PER_TASK + F.col("_row") + 1
-    return rows.join(F.broadcast(splits), "_split").withColumn(SEQUENCE, position)

@@ -102,4 +102,14 @@ LANDING_AREAS = {
     ),
 }
 
-INPUTS = DATASETS | LANDING_AREAS
+# A star schema stored elsewhere, cut down to its keys, with its four facts in one table.
+STAR_EXPORT = {
+    "star_dim_fund": Dataset("fund_id bigint, amfi_code string, fund_house string"),
+    "star_dim_date": Dataset("date_id bigint, calendar_date date"),
+    "star_facts": Dataset(
+        """row_id bigint, fact_name string, fund_id bigint, date_id bigint, fund_house string,
+        fact_value double"""
+    ),
+}
+
+INPUTS = DATASETS | LANDING_AREAS | STAR_EXPORT

@@ -8,8 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fundspark.analytics.cleaning import valid_nav
-from fundspark.operators.rows import first_per_key, union_all
-from fundspark.sources.batch_tables import AppendTable, UpsertTable
+from fundspark.operators.rows import aliased, first_per_key, union_all
+from fundspark.sources.batch_tables import UpsertTable
 from fundspark.sources.folders import materialize
 from fundspark.sources.payloads import best_quotes
 from fundspark.streaming.runner import StreamRunner
@@ -27,11 +27,12 @@ def stream_latest_nav(
     return board.select("amfi_code", "nav_date", "nav", "fetch_id")
 
 
-def _as_summaries(observations: DataFrame) -> DataFrame:
-    """Each observation as the summary of a one-day history."""
+def _as_summaries(observations: DataFrame, obs_count: str = "1") -> DataFrame:
+    """Each observation as the summary of a one-day history, `newer` than any stored summary."""
     return observations.selectExpr(
         "amfi_code",
-        "1 AS obs_count",
+        f"{obs_count} AS obs_count",
+        "true AS newer",
         "nav_date AS latest_date",
         "nav AS latest_nav",
         "nav_date AS peak_date",
@@ -40,8 +41,8 @@ def _as_summaries(observations: DataFrame) -> DataFrame:
 
 
 def _merge_summaries(summaries: DataFrame, alert_below: float) -> DataFrame:
-    """One summary per fund from summaries of different days."""
-    latest, peak = F.max_by("latest_nav", "latest_date"), F.max("peak_nav")
+    """One summary per fund from several."""
+    latest, peak = F.max_by("latest_nav", F.struct("latest_date", "newer")), F.max("peak_nav")
     drawdown = latest / peak - 1
     return summaries.groupBy("amfi_code").agg(
         F.sum("obs_count").alias("obs_count"),
@@ -54,33 +55,28 @@ def _merge_summaries(summaries: DataFrame, alert_below: float) -> DataFrame:
     )
 
 
-def _changed_days(prices: AppendTable, batch: int) -> DataFrame:
-    """The days whose winning price is in this batch; `restated` if another had won before."""
-    arrived = prices.read_batch(batch)
-    rivals = prices.read_before(batch).join(arrived, _FUND_DAY, "left_semi")
-    days = (
-        arrived.withColumn("earlier", F.lit(False))
-        .unionByName(rivals.withColumn("earlier", F.lit(True)))
-        .groupBy(*_FUND_DAY)
-        .agg(
-            F.min_by("nav", "src_seq").alias("nav"),
-            F.min_by("earlier", "src_seq").alias("unchanged"),
-            F.bool_or("earlier").alias("restated"),
-        )
-    )
-    return days.filter(~F.col("unchanged"))
+def _changed_days(prices: UpsertTable, rows: DataFrame) -> DataFrame:
+    """The days whose winning price is among `rows`; `restated` if another had won before."""
+    arrived = materialize(first_per_key(rows, _FUND_DAY))
+    rivals = prices.versions(prices.months_of(arrived)).join(arrived, _FUND_DAY, "left_semi")
+    both = union_all(arrived, rivals.withColumn("stored", F.lit(True)))
+    winner = {name: F.min_by(name, "src_seq") for name in ("src_seq", "nav", "stored")}
+    restated = F.max("stored").isNotNull().alias("restated")
+    days = both.groupBy(*_FUND_DAY).agg(*aliased(winner), restated)
+    return days.filter(F.col("stored").isNull()).drop("stored")
 
 
-def _summaries_to_merge(monitor: UpsertTable, prices: AppendTable, batch: int) -> DataFrame:
-    """New days add to a fund's stored summary; a fund with a restated day starts from scratch."""
-    days = materialize(_changed_days(prices, batch))
+def _summaries_to_merge(monitor: UpsertTable, prices: UpsertTable, days: DataFrame) -> DataFrame:
+    """Changed days add to a fund's stored summary, unless one restates its very peak."""
     stored = monitor.read().join(days, "amfi_code", "left_semi")
-    summaries = union_all(stored, _as_summaries(days))
-    restated = days.filter("restated")
-    if restated.isEmpty():
+    summaries = union_all(stored, _as_summaries(days, obs_count="int(NOT restated)"))
+    peaks = monitor.read().selectExpr("amfi_code", "peak_date AS nav_date")
+    unpeaked = days.filter("restated").join(peaks, _FUND_DAY, "left_semi")
+    if unpeaked.isEmpty():
         return summaries
-    histories = first_per_key(prices.read(), _FUND_DAY).join(restated, "amfi_code", "left_semi")
-    return union_all(summaries.join(restated, "amfi_code", "left_anti"), _as_summaries(histories))
+    histories = union_all(prices.versions(), days).join(unpeaked, "amfi_code", "left_semi")
+    from_scratch = _as_summaries(first_per_key(histories, _FUND_DAY))
+    return union_all(summaries.join(unpeaked, "amfi_code", "left_anti"), from_scratch)
 
 
 def stream_drawdown_monitor(
@@ -93,18 +89,22 @@ def stream_drawdown_monitor(
     """Keep each fund's distance below its all-time peak current, with an alert for deep falls.
 
     A row that arrives late may displace the very price that was the peak, so a running maximum
-    alone won't do: the valid prices are kept in a table too.
+    alone won't do: the winning prices are kept in a table too, of which a batch reads its months.
     """
     runner = StreamRunner(spark, "drawdown_monitor", data_dir, out_dir, every)
     stream = valid_nav(runner.read("nav_history"))
-    prices = AppendTable(spark, f"{runner.folder}/prices", stream.schema)
+    prices = UpsertTable(
+        spark, f"{runner.folder}/prices", stream.schema, _FUND_DAY, by_month="nav_date"
+    )
     schema = _merge_summaries(_as_summaries(stream), alert_below).schema
     monitor = UpsertTable(spark, f"{runner.folder}/table", schema, ["amfi_code"])
 
     def update(rows: DataFrame, batch: int) -> None:
-        prices.write(first_per_key(rows, _FUND_DAY), batch)
-        summaries = _summaries_to_merge(monitor, prices, batch)
+        days = materialize(_changed_days(prices, rows))
+        summaries = _summaries_to_merge(monitor, prices, days)
         monitor.write(_merge_summaries(summaries, alert_below), batch)
+        # Prices come last, so that a batch repeated after a stop is compared with the same ones.
+        prices.write(days, batch)
 
     runner.run(stream, update)
     return monitor.read()

@@ -7,11 +7,13 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 
 from fundspark.sources.batch_tables import UpsertTable
-from fundspark.sources.folders import exists, is_folder, output_folder, write_marker
+from fundspark.sources.folders import is_folder, output_folder, temporary_work
+from fundspark.sources.intake import Intake
 from fundspark.sources.raw import RawData, without_nan
+from fundspark.sources.schemas import INPUTS
 
-# Below this many rows, another file costs more than the task that could read it saves.
-_SMALLEST_PART = 30_000
+# However large the backlog, a stop loses no more work than this.
+_MOST_FILES_PER_BATCH = 2000
 
 
 class StreamRunner:
@@ -32,21 +34,26 @@ class StreamRunner:
     def read(self, dataset: str, columns: Sequence[str] = ("*",), batches: int = 3) -> DataFrame:
         """Columns of an input as a stream.
 
-        A folder of Parquet files is followed where it is, and files added later are picked up. A
-        single file can't be followed, so it is cut into parts, once. A run that ends takes the
-        backlog in about `batches` steps; one that follows takes all new files, and so keeps up.
+        A folder of Parquet files is followed where it is. CSV files and a single Parquet file pass
+        through an `Intake`, which takes what is new at the start of each run, and so `every` is
+        refused for them. A run that ends takes the backlog in `batches` steps or more.
         """
-        rows, path = self.raw[dataset].select(*columns), self.raw.path(dataset)
+        schema, path = INPUTS[dataset].schema, self.raw.path(dataset)
         if path.endswith(".csv") or not is_folder(self.spark, path):
-            path = _cut_into_parts(rows, f"{self.folder}/backlog", batches)
-        reader = self.spark.readStream.schema(rows.schema)
+            if self.every:
+                raise ValueError(f"Only a folder of Parquet files can be followed, not {path}")
+            intake = Intake(self.raw, dataset, f"{self.folder}/intake")
+            intake.take_new_rows(min_parts=batches)
+            path = intake.parts()
+        most_files = _MOST_FILES_PER_BATCH
         if not self.every:
-            files = len(self.spark.read.schema(rows.schema).parquet(path).inputFiles())
-            reader = reader.option("maxFilesPerTrigger", max(math.ceil(files / batches), 1))
-        return without_nan(reader.parquet(path))
+            files = len(self.spark.read.schema(schema).parquet(path).inputFiles())
+            most_files = min(most_files, math.ceil(files / batches) or 1)
+        reader = self.spark.readStream.schema(schema).option("maxFilesPerTrigger", most_files)
+        return without_nan(reader.parquet(path).select(*columns))
 
     def run(self, stream: DataFrame, apply_batch: Callable[[DataFrame, int], None]) -> None:
-        """Pass each micro-batch to `apply_batch`.
+        """Pass each micro-batch to `apply_batch`, and then free what that has materialized.
 
         After a stop Spark offers the unfinished batch again under the same number, which is what
         batch tables need to store it once.
@@ -54,7 +61,7 @@ class StreamRunner:
         trigger = {"processingTime": self.every} if self.every else {"availableNow": True}
         writer = (
             stream.writeStream.outputMode("update")
-            .foreachBatch(apply_batch)
+            .foreachBatch(temporary_work()(apply_batch))
             .trigger(**trigger)
             .option("checkpointLocation", f"{self.folder}/progress")
         )
@@ -84,18 +91,6 @@ class StreamRunner:
         return table.read()
 
 
-def _cut_into_parts(rows: DataFrame, path: str, batches: int) -> str:
-    spark = rows.sparkSession
-    # A resumed stream must meet the same files again, so a finished cut is never repeated.
-    if not exists(spark, f"{path}/_CUT"):
-        per_batch = math.ceil(rows.count() / batches)
-        per_task = max(math.ceil(per_batch / spark.sparkContext.defaultParallelism), _SMALLEST_PART)
-        writer = rows.write.option("maxRecordsPerFile", min(per_task, per_batch))
-        writer.parquet(path, mode="overwrite")
-        write_marker(spark, f"{path}/_CUT")
-    return path
-
-
 @contextmanager
 def _local_state_partitions(spark: SparkSession) -> Iterator[None]:
     """Start a local stream with one state partition per core, unless the user has chosen.

@@ -1,7 +1,8 @@
 """Keeping stored tables current batch by batch, without rebuilding them.
 
 Every merge is safe to repeat: the table skips a batch number that it has, and rows that it has
-seen under another number change nothing.
+seen under another number change nothing. Prices are stored by month, and a merge reads only the
+months of its own rows, however old those are.
 """
 
 from collections.abc import Iterator
@@ -10,39 +11,45 @@ from itertools import pairwise
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from fundspark.analytics.cleaning import valid_nav, with_code
+from fundspark.analytics.cleaning import nav_observations, with_code
 from fundspark.operators.joins import join_back
 from fundspark.operators.ordering import key_blocks, number_by_key
-from fundspark.operators.rows import first_per_key, union_all, with_missing_columns
+from fundspark.operators.rows import union_all, with_missing_columns
 from fundspark.operators.series import expand_steps, with_last_step
 from fundspark.sources.batch_tables import UpsertTable
-from fundspark.sources.folders import materialize
+from fundspark.sources.folders import materialize, numbered_folders, temporary_work, write_marker
+from fundspark.sources.intake import arrived_rows
 from fundspark.sources.payloads import best_quotes
+from fundspark.sources.raw import RawData
 from fundspark.sources.schemas import DATASETS, column_types
 from fundspark.warehouse.star import FUND_ATTRIBUTES
 
 _FUND_DAY = ["amfi_code", "nav_date"]
-_BEFORE_ANY_ROW = -(2**63)
+_MERGED_UP_TO = "merged_up_to_"
 _MERGED_PRICES = """amfi_code bigint, nav_date date, nav double, history_nav double,
     fetched_at timestamp, fetch_id bigint"""
 
 
 def pending_batches(
-    rows: DataFrame, table: UpsertTable, batches: int
-) -> Iterator[tuple[DataFrame, int]]:
-    """Cut the rows that the table hasn't seen into consecutive ranges of `src_seq`.
+    raw: RawData, name: str, table: UpsertTable, batches: int = 1
+) -> Iterator[DataFrame]:
+    """Cut the rows of an input that the table hasn't seen into consecutive ranges of arrival.
 
-    A batch is numbered by the end of its range, so the table itself records how far the source has
-    been read, and a range is pushed down to the scan.
+    The input's first column, such as `src_seq`, is its order of arrival, so a range is pushed down
+    to the scan. It is recorded as merged when the caller asks for the next one.
     """
-    done = table.last_batch()
-    pending = rows if done is None else rows.filter(F.col("src_seq") > done)
-    first, last = pending.agg(F.min("src_seq"), F.max("src_seq")).first()
+    folder = f"{table.path}/progress/{name}"
+    rows = arrived_rows(raw, name, folder)
+    arrival = F.col(rows.columns[0])
+    done = max(numbered_folders(raw.spark, folder, _MERGED_UP_TO), default=None)
+    pending = rows if done is None else rows.filter(arrival > done)
+    first, last = pending.agg(F.min(arrival), F.max(arrival)).first()
     if first is None:
         return
     starts = {first + (last - first + 1) * step // batches for step in range(batches + 1)}
     for start, following in pairwise(sorted(starts)):
-        yield rows.filter(F.col("src_seq").between(start, following - 1)), following - 1
+        yield rows.filter(arrival.between(start, following - 1))
+        write_marker(raw.spark, f"{folder}/{_MERGED_UP_TO}{following - 1}")
 
 
 def current_funds_table(spark: SparkSession, folder: str) -> UpsertTable:
@@ -72,6 +79,7 @@ def _join_runs(runs: DataFrame, *key: str) -> DataFrame:
     )
 
 
+@temporary_work()
 def merge_fund_updates(table: UpsertTable, master_rows: DataFrame, batch: int) -> None:
     """Apply master rows in order: a known code keeps its id, and a new one takes the next."""
     updates = with_code(master_rows)
@@ -104,68 +112,103 @@ def merge_fund_updates(table: UpsertTable, master_rows: DataFrame, batch: int) -
 
 
 def daily_nav_table(spark: SparkSession, folder: str) -> UpsertTable:
-    """The gap-filled price table, in which each day names the observation that it carries."""
-    schema = "amfi_code bigint, nav_date date, nav double, observed_date date"
-    return UpsertTable(spark, f"{folder}/daily_nav", schema, _FUND_DAY)
+    """The gap-filled prices. A day names the observation that it carries, and until when."""
+    schema = "amfi_code bigint, nav_date date, nav double, observed_date date, carried_until date"
+    return UpsertTable(spark, f"{folder}/daily_nav", schema, _FUND_DAY, by_month="nav_date")
 
 
+def _fund_ends_table(daily: UpsertTable) -> UpsertTable:
+    """Each fund's first and last observation, for prices that arrive outside its stored life."""
+    schema = "amfi_code bigint, first_day date, last_day date, last_nav double"
+    return UpsertTable(daily.spark, f"{daily.path}/fund_ends", schema, ["amfi_code"])
+
+
+@temporary_work()
 def merge_nav_rows(table: UpsertTable, nav_rows: DataFrame, batch: int) -> None:
     """Add raw price rows, rewriting only the stretches of days next to a new observation."""
-    arrived = valid_nav(nav_rows).withColumns({"is_new": F.lit(True), "slot": F.col("nav_date")})
-    if table.last_batch() is not None:
-        arrived = union_all(arrived, _stored_observations(table, arrived))
-    observations = first_per_key(arrived, ["amfi_code", "slot"])
+    ends = _fund_ends_table(table)
+    arrived = materialize(nav_observations(nav_rows).drop("src_seq"))
+    stored = _stored_neighbours(table, ends, arrived).withColumn("stored", F.lit(True))
+    observations = (
+        union_all(arrived, stored)
+        .groupBy(*_FUND_DAY)
+        .agg(
+            F.coalesce(F.max("stored_nav"), F.max("nav")).alias("nav"),
+            F.max("stored").isNull().alias("is_new"),
+        )
+    )
 
     timeline = Window.partitionBy("amfi_code").orderBy("nav_date")
-    spans = with_last_step(observations, "amfi_code", "nav_date").withColumn(
-        "changed", F.col("is_new") | F.lead("is_new").over(timeline)
+    spans = with_last_step(observations, "amfi_code", "nav_date").withColumns(
+        {
+            "changed": F.col("is_new") | F.lead("is_new").over(timeline),
+            "carried_until": F.col("last_step"),
+        }
     )
     table.write(expand_steps(spans.filter("changed"), "nav_date", "observed_date"), batch)
-
-
-def _stored_observations(table: UpsertTable, arrived: DataFrame) -> DataFrame:
-    """The stored observations of the arriving funds, with a `src_seq` that beats any arrival.
-
-    Of a fund's history before its earliest arrival only the last observation matters. All of it
-    competes for one `slot`, that of the eve, and so collapses before the shuffle.
-    """
-    eves = materialize(arrived.groupBy("amfi_code").agg((F.min("nav_date") - 1).alias("eve")))
-    # An observed day is never replaced, so any stored version of it is the current one.
-    observed = table.versions().filter(F.col("nav_date") == F.col("observed_date"))
-    slot = F.greatest("nav_date", "eve")
-    return observed.join(eves, "amfi_code").select(
-        *_FUND_DAY,
-        "nav",
-        F.lit(False).alias("is_new"),
-        slot.alias("slot"),
-        (F.datediff(slot, "nav_date") + _BEFORE_ANY_ROW).alias("src_seq"),
+    # If the run stops here, the same rows come again and find their own days stored.
+    lives = observations.groupBy("amfi_code").agg(
+        F.min("nav_date").alias("first_day"),
+        F.max("nav_date").alias("last_day"),
+        F.max_by("nav", "nav_date").alias("last_nav"),
+    )
+    ends.write(lives, batch)
+
+
+def _stored_neighbours(table: UpsertTable, ends: UpsertTable, arrived: DataFrame) -> DataFrame:
+    """The stored observations on or before each arrival, and the days of those just after it."""
+    hit = table.read(table.months_of(arrived)).join(arrived, _FUND_DAY, "left_semi")
+    carried = hit.filter("nav_date > observed_date")
+    lives = ends.read().join(arrived.select("amfi_code").distinct(), "amfi_code", "left_semi")
+    return union_all(
+        hit.selectExpr("amfi_code", "observed_date AS nav_date", "nav AS stored_nav"),
+        carried.selectExpr("amfi_code", "carried_until + 1 AS nav_date"),
+        lives.selectExpr("amfi_code", "last_day AS nav_date", "last_nav AS stored_nav"),
+        lives.selectExpr("amfi_code", "first_day AS nav_date"),
     )
 
 
 def merged_prices_table(spark: SparkSession, folder: str) -> UpsertTable:
     """Prices per fund and day: the `history_nav` first stored, and the `nav` after downloads."""
-    return UpsertTable(spark, f"{folder}/merged_prices", _MERGED_PRICES, _FUND_DAY)
+    path = f"{folder}/merged_prices"
+    return UpsertTable(spark, path, _MERGED_PRICES, _FUND_DAY, by_month="nav_date")
 
 
-def seed_prices(table: UpsertTable, observations: DataFrame) -> None:
-    """Start an empty table with the history's observations; a started table stays as it is."""
-    prices = observations.withColumn("history_nav", F.col("nav"))
-    table.write(with_missing_columns(prices, column_types(_MERGED_PRICES)), batch=0)
+def merge_history(table: UpsertTable, observations: DataFrame) -> None:
+    """Add observations of the history. A day keeps its first one, and any downloaded price."""
+    _merge_prices(table, observations.selectExpr(*_FUND_DAY, "nav", "nav AS history_nav"))
 
 
 def merge_responses(table: UpsertTable, responses: DataFrame) -> None:
     """Add downloaded prices. The latest request wins a day, in whatever order they are merged."""
-    quotes = materialize(best_quotes(responses, *_FUND_DAY))
-    rivals = table.versions().join(quotes, _FUND_DAY, "left_semi").withColumn("stored", F.lit(True))
+    _merge_prices(table, best_quotes(responses, *_FUND_DAY))
+
+
+@temporary_work()
+def _merge_prices(table: UpsertTable, offers: DataFrame) -> None:
+    offers = with_missing_columns(offers, column_types(_MERGED_PRICES))
+    if table.last_batch() is not None:
+        offers = _improvements(table, materialize(offers))
+    table.write(offers, table.next_batch())
+
+
+def _improvements(table: UpsertTable, offers: DataFrame) -> DataFrame:
+    """The new rows of the days for which an offer wins, or brings the first observation."""
+    rivals = table.versions(table.months_of(offers)).join(offers, _FUND_DAY, "left_semi")
+    stored_history = F.max(F.when(F.col("stored"), F.col("history_nav")))
     # On the same request the stored row wins, and so a repeated response changes nothing.
     winner = F.max(F.struct("fetched_at", "fetch_id", "stored", "nav"))
     days = (
-        union_all(quotes, rivals)
+        union_all(offers, rivals.withColumn("stored", F.lit(True)))
         .groupBy(*_FUND_DAY)
-        .agg(winner.alias("winner"), F.max("history_nav").alias("history_nav"))
+        .agg(
+            winner.alias("winner"),
+            F.coalesce(stored_history, F.max("history_nav")).alias("history_nav"),
+            stored_history.alias("stored_history"),
+        )
         .select("*", "winner.*")
     )
-    table.write(days.filter(F.col("stored").isNull()), table.next_batch())
+    return days.filter("stored IS NULL OR history_nav IS DISTINCT FROM stored_history")
 
 
 def merged_prices(table: UpsertTable) -> DataFrame:

@@ -5,12 +5,17 @@ from pyspark.sql import functions as F
 
 from fundspark.analytics.cleaning import INVESTOR_ATTRIBUTES
 from fundspark.analytics.deliveries import delivered_transactions
-from fundspark.operators.joins import join_back
-from fundspark.operators.rows import first_per_key
+from fundspark.operators.joins import balanced_join, with_group_values
+from fundspark.operators.ordering import accumulate, key_blocks, max_before
+from fundspark.operators.rows import with_missing_columns
 from fundspark.sources.batch_tables import AppendTable, UpsertTable
 from fundspark.sources.csv_text import open_files
-from fundspark.sources.payloads import parse_responses
+from fundspark.sources.folders import materialize, temporary_work
+from fundspark.sources.payloads import NO_DATA_ARRAY, parse_responses
 from fundspark.sources.schemas import DATASETS
+from fundspark.sources.sinks import save_table
+
+_OUTCOME = ("size", "reason", "detail")
 
 
 def scheme_store(spark: SparkSession, folder: str) -> UpsertTable:
@@ -19,45 +24,83 @@ def scheme_store(spark: SparkSession, folder: str) -> UpsertTable:
     return UpsertTable(spark, f"{folder}/scheme_histories", schema, ["amfi_code"])
 
 
-def ingest_responses(store: UpsertTable, responses: DataFrame, designated: int | None) -> DataFrame:
-    """Store each scheme's first good response, or the `designated` scheme's last; give statuses.
+def _outcomes(responses: DataFrame) -> DataFrame:
+    return parse_responses(responses).withColumn("size", F.array_size("records").cast("bigint"))
 
-    A response is `saved`, has `no_data` or is an `error`. Once a scheme is stored, also by an
-    earlier run, its further responses get `exists`, unless it is the designated one.
-    """
-    fetch_id, earlier_id, stored_id = F.col("fetch_id"), F.col("earlier_id"), F.col("stored_id")
-    refreshed = F.col("amfi_code").eqNullSafe(designated)
-
-    def with_id_from(stored: DataFrame, rows: DataFrame, name: str) -> DataFrame:
-        ids = stored.select("amfi_code", fetch_id.alias(name))
-        return join_back(rows, ids, ["amfi_code"], "left")
 
-    before = store.read()
-    wanted = earlier_id.isNull() | (refreshed & (fetch_id > earlier_id))
-    candidates = parse_responses(with_id_from(before, responses, "earlier_id").filter(wanted))
-    usable = candidates.filter(F.col("records").isNotNull())
-    priority = F.when(refreshed, F.bitwise_not(fetch_id)).otherwise(fetch_id)
-    winners = first_per_key(usable.withColumn("priority", priority), ["amfi_code"], "priority")
-    as_text = F.transform("records", lambda record: F.to_json(record))
-    store.write(winners.withColumn("records", as_text), store.next_batch())
-
-    outcomes = parse_responses(responses).withColumn("size", F.array_size("records"))
-    outcomes = with_id_from(store.read(), with_id_from(before, outcomes, "earlier_id"), "stored_id")
+def _statuses(outcomes: DataFrame, designated: int | None) -> DataFrame:
+    """Replay the outcomes in order. `earlier_id` names the response that an earlier run stored."""
+    fetch_id, earlier_id = F.col("fetch_id"), F.col("earlier_id")
+    good_id = F.when(F.col("size").isNotNull(), fetch_id)
+    ends = {"first_good": F.min(good_id), "last_good": F.max(good_id)}
+    refreshed = F.col("amfi_code").eqNullSafe(designated)
+    stored_id = F.when(refreshed, F.greatest(earlier_id, "last_good")).otherwise(
+        F.coalesce(earlier_id, "first_good")
+    )
     status = (
         F.when(~refreshed & (earlier_id.isNotNull() | (fetch_id > stored_id)), "exists")
-        .when(F.col("size").isNotNull(), "saved")
-        .when(F.col("answered"), "no_data")
+        .when(good_id.isNotNull(), "saved")
+        .when(F.col("reason") == NO_DATA_ARRAY, "no_data")
         .otherwise("error")
     )
-    return outcomes.select(
+    return with_group_values(outcomes, ["amfi_code"], ends, spread_by="fetch_id").select(
         "fetch_id",
         "amfi_code",
         status.alias("status"),
-        F.when(status == "saved", F.col("size")).cast("bigint").alias("row_count"),
+        F.when(status == "saved", F.col("size")).alias("row_count"),
         fetch_id.eqNullSafe(stored_id).alias("in_store"),
+        "http_status",
+        *(F.when(status != "exists", F.col(name)).alias(name) for name in ("reason", "detail")),
     )
 
 
+def response_statuses(responses: DataFrame, designated: int | None) -> DataFrame:
+    """What `ingest_responses` would return for an empty store, without storing any record."""
+    outcomes = materialize(_outcomes(responses).drop("records"))
+    return _statuses(with_missing_columns(outcomes, {"earlier_id": "bigint"}), designated)
+
+
+def ingest_responses(store: UpsertTable, responses: DataFrame, designated: int | None) -> DataFrame:
+    """Store each scheme's first good response, or the `designated` scheme's last; give statuses.
+
+    A response is `saved`, has `no_data` or is an `error`, the last two with a `reason`. Once a
+    scheme is stored, also by an earlier run, its further responses get `exists`, unless it is the
+    designated one. All choices are made on ids. A body is parsed once, and not at all if an earlier
+    run has stored its scheme.
+    """
+    stored = store.read().selectExpr("amfi_code", "fetch_id AS earlier_id")
+    requests = responses.select("fetch_id", "amfi_code", "http_status")
+    requests = balanced_join(requests, stored, ["amfi_code"], "left", spread_by="fetch_id")
+    skipped = F.col("earlier_id").isNotNull() & ~F.col("amfi_code").eqNullSafe(designated)
+    parsed = _outcomes(responses.join(requests.filter(skipped), "fetch_id", "left_anti"))
+    as_text = F.transform("records", lambda record: F.to_json(record))
+    parsed = materialize(parsed.withColumn("records", as_text))
+
+    outcomes = requests.join(parsed.select("fetch_id", *_OUTCOME), "fetch_id", "left")
+    statuses = materialize(_statuses(outcomes, designated))
+    known = stored.selectExpr("earlier_id AS fetch_id")
+    winners = statuses.filter("in_store").join(known, "fetch_id", "left_anti")
+    store.write(parsed.join(winners, "fetch_id", "left_semi"), store.next_batch())
+    return statuses
+
+
+def save_statuses(statuses: DataFrame, folder: str) -> DataFrame:
+    """Replace the table `<folder>/fetch_statuses`, which lies beside the quality report."""
+    return save_table(statuses, folder, "fetch_statuses")
+
+
+def fetch_failures(statuses: DataFrame) -> DataFrame:
+    """The failed responses, each `recovered_by` its scheme's next saved one, if there is one."""
+    # Complemented ids ascend into the past, so the next saved response is the greatest one before.
+    backwards = statuses.filter("status != 'exists'").withColumn("age", F.bitwise_not("fetch_id"))
+    blocked, blocks = key_blocks(backwards, "age")
+    next_saved = {"saved": max_before(F.when(F.col("status") == "saved", F.col("age")))}
+    followed = accumulate(blocked, next_saved, ["age"], ["amfi_code"], blocks)
+    shown = ["fetch_id", "amfi_code", "http_status", "status", "reason", "detail"]
+    recovered_by = F.bitwise_not("saved").alias("recovered_by")
+    return followed.filter("status != 'saved'").select(*shown, recovered_by)
+
+
 def handled_files_table(spark: SparkSession, folder: str) -> AppendTable:
     """Every ledger file that has been handled. An unreadable one keeps its text and `problem`."""
     schema = "file_id bigint, problem string, file_text string"
@@ -73,21 +116,27 @@ def delivered_ledger_table(spark: SparkSession, folder: str) -> AppendTable:
     return AppendTable(spark, f"{folder}/delivered_transactions", schema)
 
 
+@temporary_work()
 def load_ledger_files(landed: DataFrame, folder: str) -> DataFrame:
     """Append the transactions of the ledger files not handled yet; returns the whole table.
 
-    The list of handled files is written last. If a run stops before that, the next one meets the
-    same files again and skips those whose transactions are already stored.
+    The list of handled files is written last, under the ledger's batch number. If a run stops
+    before that, the next one skips the files that are in the ledger's batches since.
     """
     spark = landed.sparkSession
     ledger, handled = delivered_ledger_table(spark, folder), handled_files_table(spark, folder)
     files = landed.filter(F.col("file_name") == DATASETS["investor_transactions"].file_name)
     new_files = files.join(handled.read(), "file_id", "left_anti")
-
-    unloaded = new_files.join(ledger.read().select("file_id").distinct(), "file_id", "left_anti")
-    ledger.write(delivered_transactions(open_files(unloaded)), ledger.next_batch())
-
-    checked = open_files(new_files.withColumn("original", F.col("file_text")))
-    refused_text = F.when(F.col("problem").isNotNull(), F.col("original"))
-    handled.write(checked.withColumn("file_text", refused_text), handled.next_batch())
+    # The ids alone say where the new files begin, which spares the scan the older texts.
+    first_new = new_files.agg(F.min("file_id")).first()[0]
+    if first_new is not None:
+        new_files = new_files.filter(F.col("file_id") >= first_new)
+        opened = open_files(new_files.withColumn("original", F.col("file_text")))
+        refused_text = F.when(F.col("problem").isNotNull(), F.col("original"))
+        opened = materialize(opened.withColumn("file_text", refused_text).drop("original"))
+
+        unlisted = ledger.read_from(handled.next_batch()).select("file_id").distinct()
+        batch = ledger.next_batch()
+        ledger.write(delivered_transactions(opened.join(unlisted, "file_id", "left_anti")), batch)
+        handled.write(opened, batch)
     return ledger.read()

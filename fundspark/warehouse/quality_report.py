@@ -36,16 +36,28 @@ REPORT_SCHEMA = """
         missing_sample: array<string>, extra_sample: array<string>, error: string>
 """
 
+# Spark's names for the errors that the files themselves cause.
+_READ_ERRORS = ("FAILED_READ_FILE", "UNABLE_TO_INFER_SCHEMA", "COLUMN_ALREADY_EXISTS")
+
 _PROFILE_COUNTS = ("rows", "columns", "nulls", "duplicates")
 _MASTER_COUNTS = ("unique_fund_houses", "unique_categories", "unique_subcategories", "total_codes")
 _CODE_COUNTS = ("matched", "missing_in_nav_count", "extra_in_nav_count")
 
 
+def _is_read_error(error: Exception) -> bool:
+    """Whether the data is at fault, and not the cluster."""
+    if not isinstance(error, PySparkException | Py4JJavaError):
+        return True
+    return any(it in str(error) for it in _READ_ERRORS) and "OutOfMemoryError" not in str(error)
+
+
 def _section(raw: RawData, summarise: Callable[..., DataFrame], *datasets: str) -> dict:
     """A one-row summary of the datasets, or the error that says why there is none."""
     try:
         return summarise(*map(raw.as_stored, datasets)).collect()[0].asDict()
     except (FileNotFoundError, ValueError, PySparkException, Py4JJavaError) as error:
+        if not _is_read_error(error):
+            raise
         log.warning("No %s of %s: %s", summarise.__name__, " and ".join(datasets), error)
         return {"error": " ".join(str(error).splitlines()[:2])}
 

@@ -24,6 +24,13 @@ _PAYLOADS = [
     '{"data": {"date": "06-02-2026", "nav": "1"}}',
     '{"data": "[]"}',
     '{"data": null}',
+    '{"data": [{"date": "07-02-2026", "nav": "3", "x": 1, "x": 2}, "{}", 5]}',
+    '{"data": {"x": 1, "x": 2}}',
+    '{"data": [{"date": "08-02-2026", "nav": "1"}]}],"x":[1',
+    '{}],"body":[{},{"data": []}',
+    '{"data": []},{"data": []}',
+    '{"data": [1,,2]}',
+    '{"seal": "own", "malformed": 1, "data": []}',
     " {} ",
     "null",
     "",
@@ -116,6 +123,12 @@ def _extra_rows(known_code):
             for number, text in enumerate(_FILES)
             for delivery in (99, 100 + number)
         ],
+        "star_dim_fund": [{"fund_id": it, "amfi_code": ""} for it in (-1, -65, 2**63 - 1, -1)],
+        "star_dim_date": [{}],
+        "star_facts": [
+            {"fact_name": name, "row_id": -64, "fund_id": -65, "date_id": -3}
+            for name in ("fact_nav", "fact_aum", "FACT_NAV", "fact_other")
+        ],
     }
 
 

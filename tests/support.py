@@ -1,10 +1,12 @@
 """Building small inputs and comparing results."""
 
 import math
+import re
 from collections import namedtuple
 from contextlib import contextmanager
 from datetime import date, timedelta
 from functools import cache
+from itertools import takewhile
 from pathlib import Path
 
 import duckdb
@@ -145,6 +147,31 @@ def assert_same_rows(actual, expected, tolerance=1e-10):
     assert len(actual) == len(expected)
 
 
+def write_csv(path, *lines):
+    """Create or replace a file of these lines, and the folders that it needs."""
+    Path(path).parent.mkdir(parents=True, exist_ok=True)
+    Path(path).write_text("".join(f"{line}\n" for line in lines), encoding="utf-8")
+
+
+@contextmanager
+def recorded_scans(spark):
+    """Gives a list that ends up with the location of every file scan that the block has run."""
+    store, locations = spark._jsparkSession.sharedState().statusStore(), []
+
+    def executions():
+        spark._jsc.sc().listenerBus().waitUntilEmpty()
+        listed = store.executionsList()
+        return (listed.apply(at) for at in reversed(range(listed.size())))
+
+    before = next((it.executionId() for it in executions()), -1)
+    with settings(spark, {"spark.sql.maxMetadataStringLength": "100000"}):
+        yield locations
+    for execution in takewhile(lambda it: it.executionId() > before, executions()):
+        # The final plan would hide the scans that turned out to give no rows.
+        plan = execution.physicalPlanDescription().rpartition("== Initial Plan ==")[2]
+        locations += re.findall(r"FileScan .*?Location: [^\[]*\[([^\]]*)", plan)
+
+
 def executed_plan(frame):
     """The physical plan after running the query, with adaptive execution's final choices."""
     frame.collect()

@@ -97,6 +97,30 @@ def test_date_columns(spark, folder):
     assert_rows(ingestion.csv_date_scan(spark, folder), expected)
 
 
+def test_dated_fields(spark, folder):
+    expected = []
+    for file in read_raw(folder, "landed_files"):
+        header, records = read_file(file["file_text"]) or ([], [])
+        for position, (name, *texts) in enumerate(zip(header, *records), start=1):
+            dated = re.search("date|dt", name.lower()) and all(map(as_day, filter(None, texts)))
+            for number, text in enumerate(texts, start=1):
+                value = ("date", as_day(text), None) if dated else ("string", None, text)
+                expected.append((file["file_id"], number, position, name, *value))
+    assert_rows(ingestion.csv_dated_load(spark, folder), expected)
+
+
+def test_one_file_loads_as_a_table_with_its_own_columns(spark, tmp_path):
+    texts = ["date,date,a.b\n2024-01-01,soon,1\n,2024-01-02", 'a\n"open']
+    files = [{"file_id": number, "file_text": text} for number, text in enumerate(texts)]
+    data = write_raw(tmp_path, landed_files=files)
+    table = ingestion.csv_dated_load(spark, data, file_id=0)
+    assert table.columns == ["date", "date", "a.b"]
+    assert_rows(table.toDF(*"xyz"), [(date(2024, 1, 1), "soon", "1"), (None, "2024-01-02", None)])
+    for file_id, problem in [(1, "quote left open"), (2, "no such file")]:
+        with pytest.raises(ValueError, match=problem):
+            ingestion.csv_dated_load(spark, data, file_id=file_id)
+
+
 def test_a_table_column_becomes_dates_only_if_all_its_values_are(spark):
     rows = [("2024-01-01",) * 3, (None, "soon", "2024-01-02")]
     parsed = deliveries.with_parsed_dates(spark.createDataFrame(rows, ["End.DT", "date", "note"]))

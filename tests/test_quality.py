@@ -43,6 +43,15 @@ def test_reconciling_needs_a_code_column(spark):
         profiling.code_reconcile(spark.range(1).toDF("amfi_code"), spark.range(1))
 
 
+def test_a_failure_of_the_cluster_is_not_blamed_on_a_dataset(spark, tiny_dir, monkeypatch):
+    def failing(table):
+        return spark.range(1).selectExpr("raise_error('executor lost')")
+
+    monkeypatch.setattr(profiling, "master_summary", failing)
+    with pytest.raises(Exception, match="executor lost"):
+        quality.ingest_quality_report(spark, tiny_dir)
+
+
 def test_the_report_records_missing_and_unreadable_datasets_and_goes_on(spark, tiny_dir, tmp_path):
     data, out = tmp_path / "data", str(tmp_path / "out")
     data.mkdir()

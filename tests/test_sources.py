@@ -5,8 +5,9 @@ from types import SimpleNamespace
 
 import pytest
 
-from fundspark.plans import loading, performance
+from fundspark.plans import loading, performance, quality
 from fundspark.sources.batch_tables import AppendTable, UpsertTable
+from fundspark.sources.csv_files import UnreadableFile
 from fundspark.sources.folders import materialize, work_folder
 from fundspark.sources.raw import RawData
 from fundspark.sources.schemas import DATASETS, NULL_TEXTS
@@ -18,6 +19,7 @@ from tests.support import (
     rows_of,
     settings,
     sql_result,
+    write_csv,
     write_raw,
 )
 
@@ -64,7 +66,44 @@ def test_csv_rows_keep_their_order_across_files_and_splits(spark, tmp_path):
         (folder / f"{name}.csv").write_text(f"amfi_code,date,nav\n{lines}")
     with settings(spark, {"spark.sql.files.maxPartitionBytes": "8k"}):
         rows = rows_of(RawData(spark, str(tmp_path))["nav_history"].select("src_seq", "amfi_code"))
-    assert list(dict(sorted(rows)).values()) == list(range(3500))
+    assert sorted(rows) == list(enumerate(range(3500), start=1))
+
+
+# Broken files, made up for the test.
+BROKEN_LEDGERS = {
+    "quote open": ["1,a", '2,"b', *["3,c"] * 98],
+    "longer than its header": ["1,a", "2,b,"],
+    "leaves a quote": ['1,"a', 'b"', '2,5" pipe', '"'],
+    "record longer": ['1,"a', 'b",c', "2,d"],
+}
+
+
+@pytest.mark.parametrize("problem", BROKEN_LEDGERS)
+def test_a_broken_csv_file_is_refused(spark, tmp_path, problem):
+    folder = tmp_path / "08_investor_transactions.csv"
+    write_csv(folder / "good.csv", "amfi_code,city", "1,a")
+    write_csv(folder / "worse.csv", "amfi_code,city", *BROKEN_LEDGERS[problem])
+    with pytest.raises(UnreadableFile, match=f"worse.csv.*{problem}"):
+        RawData(spark, str(tmp_path))["investor_transactions"]
+
+
+def test_short_records_and_quoted_line_breaks_are_read(spark, tmp_path, large_scale):
+    lines = ["1", '2,"a,', '""b""', '"', "", '3,5" pipe', '"4,,"']
+    write_csv(tmp_path / "08_investor_transactions.csv", "amfi_code,city", *lines)
+    ledger = RawData(spark, str(tmp_path))["investor_transactions"]
+    expected = [(1, 1, None), (2, 2, 'a,\n"b"\n'), (3, 3, '5" pipe'), (4, None, None)]
+    assert_rows(ledger.select("src_seq", "amfi_code", "city"), expected)
+
+
+def test_a_broken_csv_file_is_reported_and_stops_the_load(spark, tmp_path):
+    others = {name: [] for name in DATASETS if name != "nav_history"}
+    data, out = write_raw(tmp_path, **others), tmp_path / "out"
+    write_csv(tmp_path / "02_nav_history.csv", "amfi_code,date,nav", "1,2024-01-01,1,024.5")
+    counts = quality.ingest_quality_report(spark, data).filter("metric = 'rows' AND value IS NULL")
+    assert_rows(counts.select("subject"), [("nav_history",)])
+    with pytest.raises(UnreadableFile):
+        loading.warehouse_refresh(spark, data, str(out))
+    assert not list(out.rglob("_PUBLISHED"))
 
 
 def test_csv_files_of_one_dataset_must_share_their_header(spark, tmp_path):
@@ -124,6 +163,16 @@ def test_upserts_replace_rows_and_snapshots_end_the_reading_of_old_batches(spark
     assert {Path(file).parent.name for file in table.read().inputFiles()} == {"batch_2", "batch_3"}
 
 
+def test_only_the_months_that_many_batches_touch_are_stored_again(spark, tmp_path):
+    schema, days = "day date, value int", [date(2020, 1, 1), date(2024, 5, 1)]
+    table = UpsertTable(spark, str(tmp_path), schema, ["day"], snapshot_every=2, by_month="day")
+    for batch, changed in enumerate([days, days[1:], days[1:]]):
+        table.write(spark.createDataFrame([(it, batch) for it in changed], schema), batch)
+    assert_rows(table.read(), zip(days, [0, 2]))
+    folders = {"/".join(Path(file).parts[-3:-1]) for file in table.read().inputFiles()}
+    assert folders == {"batch_0/month=202001", "batch_2/month=202405"}
+
+
 def test_few_changes_to_a_large_table_are_read_without_shuffling_it(spark, tmp_path):
     table = UpsertTable(spark, str(tmp_path), SCHEMA, ["key"])
     rows = {key: f"value {key}" for key in [None, *range(5000)]}

@@ -1,5 +1,6 @@
 """Streams give the batch result however their input is cut, ordered or interrupted."""
 
+import re
 import time
 from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
@@ -9,9 +10,21 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from fundspark.sources import batch_tables
+from fundspark.sources.folders import shared_folder
+from fundspark.sources.intake import InputChanged
 from fundspark.streaming import ledger
 from fundspark.streaming import prices as price_streams
-from tests.support import assert_rows, day, prices, raw_table, read_raw, sql_result, write_raw
+from tests.support import (
+    assert_rows,
+    day,
+    prices,
+    raw_table,
+    read_raw,
+    recorded_scans,
+    sql_result,
+    write_csv,
+    write_raw,
+)
 
 STREAMS = [
     (ledger.stream_transactions_load, "investor_transactions"),
@@ -84,3 +97,38 @@ def test_a_late_row_can_take_the_peak_away(spark, tmp_path):
     land(data, "nav_history", [{**row, "src_seq": 0} for row in prices(1, [10], first_day=2)])
     monitor = price_streams.stream_drawdown_monitor(spark, data, out)
     assert_rows(monitor, [(1, 3, day(3), 9.5, day(1), 10.0, -0.05, False)])
+
+
+def test_a_batch_reads_only_its_months_and_leaves_no_work_behind(spark, tmp_path):
+    data, out = str(tmp_path / "data"), str(tmp_path / "out")
+    work = Path(shared_folder(spark).removeprefix("file:"))
+    land(data, "nav_history", prices(1, [20], first_day=-700) + prices(1, [10, 11], first_day=40))
+    price_streams.stream_drawdown_monitor(spark, data, out)
+    restated = {**prices(1, [19], first_day=41)[0], "src_seq": 0}
+    land(data, "nav_history", [restated, *prices(1, [5], first_day=39)])
+    before = set(work.iterdir())
+    with recorded_scans(spark) as scans:
+        monitor = price_streams.stream_drawdown_monitor(spark, data, out)
+    assert set(re.findall(r"month=(\d+)", " ".join(scans))) == {"202402"}
+    assert set(work.iterdir()) == before
+    assert_rows(monitor, [(1, 4, day(41), 19.0, day(-700), 20.0, -0.05, False)])
+
+
+def test_a_csv_file_that_lands_later_reaches_the_resumed_stream(spark, tmp_path):
+    for name, line in {"b.csv": "1,2024-01-01,10", "a.csv": "1,2024-01-02,8"}.items():
+        write_csv(tmp_path / "02_nav_history.csv" / name, "amfi_code,date,nav", line)
+        monitor = price_streams.stream_drawdown_monitor(spark, str(tmp_path), f"{tmp_path}/out")
+    assert_rows(monitor.select("obs_count", "latest_nav"), [(2, 8.0)])
+
+
+def test_a_single_file_may_grow_but_is_not_rewritten_or_followed(spark, tmp_path):
+    def run(navs, **options):
+        data = write_raw(tmp_path, nav_history=prices(1, navs))
+        return price_streams.stream_drawdown_monitor(spark, data, f"{tmp_path}/out", **options)
+
+    run([10])
+    assert_rows(run([10, 8]).select("obs_count", "latest_nav"), [(2, 8.0)])
+    with pytest.raises(InputChanged):
+        run([11, 8, 7])
+    with pytest.raises(ValueError, match="followed"):
+        run([10, 8], every="1 second")
