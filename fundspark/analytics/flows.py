@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fundspark.analytics.investors import identified, months_from, sip_payments, transaction_month
-from fundspark.functions.exact import exact_sum
+from fundspark.functions.exact import exact_sum, round_money
 from fundspark.functions.labels import REDEMPTION, TYPE_TOTALS, amount_of, has_type
 from fundspark.operators.rows import aliased
 from fundspark.sources.folders import materialize
@@ -43,8 +43,7 @@ def monthly_flows(ledger: DataFrame) -> DataFrame:
     so_far = Window.partitionBy("amfi_code").orderBy("flow_month")
     money = {name: F.col(name) for name in flows}
     money["cumulative_net_flow"] = F.sum("net_flow").over(so_far)
-    # Snapping to millionths first clears the noise that would tip an exact half the wrong way.
-    rounded = {name: F.round(F.rint(value * 1e6) / 1e6, 2) for name, value in money.items()}
+    rounded = {name: round_money(value) for name, value in money.items()}
     return months.select("amfi_code", "flow_month", *aliased(rounded), "investor_count")
 
 

@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from fundspark.analytics.cleaning import parse_nav
 from fundspark.functions.parsing import to_number
 from fundspark.operators.rows import aliased, named, union_all
-from fundspark.operators.series import with_last_step
+from fundspark.operators.series import fill_forward
+from fundspark.sources.folders import materialize
 from fundspark.sources.schemas import SEQUENCE
 
 SAMPLE_SIZE = 10
@@ -137,10 +138,13 @@ def master_summary(fund_master: DataFrame) -> DataFrame:
     Columns are found by name, and the figures of a role without a column are null.
     """
     found = {role: find_column(fund_master, role) for role in COLUMN_ROLES}
+    texts = {role: (named(it) if it else F.lit(None)).cast("string") for role, it in found.items()}
+    cells = fund_master.select(SEQUENCE, *aliased(texts)).unpivot(SEQUENCE, None, "role", "value")
+    seen = cells.dropna(subset="value").groupBy("role", "value")
+    seen = materialize(seen.agg(F.min(SEQUENCE).alias("first_seen")))
 
     def distinct(role: str) -> DataFrame:
-        value = named(found[role]).cast("string").alias("value")
-        return fund_master.groupBy(value).agg(F.min(SEQUENCE).alias("first_seen")).dropna()
+        return seen.filter(F.col("role") == role)
 
     def count(role: str) -> Column:
         values = distinct(role).agg(F.count("*")).scalar() if found[role] else F.lit(None)
@@ -201,17 +205,16 @@ def fill_audit(nav_history: DataFrame) -> DataFrame:
         .groupBy("amfi_code", F.when(F.col("valid"), F.col("nav_date")).alias("day"))
         .agg(F.count("*").alias("rows"), F.min_by("nav", SEQUENCE).alias("nav"))
     )
-    is_invalid = F.col("day").isNull()
-    span = F.datediff("last_step", "day") + 1
+    is_invalid, is_observed = F.col("day").isNull(), F.col("day") == F.col("observed_date")
     return (
-        with_last_step(days, "amfi_code", "day")
+        fill_forward(days, "amfi_code", "day", origin="observed_date")
         .groupBy("amfi_code")
         .agg(
-            F.sum("rows").alias("rows_before"),
+            _total(F.when(is_invalid | is_observed, F.col("rows"))).alias("rows_before"),
             _total(F.when(is_invalid, F.col("rows"))).alias("invalid_rows"),
-            _total(F.when(~is_invalid, F.col("rows") - 1)).alias("duplicate_rows"),
-            _total(span - 1).alias("added_rows"),
-            _total(span).alias("rows_after"),
-            _total(F.when(F.col("nav").isNull(), span)).alias("null_navs"),
+            _total(F.when(is_observed, F.col("rows") - 1)).alias("duplicate_rows"),
+            F.count_if(~is_observed).alias("added_rows"),
+            F.count("day").alias("rows_after"),
+            F.count_if(~is_invalid & F.col("nav").isNull()).alias("null_navs"),
         )
     )

@@ -102,7 +102,7 @@ def levels_against_indices(
     years: int = 3,
 ) -> DataFrame:
     """Prices of the listed funds and closes of the indices over the last years, not rebased."""
-    calendar = trading_calendar(observations)
+    calendar = materialize(trading_calendar(observations))
     start = calendar.agg(F.add_months(F.max("nav_date"), -12 * years)).scalar()
 
     def levels(rows: DataFrame, kind: str, series: str, level: str) -> DataFrame:

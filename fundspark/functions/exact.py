@@ -30,6 +30,25 @@ def exact_sum(value: Column | str) -> Column:
     return _divided_total(as_column(value), F.lit(1.0))
 
 
-def exact_mean(value: Column | str) -> Column:
-    """Aggregate: the decimal mean as a double, or null without a value."""
-    return _divided_total(as_column(value), F.count(value))
+def exact_mean(value: Column | str, count: Column | None = None) -> Column:
+    """Aggregate: the decimal mean as a double, or null without a value.
+
+    If the values are totals already, `count` is the aggregate that says how many they add up.
+    """
+    return _divided_total(as_column(value), F.count(value) if count is None else count)
+
+
+def round_money(total: Column) -> Column:
+    """A sum of amounts to 2 decimals, cleared of the noise that would tip an exact half."""
+    return F.round(F.rint(total * _SCALE) / _SCALE, 2)
+
+
+def percent_change(before: Column, after: Column) -> Column:
+    """The change between two sums in percent, to 2 decimals with halves away from zero.
+
+    It is worked out in decimals wherever those can hold the sums, so that a half is exactly one.
+    """
+    old, new = (total.try_cast("decimal(24,6)") for total in (before, after))
+    fits = (old.cast("double") == before) & (new.cast("double") == after)
+    exact = F.round(F.try_divide(new - old, old), 4) * 100
+    return F.when(fits, exact).otherwise(F.round(F.try_divide(after - before, before) * 100, 2))

@@ -12,8 +12,8 @@ from pyspark.sql import functions as F
 
 from fundspark.functions.parsing import as_column
 from fundspark.operators.joins import join_back
-from fundspark.operators.rows import aliased, is_small
-from fundspark.sources.folders import materialize
+from fundspark.operators.rows import aliased, is_small, union_all
+from fundspark.sources.folders import materialize, shared_folder
 
 Order = Sequence[Column | str]
 
@@ -46,6 +46,8 @@ def sorted_blocks(rows: DataFrame, order: Order) -> tuple[DataFrame, list[str]]:
     Spark samples the cuts, and a second sample would give others, so the blocks are stored. Rows
     that tie stay together, so the order should end in a unique column.
     """
+    # A cluster without a shared folder is refused now, and not only once its data has grown.
+    shared_folder(rows.sparkSession)
     if is_small(rows):
         return rows, []
     blocked = rows.repartitionByRange(*order).withColumn("_block", F.spark_partition_id())
@@ -124,10 +126,12 @@ def value_positions(counts: DataFrame, value: str, within: Sequence[str]) -> Dat
 
 def mean_rank(rows: DataFrame, name: str, value: str, within: Sequence[str] = ()) -> DataFrame:
     """Rank from 1 by ascending `value`. Ties share the mean of their ranks; null gets none."""
-    counts = rows.filter(F.col(value).isNotNull()).groupBy(*within, value).count()
+    valued = rows.filter(F.col(value).isNotNull())
+    counts = valued.groupBy(*within, value).count()
     rank = F.col("smaller") + (F.col("count") + 1) / 2
     ranks = value_positions(counts, value, within).select(*within, value, rank.alias(name))
-    return join_back(rows, ranks, [*within, value], "left")
+    # Nulls may be most of the rows, so they go round the join instead of meeting on one key.
+    return union_all(join_back(valued, ranks, [*within, value]), rows.filter(F.col(value).isNull()))
 
 
 def top_rows(rows: DataFrame, count: int, order: Order) -> DataFrame:

@@ -29,6 +29,16 @@ def evaluate_once(rows: DataFrame, **columns: Column) -> DataFrame:
     return generated.withColumns(dict(zip(columns, map(F.col, computed)))).drop(*computed)
 
 
+def unpacked(struct: str, names: Sequence[str], **results: Column) -> list[Column]:
+    """A caller's columns out of the `struct` that shielded them from working names, and `results`.
+
+    A result takes the place of a column with its name.
+    """
+    # Spark compares names without regard to case.
+    kept = {it.lower() if it.lower() in results else it: F.col(struct)[it] for it in names}
+    return aliased(kept | results)
+
+
 def with_missing_columns(rows: DataFrame, types: Mapping[str, str]) -> DataFrame:
     """Add a null column for each of `types` that the rows lack."""
     present = set(rows.columns)

@@ -19,7 +19,7 @@ def expand_steps(spans: DataFrame, step: str, origin: str) -> DataFrame:
     """Repeat each row for every step up to its `last_step`, keeping its own step as `origin`."""
     return (
         spans.withColumnRenamed(step, origin)
-        .withColumn(step, F.explode(F.sequence(origin, "last_step")))
+        .withColumn(step, F.explode_outer(F.sequence(origin, "last_step")))
         .drop("last_step")
     )
 

@@ -5,9 +5,9 @@ Those that need only the ledger also accept the folder of a published warehouse
 
 from pyspark.sql import DataFrame, SparkSession
 
-from fundspark.analytics import accounts, flows, holdings, investors
+from fundspark.analytics import accounts, flows, holdings, investors, portfolios
 from fundspark.analytics.cleaning import nav_observations
-from fundspark.sources.folders import output_folder
+from fundspark.sources.folders import materialize, output_folder
 from fundspark.sources.raw import RawData
 from fundspark.sources.sinks import save_csv, save_table
 from fundspark.warehouse import star
@@ -24,6 +24,12 @@ def _ledger_and_prices(spark: SparkSession, data_dir: str) -> tuple[DataFrame, D
     return RawMart(raw).transactions(), nav_observations(raw["nav_history"])
 
 
+def _ledger_and_stored_prices(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+    """For jobs that use the prices more than once."""
+    ledger, observations = _ledger_and_prices(spark, data_dir)
+    return ledger, materialize(observations.drop("src_seq"))
+
+
 def investor_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give the split of transactions by age group, by gender and by city tier."""
     return investors.demographic_mix(_ledger(spark, data_dir))
@@ -95,7 +101,7 @@ def transaction_units(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def investor_positions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Value what every investor holds in every fund at the fund's latest price."""
-    ledger, observations = _ledger_and_prices(spark, data_dir)
+    ledger, observations = _ledger_and_stored_prices(spark, data_dir)
     return accounts.positions(accounts.priced_trades(ledger, observations), observations)
 
 
@@ -113,3 +119,16 @@ def investor_sector_exposure(spark: SparkSession, data_dir: str) -> DataFrame:
 def investor_xirr(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find each investor's money-weighted annual return over all their funds."""
     return accounts.money_weighted_returns(*_ledger_and_prices(spark, data_dir))
+
+
+def investor_portfolio_risk(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give the volatility, value at risk and expected shortfall of each investor's current mix."""
+    ledger, observations = _ledger_and_stored_prices(spark, data_dir)
+    positions = accounts.positions(accounts.priced_trades(ledger, observations), observations)
+    return portfolios.portfolio_risk(positions, observations)
+
+
+def fund_aum_rollforward(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Close each fund's books monthly, splitting the change in assets into flows and market."""
+    ledger, observations = _ledger_and_stored_prices(spark, data_dir)
+    return portfolios.monthly_books(accounts.price_transactions(ledger, observations), observations)

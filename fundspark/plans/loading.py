@@ -6,9 +6,10 @@ from pyspark.sql import functions as F
 from fundspark.analytics import cleaning
 from fundspark.sources.folders import output_folder
 from fundspark.sources.raw import RawData
-from fundspark.sources.sinks import record_figures
+from fundspark.sources.sinks import record_figures, save_table
 from fundspark.warehouse import incremental
-from fundspark.warehouse.refresh import StarLoader, refresh_warehouse, save_cleaned
+from fundspark.warehouse.investor_history import investor_versions
+from fundspark.warehouse.refresh import StarLoader, open_mart, refresh_warehouse, save_cleaned
 
 
 def nav_history_clean(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -34,12 +35,13 @@ def warehouse_refresh(spark: SparkSession, data_dir: str, out_dir: str | None =
     return refresh_warehouse(RawData(spark, data_dir), output_folder(spark, out_dir))
 
 
-def _loader(spark: SparkSession, data_dir: str, out_dir: str | None) -> StarLoader:
-    return StarLoader(RawData(spark, data_dir), output_folder(spark, out_dir))
+def _loader(spark: SparkSession, data_dir: str, out_dir: str | None, *facts: str) -> StarLoader:
+    return StarLoader(RawData(spark, data_dir), output_folder(spark, out_dir), facts)
 
 
-def _load_fact(loader: StarLoader, name: str) -> DataFrame:
+def _load_fact(spark: SparkSession, data_dir: str, out_dir: str | None, name: str) -> DataFrame:
     """Store one fact, and beside it how its rows compare with those of its source."""
+    loader = _loader(spark, data_dir, out_dir, name)
     fact = loader.table(name)
     record_figures(loader.summary(name), f"{loader.folder}/load_summaries", name)
     return fact.drop("year")
@@ -57,26 +59,34 @@ def dim_date_build(spark: SparkSession, data_dir: str, out_dir: str | None = Non
 
 def fact_nav_load(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Load the gap-filled daily prices under surrogate keys."""
-    return _load_fact(_loader(spark, data_dir, out_dir), "fact_nav")
+    return _load_fact(spark, data_dir, out_dir, "fact_nav")
 
 
 def fact_transactions_load(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
     """Load the cleaned ledger under surrogate keys."""
-    return _load_fact(_loader(spark, data_dir, out_dir), "fact_transactions")
+    return _load_fact(spark, data_dir, out_dir, "fact_transactions")
 
 
 def fact_performance_load(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
     """Load the cleaned performance metrics and their flags under surrogate keys."""
-    return _load_fact(_loader(spark, data_dir, out_dir), "fact_performance")
+    return _load_fact(spark, data_dir, out_dir, "fact_performance")
 
 
 def fact_aum_load(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Load the fund houses' AUM reports, setting aside those without a date or scheme count."""
-    return _load_fact(_loader(spark, data_dir, out_dir), "fact_aum")
+    return _load_fact(spark, data_dir, out_dir, "fact_aum")
+
+
+def dim_investor_history(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
+    """Build the investor dimension, a dated version per change of home, demographics or KYC."""
+    versions = investor_versions(open_mart(spark, data_dir).transactions())
+    return save_table(versions, output_folder(spark, out_dir), "dim_investor")
 
 
 def dim_fund_upsert(
@@ -84,9 +94,9 @@ def dim_fund_upsert(
 ) -> DataFrame:
     """Merge new master rows into a current fund dimension, never changing a fund's id."""
     table = incremental.current_funds_table(spark, output_folder(spark, out_dir))
-    master = RawData(spark, data_dir)["fund_master"]
-    for rows, batch in incremental.pending_batches(master, table, batches):
-        incremental.merge_fund_updates(table, rows, batch)
+    raw = RawData(spark, data_dir)
+    for rows in incremental.pending_batches(raw, "fund_master", table, batches):
+        incremental.merge_fund_updates(table, rows, table.next_batch())
     return table.read().select(
         "fund_id",
         "amfi_code",
@@ -105,16 +115,18 @@ def nav_incremental_fill(
 ) -> DataFrame:
     """Merge new price rows into the gap-filled table, repairing the days that late ones affect."""
     table = incremental.daily_nav_table(spark, output_folder(spark, out_dir))
-    history = RawData(spark, data_dir)["nav_history"]
-    for rows, batch in incremental.pending_batches(history, table, batches):
-        incremental.merge_nav_rows(table, rows, batch)
-    return table.read()
+    raw = RawData(spark, data_dir)
+    for rows in incremental.pending_batches(raw, "nav_history", table, batches):
+        incremental.merge_nav_rows(table, rows, table.next_batch())
+    return table.read().drop("carried_until")
 
 
 def nav_payload_upsert(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Merge downloaded prices into the stored history, adding days and correcting restated ones."""
     raw = RawData(spark, data_dir)
     table = incremental.merged_prices_table(spark, output_folder(spark, out_dir))
-    incremental.seed_prices(table, cleaning.nav_observations(raw["nav_history"]))
-    incremental.merge_responses(table, raw["nav_payloads"])
+    for rows in incremental.pending_batches(raw, "nav_history", table):
+        incremental.merge_history(table, cleaning.nav_observations(rows))
+    for responses in incremental.pending_batches(raw, "nav_payloads", table):
+        incremental.merge_responses(table, responses)
     return incremental.merged_prices(table)

@@ -9,7 +9,8 @@ from fundspark.plans.ingestion import nav_fetch_ingest
 from fundspark.sources.folders import output_folder
 from fundspark.sources.raw import RawData
 from fundspark.warehouse import quality_report
-from fundspark.warehouse.integrity import check_raw_keys
+from fundspark.warehouse.integrity import check_exported_star, check_keys, check_raw_keys
+from fundspark.warehouse.refresh import open_warehouse, published_release
 
 CLEANED_DATASETS = ("nav_history", "investor_transactions", "scheme_performance")
 
@@ -19,7 +20,8 @@ def ingest_quality_report(
 ) -> DataFrame:
     """Profile the ten raw datasets, write one JSON report, and return its counts as rows.
 
-    With `fetch_nav`, the landed price responses are ingested too and their statuses reported.
+    With `fetch_nav`, the landed price responses are ingested too and their statuses reported and
+    saved beside the report.
     """
     folder = output_folder(spark, out_dir)
     statuses = nav_fetch_ingest(spark, data_dir, folder) if fetch_nav else None
@@ -77,3 +79,13 @@ def nav_fill_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 def key_integrity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count, before a load, the rows that would break the warehouse's unique and foreign keys."""
     return check_raw_keys(RawData(spark, data_dir))
+
+
+def warehouse_key_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count the violations of the 14 primary, unique and foreign keys of a stored star schema.
+
+    That is the warehouse published in `data_dir`, or else the three exported `star_` tables in it.
+    """
+    if published_release(spark, data_dir):
+        return check_keys(open_warehouse(spark, data_dir))
+    return check_exported_star(RawData(spark, data_dir))

@@ -1,12 +1,12 @@
 """Key checks. Parquet enforces no constraints, so they are counted, before and after the load."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fundspark.analytics.cleaning import clean_transactions, fund_lives, valid_nav, with_code
-from fundspark.operators.rows import union_all
+from fundspark.operators.rows import aliased, union_all
 from fundspark.sources.raw import RawData
 
 PRIMARY_KEYS = {
@@ -29,53 +29,75 @@ class KeyViolation(Exception):
     """The loaded tables break a key, so they are not published."""
 
 
-def _report(checks: Mapping[str, DataFrame]) -> DataFrame:
-    """Add up each constraint's `(checked, violations)` rows; one over no rows has zeros."""
-    totals = "coalesce(sum(checked), 0) AS checked", "coalesce(sum(violations), 0) AS violations"
-    return union_all(
-        *(
-            rows.selectExpr(*totals).select(F.lit(name).alias("constraint_name"), "*")
-            for name, rows in checks.items()
-        )
-    )
+def _total(rows: DataFrame, figures: Sequence[str], **labels: str) -> DataFrame:
+    """Add up one constraint's figures under its labels; one over no rows has zeros."""
+    totals = rows.agg(*(F.zeroifnull(F.sum(name)).alias(name) for name in figures))
+    return totals.select(*(F.lit(label).alias(name) for name, label in labels.items()), "*")
 
 
 def _each_row(rows: DataFrame, broken: str) -> DataFrame:
     return rows.selectExpr("1 AS checked", f"int({broken}) AS violations")
 
 
-def _orphans(counts: DataFrame, parents: DataFrame, key: str) -> DataFrame:
+def _with_known(counts: DataFrame, parents: DataFrame, key: str) -> DataFrame:
     """Counting rows per key first leaves one row per key to join, however hot the key is."""
-    known = parents.selectExpr(key, "true AS known").distinct()
-    matched = counts.join(known, key, "left")
+    return counts.join(parents.selectExpr(key, "true AS known").distinct(), key, "left")
+
+
+def _orphans(counts: DataFrame, parents: DataFrame, key: str) -> DataFrame:
+    matched = _with_known(counts, parents, key)
     return matched.selectExpr("count AS checked", "if(known, 0, count) AS violations")
 
 
-def _repeated_ids(table: DataFrame, key: str) -> DataFrame:
-    """Ids are dense, so 64 of them share one bit mask and the shuffle is 64 times smaller."""
+def _primary_key(table: DataFrame, key: str) -> DataFrame:
+    """Ids are mostly dense, so 64 share one bit mask and the shuffle is that much smaller."""
     distinct = F.expr(f"coalesce(bit_count(bit_or(shiftleft(1L, int({key} & 63)))), 0)")
-    words, rows = table.groupBy(F.shiftright(key, 6)), F.count("*")
-    return words.agg(rows.alias("checked"), (rows - distinct).alias("violations"))
+    rows = F.count("*")
+    figures = {"checked": rows, "null_keys": rows - F.count(key), "violations": rows - distinct}
+    return table.groupBy(F.shiftright(key, 6)).agg(*aliased(figures))
+
 
+def _nullable_key(counts: DataFrame, key: str, violations: str) -> DataFrame:
+    return counts.selectExpr(
+        "count AS checked",
+        f"if({key} IS NULL, count, 0) AS null_keys",
+        f"if({key} IS NULL, 0, {violations}) AS violations",
+    )
 
-def _repeated_values(table: DataFrame, key: str) -> DataFrame:
-    counts = table.groupBy(key).count()
-    return counts.selectExpr("count AS checked", f"count - int({key} IS NOT NULL) AS violations")
 
+def check_keys(
+    tables: Mapping[str, DataFrame], unique_keys: Mapping[str, str] = UNIQUE_KEYS
+) -> DataFrame:
+    """The rows `checked`, `null_keys` and `violations` of each of the star's 14 keys.
 
-def check_keys(tables: Mapping[str, DataFrame]) -> DataFrame:
-    """Rows `checked` and `violations` for each primary, unique and foreign key of the star."""
+    A null violates a primary key, but no unique or foreign one. Of rows that share a value, all
+    but one are violations.
+    """
     checks = {}
     for name, key in PRIMARY_KEYS.items():
-        checks[f"{name}.{key} is the primary key"] = _repeated_ids(tables[name], key)
-    for name, key in UNIQUE_KEYS.items():
-        checks[f"{name}.{key} is unique"] = _repeated_values(tables[name], key)
+        checks[name, key, "primary"] = _primary_key(tables[name], key)
+    for name, key in unique_keys.items():
+        counts = tables[name].groupBy(key).count()
+        checks[name, key, "unique"] = _nullable_key(counts, key, "count - 1")
     for parent, children in FOREIGN_KEYS.items():
         key = PRIMARY_KEYS[parent]
         for name in children:
-            counts = tables[name].groupBy(key).count()
-            checks[f"{name}.{key} is in {parent}"] = _orphans(counts, tables[parent], key)
-    return _report(checks)
+            counts = _with_known(tables[name].groupBy(key).count(), tables[parent], key)
+            checks[name, key, "foreign"] = _nullable_key(counts, key, "if(known, 0, count)")
+    labels, figures = ("table_name", "column_name", "kind"), ("checked", "null_keys", "violations")
+    return union_all(
+        *(_total(rows, figures, **dict(zip(labels, names))) for names, rows in checks.items())
+    )
+
+
+def check_exported_star(raw: RawData) -> DataFrame:
+    """`check_keys` for a star that was exported as two dimensions and one table of all facts."""
+    tables = {"dim_fund": raw["star_dim_fund"], "dim_date": raw["star_dim_date"]}
+    facts = raw["star_facts"]
+    for name in PRIMARY_KEYS.keys() - tables.keys():
+        rows = facts.filter(F.col("fact_name") == name)
+        tables[name] = rows.withColumnRenamed("row_id", PRIMARY_KEYS[name])
+    return check_keys(tables, UNIQUE_KEYS | {"dim_date": "calendar_date"})
 
 
 def check_raw_keys(raw: RawData) -> DataFrame:
@@ -87,10 +109,10 @@ def check_raw_keys(raw: RawData) -> DataFrame:
         "performance_fund": raw["scheme_performance"].groupBy(code).count(),
     }
     versions = master.drop("src_seq").distinct().groupBy(code).count()
-    return _report(
-        {
-            "fund_code_unique": _each_row(versions, broken="count > 1"),
-            **{name: _orphans(counts, master, code) for name, counts in per_fund.items()},
-            "aum_date": _each_row(raw["aum_by_fund_house"], broken="aum_date IS NULL"),
-        }
-    )
+    checks = {
+        "fund_code_unique": _each_row(versions, broken="count > 1"),
+        **{name: _orphans(counts, master, code) for name, counts in per_fund.items()},
+        "aum_date": _each_row(raw["aum_by_fund_house"], broken="aum_date IS NULL"),
+    }
+    figures = ("checked", "violations")
+    return union_all(*(_total(rows, figures, constraint_name=it) for it, rows in checks.items()))

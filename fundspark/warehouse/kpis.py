@@ -18,7 +18,7 @@ from fundspark.functions.exact import exact_sum
 from fundspark.functions.labels import TYPE_TOTALS
 from fundspark.operators.joins import join_back
 from fundspark.operators.rows import aliased
-from fundspark.warehouse.mart import Mart
+from fundspark.warehouse.mart import Mart, with_date_parts
 from fundspark.warehouse.star import DATE_PARTS
 
 Filters = Mapping[str, Sequence[object]]
@@ -80,14 +80,9 @@ class _Context:
         return rows.filter(self.selects()).groupBy(*self.by).agg(*aliased(measures))
 
 
-def _with_date_slices(rows: DataFrame, day: str) -> DataFrame:
-    missing = {name: part(day) for name, part in DATE_PARTS.items() if name not in rows.columns}
-    return rows.withColumns({"date": F.col(day), **missing})
-
-
 def _aum_measures(mart: Mart, context: _Context) -> DataFrame:
     reports = mart.aum().withColumnRenamed("fund_house", "reporting_house")
-    dated = _with_date_slices(reports, "aum_date")
+    dated = with_date_parts(reports, "aum_date")
     return context.aggregate(dated, {"total_aum": exact_sum("aum_crore")})
 
 
@@ -102,16 +97,15 @@ def _performance_measures(mart: Mart, context: _Context) -> DataFrame:
 
 def _transaction_measures(mart: Mart, context: _Context) -> DataFrame:
     """One pass over rows of all types, in which only the overall measures heed a type filter."""
-    ledger = mart.transactions(*context.limited_to(FUND_SLICES).columns())
+    ledger = mart.ledger_totals(*dict.fromkeys([_TYPE, *context.columns()]))
     of_chosen_type = context.limited_to([_TYPE]).selects()
     measures = {
-        "total_transactions": F.count_if(of_chosen_type),
+        "total_transactions": F.sum(F.when(of_chosen_type, F.col("tx_count"))),
         "total_investment": exact_sum(F.when(of_chosen_type, F.col("amount_inr"))),
         **type_totals(),
     }
     any_type = {name: values for name, values in context.where.items() if name != _TYPE}
-    dated = _with_date_slices(ledger, "transaction_date")
-    slices = _Context(context.by, any_type).aggregate(dated, measures)
+    slices = _Context(context.by, any_type).aggregate(ledger, measures)
     if _TYPE not in context.by:
         return slices
     siblings = Window.partitionBy(*(name for name in context.by if name != _TYPE))

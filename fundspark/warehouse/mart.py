@@ -11,11 +11,20 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fundspark.analytics import cleaning
+from fundspark.functions.exact import exact_sum
 from fundspark.operators.joins import join_back, lookup
+from fundspark.operators.rows import is_small
+from fundspark.sources.folders import materialize
 from fundspark.sources.raw import RawData
 from fundspark.warehouse import star
 
 
+def with_date_parts(rows: DataFrame, day: str) -> DataFrame:
+    """Add `day` as `date`, and its year, month, day and quarter."""
+    missing = {it: part(day) for it, part in star.DATE_PARTS.items() if it not in rows.columns}
+    return rows.withColumns({"date": F.col(day), **missing})
+
+
 class Mart(ABC):
     """Facts of known funds with their dates. `fund_columns` asks for attributes of the fund.
 
@@ -34,6 +43,15 @@ class Mart(ABC):
     def transactions(self, *fund_columns: str) -> DataFrame:
         """The cleaned ledger, with `transaction_date` and `year`."""
 
+    def ledger_totals(self, *columns: str) -> DataFrame:
+        """The ledger as far as totals by `columns` need it: of the ledger, the fund or date parts.
+
+        A row may stand for `tx_count` transactions, whose amounts add up to its `amount_inr`.
+        """
+        ledger = self.transactions(*(name for name in columns if name in star.FUND_COLUMNS))
+        dated = with_date_parts(ledger, "transaction_date")
+        return dated.select(*columns, F.lit(1).alias("tx_count"), "amount_inr")
+
     @abstractmethod
     def performance(self, *fund_columns: str) -> DataFrame:
         """The rating vendor's measures and their flags. They have no date."""
@@ -63,10 +81,25 @@ class RawMart(Mart):
     def as_ledger(self, rows: DataFrame, *fund_columns: str) -> DataFrame:
         """What `transactions` gives for other raw ledger rows, such as a stream of them."""
         cleaned, funds = cleaning.clean_transactions(rows), self._keyed_funds(fund_columns)
+        if rows.isStreaming:
+            funds = materialize(funds)
         how = "inner" if len(funds.columns) > 1 else "left_semi"
         known = lookup(cleaned, funds, ["amfi_code"], how, spread_by="src_seq")
         return known.withColumn("year", F.year("transaction_date"))
 
+    def ledger_totals(self, *columns: str) -> DataFrame:
+        funds = self._keyed_funds([name for name in columns if name in star.FUND_COLUMNS])
+        if is_small(funds):
+            return super().ledger_totals(*columns)
+        # Only totals per fund are shuffled to meet the master, and not the ledger itself.
+        cleaned = cleaning.clean_transactions(self.raw["investor_transactions"])
+        per_fund = (
+            with_date_parts(cleaned, "transaction_date")
+            .groupBy("amfi_code", *(name for name in columns if name not in star.FUND_COLUMNS))
+            .agg(F.count("*").alias("tx_count"), exact_sum("amount_inr").alias("amount_inr"))
+        )
+        return join_back(per_fund, funds, ["amfi_code"]).select(*columns, "tx_count", "amount_inr")
+
     def performance(self, *fund_columns: str) -> DataFrame:
         cleaned = cleaning.clean_performance(self.raw.as_stored("scheme_performance"))
         funds = self._keyed_funds(fund_columns)

@@ -6,7 +6,7 @@ tables or the new six, whenever a load fails or stops. Earlier releases may be e
 """
 
 import logging
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Collection, Mapping, Sequence
 from functools import cached_property, partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,7 +16,13 @@ from fundspark.analytics import cleaning
 from fundspark.functions.exact import exact_sum
 from fundspark.operators.rows import union_all
 from fundspark.session import run_together
-from fundspark.sources.folders import exists, materialize, numbered_folders, write_marker
+from fundspark.sources.folders import (
+    exists,
+    materialize,
+    numbered_folders,
+    write_marker,
+    write_note,
+)
 from fundspark.sources.raw import RawData
 from fundspark.sources.sinks import save_csv, save_table, set_aside
 from fundspark.warehouse import star
@@ -44,22 +50,29 @@ _REFUSED_ROWS = {
 
 
 class StarLoader:
-    """Writes tables of the star schema into `folder`. Each is written once, when first needed."""
+    """Writes tables of the star schema into `folder`. Each is written once, when first needed.
 
-    def __init__(self, raw: RawData, folder: str):
+    The cleaned inputs of the large facts among `wanted` are stored, since much derives from each.
+    So a raw input is scanned and parsed once.
+    """
+
+    def __init__(self, raw: RawData, folder: str, wanted: Collection[str] = tuple(star.SCHEMAS)):
         self.raw = raw
         self.folder = folder
+        self.wanted = wanted
         self._written: dict[str, DataFrame] = {}
 
     @cached_property
     def observations(self) -> DataFrame:
         """The deduplicated prices, orphans included."""
-        return cleaning.nav_observations(self.raw["nav_history"])
+        rows = cleaning.nav_observations(self.raw["nav_history"]).drop("src_seq")
+        return materialize(rows) if "fact_nav" in self.wanted else rows
 
     @cached_property
     def transactions(self) -> DataFrame:
         """The cleaned ledger, orphans included."""
-        return cleaning.clean_transactions(self.raw["investor_transactions"])
+        rows = cleaning.clean_transactions(self.raw["investor_transactions"])
+        return materialize(rows) if "fact_transactions" in self.wanted else rows
 
     @cached_property
     def performance(self) -> DataFrame:
@@ -68,8 +81,9 @@ class StarLoader:
 
     @cached_property
     def _coverage(self) -> DataFrame:
-        reports = self.raw["aum_by_fund_house"]
-        return materialize(star.date_coverage(self.observations, self.transactions, reports))
+        cleaning_steps = {"prices": lambda: self.observations, "ledger": lambda: self.transactions}
+        cleaned = run_together(self.raw.spark, cleaning_steps).values()
+        return materialize(star.date_coverage(*cleaned, self.raw["aum_by_fund_house"]))
 
     def table(self, name: str) -> DataFrame:
         """The stored table. A fact first writes the dimensions that it refers to."""
@@ -138,32 +152,38 @@ class StarLoader:
 def refresh_warehouse(raw: RawData, folder: str) -> DataFrame:
     """Run the full load, and return the source rows, loaded rows and control total per table.
 
-    Raises KeyViolation, and publishes no table and no report, if the new tables break a key.
+    Raises KeyViolation, and publishes no table, cleaned dataset or report, if the new tables break
+    a key or leave one null. The release keeps its `key_checks` and a list of `failed_reports`.
     """
-    home = f"{folder}/warehouse"
-    number = max(numbered_folders(raw.spark, home, _RELEASE_PREFIX), default=0) + 1
+    spark, home = raw.spark, f"{folder}/warehouse"
+    number = max(numbered_folders(spark, home, _RELEASE_PREFIX), default=0) + 1
     loader = StarLoader(raw, f"{home}/{_RELEASE_PREFIX}{number}")
+    tables = loader.all_tables()
+    summary = _verify(loader, tables)
+    write_marker(spark, f"{loader.folder}/{_PUBLISHED_MARKER}")
+    _expose_to_sql(tables)
+
     cleaned = {
-        "nav_history": cleaning.clean_nav_history(raw["nav_history"]),
+        "nav_history": cleaning.fill_calendar(loader.observations).drop("observed_date"),
         "investor_transactions": loader.transactions,
         "scheme_performance": loader.performance,
     }
     exports = {name: partial(save_cleaned, rows, folder, name) for name, rows in cleaned.items()}
-    return run_together(raw.spark, {"star": partial(_publish, loader, folder), **exports})["star"]
+    exports["reports"] = partial(save_reports, StarMart(tables), folder)
+    failed = run_together(spark, exports)["reports"]
+    write_note(spark, f"{loader.folder}/failed_reports.txt", "".join(f"{it}\n" for it in failed))
+    return summary
 
 
-def _publish(loader: StarLoader, folder: str) -> DataFrame:
-    spark, tables = loader.raw.spark, loader.all_tables()
+def _verify(loader: StarLoader, tables: Mapping[str, DataFrame]) -> DataFrame:
+    """Store the key checks and the load summary in the release, and return the summary."""
     checks = {
-        "broken": lambda: check_keys(tables).filter("violations > 0").collect(),
+        "keys": lambda: save_table(check_keys(tables), loader.folder, "key_checks"),
         "summary": lambda: save_table(loader.summary(*tables), loader.folder, "load_summary"),
     }
-    broken, summary = run_together(spark, checks).values()
-    if broken:
-        raise KeyViolation({row.constraint_name: row.violations for row in broken})
-    write_marker(spark, f"{loader.folder}/{_PUBLISHED_MARKER}")
-    _expose_to_sql(tables)
-    save_reports(StarMart(tables), folder)
+    keys, summary = run_together(loader.raw.spark, checks).values()
+    if broken := keys.filter("violations > 0 OR null_keys > 0").collect():
+        raise KeyViolation([row.asDict() for row in broken])
     return summary
 
 

@@ -1,11 +1,12 @@
 """The standard reports and the dashboard's datasets. Ties always go by label, ascending."""
 
-from pyspark.sql import DataFrame, Window
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from fundspark.analytics.flows import volume
 from fundspark.analytics.investors import sip_payments
-from fundspark.functions.exact import exact_mean, exact_sum
+from fundspark.functions.exact import exact_mean, exact_sum, percent_change
 from fundspark.operators.ordering import number_rows, top_rows
 from fundspark.warehouse.mart import Mart
 
@@ -15,6 +16,12 @@ def _top_funds(mart: Mart, measure: str, count: int) -> DataFrame:
     return top_rows(rated, count, [F.desc(measure), "scheme_name"])
 
 
+def _volume(mart: Mart, by: Sequence[str], *others: Column) -> DataFrame:
+    """The number of transactions per group and their gross amount, redemptions added."""
+    totals = F.sum("tx_count").alias("tx_count"), exact_sum("amount_inr").alias("total_amount")
+    return mart.ledger_totals(*by).groupBy(*by).agg(*totals, *others)
+
+
 def top_funds_by_aum(mart: Mart, count: int = 5) -> DataFrame:
     """The largest funds by assets under management."""
     return _top_funds(mart, "aum_crore", count)
@@ -32,20 +39,20 @@ def monthly_avg_nav(mart: Mart) -> DataFrame:
 
 def sip_yoy_growth(mart: Mart) -> DataFrame:
     """Yearly SIP totals and their growth in percent; null after a year without SIPs."""
-    years = sip_payments(mart.transactions()).groupBy("year")
+    years = sip_payments(mart.ledger_totals("transaction_type", "year")).groupBy("year")
     totals = years.agg(exact_sum("amount_inr").alias("current_year_sip"))
     current, previous = F.col("current_year_sip"), F.col("previous_year_sip")
     year_before = Window.orderBy("year").rangeBetween(-1, -1)
     return (
         totals.withColumn("previous_year_sip", F.max(current).over(year_before))
-        .withColumn("yoy_growth_pct", F.round((current - previous) * 100 / previous, 2))
+        .withColumn("yoy_growth_pct", percent_change(previous, current))
         .orderBy("year")
     )
 
 
 def tx_by_state(mart: Mart, count: int = 10) -> DataFrame:
     """The states with the most transactions."""
-    states = mart.transactions().groupBy("state").agg(*volume())
+    states = _volume(mart, ["state"])
     return top_rows(states, count, [F.desc("tx_count"), "state"])
 
 
@@ -64,8 +71,8 @@ def top_funds_by_return(mart: Mart, count: int = 5) -> DataFrame:
 
 def tx_by_gender(mart: Mart) -> DataFrame:
     """The number, total and mean size of transactions by gender."""
-    mean = F.round(exact_mean("amount_inr"), 2)
-    return mart.transactions().groupBy("gender").agg(*volume(), mean.alias("avg_amount"))
+    mean = F.round(exact_mean("amount_inr", F.sum("tx_count")), 2)
+    return _volume(mart, ["gender"], mean.alias("avg_amount"))
 
 
 def expense_by_category(mart: Mart) -> DataFrame:
@@ -81,17 +88,13 @@ def expense_by_category(mart: Mart) -> DataFrame:
 
 def kyc_by_city_tier(mart: Mart) -> DataFrame:
     """The number of transactions per city tier and KYC state."""
-    return (
-        mart.transactions()
-        .groupBy("city_tier", "kyc_status")
-        .agg(F.count("*").alias("tx_count"))
-        .orderBy("city_tier", F.desc("tx_count"), "kyc_status")
-    )
+    counts = _volume(mart, ["city_tier", "kyc_status"]).drop("total_amount")
+    return counts.orderBy("city_tier", F.desc("tx_count"), "kyc_status")
 
 
 def top_tx_dates(mart: Mart, count: int = 5) -> DataFrame:
     """The days with the highest gross amount."""
-    days = mart.transactions().groupBy("transaction_date").agg(*volume())
+    days = _volume(mart, ["transaction_date"])
     return top_rows(days, count, [F.desc("total_amount"), "transaction_date"])
 
 
@@ -110,15 +113,15 @@ def risk_return_points(mart: Mart) -> DataFrame:
 
 def top_states_by_amount(mart: Mart, count: int = 15) -> DataFrame:
     """The states with the highest gross amount."""
-    states = mart.transactions().groupBy("state").agg(*volume()).drop("tx_count")
+    states = _volume(mart, ["state"]).drop("tx_count")
     return states.orderBy(F.desc("total_amount"), "state").limit(count)
 
 
 def monthly_sip_trend(mart: Mart) -> DataFrame:
     """The SIP total of each month, labelled yyyy-MM in `period`."""
     return (
-        sip_payments(mart.transactions())
-        .groupBy("year", F.month("transaction_date").alias("month"))
+        sip_payments(mart.ledger_totals("transaction_type", "year", "month"))
+        .groupBy("year", "month")
         .agg(exact_sum("amount_inr").alias("sip_amount"))
         .withColumn("period", F.format_string("%04d-%02d", "year", "month"))
         .orderBy("year", "month")

@@ -37,6 +37,7 @@ DATED_FACTS = ("fact_nav", "fact_transactions", "fact_aum")
 FUND_ATTRIBUTES = tuple(
     name for name in DATASETS["fund_master"].types if name not in ("src_seq", "amfi_code")
 )
+FUND_COLUMNS = tuple(column_types(SCHEMAS["dim_fund"]))
 DATE_PARTS = {"year": F.year, "month": F.month, "day": F.day, "quarter": F.quarter}
 
 

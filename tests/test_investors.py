@@ -63,6 +63,15 @@ def test_oversold_units_are_never_covered_later(spark):
     assert_rows(accounts.realised_gains(trades).drop(*accounts.ACCOUNT), expected)
 
 
+@pytest.mark.parametrize("first", [[], [("Lumpsum", 1e13)]])
+def test_a_huge_sale_costs_later_ones_no_digits(spark, first):
+    steps = [*first, ("Redemption", 1e13), ("SIP", 100), ("Redemption", 300)]
+    navs = nav_observations(raw_frame(spark, "nav_history", prices(1, [3])))
+    trades = accounts.priced_trades(ledger_of(spark, [trade(*step) for step in steps]), navs)
+    last = accounts.realised_gains(trades).filter(f"src_seq = {len(steps)}")
+    assert_rows(last.drop("src_seq", *accounts.ACCOUNT), [(33.333333, 66.666667, 100.0, 0.0)])
+
+
 def gains_by_queue(trades):
     queues = defaultdict(deque)
     for row in trades:

@@ -9,10 +9,11 @@ from pyspark.sql import functions as F
 
 from fundspark.operators import ordering, similarity
 from fundspark.operators.components import connected_components
-from fundspark.operators.joins import asof_join, join_back, lookup
+from fundspark.operators.joins import asof_join, balanced_join, join_back, lookup, with_group_values
 from fundspark.operators.quantiles import box_plot
 from fundspark.operators.rows import evaluate_once, first_per_key, last_per_key
 from fundspark.operators.series import fill_forward
+from fundspark.operators.weighted_sums import weighted_sums
 from fundspark.sources.folders import materialize
 from tests.support import assert_rows, day, executed_plan, rows_of, settings
 
@@ -128,6 +129,34 @@ def test_a_large_lookup_spreads_a_hot_key(spark, large_scale):
     assert_balanced(lookup(with_hot_key(spark, 30_000), table, ["key"], spread_by="id"), 29_960)
 
 
+def test_a_balanced_join_spreads_a_hot_key(spark, large_scale):
+    rows, table = with_hot_key(spark, 30_000), spark.range(499).toDF("key")
+    assert_balanced(balanced_join(rows, table, ["key"], spread_by="id"), 29_960)
+    assert balanced_join(rows, table, ["key"], "left_anti", spread_by="id").count() == 40
+
+
+def test_group_values_reach_every_row_of_a_hot_group(spark, large_scale):
+    values, large = {"size": F.count("*")}, F.col("size") > 40
+    rows = with_hot_key(spark, 30_000).withColumn("key", F.nullifzero("key"))
+    counted = with_group_values(rows, ["key"], values, spread_by="id")
+    assert_balanced(counted, 30_000)
+    hot = with_group_values(rows, ["key"], values, spread_by="id", having=large)
+    assert_rows(hot.groupBy("key", "size").count(), [(None, 10_040, 10_040)])
+
+
+@pytest.mark.parametrize("block_weights", [1, 100])
+def test_weighted_sums_are_as_long_as_their_shortest_vector(spark, block_weights):
+    vectors = [(1, [1.0, 2.0, 3.0]), (2, [10.0, 20.0]), (3, [100.0, 200.0, 300.0])]
+    mixes = {"all": {1: 1.0, 2: 0.5, 3: 2.0}, "one": {3: 0.5}, "gap": {1: 1.0, 4: 1.0}}
+    weights = [(owner, *it) for owner, mix in mixes.items() for it in mix.items()]
+    sums = weighted_sums(
+        spark.createDataFrame(weights, "owner string, member long, weight double"),
+        spark.createDataFrame(vectors, "member long, vector array<double>"),
+        block_weights,
+    )
+    assert_rows(sums, [("all", [206.0, 412.0]), ("one", [50.0, 100.0, 150.0]), ("gap", [])])
+
+
 def test_an_asof_join_spreads_a_hot_day(spark, large_scale):
     events = with_hot_key(spark, 30_000).withColumn("at", F.lit(day(2)))
     series = spark.range(500).select(F.col("id").alias("key"), F.lit(day(1)).alias("since"))

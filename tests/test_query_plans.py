@@ -5,12 +5,14 @@ import re
 import pytest
 
 from fundspark.jobs import JOBS
+from tests.support import recorded_scans
 
 # Jobs whose whole work is one lazy plan over a table that grows.
 LAZY_JOBS = [
     "alpha_beta",
     "benchmark_align",
     "csv_catalog_load",
+    "csv_dated_load",
     "fund_metrics",
     "fund_monthly_flows",
     "investor_sector_exposure",
@@ -24,6 +26,7 @@ LAZY_JOBS = [
     "portfolio_overlap",
     "return_correlation",
     "sip_cohort_retention",
+    "warehouse_key_check",
 ]
 
 
@@ -67,3 +70,18 @@ def test_a_report_reads_only_its_columns_and_parses_them_once(spark, tiny_dir):
 def test_a_report_on_one_metric_parses_no_other(spark, tiny_dir):
     plan = plan_of(spark, tiny_dir, "top_funds_by_return")
     assert columns_read(plan)[0] == ["amfi_code", "return_3yr_pct"]
+
+
+@pytest.mark.parametrize("name", ["tx_by_state", "tx_by_gender", "kyc_by_city_tier", "kpi_cards"])
+def test_the_ledger_is_aggregated_before_it_is_shuffled(spark, tiny_dir, large_scale, name):
+    plan = plan_of(spark, tiny_dir, name)
+    above_the_scan = operators(plan[plan.index("investor_transactions") :])
+    assert above_the_scan.index("HashAggregate") < above_the_scan.index("Exchange")
+
+
+@pytest.mark.parametrize("name", ["transaction_units", "investor_positions"])
+def test_pricing_scans_the_raw_inputs_once(spark, tiny_dir, large_scale, name):
+    with recorded_scans(spark) as scans:
+        JOBS[name](spark, tiny_dir).collect()
+    for dataset in ("investor_transactions", "nav_history"):
+        assert sum(dataset in location for location in scans) == 1

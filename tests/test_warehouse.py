@@ -5,13 +5,21 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
-from fundspark.plans import investors, loading, predictions, reporting
+from fundspark.plans import investors, loading, predictions, quality, reporting
 from fundspark.sources.raw import RawData
 from fundspark.warehouse import refresh, reports, star
 from fundspark.warehouse.integrity import KeyViolation, check_keys
 from fundspark.warehouse.kpis import kpis
 from fundspark.warehouse.mart import RawMart
-from tests.support import assert_rows, executed_plan, rows_of, sql_result, trade, write_raw
+from tests.support import (
+    assert_rows,
+    executed_plan,
+    recorded_scans,
+    rows_of,
+    sql_result,
+    trade,
+    write_raw,
+)
 
 TABLE_JOBS = {
     "dim_fund": loading.dim_fund_build,
@@ -74,10 +82,12 @@ def test_a_broken_load_publishes_nothing_and_a_rerun_gives_the_same_tables(
     spark, warehouse, odd_dir, tiny_dir, monkeypatch
 ):
     published, fact_aum = refresh.published_release(spark, warehouse), star.fact_aum
+    exports = set(Path(warehouse, "cleaned").rglob("*"))
     with monkeypatch.context() as patch, pytest.raises(KeyViolation, match="aum_id"):
         patch.setattr(star, "fact_aum", lambda *it: fact_aum(*it).withColumn("aum_id", F.lit(7)))
         loading.warehouse_refresh(spark, tiny_dir, warehouse)
     assert refresh.published_release(spark, warehouse) == published
+    assert set(Path(warehouse, "cleaned").rglob("*")) == exports
 
     loading.warehouse_refresh(spark, odd_dir, warehouse)
     assert refresh.published_release(spark, warehouse) != published
@@ -95,16 +105,23 @@ def test_each_kind_of_key_is_checked(spark, warehouse):
         "fact_nav": with_copy("fact_nav", date_id=F.lit(0)),
         "fact_aum": with_copy("fact_aum", aum_id=F.lit(None)),
     }
-    checks = dict(rows_of(check_keys(broken).select("constraint_name", "violations")))
+    checks = rows_of(check_keys(broken))
     assert len(checks) == 14
-    assert {name: count for name, count in checks.items() if count} == {
-        "dim_fund.amfi_code is unique": 1,
-        "fact_nav.nav_id is the primary key": 1,
-        "fact_nav.date_id is in dim_date": 1,
-        "fact_aum.aum_id is the primary key": 1,
+    assert {row[:3]: row[4:] for row in checks if any(row[4:])} == {
+        ("dim_fund", "amfi_code", "unique"): (0, 1),
+        ("fact_nav", "nav_id", "primary"): (0, 1),
+        ("fact_nav", "date_id", "foreign"): (0, 1),
+        ("fact_aum", "aum_id", "primary"): (1, 1),
     }
 
 
+def test_a_published_star_breaks_no_key_and_keeps_its_checks(spark, warehouse):
+    checks = rows_of(quality.warehouse_key_check(spark, warehouse))
+    assert len(checks) == 14 and all(row[3] > 0 and row[4:] == (0, 0) for row in checks)
+    release = refresh.published_release(spark, warehouse)
+    assert_rows(spark.read.parquet(f"{release}/key_checks"), checks)
+
+
 def test_a_failing_report_does_not_stop_the_rest(spark, warehouse, tmp_path):
     def failing(mart):
         return mart.funds().select("no_such_column")
@@ -177,6 +194,31 @@ def test_growth_is_null_after_a_year_without_sips(mart):
     assert rows_of(growth) == [(2021, None), (2022, 50.0), (2024, None)]
 
 
+@pytest.mark.parametrize(("amount", "growth"), [(2000.1, 0.01), (1999.9, -0.01), (2e20, 1e19)])
+def test_growth_rounds_halves_away_from_zero(spark, tmp_path, amount, growth):
+    sips = [trade(amount=2000, on="2021-05-01"), trade(amount=amount, on="2022-05-01")]
+    data = write_raw(tmp_path, fund_master=[{"amfi_code": 1}], investor_transactions=sips)
+    years = reporting.sip_yoy_growth(spark, data)
+    assert_rows(years.select("yoy_growth_pct"), [(None,), (growth,)])
+
+
+@pytest.mark.parametrize(
+    "job", [loading.warehouse_refresh, loading.fact_nav_load, loading.fact_transactions_load]
+)
+def test_a_load_scans_the_large_inputs_once(spark, little_dir, large_scale, job):
+    with recorded_scans(spark) as scans:
+        job(spark, little_dir)
+    for name in ("nav_history.parquet", "investor_transactions.parquet"):
+        assert sum(name in location for location in scans) == 1
+
+
+def test_a_release_records_the_reports_that_failed(spark, little_dir, tmp_path, monkeypatch):
+    monkeypatch.setattr(refresh, "save_reports", lambda mart, folder: ["tx_by_state"])
+    loading.warehouse_refresh(spark, little_dir, str(tmp_path))
+    release = refresh.published_release(spark, str(tmp_path))
+    assert Path(release, "failed_reports.txt").read_text() == "tx_by_state\n"
+
+
 def test_a_type_measure_overrides_a_filter_on_the_type(mart):
     measures, lumpsums = ["total_investment", "sip_amount"], {"transaction_type": ["Lumpsum"]}
     assert_rows(kpis(mart, measures, where=lumpsums), [(40.0, 550.0)])
