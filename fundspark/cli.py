@@ -6,7 +6,7 @@ import json
 import logging
 from collections.abc import Sequence
 
-from fundspark.jobs import JOBS
+from fundspark.jobs import JOBS, Jobs
 from fundspark.session import build_session
 
 
@@ -29,10 +29,10 @@ def _add_option(parser: argparse.ArgumentParser, parameter: inspect.Parameter) -
     parser.add_argument(flag, default=default, help=f"default: {json.dumps(default)}", **kind)
 
 
-def _parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="fundspark", description="Fund analytics on Spark.")
+def _parser(jobs: Jobs) -> argparse.ArgumentParser:
+    parser = argparse.ArgumentParser(prog="fundspark", description="Run a job on Spark.")
     commands = parser.add_subparsers(dest="job", metavar="JOB", required=True)
-    for name, job in JOBS.items():
+    for name, job in jobs.items():
         purpose = inspect.getdoc(job)
         command = commands.add_parser(name, help=purpose.splitlines()[0], description=purpose)
         command.add_argument("data_dir", help="the folder to read")
@@ -43,16 +43,16 @@ def _parser() -> argparse.ArgumentParser:
     return parser
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
+def main(arguments: Sequence[str] | None = None, jobs: Jobs = JOBS) -> None:
     """Run one job, print the head of its result and optionally save all of it."""
-    options = vars(_parser().parse_args(arguments))
-    job, save, show = JOBS[options.pop("job")], options.pop("save"), options.pop("show")
+    options = vars(_parser(jobs).parse_args(arguments))
+    job, save, show = jobs[options.pop("job")], options.pop("save"), options.pop("show")
     logging.basicConfig(format="%(levelname)s %(name)s: %(message)s")
     logging.getLogger("fundspark").setLevel(logging.INFO)
 
     spark = build_session()
     try:
-        result = job(spark, **options)
+        result = job(spark, options.pop("data_dir"), **options)
     except (FileNotFoundError, ValueError) as error:
         raise SystemExit(f"fundspark: {error}") from error
     if save:

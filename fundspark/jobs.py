@@ -3,6 +3,7 @@
 import inspect
 from collections.abc import Callable
 from importlib.resources import files
+from types import ModuleType
 
 from pyspark.sql import DataFrame
 
@@ -19,6 +20,8 @@ from fundspark.plans import (
 )
 from fundspark.streaming import ledger, prices
 
+Jobs = dict[str, Callable[..., DataFrame]]
+
 JOB_MODULES = (
     quality,
     ingestion,
@@ -41,12 +44,17 @@ def _is_job(name: str, member: object, module: str) -> bool:
     return list(inspect.signature(member).parameters)[:2] == ["spark", "data_dir"]
 
 
-JOBS: dict[str, Callable[..., DataFrame]] = {
-    name: member
-    for module in JOB_MODULES
-    for name, member in vars(module).items()
-    if _is_job(name, member, module.__name__)
-}
+def jobs_in(*modules: ModuleType) -> Jobs:
+    """The modules' public functions of `(spark, data_dir, ...)`, by name."""
+    return {
+        name: member
+        for module in modules
+        for name, member in vars(module).items()
+        if _is_job(name, member, module.__name__)
+    }
+
+
+JOBS = jobs_in(*JOB_MODULES)
 
 
 def stated_sql(job: Callable[..., DataFrame]) -> str | None:
