@@ -89,7 +89,7 @@ def _needed_seeds(items: DataFrame, min_match: int, min_coverage: float) -> Data
     an item's commonest seeds together cover too little of it, a contaminated document must have
     one of the other seeds as well.
     """
-    seeds = items.select("key", F.size("item").alias("size"), F.posexplode("seeds").alias("at", "seed"))
+    seeds = items.selectExpr("key", "size(item) AS size", "posexplode(seeds) AS (at, seed)")
     counted = with_group_values(seeds, ["seed"], {"uses": F.count("*")}, spread_by="key")
     under_seed = F.explode(F.sequence("at", F.col("at") + min_match - 1)).alias("term")
     per_term = counted.select("key", "size", "uses", under_seed).groupBy("key", "size", "term")

@@ -4,6 +4,7 @@ import re
 from collections import defaultdict
 from dataclasses import dataclass
 from html import unescape
+from string import digits
 
 _MARKUP = re.compile(
     r"""<(?: !--.*?(?:-->|\Z)
@@ -54,7 +55,7 @@ _DESCRIPTIVE = ("has-", "with-", "no-", "tag-", "category-")
 class Element:
     """An element that holds the blocks from `start` up to `end`.
 
-    `path` numbers its root-to-leaf path of block tags and first classes. An inline element has the
+    `path` numbers its root-to-leaf path of block tags and their kinds. An inline element has the
     path of its `holder`, the block element around it.
     """
 
@@ -88,6 +89,11 @@ def _is_hidden(tag: str, attributes: dict[str, str]) -> bool:
     return tag in _INVISIBLE or tag not in _ROOTS and bool(is_marked or is_styled_away)
 
 
+def _kind(attributes: dict[str, str]) -> str:
+    """What tells an element from others of its tag: its first class, or its id without a number."""
+    return next(iter(attributes.get("class", "").split()), attributes.get("id", "").rstrip(digits))
+
+
 def _is_named_furniture(attributes: dict[str, str]) -> bool:
     names = " ".join(attributes.get(name, "") for name in ("class", "id", "role")).split()
     parts = _NAME_PART.findall(" ".join(it for it in names if not it.startswith(_DESCRIPTIVE)))
@@ -161,8 +167,7 @@ class Page:
         if tag in _BLOCKS:
             is_page_header = tag == "header" and not (self._open["article"] or self._open["main"])
             element.is_furniture = is_named or is_page_header or tag in _FURNITURE_TAGS
-            first_class = "".join(attributes.get("class", "").split()[:1]).rstrip("0123456789")
-            step = (self._holder.path, tag, first_class)
+            step = (self._holder.path, tag, _kind(attributes))
             element.path = self._paths.setdefault(step, len(self._paths) + 1)
             self.elements.append(element)
         else:

@@ -76,9 +76,10 @@ def _outer(element: Element) -> Element | None:
 
 def _story(page: Page, blocks: dict[int, Block]) -> Element:
     """The element around the headline that is an article or has a fair share of the text."""
-    story = next((it.element for it in blocks.values() if it.element.tag == "h1"), None)
-    if story is None:
+    headlines = [block for block in blocks.values() if block.element.tag == "h1"]
+    if not headlines:
         return next((it for it in page.elements if it.tag == "main"), page.elements[0])
+    story = max(headlines, key=lambda block: block.prose).element
     body = {at: it.prose for at, it in blocks.items() if it.element.tag != "h1"}
     prose = [0, *accumulate(body.get(at, 0) for at in range(len(page.blocks)))]
     while story.tag not in ("article", "main", "body"):
@@ -152,7 +153,7 @@ def _fuse(path: _Path, figures: np.ndarray) -> float:
     return score if path.in_story else score * _OUTSIDE_STORY
 
 
-def main_text(html: str | None, min_score: float = 0.45) -> str:
+def main_text(html: str | None, min_score: float = 0.5) -> str:
     """The blocks on the paths that score at least `min_score` of the page's best, one per line."""
     page = Page(html or "")
     blocks = {at: page.blocks[at] for at, counts in enumerate(_candidates(page)) if counts}
@@ -169,7 +170,7 @@ def main_text(html: str | None, min_score: float = 0.45) -> str:
     return "\n".join(blocks[at].text for at in sorted({*headline, *kept}))
 
 
-def extract_main_text(pages: DataFrame, *, min_score: float = 0.45) -> DataFrame:
+def extract_main_text(pages: DataFrame, *, min_score: float = 0.5) -> DataFrame:
     """Add the main `text` of each row's whole `html`, and its length `n_chars` in code points.
 
     Character references are decoded, white space within a block becomes one space, and blocks are

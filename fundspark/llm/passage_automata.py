@@ -12,7 +12,7 @@ import numpy as np
 import pyarrow as pa
 
 from fundspark.llm.batches import in_chunks
-from fundspark.llm.text import covered, run_hashes, runs_of, token_hashes
+from fundspark.llm.text import covered, run_hashes, token_hashes
 
 # An automaton takes about 70 bytes of memory for each byte of its passages.
 _AUTOMATON_BYTES = 1_000_000
@@ -50,6 +50,12 @@ class _Shard:
         line = line.decode("latin-1")
         return cls(line, gaps, at_start, documents[at_start], windows, is_window, window_words)
 
+    def runs(self, marked: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The starts and exclusive ends of the runs of marked windows within an excerpt."""
+        joined = marked[1:] & marked[:-1] & (self.excerpt[1:] == self.excerpt[:-1])
+        starts, lasts = marked & ~np.append(False, joined), marked & ~np.append(joined, False)
+        return np.flatnonzero(starts), np.flatnonzero(lasts) + 1
+
     def passage(self, first: int, end: int) -> str:
         """The words of the windows from `first` up to `end`, between two spaces."""
         return self.line[self.gaps[first] : self.gaps[end + self.window_words - 1] + 1]
@@ -109,8 +115,8 @@ def scan_shard(
     """
     shard = _Shard.of(texts, documents, window_words)
     repeated = _repeated_windows(shard)
-    repeats = runs_of(repeated)
-    open_runs = runs_of(shard.is_window & ~repeated & undecided[shard.excerpt])
+    repeats = shard.runs(repeated)
+    open_runs = shard.runs(shard.is_window & ~repeated & undecided[shard.excerpt])
     open_texts = [shard.passage(*run)[1:-1].encode("latin-1") for run in zip(*open_runs)]
 
     starts, ends = np.concatenate([repeats, open_runs], axis=1)

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from fundspark.llm import bpe
 from fundspark.llm.decontamination import contamination_report
 from fundspark.llm.html_extraction import extract_main_text
+from fundspark.llm.licenses import scan_licenses
 from fundspark.llm.nearest_neighbours import build_index, search_index
 from fundspark.llm.quality import score_quality, train_quality_model
 from fundspark.llm.sharding import assign_shards, shard_of
@@ -24,9 +25,9 @@ MIN_TOXICITY = 0.5
 _TOKENIZER_FILE = "byte_bpe_50k.json"
 
 
-def read_table(session: SparkSession, folder: str, name: str) -> DataFrame:
+def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """The table `<name>.parquet` of a data folder."""
-    return session.read.parquet(f"{folder}/{name}.parquet")
+    return spark.read.parquet(f"{folder}/{name}.parquet")
 
 
 def training_labels(labels: DataFrame, column: str) -> DataFrame:
@@ -107,6 +108,11 @@ def token_round_trip(spark: SparkSession, data_dir: str, tokenizer: str | None =
     )
 
 
+def file_licenses(spark: SparkSession, data_dir: str, min_score: float = 0.7) -> DataFrame:
+    """The licence that each row of `files` states, or inherits from a directory above it."""
+    return scan_licenses(read_table(spark, data_dir, "files"), min_score=min_score)
+
+
 def document_shards(spark: SparkSession, data_dir: str, shards: int = 16) -> DataFrame:
     """Every document's shard and slot, and the shard that it would have with one shard more."""
     text = as_bytes("text")

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fundspark.operators.ordering import accumulate, sum_before
-from fundspark.operators.rows import evaluate_once, named
+from fundspark.operators.rows import evaluate_once, named, unpacked
 
 # A number of equal shards, or the weight of each shard from 0 on.
 Shards = int | Sequence[float]
@@ -64,8 +64,8 @@ def assign_shards(
     )
     slot = {"slot": sum_before(F.lit(1))}
     numbered = accumulate(blocked, slot, ["draw", "identity"], ["shard"], ["block"])
-    record = F.col("record").withField("shard", F.col("shard")).withField("slot", F.col("slot"))
-    return numbered.select(F.inline(F.array(record)))
+    place = {name: F.col(name) for name in ("shard", "slot")}
+    return numbered.select(*unpacked("record", records.columns, **place))
 
 
 def moved_records(

@@ -15,7 +15,7 @@ repeated may still recur in another, so it goes through the steps again with who
 anchors. That settles it, because an anchor's first document is copied to all its lanes.
 """
 
-from functools import partial, reduce
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -27,7 +27,7 @@ from fundspark.llm.batches import per_row
 from fundspark.llm.passage_automata import scan_shard
 from fundspark.llm.text import WHITE_SPACE, as_bytes, run_hashes, spaced_words, token_hashes, words
 from fundspark.operators.joins import with_group_values
-from fundspark.operators.rows import evaluate_once, union_all
+from fundspark.operators.rows import evaluate_once, union_all, unpacked
 from fundspark.sources.folders import materialize
 
 # A row is known by its id and its `version`, a hash that tells different texts of one id apart.
@@ -221,5 +221,4 @@ def remove_repeated_passages(
         "n_removed": F.aggregate(lengths, F.lit(0).cast("bigint"), lambda a, b: a + b),
         "removed_spans": removed,
     }
-    row = reduce(lambda row, result: row.withField(*result), results.items(), F.col("row"))
-    return split.select(F.inline(F.array(row)))
+    return split.select(*unpacked("row", documents.columns, **results))

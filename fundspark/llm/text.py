@@ -51,12 +51,6 @@ def run_hashes(hashes: np.ndarray, length: int) -> np.ndarray:
     return np.convolve(hashes, np.cumprod(np.full(length, _BASE)), "valid")
 
 
-def runs_of(marked: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The starts and exclusive ends of the runs of true values."""
-    edges = np.flatnonzero(np.diff(marked, prepend=False, append=False))
-    return edges[::2], edges[1::2]
-
-
 def covered(starts: np.ndarray, ends: np.ndarray, size: int) -> np.ndarray:
     """Which of `size` positions lie in at least one of the ranges."""
     changes = np.bincount(starts, minlength=size + 1) - np.bincount(ends, minlength=size + 1)
