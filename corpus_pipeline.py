@@ -7,13 +7,14 @@ Each stage takes `(spark, docs, sf_dir)`, where `docs` is all that the stage bef
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fundspark.cli import main
 from fundspark.llm.bpe import tokenize
 from fundspark.llm.decontamination import drop_contaminated
 from fundspark.llm.quality import drop_low_quality, train_quality_model
 from fundspark.llm.queries import MIN_QUALITY, load_vocabulary, read_table, training_labels
 from fundspark.llm.simhash import drop_near_duplicates
 from fundspark.llm.substring_dedup import remove_repeated_passages
-from fundspark.operators.rows import named
+from fundspark.operators.rows import unpacked
 from fundspark.sources.folders import materialize
 
 
@@ -32,14 +33,13 @@ def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 def remove_repeats(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut out passages that an earlier document has; a document with nothing else is dropped."""
     # The columns that the operator adds may be the caller's as well, so those wait in a struct.
-    others = F.struct("*").dropFields("text").alias("others")
-    cut = remove_repeated_passages(docs.select("doc_id", "text", others), window_words=50)
-    is_cut = F.col("n_removed") > 0
-    row = F.col("others").withField("text", F.col("text"))
+    packed = docs.select("doc_id", "text", F.struct("*").dropFields("text").alias("others"))
+    cut = remove_repeated_passages(packed, window_words=50)
+    is_cut, changes = F.col("n_removed") > 0, {"text": F.col("text")}
     if "n_chars" in docs.columns:
-        row = row.withField("n_chars", F.when(is_cut, F.length("text")).otherwise(row["n_chars"]))
-    kept = cut.filter(~is_cut | (F.col("text") != "")).select(F.inline(F.array(row)))
-    return kept.select(*map(named, docs.columns))
+        changes["n_chars"] = F.when(is_cut, F.length("text")).otherwise(F.col("others.n_chars"))
+    kept = cut.filter(~is_cut | (F.col("text") != ""))
+    return kept.select(*unpacked("others", docs.columns, **changes))
 
 
 def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -67,3 +67,7 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in STAGES:
         docs = materialize(stage(spark, docs, sf_dir))
     return docs
+
+
+if __name__ == "__main__":
+    main(jobs={"run": run})
