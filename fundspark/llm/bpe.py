@@ -19,6 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fundspark.llm.batches import in_chunks, list_array
+from fundspark.operators.rows import evaluate_once
 
 # How byte-level tokenizers split a text into words.
 _WORD_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
@@ -215,5 +216,6 @@ def tokenize(documents: DataFrame, vocabulary: Vocabulary) -> DataFrame:
 
     Every row stays, repeated or not, and is encoded on its own.
     """
-    encoded = documents.withColumn("token_ids", encode("text", vocabulary))
+    # Spark would otherwise encode again for each Python function that is given the ids.
+    encoded = evaluate_once(documents, token_ids=encode("text", vocabulary))
     return encoded.withColumn("n_tokens", F.size("token_ids").cast("bigint"))
