@@ -15,7 +15,7 @@ from fundspark.llm.quality import score_quality, train_quality_model
 from fundspark.llm.sharding import assign_shards, shard_of
 from fundspark.llm.simhash import near_duplicate_groups
 from fundspark.llm.substring_dedup import remove_repeated_passages
-from fundspark.llm.text import as_bytes, words
+from fundspark.llm.text import as_bytes, single_spaced
 from fundspark.llm.toxicity import score_toxicity, train_toxicity_model
 from fundspark.llm.training import is_held_out
 from fundspark.sources.folders import materialize
@@ -73,7 +73,7 @@ def repeated_passages(spark: SparkSession, data_dir: str, window_words: int = 50
     """Per document, how many words repeat an earlier document, and a digest of the words left."""
     documents = read_table(spark, data_dir, "documents").select("doc_id", "text")
     cut = remove_repeated_passages(documents, window_words=window_words)
-    digest = F.sha2(F.array_join(words("text"), " "), 256)
+    digest = F.sha2(single_spaced("text"), 256)
     return cut.select("doc_id", "n_words", "n_removed", digest.alias("kept_sha256"))
 
 

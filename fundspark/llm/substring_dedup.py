@@ -12,7 +12,7 @@ through every automaton would be quadratic. Text and automata are sharded alike
 
 A home with more text than a shard takes is dealt out to several lanes. What a lane doesn't find
 repeated may still recur in another, so it goes through the steps again with whole windows as
-anchors. That settles it, because an anchor's first document is copied to all its lanes.
+anchors. That settles it, because this time an anchor's first document goes to all its lanes.
 """
 
 from functools import partial
@@ -25,7 +25,15 @@ from pyspark.sql import functions as F
 
 from fundspark.llm.batches import per_row
 from fundspark.llm.passage_automata import scan_shard
-from fundspark.llm.text import WHITE_SPACE, as_bytes, run_hashes, spaced_words, token_hashes, words
+from fundspark.llm.text import (
+    WHITE_SPACE,
+    as_bytes,
+    run_hashes,
+    single_spaced,
+    spaced_words,
+    token_hashes,
+    word_count,
+)
 from fundspark.operators.joins import with_group_values
 from fundspark.operators.rows import evaluate_once, union_all, unpacked
 from fundspark.sources.folders import materialize
@@ -85,7 +93,7 @@ def _merged(ranges: DataFrame, alike: list[str]) -> DataFrame:
     return runs.agg(F.min("first").alias("first"), F.max("end").alias("end")).drop("run")
 
 
-def _shared_ranges(stretches: DataFrame) -> DataFrame:
+def _shared_ranges(stretches: DataFrame, last_pass: bool) -> DataFrame:
     """The ranges of windows whose anchors several documents have, each with its `home`."""
     paged = stretches.withColumn("page", F.expr(f"first div {_PAGE_WINDOWS}"))
     shared = with_group_values(
@@ -99,40 +107,39 @@ def _shared_ranges(stretches: DataFrame) -> DataFrame:
         spread_by="doc_id",
         having=F.col("first_id") < F.col("last_id"),
     )
-    marked = shared.withColumn("original", F.col("doc_id") == F.col("first_id"))
-    return _merged(marked, [*_PIECE, "page", "home", "original"])
+    everywhere = F.lit(last_pass) & (F.col("doc_id") == F.col("first_id"))
+    marked = shared.withColumn("in_all_lanes", everywhere)
+    return _merged(marked, [*_PIECE, "page", "home", "in_all_lanes"])
 
 
-def _routes(ranges: DataFrame, window_words: int, shard_words: int) -> DataFrame:
-    """Per piece, its `routes`: which words go to which shard, and whether that can decide them."""
-    sized = ranges.withColumn("words", F.col("end") - F.col("first") + window_words - 1)
-    shards = sized.agg(F.zeroifnull(F.sum("words"))).first()[0] // shard_words + 1
+def _routes(ranges: DataFrame, shards: int, shard_words: int) -> DataFrame:
+    """Per piece, its `routes`: which words go to which lanes of their home."""
     lanes = {"lanes": F.ceil(F.sum("words") / shard_words)}
-    laned = with_group_values(sized, ["home"], lanes, spread_by="doc_id")
-
-    every_lane = F.sequence(F.lit(0), F.col("lanes") - 1)
-    own_lane = F.pmod(F.xxhash64(*_PIECE, "first"), "lanes")
-    dealt = laned.withColumn(
-        "lane", F.explode(F.when(F.col("original"), every_lane).otherwise(F.array(own_lane)))
-    )
+    laned = with_group_values(ranges, ["home"], lanes, spread_by="doc_id")
+    own_lane, in_all_lanes = F.pmod(F.xxhash64(*_PIECE, "first"), "lanes"), F.col("in_all_lanes")
     route = F.struct(
         "first",
         "words",
-        F.pmod(F.pmod("home", F.lit(shards)) + F.col("lane"), F.lit(shards)).alias("shard"),
-        ((F.col("lanes") > 1) & (F.col("lane") == own_lane)).alias("undecided"),
+        F.pmod("home", F.lit(shards)).alias("home_shard"),
+        F.when(in_all_lanes, 0).otherwise(own_lane).alias("first_lane"),
+        F.when(in_all_lanes, F.col("lanes") - 1).otherwise(own_lane).alias("last_lane"),
+        (F.col("lanes") > 1).alias("undecided"),
     )
-    return dealt.groupBy(*_PIECE).agg(F.collect_list(route).alias("routes"))
+    return laned.groupBy(*_PIECE).agg(F.collect_list(route).alias("routes"))
 
 
-def _excerpts(pieces: DataFrame, routes: DataFrame) -> DataFrame:
-    """Cut each route's words out of its piece."""
+def _excerpts(pieces: DataFrame, routes: DataFrame, shards: int) -> DataFrame:
+    """Cut each route's words out of its piece. A home's lanes lie in consecutive shards."""
 
     def excerpt(route: Column) -> Column:
         text = F.array_join(F.slice("words", route["first"] + 1, route["words"]), " ")
         return route.withField("text", text).dropFields("words")
 
-    split = pieces.join(routes, _PIECE).select(*_PIECE, "routes", words("text").alias("words"))
-    return split.select(*_PIECE, F.inline(F.transform("routes", excerpt)))
+    split = pieces.join(routes, _PIECE).withColumn("words", F.split(single_spaced("text"), " "))
+    cut = split.select(*_PIECE, F.inline(F.transform("routes", excerpt)))
+    copied = cut.withColumn("lane", F.explode(F.sequence("first_lane", "last_lane")))
+    shard = F.pmod(F.col("home_shard") + F.col("lane"), F.lit(shards))
+    return copied.select(*_PIECE, "first", "text", "undecided", shard.alias("shard"))
 
 
 def _scan(excerpts: DataFrame, window_words: int) -> DataFrame:
@@ -161,8 +168,10 @@ def _findings(
 ) -> DataFrame:
     """Take pieces through the three steps. The ranges found count from the start of their row."""
     stretches = materialize(_stretches(pieces, window_words, anchor_words))
-    ranges = materialize(_shared_ranges(stretches))
-    found = _scan(_excerpts(pieces, _routes(ranges, window_words, shard_words)), window_words)
+    ranges = materialize(_shared_ranges(stretches, last_pass=anchor_words == window_words))
+    sized = ranges.withColumn("words", F.col("end") - F.col("first") + window_words - 1)
+    shards = sized.agg(F.zeroifnull(F.sum("words"))).first()[0] // shard_words + 1
+    found = _scan(_excerpts(pieces, _routes(sized, shards, shard_words), shards), window_words)
     in_row = {name: F.col("offset") + F.col(name) for name in ("first", "end")}
     return materialize(found.withColumns(in_row).drop("offset"))
 
@@ -217,7 +226,7 @@ def remove_repeated_passages(
     lengths = F.transform(removed, lambda span: span["end"] - span["first"])
     results = {
         "text": F.when(is_cut, rest).otherwise(text),
-        "n_words": F.size(words(text)).cast("bigint"),
+        "n_words": word_count(text),
         "n_removed": F.aggregate(lengths, F.lit(0).cast("bigint"), lambda a, b: a + b),
         "removed_spans": removed,
     }

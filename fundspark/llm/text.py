@@ -17,20 +17,26 @@ _BASE = np.uint64(0x9E3779B97F4A7C15)
 
 
 def as_bytes(text: Column | str) -> Column:
-    """A text's UTF-8 bytes, none for null. `bytes.split` cuts them into the same as `words`."""
+    """A text's UTF-8 bytes, none for null. `bytes.split` cuts them into its words."""
     return F.coalesce(text, F.lit("")).cast("binary")
 
 
-def words(text: Column | str) -> Column:
-    """The runs of characters between ASCII white space, unchanged; none for null."""
-    spaced = F.coalesce(text, F.lit(""))
-    for character in WHITE_SPACE.strip(" "):
-        spaced = F.replace(spaced, F.lit(character), F.lit(" "))
-    return F.array_remove(F.split(spaced, " "), "")
+def single_spaced(text: Column | str) -> Column:
+    """A text's words, the runs between ASCII white space, joined by one space; none for null."""
+    # A lone space, which is most white space, is left alone and so costs no replacement.
+    other_gaps = r"[ \t-\r](?:[ \t-\r]+|(?<! ))"
+    return F.trim(F.regexp_replace(F.coalesce(text, F.lit("")), other_gaps, " "))
+
+
+def word_count(text: Column | str) -> Column:
+    """The number of words, as a bigint."""
+    spaced = single_spaced(text)
+    size = F.octet_length(spaced).cast("bigint")
+    return size - F.octet_length(F.replace(spaced, F.lit(" "))) + F.least(size, F.lit(1))
 
 
 def spaced_words(text: Column | str) -> Column:
-    """The `words`, each with the white space that follows it."""
+    """The words, each with the white space that follows it."""
     return F.regexp_extract_all(text, F.lit(f"[^{WHITE_SPACE}]+[{WHITE_SPACE}]*"), 0)
 
 
