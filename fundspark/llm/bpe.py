@@ -6,7 +6,7 @@ sorted pair keys. There is no shuffle: a task needs its texts and the vocabulary
 """
 
 import json
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from itertools import chain
 from pathlib import Path
@@ -17,15 +17,15 @@ import pyarrow.compute as pc
 import regex
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from fundspark.llm.batches import in_chunks, list_array
-from fundspark.operators.rows import evaluate_once
+from fundspark.operators.rows import unpacked
 
 # How byte-level tokenizers split a text into words.
 _WORD_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
-_CHUNK_CHARACTERS = 2_000_000
+_CHUNK_BYTES = 2_000_000
 _CHUNK_TOKENS = 1_000_000
-_IDS = pa.list_(pa.int32())
 
 
 def _byte_alphabet() -> dict[str, int]:
@@ -181,19 +181,39 @@ def decode_ids(ids: pa.ListArray, vocabulary: Vocabulary) -> list[str]:
     return [text.decode(errors="replace") for text in joined.to_pylist()]
 
 
-def encode(text: Column | str, vocabulary: Vocabulary) -> Column:
-    """The token ids of a whole text; none for a null or empty one.
+def _slices(array: pa.Array, sizes: pa.Array, limit: int) -> Iterator[pa.Array]:
+    """Consecutive slices whose `sizes` add up to about `limit`, which bounds working memory."""
+    for chunk in in_chunks(range(len(array)), limit, sizes.fill_null(0).to_pylist().__getitem__):
+        yield array[chunk[0] : chunk[-1] + 1]
 
-    No special token is added, but one that the text spells out gets its id. What counts as a
-    letter or a digit follows the Unicode version of the installed `regex` package.
+
+def tokenize(
+    documents: DataFrame, vocabulary: Vocabulary, *, round_trip: bool = False
+) -> DataFrame:
+    """Add the `token_ids` of each row's whole `text`, and `n_tokens`.
+
+    With `round_trip` the ids are decoded again, as `decoded`. These replace columns of their names,
+    and every row stays, repeated or not. A null or empty text has no tokens. No special token is
+    added, but one that the text spells out gets its id. What counts as a letter or a digit follows
+    the Unicode version of the installed `regex` package.
     """
 
-    def encode_batch(texts: pa.Array) -> pa.Array:
-        chunks = in_chunks((it.as_py() or "" for it in texts), _CHUNK_CHARACTERS)
-        encoded = [encode_texts(chunk, vocabulary) for chunk in chunks]
-        return pa.chunked_array(encoded, _IDS).combine_chunks()
+    def encode_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            sizes = pc.binary_length(batch["row"].field("text").cast(pa.string()))
+            for rows in _slices(batch["row"], sizes, _CHUNK_BYTES):
+                ids = encode_texts([it or "" for it in rows.field("text").to_pylist()], vocabulary)
+                decoded = decode_ids(ids, vocabulary) if round_trip else [None] * len(rows)
+                columns = {"row": rows, "ids": ids, "decoded": pa.array(decoded, pa.string())}
+                yield pa.record_batch(columns)
 
-    return F.arrow_udf(encode_batch, "array<int>")(text)
+    packed = documents.select(F.struct("*").alias("row"))
+    schema = StructType([*packed.schema, *StructType.fromDDL("ids array<int>, decoded string")])
+    results = {"token_ids": F.col("ids"), "n_tokens": F.size("ids").cast("bigint")}
+    if round_trip:
+        results["decoded"] = F.col("decoded")
+    encoded = packed.mapInArrow(encode_batches, schema)
+    return encoded.select(*unpacked("row", documents.columns, **results))
 
 
 def decode(ids: Column | str, vocabulary: Vocabulary) -> Column:
@@ -203,19 +223,7 @@ def decode(ids: Column | str, vocabulary: Vocabulary) -> Column:
     """
 
     def decode_batch(lists: pa.Array) -> pa.Array:
-        lengths = lists.value_lengths().fill_null(0).to_pylist()
-        chunks = in_chunks(range(len(lists)), _CHUNK_TOKENS, lengths.__getitem__)
-        decoded = [pa.array(decode_ids(lists[it[0] : it[-1] + 1], vocabulary)) for it in chunks]
-        return pa.chunked_array(decoded, pa.string()).combine_chunks()
+        chunks = _slices(lists, lists.value_lengths(), _CHUNK_TOKENS)
+        return pa.array(chain.from_iterable(decode_ids(it, vocabulary) for it in chunks), "string")
 
     return F.arrow_udf(decode_batch, "string")(ids)
-
-
-def tokenize(documents: DataFrame, vocabulary: Vocabulary) -> DataFrame:
-    """Add the `token_ids` of each row's `text`, and `n_tokens`, replacing columns of those names.
-
-    Every row stays, repeated or not, and is encoded on its own.
-    """
-    # Spark would otherwise encode again for each Python function that is given the ids.
-    encoded = evaluate_once(documents, token_ids=encode("text", vocabulary))
-    return encoded.withColumn("n_tokens", F.size("token_ids").cast("bigint"))

@@ -97,14 +97,14 @@ def benchmark_leaks(
 
 def token_round_trip(spark: SparkSession, data_dir: str, tokenizer: str | None = None) -> DataFrame:
     """Per document, its number of tokens and digests of their ids and of their decoded text."""
-    vocabulary = load_vocabulary(tokenizer)
-    encoded = bpe.tokenize(read_table(spark, data_dir, "documents"), vocabulary)
+    documents = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    encoded = bpe.tokenize(documents, load_vocabulary(tokenizer), round_trip=True)
     listed = F.array_join(F.col("token_ids").cast("array<string>"), ",")
     return encoded.select(
         "doc_id",
         "n_tokens",
         F.sha2(listed, 256).alias("ids_sha256"),
-        F.sha2(bpe.decode("token_ids", vocabulary), 256).alias("decoded_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
     )
 
 

@@ -38,7 +38,7 @@ def test_the_job_equals_the_tokenizers_library(spark, small_dir, tokenizer):
     result = queries.token_round_trip(spark, small_dir)
     assert_rows(result, expected)
     plan = executed_plan(result)
-    assert "Exchange" not in plan and plan.count("encode_batch(") == 1
+    assert "Exchange" not in plan and plan.count("encode_batches(") == 1
 
 
 FRAGMENTS = ["<|endoftext|>", "<|", "'s", "'LL", " ", "  ", "\n", "\x1c", "\x85", "aa", "a", "007"]
