@@ -74,7 +74,8 @@ def _template_index(spark: SparkSession, templates: Templates) -> DataFrame:
         pa.table({"template": range(len(templates)), "license": licenses, "text": texts})
     )
     idf = _idf(F.count("*").over(Window.partitionBy("term")), len(templates))
-    weighted = _term_frequencies(numbered, ["template", "license"]).withColumns(
+    # The templates are a list in memory, so one task indexes them without any shuffle.
+    weighted = _term_frequencies(numbered.coalesce(1), ["template", "license"]).withColumns(
         {"idf": idf, "weight": F.col("tf") * idf}
     )
     length = F.sqrt(F.sum(F.col("weight") ** 2).over(Window.partitionBy("template")))
