@@ -128,6 +128,14 @@ def _routes(ranges: DataFrame, shards: int, shard_words: int) -> DataFrame:
     return laned.groupBy(*_PIECE).agg(F.collect_list(route).alias("routes"))
 
 
+def _attach(texts: DataFrame, notes: DataFrame, key: list[str], how: str) -> DataFrame:
+    """Join texts to what was found about them, by a hash join that spares them a sort.
+
+    The notes grow with the corpus and Spark underrates their size, so they are never broadcast.
+    """
+    return texts.join(notes.hint("shuffle_hash"), key, how)
+
+
 def _excerpts(pieces: DataFrame, routes: DataFrame, shards: int) -> DataFrame:
     """Cut each route's words out of its piece. A home's lanes lie in consecutive shards."""
 
@@ -135,7 +143,8 @@ def _excerpts(pieces: DataFrame, routes: DataFrame, shards: int) -> DataFrame:
         text = F.array_join(F.slice("words", route["first"] + 1, route["words"]), " ")
         return route.withField("text", text).dropFields("words")
 
-    split = pieces.join(routes, _PIECE).withColumn("words", F.split(single_spaced("text"), " "))
+    routed = _attach(pieces, routes, _PIECE, "inner")
+    split = routed.withColumn("words", F.split(single_spaced("text"), " "))
     cut = split.select(*_PIECE, F.inline(F.transform("routes", excerpt)))
     copied = cut.withColumn("lane", F.explode(F.sequence("first_lane", "last_lane")))
     shard = F.pmod(F.col("home_shard") + F.col("lane"), F.lit(shards))
@@ -212,7 +221,7 @@ def remove_repeated_passages(
     per_version = spans.groupBy(*_ROW).agg(F.sort_array(F.collect_list(F.struct("first", "end"))))
     # The caller's columns travel in one struct, where no working name can clash with them.
     rows = documents.select(F.struct("*").alias("row"), "doc_id", F.hash("text").alias("version"))
-    marked = rows.join(per_version.toDF(*_ROW, "spans"), _ROW, "left")
+    marked = _attach(rows, per_version.toDF(*_ROW, "spans"), _ROW, "left")
 
     text, is_cut = F.col("row.text"), F.col("spans").isNotNull()
     split = evaluate_once(marked, spaced=F.when(is_cut, spaced_words(text)))
