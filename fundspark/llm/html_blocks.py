@@ -44,8 +44,8 @@ _FURNITURE_WORDS = set(
     """ad ads adsense advert adverts advertisement advertising alert alertdialog banner breadcrumb
     breadcrumbs comment comments complementary consent contentinfo cookie cookies dialog discussion
     disqus footer gdpr masthead menu modal nav navbar navigation newsletter notice pager pagination
-    popup promo recommended related replies reply respond responses share sharing sidebar signup
-    social sponsor sponsored subscribe toolbar topbar trending""".split()
+    paywall popup promo recommended related replies reply respond responses share sharing sidebar
+    signup social sponsor sponsored subscribe toolbar topbar trending""".split()
 )
 # Classes such as `has-sidebar` or `tag-cookies` describe an element and don't say what it is.
 _DESCRIPTIVE = ("has-", "with-", "no-", "tag-", "category-")
@@ -89,9 +89,11 @@ def _is_hidden(tag: str, attributes: dict[str, str]) -> bool:
     return tag in _INVISIBLE or tag not in _ROOTS and bool(is_marked or is_styled_away)
 
 
-def _kind(attributes: dict[str, str]) -> str:
+def _kind(tag: str, attributes: dict[str, str]) -> str:
     """What tells an element from others of its tag: its first class, or its id without a number."""
-    return next(iter(attributes.get("class", "").split()), attributes.get("id", "").rstrip(digits))
+    # A section's id is only a target for links, and differs between the parts of one text.
+    own_id = "" if tag == "section" else attributes.get("id", "").rstrip(digits)
+    return next(iter(attributes.get("class", "").split()), own_id)
 
 
 def _is_named_furniture(attributes: dict[str, str]) -> bool:
@@ -167,7 +169,7 @@ class Page:
         if tag in _BLOCKS:
             is_page_header = tag == "header" and not (self._open["article"] or self._open["main"])
             element.is_furniture = is_named or is_page_header or tag in _FURNITURE_TAGS
-            step = (self._holder.path, tag, _kind(attributes))
+            step = (self._holder.path, tag, _kind(tag, attributes))
             element.path = self._paths.setdefault(step, len(self._paths) + 1)
             self.elements.append(element)
         else:

@@ -199,9 +199,10 @@ def repeated_spans(
         "doc_id", F.hash("text").alias("version"), F.lit(0).alias("offset"), "text"
     )
     # Shorter anchors are shared by more neighbouring windows, but also by more unrelated texts.
-    found = _findings(whole, window_words, max(1, window_words * 2 // 5), shard_words)
+    anchor_words = max(1, window_words * 2 // 5)
+    found = _findings(whole, window_words, anchor_words, shard_words)
     undecided = found.filter(F.col("text").isNotNull()).withColumnRenamed("first", "offset")
-    if not undecided.isEmpty():
+    if anchor_words < window_words and not undecided.isEmpty():
         found = union_all(found, _findings(undecided, window_words, window_words, shard_words))
     repeats = found.filter(F.col("text").isNull())
     return _merged(repeats.withColumn("end", F.col("end") + window_words - 1), _ROW)

@@ -51,7 +51,7 @@ def sample_examples(
     Labels other than 0 and 1 are ignored. Equal texts count once, with their highest label, and a
     null text is an empty one.
     """
-    marked = labels.select("doc_id", F.col("label").cast("double")).filter("label IN (0, 1)")
+    marked = labels.select("doc_id", F.col("label").try_cast("double")).filter("label IN (0, 1)")
     chosen = marked.orderBy(F.xxhash64("doc_id"), F.desc("label")).limit(bound.rows)
     texts = documents.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
     labelled = texts.join(F.broadcast(chosen), "doc_id")

@@ -35,6 +35,7 @@ def test_each_stage_removes_its_own_cases_and_nothing_else(spark, small_dir):
     decoded = bpe.decode("token_ids", queries.load_vocabulary())
     expected = [(first, -1, "mine"), (second, len(second), "mine"), (fourth, -1, "mine")]
     assert_rows(docs.select(decoded, "n_chars", "n_removed"), expected)
+    assert docs.filter("NOT lossless").isEmpty()
     assert_extras_kept(docs)
 
 

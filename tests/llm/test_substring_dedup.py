@@ -54,11 +54,12 @@ def test_odd_rows(spark):
     check(spark, rows, 50)
 
 
-def test_a_crowded_home_is_split_without_losing_a_repeat(spark, large_scale):
+@pytest.mark.parametrize("window_words", [20, 1])
+def test_a_crowded_home_is_split_without_losing_a_repeat(spark, large_scale, window_words):
     base, boilerplate = prose(1, 120), prose(2, 25)
     copies = [edited(base, seed, 3) for seed in range(120)]
     framed = [f"{prose(seed % 50, 6)} {boilerplate} {prose(seed % 70, 6)}" for seed in range(120)]
-    check(spark, list(enumerate(copies + framed)), 20, shard_words=600)
+    check(spark, list(enumerate(copies + framed)), window_words, shard_words=600)
 
 
 def test_kept_words_keep_their_white_space_and_other_columns_stay(spark):
