@@ -48,8 +48,13 @@ def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Add each document's `token_ids` and `n_tokens`. A null or empty text has no tokens."""
-    return tokenize(docs, load_vocabulary())
+    """Add `token_ids`, `n_tokens` and `lossless`: whether decoding the ids gives the text back.
+
+    Columns of those names, and one named `decoded`, are replaced. A null text has no tokens.
+    """
+    encoded = tokenize(docs, load_vocabulary(), round_trip=True)
+    lossless = F.col("decoded") == F.coalesce("text", F.lit(""))
+    return encoded.withColumn("lossless", lossless).drop("decoded")
 
 
 STAGES = [
