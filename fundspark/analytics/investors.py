@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from fundspark.functions.exact import exact_sum
 from fundspark.functions.labels import SIP, has_type
-from fundspark.operators.joins import join_back
+from fundspark.operators.joins import join_back, with_group_values
 from fundspark.operators.ordering import number_rows
 from fundspark.operators.quantiles import box_plot
 from fundspark.sources.folders import materialize
@@ -96,9 +96,9 @@ def yearly_cohorts(ledger: DataFrame, fund_ids: DataFrame) -> DataFrame:
             F.sum("amount_inr").alias("amount"),
         )
     )
-    cohorts = accounts.groupBy("investor_id").agg(F.min("opened").alias("cohort_year"))
+    cohort = {"cohort_year": F.min("opened")}
     per_fund = (
-        join_back(accounts, cohorts, ["investor_id"])
+        with_group_values(accounts, ["investor_id"], cohort, spread_by="amfi_code")
         .groupBy("cohort_year", "amfi_code")
         .agg(F.sum("trades").alias("trades"), F.sum("amount").alias("amount"))
     )

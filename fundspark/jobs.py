@@ -3,6 +3,7 @@
 import inspect
 from collections.abc import Callable
 from importlib.resources import files
+from pathlib import Path
 from types import ModuleType
 
 from pyspark.sql import DataFrame
@@ -62,8 +63,7 @@ def stated_sql(job: Callable[..., DataFrame]) -> str | None:
 
     It is written for clarity and not for scale, so the tests use it as a second opinion.
     """
-    package = job.__module__.rpartition(".")[0]
-    query = files(package) / "sql" / f"{job.__name__}.sql"
+    query = Path(inspect.getfile(job)).parent / "sql" / f"{job.__name__}.sql"
     if not query.is_file():
         return None
     shared = (files("fundspark.plans") / "sql" / "shared_terms.sql").read_text(encoding="utf-8")

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from fundspark.analytics.investors import identified
 from fundspark.functions.exact import exact_sum
 from fundspark.functions.labels import LUMPSUM, SIP, has_type
-from fundspark.operators.joins import join_back, lookup
+from fundspark.operators.joins import join_back, lookup, with_group_values
 from fundspark.operators.ordering import number_rows
 from fundspark.operators.rows import union_all
 from fundspark.sources.folders import materialize
@@ -74,8 +74,8 @@ def _visits(held: DataFrame) -> DataFrame:
     visits = materialize(
         _on_shelves(held).groupBy("investor_id", "shelf").agg(F.count("*").alias("owned"))
     )
-    on_market = visits.filter(F.col("shelf") == _MARKET)
-    return visits.join(on_market.selectExpr("investor_id", "owned AS all_owned"), "investor_id")
+    all_owned = {"all_owned": F.max(F.when(F.col("shelf") == _MARKET, F.col("owned")))}
+    return with_group_values(visits, ["investor_id"], all_owned, spread_by="shelf")
 
 
 def _loyalty(visits: DataFrame, funds: DataFrame) -> float:

@@ -7,9 +7,8 @@ counted, positioned by a distributed running total, and picked by position.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fundspark.operators.joins import join_back
+from fundspark.operators.joins import with_group_values
 from fundspark.operators.ordering import value_positions
-from fundspark.operators.rows import aliased
 from fundspark.sources.folders import materialize
 
 _QUARTILES = {"q1": 0.25, "median": 0.5, "q3": 0.75}
@@ -27,16 +26,13 @@ def box_plot(rows: DataFrame, group: str, value: str) -> DataFrame:
     """Per group: `size`, interpolated quartiles, whiskers within 1.5 IQR and `outlier_count`."""
     number = F.col(value)
     counts = materialize(rows.filter(number.isNotNull()).groupBy(group, value).count())
-    sizes = counts.groupBy(group).agg(F.sum("count").alias("size"))
-    quartiles = (
-        join_back(value_positions(counts, value, [group]), sizes, [group])
-        .groupBy(group, "size")
-        .agg(*aliased({name: _quantile(number, share) for name, share in _QUARTILES.items()}))
-    )
+    placed = value_positions(counts, value, [group])
+    sized = with_group_values(placed, [group], {"size": F.sum("count")}, spread_by=value)
+    quartiles = {name: _quantile(number, share) for name, share in _QUARTILES.items()}
     reach = (F.col("q3") - F.col("q1")) * _WHISKER_REACH
     inside = number.between(F.col("q1") - reach, F.col("q3") + reach)
     return (
-        join_back(counts, quartiles, [group])
+        with_group_values(materialize(sized), [group], quartiles, spread_by=value)
         .groupBy(group, "size", *_QUARTILES)
         .agg(
             F.min(F.when(inside, number)).alias("whisker_low"),

@@ -127,6 +127,6 @@ def nav_payload_upsert(spark: SparkSession, data_dir: str, out_dir: str | None =
     table = incremental.merged_prices_table(spark, output_folder(spark, out_dir))
     for rows in incremental.pending_batches(raw, "nav_history", table):
         incremental.merge_history(table, cleaning.nav_observations(rows))
-    for responses in incremental.pending_batches(raw, "nav_payloads", table):
+    for responses in incremental.pending_batches(raw, "nav_payloads", table, any_order=True):
         incremental.merge_responses(table, responses)
     return incremental.merged_prices(table)

@@ -6,6 +6,7 @@ taken, and records how far it has read each file.
 """
 
 import math
+import re
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -24,7 +25,7 @@ _SMALLEST_PART = 30_000
 
 
 class InputChanged(ValueError):
-    """A file has changed in rows that were already taken from it."""
+    """An input has changed among the rows that were already taken from it."""
 
 
 class Intake:
@@ -55,7 +56,7 @@ class Intake:
         """
         changed = materialize(self._changed_files())
         # Spark lists a dataset's files on this machine in any case.
-        paths = [path for (path,) in changed.select("path").collect()]
+        paths = [_literal(path) for (path,) in changed.select("path").collect()]
         if not paths:
             return
         rows = self._read(paths)
@@ -111,6 +112,11 @@ class Intake:
         return min(max(per_task, _SMALLEST_PART), largest)
 
 
+def _literal(path: str) -> str:
+    """The pattern that matches just this path."""
+    return re.sub(r"([\\*?\[\]{}])", r"\\\1", path)
+
+
 def _is_taken() -> Column:
     return F.col(RECORD) <= F.col("_taken")
 

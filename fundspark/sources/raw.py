@@ -1,5 +1,7 @@
 """A folder of raw inputs, each a Parquet table `<name>.parquet` or a headed CSV file."""
 
+import threading
+
 from pyspark.sql import DataFrame, SparkSession
 
 from fundspark.functions.parsing import finite
@@ -19,6 +21,7 @@ class RawData:
         self.spark = spark
         self.folder = folder
         self._parsed_csv: dict[str, DataFrame] = {}
+        self._parsing = {name: threading.Lock() for name in INPUTS}
 
     def __getitem__(self, name: str) -> DataFrame:
         """The input with exactly its declared columns; those that it lacks are null."""
@@ -32,9 +35,10 @@ class RawData:
         path = self.path(name)
         if not path.endswith(".csv"):
             return without_nan(self.spark.read.parquet(path))
-        if name not in self._parsed_csv:
-            rows = read_csv_files(self.spark, [path], INPUTS[name])
-            self._parsed_csv[name] = in_file_order(rows, INPUTS[name])
+        with self._parsing[name]:
+            if name not in self._parsed_csv:
+                rows = read_csv_files(self.spark, [path], INPUTS[name])
+                self._parsed_csv[name] = in_file_order(rows, INPUTS[name])
         return self._parsed_csv[name]
 
     def __contains__(self, name: str) -> bool:

@@ -12,13 +12,19 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from fundspark.analytics.cleaning import nav_observations, with_code
-from fundspark.operators.joins import join_back
+from fundspark.operators.joins import balanced_join
 from fundspark.operators.ordering import key_blocks, number_by_key
 from fundspark.operators.rows import union_all, with_missing_columns
 from fundspark.operators.series import expand_steps, with_last_step
 from fundspark.sources.batch_tables import UpsertTable
-from fundspark.sources.folders import materialize, numbered_folders, temporary_work, write_marker
-from fundspark.sources.intake import arrived_rows
+from fundspark.sources.folders import (
+    materialize,
+    numbered_folders,
+    read_note,
+    temporary_work,
+    write_note,
+)
+from fundspark.sources.intake import InputChanged, arrived_rows
 from fundspark.sources.payloads import best_quotes
 from fundspark.sources.raw import RawData
 from fundspark.sources.schemas import DATASETS, column_types
@@ -31,25 +37,36 @@ _MERGED_PRICES = """amfi_code bigint, nav_date date, nav double, history_nav dou
 
 
 def pending_batches(
-    raw: RawData, name: str, table: UpsertTable, batches: int = 1
+    raw: RawData, name: str, table: UpsertTable, batches: int = 1, any_order: bool = False
 ) -> Iterator[DataFrame]:
     """Cut the rows of an input that the table hasn't seen into consecutive ranges of arrival.
 
     The input's first column, such as `src_seq`, is its order of arrival, so a range is pushed down
-    to the scan. It is recorded as merged when the caller asks for the next one.
+    to the scan. It is recorded as merged when the caller asks for the next one. Rows that turn up
+    inside a merged range raise InputChanged, or, if the merge works in `any_order`, restart it.
     """
-    folder = f"{table.path}/progress/{name}"
+    spark, folder = raw.spark, f"{table.path}/progress/{name}"
     rows = arrived_rows(raw, name, folder)
     arrival = F.col(rows.columns[0])
-    done = max(numbered_folders(raw.spark, folder, _MERGED_UP_TO), default=None)
-    pending = rows if done is None else rows.filter(arrival > done)
+    pending, passed = rows, 0
+    if marks := numbered_folders(spark, folder, _MERGED_UP_TO):
+        later = rows.filter(arrival > marks[-1])
+        # Parquet knows its total without reading any row.
+        earlier = rows.count() - later.count()
+        if earlier <= int(read_note(spark, f"{folder}/{_MERGED_UP_TO}{marks[-1]}") or earlier):
+            pending, passed = later, earlier
+        elif not any_order:
+            raise InputChanged(f"{name} has new rows at or below {rows.columns[0]} {marks[-1]}")
+
     first, last = pending.agg(F.min(arrival), F.max(arrival)).first()
     if first is None:
         return
     starts = {first + (last - first + 1) * step // batches for step in range(batches + 1)}
     for start, following in pairwise(sorted(starts)):
-        yield rows.filter(arrival.between(start, following - 1))
-        write_marker(raw.spark, f"{folder}/{_MERGED_UP_TO}{following - 1}")
+        batch = rows.filter(arrival.between(start, following - 1))
+        passed += batch.count()
+        yield batch
+        write_note(spark, f"{folder}/{_MERGED_UP_TO}{following - 1}", str(passed))
 
 
 def current_funds_table(spark: SparkSession, folder: str) -> UpsertTable:
@@ -86,7 +103,7 @@ def merge_fund_updates(table: UpsertTable, master_rows: DataFrame, batch: int) -
     touched = table.read().join(updates.select("amfi_code").distinct(), "amfi_code", "left_semi")
     seen = touched.select("amfi_code", F.col("last_src_seq").alias("seen_up_to"))
     fresh = (
-        join_back(updates, seen, ["amfi_code"], "left")
+        balanced_join(updates, seen, ["amfi_code"], "left", spread_by="src_seq")
         .filter(F.col("seen_up_to").isNull() | (F.col("src_seq") > F.col("seen_up_to")))
         .withColumns({"last_src_seq": F.col("src_seq"), "change_count": F.lit(0)})
     )

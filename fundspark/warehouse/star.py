@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fundspark.analytics.cleaning import fill_calendar, fund_lives, master_funds, with_code
-from fundspark.operators.joins import join_back, lookup
+from fundspark.operators.joins import balanced_join, lookup
 from fundspark.operators.ordering import accumulate, key_blocks, number_by_key, sum_before
 from fundspark.operators.rows import union_all, with_missing_columns
 from fundspark.sources.schemas import DATASETS, column_types
@@ -66,8 +66,8 @@ def conflicting_master_rows(fund_master: DataFrame) -> DataFrame:
     """The master rows that differ from the first row of their code. Resent rows don't."""
     attributes = F.struct(*FUND_ATTRIBUTES)
     first = master_funds(fund_master).select("amfi_code", attributes.alias("first"))
-    compared = join_back(with_code(fund_master), first, ["amfi_code"])
-    return compared.filter(attributes != F.col("first")).drop("first")
+    compared = balanced_join(with_code(fund_master), first, ["amfi_code"], spread_by="src_seq")
+    return compared.filter(attributes != F.col("first")).select(*fund_master.columns)
 
 
 def date_coverage(prices: DataFrame, transactions: DataFrame, aum_reports: DataFrame) -> DataFrame:

@@ -168,6 +168,31 @@ def test_the_inflow_matrix_refuses_a_cell_with_two_rows(run):
     assert_rows(result.select(shown), [(JANUARY, None, -2.0, None, 1)])
 
 
+def test_the_fill_audit_counts_the_days_of_the_filled_series(run):
+    navs = prices(1, [10, None, "junk", 13]) + prices(1, [11]) + prices(2, [0]) + prices(None, [1])
+    audit = run("nav_fill_audit", nav_history=navs)
+    assert_rows(audit, [(1, 4, 1, 1, 2, 4, 0), (2, 1, 1, 0, 0, 0, 0), (None, 1, 1, 0, 0, 0, 0)])
+    filled = [(1, day(number), nav) for number, nav in enumerate([10.0, 10.0, 10.0, 13.0], start=1)]
+    assert_rows(run("nav_history_clean"), filled)
+
+
+def test_a_repeated_member_is_ignored_and_a_payload_cannot_close_its_envelope(run):
+    # The malformed payloads are made up for the test.
+    record = '{"date": "01-01-2024", "nav": "5", "x": 1, "x": 2}'
+    payloads = ['{"data": []}],"x":[1', '{"data": 5}', f'{{"data": [{record}]}}', None]
+    rows = [(number, 1, 200, payload) for number, payload in enumerate(payloads)]
+    responses = records("fetch_id amfi_code http_status payload", *rows)
+    assert_rows(run("nav_payload_flatten", nav_payloads=responses), [(2, 1, 1, JANUARY, 5.0)])
+    assert_rows(
+        run("nav_fetch_failures").select("fetch_id", "status", "reason", "recovered_by"),
+        [
+            (0, "error", "malformed_payload", 2),
+            (1, "no_data", "no_data_array", 2),
+            (3, "error", "empty_payload", None),
+        ],
+    )
+
+
 def test_the_books_split_growth_into_flows_and_market_through_idle_months(run):
     ledger = [trade(), trade(investor=None), trade("Redemption", 120, MARCH), trade(code=2)]
     navs = prices(1, [10]) + prices(1, [12], 45) + prices(1, [99], 100) + prices(2, [4], -90)
