@@ -6,7 +6,7 @@ sorted pair keys. There is no shuffle: a task needs its texts and the vocabulary
 """
 
 import json
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 from dataclasses import dataclass
 from itertools import chain
 from pathlib import Path
@@ -14,16 +14,14 @@ from pathlib import Path
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-import regex
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from fundspark.llm.batches import in_chunks, list_array
+from fundspark.llm.word_splitting import WordSplitter
 from fundspark.operators.rows import unpacked
 
-# How byte-level tokenizers split a text into words.
-_WORD_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 _CHUNK_BYTES = 2_000_000
 _CHUNK_TOKENS = 1_000_000
 
@@ -68,6 +66,7 @@ class Vocabulary:
     pair_ranks: np.ndarray
     merged_ids: np.ndarray
     special_ids: dict[str, int]
+    split_words: WordSplitter
 
     @classmethod
     def load(cls, path: str | Path) -> "Vocabulary":
@@ -91,6 +90,7 @@ class Vocabulary:
             pair_ranks=order.astype(np.int32),
             merged_ids=np.array([ids[left + right] for left, right in merges], np.int32),
             special_ids=special_ids,
+            split_words=WordSplitter(special_ids),
         )
 
     @property
@@ -149,24 +149,9 @@ def _encode_words(words: pa.StringArray, vocabulary: Vocabulary) -> pa.ListArray
     return _merge_rounds(symbols[kept], word[kept], vocabulary)
 
 
-def _splitter(vocabulary: Vocabulary) -> Callable[[str], list[str]]:
-    """Splits a text into words, among which each special token is one."""
-    find_words = regex.compile(_WORD_PATTERN).findall
-    longest_first = sorted(vocabulary.special_ids, key=len, reverse=True)
-    if not longest_first:
-        return find_words
-    specials = regex.compile(f"({'|'.join(map(regex.escape, longest_first))})")
-
-    def split(text: str) -> list[str]:
-        parts = enumerate(specials.split(text))
-        return list(chain.from_iterable([it] if at % 2 else find_words(it) for at, it in parts))
-
-    return split
-
-
 def encode_texts(texts: list[str], vocabulary: Vocabulary) -> pa.ListArray:
     """The token ids of each text. A word that occurs several times is encoded once."""
-    words = pa.array(map(_splitter(vocabulary), texts), pa.list_(pa.string()))
+    words = pa.array(map(vocabulary.split_words, texts), pa.list_(pa.string()))
     distinct = words.flatten().dictionary_encode()
     ids = _encode_words(distinct.dictionary, vocabulary).take(distinct.indices)
     return pa.ListArray.from_arrays(ids.offsets.take(words.offsets), ids.values)
@@ -194,8 +179,7 @@ def tokenize(
 
     With `round_trip` the ids are decoded again, as `decoded`. These replace columns of their names,
     and every row stays, repeated or not. A null or empty text has no tokens. No special token is
-    added, but one that the text spells out gets its id. What counts as a letter or a digit follows
-    the Unicode version of the installed `regex` package.
+    added, but one that the text spells out gets its id.
     """
 
     def encode_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -53,6 +53,14 @@ def test_any_texts_encode_alike_and_decode_back(vocabulary, tokenizer, parts):
     assert bpe.decode_ids(ids, vocabulary) == texts
 
 
+@pytest.mark.parametrize("plane", [0, 1, 2, 3, 14])
+def test_every_character_ends_words_where_the_library_does(vocabulary, tokenizer, plane):
+    points = (it for it in range(plane << 16, plane + 1 << 16) if not 0xD800 <= it < 0xE000)
+    text = "".join(f"a{chr(point)}1{chr(point)}." for point in points)
+    places = (place for _, place in tokenizer.pre_tokenizer.pre_tokenize_str(text))
+    assert vocabulary.split_words(text) == [text[start:end] for start, end in places]
+
+
 def test_odd_rows(spark, vocabulary, tokenizer):
     one_word = "".join(random.Random(0).choices(string.ascii_lowercase, k=5000))
     texts = [None, "", "\0", "😀 中文", "=" * 100_001, one_word, prose(1, 400_000), "a", "a"]
