@@ -3,12 +3,15 @@
 A few MB of text are split into words, and the distinct words' symbols are laid in one flat array.
 In each round every word merges its lowest-ranked pair, with ranks found by binary search over the
 sorted pair keys. There is no shuffle: a task needs its texts and the vocabulary, nothing else.
+
+No merge spans two bytes that no token has side by side, so words are cut into pieces there first.
+Text without spaces, such as Chinese, then takes a few rounds and not one for every rank.
 """
 
 import json
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
-from itertools import chain
+from itertools import chain, pairwise
 from pathlib import Path
 
 import numpy as np
@@ -52,12 +55,20 @@ def _check_supported(spec: dict) -> None:
         raise ValueError("Only plain byte-level BPE tokenizers without a normalizer are supported")
 
 
+def _joinable(tokens: Iterable[bytes]) -> np.ndarray:
+    pairs = np.array(list(set(chain.from_iterable(map(pairwise, tokens)))), int).reshape(-1, 2)
+    table = np.zeros((256, 256), bool)
+    table[pairs[:, 0], pairs[:, 1]] = True
+    return table
+
+
 @dataclass(frozen=True)
 class Vocabulary:
     """A tokenizer's tables, of a few MB.
 
     A pair's key is `left id * number of ids + right id`. `pair_keys` is sorted and ends with a
     sentinel, `pair_ranks` goes with it, and `merged_ids` has the token that each rank makes.
+    `joinable` says of any two bytes whether some token has them side by side.
     """
 
     token_bytes: pa.BinaryArray
@@ -65,6 +76,7 @@ class Vocabulary:
     pair_keys: np.ndarray
     pair_ranks: np.ndarray
     merged_ids: np.ndarray
+    joinable: np.ndarray
     special_ids: dict[str, int]
     split_words: WordSplitter
 
@@ -89,6 +101,7 @@ class Vocabulary:
             pair_keys=keys[order],
             pair_ranks=order.astype(np.int32),
             merged_ids=np.array([ids[left + right] for left, right in merges], np.int32),
+            joinable=_joinable(spelt.values()),
             special_ids=special_ids,
             split_words=WordSplitter(special_ids),
         )
@@ -141,12 +154,17 @@ def _encode_words(words: pa.StringArray, vocabulary: Vocabulary) -> pa.ListArray
     spelt = np.frombuffer(words.buffers()[2] or b"", np.uint8, count=lengths.sum())
     symbols = vocabulary.byte_ids[spelt]
     word = np.repeat(np.arange(len(words), dtype=np.int32), lengths)
+    opens_piece = np.ones(len(word), bool)
+    opens_piece[1:] = (word[1:] != word[:-1]) | ~vocabulary.joinable[spelt[:-1], spelt[1:]]
     # A special token starts out as one symbol, not as its bytes.
     kept = np.ones(len(word), bool)
     for text, special_id in vocabulary.special_ids.items():
         places = np.flatnonzero(word == words.index(text).as_py())
         symbols[places[:1]], kept[places[1:]] = special_id, False
-    return _merge_rounds(symbols[kept], word[kept], vocabulary)
+    piece = np.cumsum(opens_piece[kept], dtype=np.int32) - 1
+    ids = _merge_rounds(symbols[kept], piece, vocabulary)
+    first_pieces = np.searchsorted(word[kept & opens_piece], np.arange(len(words) + 1))
+    return pa.ListArray.from_arrays(ids.offsets.take(first_pieces), ids.values)
 
 
 def encode_texts(texts: list[str], vocabulary: Vocabulary) -> pa.ListArray:

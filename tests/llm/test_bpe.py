@@ -61,6 +61,12 @@ def test_every_character_ends_words_where_the_library_does(vocabulary, tokenizer
     assert vocabulary.split_words(text) == [text[start:end] for start, end in places]
 
 
+@pytest.mark.parametrize("letters", [string.ascii_letters, "的一是不了人我在有他", "ACGT"])
+def test_a_long_text_without_spaces(vocabulary, tokenizer, letters):
+    text = "".join(random.Random(0).choices(letters, k=100_000))
+    assert bpe.encode_texts([text], vocabulary).to_pylist() == [tokenizer.encode(text).ids]
+
+
 def test_odd_rows(spark, vocabulary, tokenizer):
     one_word = "".join(random.Random(0).choices(string.ascii_lowercase, k=5000))
     texts = [None, "", "\0", "😀 中文", "=" * 100_001, one_word, prose(1, 400_000), "a", "a"]
