@@ -34,9 +34,12 @@ _BYTES_PER_WORD = 16
 _WINDOW_BYTES = 32 * _BYTES_PER_WORD
 _DICTIONARY_BYTES = 32_768
 _MIN_TRAINING_SAMPLES = 16
-# A code is telling if its share of one kind's texts is this many times its share of the other's.
-_MIN_LIFT = 20
-_VOTES_PER_TEXT = 3
+# A code is telling if one kind's texts use it this many times as often as the other's. Repeats in
+# a text count, which matters when labels are few, but only so far, and one text alone never tells.
+_MIN_LIFT = 30
+_MAX_USES_PER_TEXT = 8
+_MIN_TEXTS = 2
+_VOTES_PER_TEXT = 8
 # The savings per window, in bytes, among which the threshold is chosen.
 _THRESHOLDS = np.arange(1, 13)
 # zstandard stores a block as it is unless it shrinks enough, which would hide a single match.
@@ -54,22 +57,27 @@ def _codes(text: str | None) -> np.ndarray:
 
 def _telling_samples(examples: Examples) -> tuple[list[bytes], list[bytes]]:
     """The ordinary and the toxic texts, each cut down to its most telling codes."""
-    distinct = Examples([np.unique(codes) for codes in examples.features], examples.labels)
-    kinds = [distinct.where(distinct.labels == label).features for label in (0, 1)]
-    pooled = [np.sort(np.concatenate([np.empty(0, np.int64), *texts])) for texts in kinds]
-
-    def share(codes: np.ndarray, label: int) -> np.ndarray:
-        texts = pooled[label].searchsorted(codes, "right") - pooled[label].searchsorted(codes)
-        # One imagined occurrence, split like the texts, keeps rare codes from looking telling.
-        return texts / max(len(kinds[label]), 1) + 1 / max(len(examples.labels), 1)
+    if not len(examples.labels):
+        return [], []
+    codes, uses = zip(*(np.unique(text, return_counts=True) for text in examples.features))
+    sizes = list(map(len, codes))
+    known, which = np.unique(np.concatenate(codes), return_inverse=True)
+    uses = np.minimum(np.concatenate(uses), _MAX_USES_PER_TEXT)
+    is_attested = np.bincount(which) >= _MIN_TEXTS
+    texts = Examples(np.split(which, np.cumsum(sizes)[:-1]), examples.labels)
+
+    def uses_per_text(label: int) -> np.ndarray:
+        of_kind = examples.labels == label
+        total = np.bincount(which, uses * np.repeat(of_kind, sizes))
+        # One imagined use, split like the texts, keeps rare codes from looking telling.
+        return total / max(of_kind.sum(), 1) + 1 / len(of_kind)
 
     def samples(label: int) -> list[bytes]:
-        known = np.unique(pooled[label])
-        lift = share(known, label) / share(known, 1 - label)
-        telling, lift = known[lift >= _MIN_LIFT], lift[lift >= _MIN_LIFT]
-        found = (np.intersect1d(telling, codes, True, True)[1] for codes in kinds[label])
+        lift = uses_per_text(label) / uses_per_text(1 - label)
+        is_telling = is_attested & (lift >= _MIN_LIFT)
+        found = (at[is_telling[at]] for at in texts.where(texts.labels == label).features)
         best = (at[np.argsort(-lift[at], kind="stable")[:_VOTES_PER_TEXT]] for at in found)
-        return [telling[at].tobytes() for at in best if len(at)]
+        return [known[at].tobytes() for at in best if len(at)]
 
     return samples(0), samples(1)
 

@@ -94,6 +94,26 @@ def test_a_toxic_passage_at_the_very_end_counts(spark):
     assert harmless < 0.5 < toxic
 
 
+def test_an_insult_that_few_texts_repeat_is_learnt(spark):
+    # The insults are made up for the test. Each is in four texts, five times over.
+    def ranting(seed, insult):
+        return plain(seed) + f" {insult}grub" * 5
+
+    marks = [(number, int(number < 60)) for number in range(200)]
+    texts = [(it, ranting(it, it // 4) if label else plain(it)) for it, label in marks]
+    model = train_toxicity_model(documents(spark, texts), labels(spark, marks))
+    harmless, toxic = model.scores([plain(900), ranting(901, 7)])
+    assert harmless < 0.1 and toxic > 0.9
+
+
+@pytest.mark.parametrize("name", CLASSIFIERS)
+def test_labelled_texts_without_a_word(spark, name):
+    train, score, *_ = CLASSIFIERS[name]
+    table = documents(spark, [(1, None), (2, " ")])
+    model = train(table, labels(spark, [(1, 0), (2, 1)]))
+    assert all(0 <= it <= 1 for (it,) in rows_of(score(table, model).select(name)))
+
+
 @pytest.mark.parametrize("name", CLASSIFIERS)
 def test_no_labels_give_even_odds_and_one_class_wins(spark, name):
     train, score, *_ = CLASSIFIERS[name]
