@@ -1,8 +1,9 @@
 """The full load: clean the raw inputs, build the star schema, verify it and publish it.
 
-Each load builds a new release under `<folder>/warehouse`, and publishes it with one marker file
-once its keys hold. Readers open the latest published release, so they see either the old six
-tables or the new six, whenever a load fails or stops. Earlier releases may be expired.
+Each load builds a new release under `<folder>/warehouse`: six tables, the cleaned datasets and the
+reports. One marker file publishes them together once the keys hold. Readers open the latest
+published release, so they never see parts of two loads, whenever one fails or stops. Earlier
+releases may be expired.
 """
 
 import logging
@@ -153,26 +154,31 @@ def refresh_warehouse(raw: RawData, folder: str) -> DataFrame:
     """Run the full load, and return the source rows, loaded rows and control total per table.
 
     Raises KeyViolation, and publishes no table, cleaned dataset or report, if the new tables break
-    a key or leave one null. The release keeps its `key_checks` and a list of `failed_reports`.
+    a key or leave one null. Beside its tables a release holds `cleaned` and `reports` as CSV, its
+    `key_checks` and a list of `failed_reports`.
     """
     spark, home = raw.spark, f"{folder}/warehouse"
     number = max(numbered_folders(spark, home, _RELEASE_PREFIX), default=0) + 1
-    loader = StarLoader(raw, f"{home}/{_RELEASE_PREFIX}{number}")
+    release = f"{home}/{_RELEASE_PREFIX}{number}"
+    loader = StarLoader(raw, release)
     tables = loader.all_tables()
-    summary = _verify(loader, tables)
-    write_marker(spark, f"{loader.folder}/{_PUBLISHED_MARKER}")
-    _expose_to_sql(tables)
-
     cleaned = {
         "nav_history": cleaning.fill_calendar(loader.observations).drop("observed_date"),
         "investor_transactions": loader.transactions,
         "scheme_performance": loader.performance,
     }
-    exports = {name: partial(save_cleaned, rows, folder, name) for name, rows in cleaned.items()}
-    exports["reports"] = partial(save_reports, StarMart(tables), folder)
-    failed = run_together(spark, exports)["reports"]
-    write_note(spark, f"{loader.folder}/failed_reports.txt", "".join(f"{it}\n" for it in failed))
-    return summary
+    # Nobody reads an unpublished release, so its exports needn't wait for the key check.
+    steps = {
+        "summary": partial(_verify, loader, tables),
+        "failed_reports": partial(save_reports, StarMart(tables), release),
+        **{name: partial(save_cleaned, rows, release, name) for name, rows in cleaned.items()},
+    }
+    done = run_together(spark, steps)
+    failed = "".join(f"{name}\n" for name in done["failed_reports"])
+    write_note(spark, f"{release}/failed_reports.txt", failed)
+    write_marker(spark, f"{release}/{_PUBLISHED_MARKER}")
+    _expose_to_sql(tables)
+    return done["summary"]
 
 
 def _verify(loader: StarLoader, tables: Mapping[str, DataFrame]) -> DataFrame:

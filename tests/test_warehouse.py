@@ -62,9 +62,10 @@ def test_the_published_tables_answer_sql(spark, warehouse, odd_dir):
     assert_tables(spark, warehouse, odd_dir)
 
 
-def test_a_refresh_saves_the_cleaned_data_and_all_reports(warehouse):
+def test_a_refresh_saves_the_cleaned_data_and_all_reports(spark, warehouse):
+    release = refresh.published_release(spark, warehouse)
     for folder, count in {"cleaned": 3, "reports": 10}.items():
-        outputs = list(Path(warehouse, folder).iterdir())
+        outputs = list(Path(release, folder).iterdir())
         assert len(outputs) == count and all(next(csv_rows(output)) for output in outputs)
 
 
@@ -82,12 +83,12 @@ def test_a_broken_load_publishes_nothing_and_a_rerun_gives_the_same_tables(
     spark, warehouse, odd_dir, tiny_dir, monkeypatch
 ):
     published, fact_aum = refresh.published_release(spark, warehouse), star.fact_aum
-    exports = set(Path(warehouse, "cleaned").rglob("*"))
+    exports = set(Path(published, "cleaned").rglob("*"))
     with monkeypatch.context() as patch, pytest.raises(KeyViolation, match="aum_id"):
         patch.setattr(star, "fact_aum", lambda *it: fact_aum(*it).withColumn("aum_id", F.lit(7)))
         loading.warehouse_refresh(spark, tiny_dir, warehouse)
     assert refresh.published_release(spark, warehouse) == published
-    assert set(Path(warehouse, "cleaned").rglob("*")) == exports
+    assert exports and set(Path(published, "cleaned").rglob("*")) == exports
 
     loading.warehouse_refresh(spark, odd_dir, warehouse)
     assert refresh.published_release(spark, warehouse) != published
@@ -219,6 +220,16 @@ def test_a_release_records_the_reports_that_failed(spark, little_dir, tmp_path,
     assert Path(release, "failed_reports.txt").read_text() == "tx_by_state\n"
 
 
+def test_tables_are_not_published_without_their_exports(spark, little_dir, tmp_path, monkeypatch):
+    def full_disk(rows, folder, dataset):
+        raise OSError("No space left")
+
+    monkeypatch.setattr(refresh, "save_cleaned", full_disk)
+    with pytest.raises(OSError, match="No space left"):
+        loading.warehouse_refresh(spark, little_dir, str(tmp_path))
+    assert refresh.published_release(spark, str(tmp_path)) is None
+
+
 def test_a_type_measure_overrides_a_filter_on_the_type(mart):
     measures, lumpsums = ["total_investment", "sip_amount"], {"transaction_type": ["Lumpsum"]}
     assert_rows(kpis(mart, measures, where=lumpsums), [(40.0, 550.0)])
