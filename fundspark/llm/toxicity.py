@@ -55,27 +55,32 @@ def _codes(text: str | None) -> np.ndarray:
     return np.column_stack([stems, token_hashes(words)]).ravel().view(np.int64)
 
 
+def _uses(text: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """A text's distinct codes, and how many uses of each count."""
+    codes, uses = np.unique(text, return_counts=True)
+    return codes, np.minimum(uses, _MAX_USES_PER_TEXT)
+
+
 def _telling_samples(examples: Examples) -> tuple[list[bytes], list[bytes]]:
     """The ordinary and the toxic texts, each cut down to its most telling codes."""
-    if not len(examples.labels):
-        return [], []
-    codes, uses = zip(*(np.unique(text, return_counts=True) for text in examples.features))
-    sizes = list(map(len, codes))
-    known, which = np.unique(np.concatenate(codes), return_inverse=True)
-    uses = np.minimum(np.concatenate(uses), _MAX_USES_PER_TEXT)
-    is_attested = np.bincount(which) >= _MIN_TEXTS
-    texts = Examples(np.split(which, np.cumsum(sizes)[:-1]), examples.labels)
+    known, texts_with = np.unique(
+        np.concatenate([np.empty(0, np.int64), *(_uses(it)[0] for it in examples.features)]),
+        return_counts=True,
+    )
+    totals, texts = np.zeros((2, len(known)), np.int32), ([], [])
+    for (codes, uses), label in zip(map(_uses, examples.features), examples.labels):
+        at = known.searchsorted(codes).astype(np.int32)
+        totals[label, at] += uses
+        texts[label].append(at)
 
     def uses_per_text(label: int) -> np.ndarray:
-        of_kind = examples.labels == label
-        total = np.bincount(which, uses * np.repeat(of_kind, sizes))
         # One imagined use, split like the texts, keeps rare codes from looking telling.
-        return total / max(of_kind.sum(), 1) + 1 / len(of_kind)
+        return totals[label] / max(len(texts[label]), 1) + 1 / max(len(examples.labels), 1)
 
     def samples(label: int) -> list[bytes]:
         lift = uses_per_text(label) / uses_per_text(1 - label)
-        is_telling = is_attested & (lift >= _MIN_LIFT)
-        found = (at[is_telling[at]] for at in texts.where(texts.labels == label).features)
+        is_telling = (texts_with >= _MIN_TEXTS) & (lift >= _MIN_LIFT)
+        found = (at[is_telling[at]] for at in texts[label])
         best = (at[np.argsort(-lift[at], kind="stable")[:_VOTES_PER_TEXT]] for at in found)
         return [known[at].tobytes() for at in best if len(at)]
 
