@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from fundspark.llm.batches import per_row
+from fundspark.llm.row_keys import row_key, without_rows
 from fundspark.llm.string_tiling import greedy_tiles
 from fundspark.llm.text import covered, run_hashes, terms, token_hashes
 from fundspark.operators.joins import balanced_join, join_back, lookup, with_group_values
@@ -166,9 +167,10 @@ def contamination_report(
 def drop_contaminated(
     documents: DataFrame, benchmark: DataFrame, *, min_match: int = 4, min_coverage: float = 0.5
 ) -> DataFrame:
-    """The rows, with all their columns, whose id is not among the `contaminated_documents`."""
-    found = contaminated_documents(
-        documents, benchmark, min_match=min_match, min_coverage=min_coverage
-    )
-    ids = materialize(found.select("doc_id"))
-    return documents.join(ids, documents["doc_id"].eqNullSafe(ids["doc_id"]), "left_anti")
+    """The rows, with all their columns, that are not among the `contaminated_documents`.
+
+    Each row is judged by its own text, so a clean one stays whatever else has its id, or no id.
+    """
+    keyed = documents.select(row_key().alias("doc_id"), "text")
+    found = contaminated_documents(keyed, benchmark, min_match=min_match, min_coverage=min_coverage)
+    return without_rows(documents, materialize(found.select(F.col("doc_id").alias("key"))))

@@ -20,10 +20,11 @@ from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
 from fundspark.llm.batches import per_row
+from fundspark.llm.row_keys import row_key, without_rows
 from fundspark.llm.text import as_bytes
 from fundspark.operators.components import connected_components
 from fundspark.operators.joins import balanced_join, with_group_values
-from fundspark.operators.rows import named, union_all
+from fundspark.operators.rows import union_all
 from fundspark.sources.folders import materialize
 
 _BITS = 64
@@ -137,12 +138,12 @@ def _verified_links(distinct: DataFrame, max_distance: int, max_group: int) -> I
 
 
 def group_fingerprints(
-    fingerprints: DataFrame, *, max_distance: int = 3, max_group: int = 2048
+    fingerprints: DataFrame, *carried: str, max_distance: int = 3, max_group: int = 2048
 ) -> DataFrame:
     """To rows `(doc_id, fingerprint)` add `component_id`, the smallest id that links reach.
 
     Fingerprints are linked if they differ in at most `max_distance` bits. `max_group` bounds the
-    fingerprints that one task compares and has no effect on the result.
+    fingerprints that one task compares and has no effect on the result. `carried` columns stay.
     """
     if not 0 <= max_distance < _BITS:
         raise ValueError(f"max_distance must be between 0 and {_BITS - 1}")
@@ -157,7 +158,7 @@ def group_fingerprints(
         spread_by="fingerprint",
     ).select("fingerprint", "component_id")
     grouped = balanced_join(fingerprints, components, ["fingerprint"], spread_by="doc_id")
-    return grouped.select("doc_id", "fingerprint", "component_id")
+    return grouped.select("doc_id", *carried, "fingerprint", "component_id")
 
 
 def near_duplicate_groups(
@@ -178,12 +179,11 @@ def drop_near_duplicates(
 ) -> DataFrame:
     """Keep the document with the smallest id of each group of near copies, with all its columns.
 
-    Rows that repeat an id and its text are kept once. A row without an id can't be named as a
-    copy, and stays.
+    Rows that repeat an id and its text are kept once, and different texts of one id are judged
+    apart. A row without an id can't be named as a copy, and stays.
     """
-    groups = near_duplicate_groups(
-        documents, shingle_words=shingle_words, max_distance=max_distance
-    )
-    copies = materialize(groups.filter("doc_id != component_id").select("doc_id"))
-    kept = documents.join(copies, "doc_id", "left_anti").dropDuplicates(["doc_id", "text"])
-    return kept.select(*map(named, documents.columns))
+    bits = fingerprint("text", shingle_words).alias("fingerprint")
+    printed = materialize(documents.select("doc_id", row_key().alias("key"), bits))
+    groups = group_fingerprints(printed, "key", max_distance=max_distance)
+    copies = materialize(groups.filter("doc_id != component_id").select("key"))
+    return without_rows(documents, copies, distinct=True)

@@ -85,6 +85,14 @@ def test_a_stock_phrase_counts_towards_coverage_but_is_no_leak_alone(spark):
     assert_extras_kept(kept)
 
 
+def test_a_leak_goes_without_the_clean_rows_of_its_id(spark, either_scale):
+    item, clean = prose(1, 20), prose(2, 20)
+    stay = [(1, clean), (1, clean), (None, clean), (None, None)]
+    table = documents(spark, [(1, item), (None, item), *stay])
+    kept = drop_contaminated(table, benchmark(spark, [(1, item)]))
+    assert_rows(kept.select("doc_id", "text"), stay)
+
+
 def test_empty_tables(spark):
     rows = [(1, prose(1, 9))]
     assert contamination_report(documents(spark, []), benchmark(spark, rows)).isEmpty()

@@ -8,7 +8,7 @@ from xxhash import xxh64_intdigest
 from fundspark.llm import queries
 from fundspark.llm.simhash import drop_near_duplicates, group_fingerprints, near_duplicate_groups
 from tests.llm.corpus import assert_extras_kept, documents, edited, frame, prose
-from tests.support import assert_rows, read_raw
+from tests.support import assert_rows, executed_plan, read_raw
 
 
 def plain_fingerprint(text):
@@ -81,5 +81,12 @@ def test_one_document_of_each_group_stays(spark):
     assert_extras_kept(kept)
 
 
+def test_a_copy_goes_without_the_other_text_of_its_id(spark, large_scale):
+    text, other = prose(1, 60), prose(2, 60)
+    kept = drop_near_duplicates(documents(spark, [(1, text), (2, text), (2, other), (2, other)]))
+    assert executed_plan(kept).count("Exchange hashpartitioning") == 2
+    assert_rows(kept.select("doc_id", "text"), [(1, text), (2, other)])
+
+
 def test_an_empty_table(spark):
     assert near_duplicate_groups(documents(spark, [])).isEmpty()
