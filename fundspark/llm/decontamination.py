@@ -18,7 +18,8 @@ from pyspark.sql import functions as F
 from fundspark.llm.batches import per_row
 from fundspark.llm.row_keys import row_key, without_rows
 from fundspark.llm.string_tiling import greedy_tiles
-from fundspark.llm.text import covered, run_hashes, terms, token_hashes
+from fundspark.llm.terms import Terms
+from fundspark.llm.text import covered, run_hashes
 from fundspark.operators.joins import balanced_join, join_back, lookup, with_group_values
 from fundspark.operators.rows import evaluate_once
 from fundspark.sources.folders import materialize
@@ -37,7 +38,7 @@ def _filter_entries(seeds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _item_seeds(text: str | None, min_match: int) -> tuple[np.ndarray, ...]:
-    tokens = token_hashes(terms(text))
+    tokens = Terms(text).hashes()
     seeds = run_hashes(tokens, min_match)
     return tokens.view(np.int64), seeds.view(np.int64), *_filter_entries(seeds)
 
@@ -63,7 +64,7 @@ def _bloom_filter(items: DataFrame) -> np.ndarray:
 
 def _suspect(text: str | None, bloom: np.ndarray, min_match: int) -> list[dict[str, np.ndarray]]:
     """The seeds of a text that pass the filter and the `residue` of terms under them, if any."""
-    tokens = token_hashes(terms(text))
+    tokens = Terms(text).hashes()
     seeds = run_hashes(tokens, min_match)
     slot, bits = _filter_entries(seeds)
     hits = np.flatnonzero(bloom[slot] & bits == bits)

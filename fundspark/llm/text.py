@@ -1,7 +1,5 @@
 """Words, and hashes of words and of runs of words."""
 
-import re
-import unicodedata
 from collections.abc import Sequence
 
 import numpy as np
@@ -11,7 +9,6 @@ from xxhash import xxh3_64_intdigest
 
 # Words are separated by the space and the ASCII controls from tab to carriage return.
 WHITE_SPACE = " \t\n\x0b\x0c\r"
-_TERM = re.compile(r"\w+")
 # An odd multiplier with well-mixed bits: 2**64 divided by the golden ratio.
 _BASE = np.uint64(0x9E3779B97F4A7C15)
 
@@ -40,11 +37,6 @@ def spaced_words(text: Column | str) -> Column:
     return F.regexp_extract_all(text, F.lit(f"[^{WHITE_SPACE}]+[{WHITE_SPACE}]*"), 0)
 
 
-def terms(text: str | None) -> list[str]:
-    """The runs of letters and digits, whatever their case, Unicode form and punctuation."""
-    return _TERM.findall(unicodedata.normalize("NFKC", text or "").casefold())
-
-
 def token_hashes(tokens: Sequence[bytes | str]) -> np.ndarray:
     """An unsigned 64-bit hash of each token, the same in every process."""
     return np.fromiter(map(xxh3_64_intdigest, tokens), np.uint64, len(tokens))

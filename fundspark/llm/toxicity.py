@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fundspark.llm.batches import per_row
-from fundspark.llm.text import terms, token_hashes
+from fundspark.llm.terms import Terms
 from fundspark.llm.training import (
     Calibration,
     Examples,
@@ -50,9 +50,8 @@ Dictionaries = tuple[bytes, bytes]
 
 def _codes(text: str | None) -> np.ndarray:
     """Two 8-byte codes per word: one for its stem, which its inflections share, one for itself."""
-    words = terms(text)
-    stems = ~token_hashes([word[:_STEM_LETTERS] for word in words])
-    return np.column_stack([stems, token_hashes(words)]).ravel().view(np.int64)
+    words = Terms(text)
+    return np.column_stack([~words.hashes(_STEM_LETTERS), words.hashes()]).ravel().view(np.int64)
 
 
 def _uses(text: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -103,8 +102,12 @@ def _train_dictionaries(examples: Examples) -> Dictionaries:
 def _compressor(dictionary: bytes) -> Callable[[bytes], bytes]:
     # Only the content counts: the two kinds' entropy tables would differ by chance alone.
     content = zstandard.ZstdCompressionDict(dictionary, zstandard.DICT_TYPE_RAWCONTENT)
-    content.precompute_compress(level=5)
-    return zstandard.ZstdCompressor(level=5, dict_data=content).compress
+    # Codes are random bytes, so entropy coding gains nothing. A target length turns it off.
+    matches_only = zstandard.ZstdCompressionParameters(
+        strategy=zstandard.STRATEGY_FAST, target_length=1, min_match=5, hash_log=17, window_log=17
+    )
+    content.precompute_compress(compression_params=matches_only)
+    return zstandard.ZstdCompressor(dict_data=content, compression_params=matches_only).compress
 
 
 def _count_windows(dictionaries: Dictionaries, texts: Iterable[np.ndarray]) -> np.ndarray:

@@ -1,6 +1,7 @@
 """Small made-up corpora."""
 
 import random
+import unicodedata
 
 import pyarrow as pa
 
@@ -26,6 +27,17 @@ def edited(text, seed, edits=1):
     return " ".join(words)
 
 
+def terms(text):
+    """A text's terms as strings, found one character at a time."""
+
+    def spelt(character):
+        if unicodedata.name(character, "").startswith("CJK UNIFIED"):
+            return f" {character} "
+        return character if unicodedata.category(character)[0] in "LMN" else " "
+
+    return "".join(map(spelt, unicodedata.normalize("NFKC", text).casefold())).split()
+
+
 def frame(spark, rows, **types):
     """A table of the given Arrow column types, with the clashing columns beside them."""
     rows = list(rows)

@@ -6,8 +6,8 @@ from hypothesis import strategies as st
 from fundspark.llm import queries
 from fundspark.llm.decontamination import contamination_report, drop_contaminated
 from fundspark.llm.string_tiling import greedy_tiles
-from fundspark.llm.text import terms, token_hashes
-from tests.llm.corpus import assert_extras_kept, documents, frame, prose
+from fundspark.llm.text import token_hashes
+from tests.llm.corpus import assert_extras_kept, documents, frame, prose, terms
 from tests.support import assert_rows, read_raw
 
 
@@ -85,6 +85,14 @@ def test_a_stock_phrase_counts_towards_coverage_but_is_no_leak_alone(spark):
     assert_extras_kept(kept)
 
 
+def test_scripts_without_spaces_or_with_vowel_signs(spark):
+    chinese, hindi = "下列哪个选项是正确的答案", "किला कमल मिला नदी"
+    same_consonants = "कुली कमल माली नदा"
+    table = documents(spark, [(1, f"他问我{chinese}然后走了"), (2, same_consonants), (3, hindi)])
+    report = contamination_report(table, benchmark(spark, [(7, chinese), (8, hindi)]))
+    assert_rows(report.select("doc_id", "item_id"), [(1, 7), (2, None), (3, 8)])
+
+
 def test_a_leak_goes_without_the_clean_rows_of_its_id(spark, either_scale):
     item, clean = prose(1, 20), prose(2, 20)
     stay = [(1, clean), (1, clean), (None, clean), (None, None)]
