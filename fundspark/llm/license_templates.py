@@ -122,6 +122,3 @@ TEMPLATES: tuple[tuple[str, str], ...] = (
         for notice in _NOTICES
     ),
 )
-
-# Lower-case fragments of which every template has one. Text without any is not compared.
-CUES = ("licen", "copyright", "rights reserved", "public domain", "gpl", "cc by", "cc-by", "cc0")

@@ -4,18 +4,18 @@ A file's header comment, a licence file's whole text, and the paragraphs, lines
 anywhere in a text are compared with licence templates by the cosine of sparse TF-IDF vectors. A
 file that states nothing inherits from the nearest ancestor directory that has a licence file.
 
-Everything here is built-in Spark functions and joins. Equal passages, such as the header of a
-million files, are compared once.
+Texts meet only built-in Spark functions and joins. Equal passages, such as the header of a million
+files, are compared once, and a passage is skipped only if its words rule out every match.
 """
 
-import re
+from collections import Counter, defaultdict
 from collections.abc import Sequence
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from fundspark.llm.license_templates import ALL_RIGHTS_RESERVED, CUES, TEMPLATES
+from fundspark.llm.license_templates import ALL_RIGHTS_RESERVED, TEMPLATES
 from fundspark.operators.joins import balanced_join, lookup
 from fundspark.operators.rows import evaluate_once, union_all
 from fundspark.sources.folders import materialize
@@ -37,12 +37,20 @@ def _file() -> Column:
     return F.struct(*_FILE)
 
 
+def _words(text: Column) -> Column:
+    spelt_alike = F.replace(F.lower(text), F.lit("licenc"), F.lit("licens"))
+    return F.regexp_extract_all(spelt_alike, F.lit(_WORD), 0)
+
+
 def _passages(text: Column, is_license_file: Column, cues: Sequence[str]) -> Column:
     """The distinct parts of a text that could be a licence notice; null for most texts."""
-    cue = "(?i)" + "|".join(r"\W+".join(map(re.escape, cue.split())) for cue in cues)
+    literals = [F.lit(cue) for cue in cues]
+
+    def has_cue(part: Column) -> Column:
+        return F.exists(_words(part), lambda word: word.isin(literals))
 
     def with_cue(parts: Column) -> Column:
-        return F.filter(parts, lambda part: part.rlike(cue))
+        return F.filter(parts, has_cue)
 
     def parts_of(paragraph: Column) -> Column:
         smaller = F.concat(F.split(paragraph, "\n"), F.split(paragraph, _SENTENCE_BREAK))
@@ -50,13 +58,12 @@ def _passages(text: Column, is_license_file: Column, cues: Sequence[str]) -> Col
 
     head = F.when(is_license_file, text).otherwise(F.split(text, _FIRST_LINE_OF_CODE, 2)[0])
     parts = F.flatten(F.transform(with_cue(F.split(text, _PARAGRAPH_BREAK)), parts_of))
-    return F.when(text.rlike(cue), F.array_union(with_cue(F.array(head)), parts))
+    return F.when(has_cue(text), F.array_union(with_cue(F.array(head)), parts))
 
 
 def _term_frequencies(texts: DataFrame, key: Sequence[str]) -> DataFrame:
     """The words and word pairs of each `text` as `term`, with their damped frequency `tf`."""
-    spelt_alike = F.replace(F.lower("text"), F.lit("licenc"), F.lit("licens"))
-    split = evaluate_once(texts, words=F.regexp_extract_all(spelt_alike, F.lit(_WORD), 0))
+    split = evaluate_once(texts, words=_words(F.col("text")))
     following = F.slice("words", 2, F.size("words"))
     pairs = F.zip_with("words", following, lambda word, after: F.concat(word, F.lit(" "), after))
     terms = split.select(*key, F.explode(F.concat("words", F.array_compact(pairs))).alias("term"))
@@ -84,6 +91,38 @@ def _template_index(spark: SparkSession, templates: Templates) -> DataFrame:
     return unit.groupBy("term", "idf").agg(postings.alias("postings"))
 
 
+def _cues(files: DataFrame, index: DataFrame, min_score: float) -> list[str]:
+    """Words of which a passage must have one to reach `min_score` with any template.
+
+    A cosine is at most the length of that part of the template's vector which the passage shares.
+    Words are set aside as long as the terms made of them alone keep that length below `min_score`
+    in every template, and the others are the cues. This holds in any order; starting with the
+    commonest words of `files` leaves the fewest passages to compare.
+    """
+    terms_with = defaultdict(list)
+    for term, postings in index.select("term", "postings").collect():
+        words = set(term.split(" "))
+        for word in words:
+            terms_with[word].append((words, postings))
+    used = files.select(F.explode(_words(F.col("text"))).alias("word"))
+    uses = dict(used.filter(F.col("word").isin(*terms_with)).groupBy("word").count().collect())
+
+    # Scores are rounded, which can lift one that falls just short.
+    limit = max(min_score - 1e-9, 0) ** 2
+    aside, shared = set(), Counter()
+    for word in sorted(terms_with, key=lambda it: (-uses.get(it, 0), it)):
+        aside.add(word)
+        added = Counter()
+        for words, postings in terms_with[word]:
+            if words <= aside:
+                added.update({it.template: it.template_weight**2 for it in postings})
+        if all(shared[template] + square < limit for template, square in added.items()):
+            shared.update(added)
+        else:
+            aside.remove(word)
+    return sorted(terms_with.keys() - aside)
+
+
 def _best(*columns: str) -> Column:
     """The `columns` of the best match: a grant before a reservation, then by score and by name."""
     grants_nothing = F.col("license").isin(ALL_RIGHTS_RESERVED, UNRECOGNISED)
@@ -91,12 +130,11 @@ def _best(*columns: str) -> Column:
     return F.min_by(F.struct(*columns), F.when(F.col("license").isNotNull(), order)).alias("best")
 
 
-def _matches(passages: DataFrame, templates: Templates, min_score: float) -> DataFrame:
+def _matches(passages: DataFrame, index: DataFrame, templates: int, min_score: float) -> DataFrame:
     """Per passage `digest`, the `license` with the highest cosine, if that `score` suffices."""
-    index = materialize(_template_index(passages.sparkSession, templates))
     terms = _term_frequencies(passages.dropDuplicates(["digest"]), ["digest"])
     # A term that no template has is as rare as can be, and counts against every match.
-    weight = F.col("tf") * F.coalesce("idf", _idf(F.lit(0), len(templates)))
+    weight = F.col("tf") * F.coalesce("idf", _idf(F.lit(0), templates))
     indexed = lookup(terms, index, ["term"], "left", spread_by="digest")
     weighted = indexed.withColumn("weight", weight)
     # The templates' vocabulary bounds the known terms of a passage, however long it is.
@@ -121,22 +159,24 @@ def stated_licenses(
     files: DataFrame,
     *,
     templates: Templates = TEMPLATES,
-    cues: Sequence[str] = CUES,
     min_score: float = 0.7,
 ) -> DataFrame:
     """The `license` that each file itself states, with its cosine as `score`; null if none.
 
-    `templates` are pairs of a licence and a wording, each of which must have one of the `cues`.
+    `templates` are pairs of a licence and a wording.
     """
-    if not templates or not all(any(cue in it.lower() for cue in cues) for _, it in templates):
-        raise ValueError("There must be templates, and each must contain one of the cues")
+    if not templates or not all(any(map(str.isalnum, it)) for _, it in templates):
+        raise ValueError("There must be templates, and each must contain a word")
+    index = materialize(_template_index(files.sparkSession, templates))
+    cues = _cues(files, index, min_score)
     is_license_file = F.col("path").rlike(_LICENSE_FILE)
     parts = F.explode_outer(_passages(F.col("text"), is_license_file, cues))
     listed = files.select(*_FILE, parts.alias("text"))
     listed = materialize(listed.withColumn("digest", F.unhex(F.sha2("text", 256))))
 
     passages = listed.filter(F.col("digest").isNotNull())
-    matches = materialize(_matches(passages.select("digest", "text"), templates, min_score))
+    texts = passages.select("digest", "text")
+    matches = materialize(_matches(texts, index, len(templates), min_score))
     matched = balanced_join(passages.drop("text"), matches, ["digest"], spread_by=_file())
     best = union_all(listed.select(*_FILE), matched).groupBy(*_FILE).agg(_best("license", "score"))
     license_id = F.coalesce("best.license", F.when(is_license_file, UNRECOGNISED))
@@ -190,7 +230,6 @@ def scan_licenses(
     files: DataFrame,
     *,
     templates: Templates = TEMPLATES,
-    cues: Sequence[str] = CUES,
     min_score: float = 0.7,
 ) -> DataFrame:
     """The licence of each file `(doc_id, repository, path, text)`; other columns are ignored.
@@ -201,5 +240,5 @@ def scan_licenses(
     licence by name. A null or empty text states nothing, and a null path lies at the top. A licence
     file that matches no template has, and hands down, the licence NOASSERTION.
     """
-    stated = stated_licenses(files, templates=templates, cues=cues, min_score=min_score)
+    stated = stated_licenses(files, templates=templates, min_score=min_score)
     return inherit_licenses(materialize(stated))

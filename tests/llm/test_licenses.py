@@ -1,9 +1,11 @@
 """The repositories, files and copyright holders are made up for these tests."""
 
 import math
+import random
 import re
 import runpy
 from collections import Counter
+from functools import cache
 
 import pyarrow as pa
 import pytest
@@ -14,6 +16,7 @@ from tests.llm.corpus import frame, prose
 from tests.support import assert_rows
 
 MIT, GPL = "Released under the MIT License.", "Licensed under the GNU GPL v2."
+WORD = r"[^\W_]+(?:\.\d+)?"
 
 
 def files(spark, rows):
@@ -29,25 +32,36 @@ def commented(text, mark):
     return "".join(f"{mark} {line}\n" for line in text.splitlines())
 
 
+def assert_stated(spark, cases, path="f"):
+    table = files(spark, [(at, "r", path, text) for at, (_, text) in enumerate(cases)])
+    expected = [(at, license_id) for at, (license_id, _) in enumerate(cases)]
+    assert_rows(stated_licenses(table).select("doc_id", "license"), expected)
+
+
+def counts(text):
+    words = re.findall(WORD, text.lower())
+    return Counter([*words, *zip(words, words[1:])])
+
+
+USES = Counter(term for _, template in TEMPLATES for term in counts(template))
+
+
+@cache
+def vector(text):
+    weights = {
+        term: (1 + math.log(count)) * math.log((len(TEMPLATES) + 1) / (USES[term] + 0.5))
+        for term, count in counts(text).items()
+    }
+    length = math.hypot(*weights.values())
+    return {term: weight / length for term, weight in weights.items()}
+
+
+@cache
 def plain_best_match(text):
-    def counts(text):
-        words = re.findall(r"[^\W_]+(?:\.\d+)?", text.lower())
-        return Counter([*words, *zip(words, words[1:])])
-
-    uses = Counter(term for _, template in TEMPLATES for term in counts(template))
-
-    def vector(text):
-        weights = {
-            term: (1 + math.log(count)) * math.log((len(TEMPLATES) + 1) / (uses[term] + 0.5))
-            for term, count in counts(text).items()
-        }
-        return {term: weight / math.hypot(*weights.values()) for term, weight in weights.items()}
-
-    own = vector(text)
-    cosines = [
-        (name, sum(weight * own.get(term, 0) for term, weight in vector(template).items()))
-        for name, template in TEMPLATES
-    ]
+    def cosine(own, other):
+        return sum(own[term] * other[term] for term in own.keys() & other.keys())
+
+    cosines = [(name, cosine(vector(text), vector(template))) for name, template in TEMPLATES]
     return max(cosines, key=lambda match: match[1])
 
 
@@ -123,6 +137,38 @@ def test_an_empty_table(spark):
     assert scan_licenses(files(spark, [])).isEmpty()
 
 
-def test_a_template_without_a_cue_is_refused(spark):
-    with pytest.raises(ValueError, match="cues"):
-        stated_licenses(files(spark, []), templates=[("Own", "Do as you please.")])
+def test_a_template_without_a_word_is_refused(spark):
+    with pytest.raises(ValueError, match="word"):
+        stated_licenses(files(spark, []), templates=[("Own", "...")])
+
+
+def test_a_template_may_have_any_wording(spark):
+    table = files(spark, [(1, "r", "f", "Hello.\nDo as you please!"), (2, "r", "g", "Hello.")])
+    stated = stated_licenses(table, templates=[("Own", "Do as you please.")], min_score=1.0)
+    assert_rows(stated.select("doc_id", "license"), [(1, "Own"), (2, None)])
+
+
+def test_creative_commons_licences_under_their_official_names(spark):
+    cases = [
+        ("CC-BY-4.0", "Creative Commons Attribution 4.0 International"),
+        (
+            "CC-BY-NC-4.0",
+            "Released under the Creative Commons Attribution-NonCommercial 4.0 International.",
+        ),
+        ("CC-BY-NC-ND-4.0", "Attribution-NonCommercial-NoDerivatives 4.0 International"),
+    ]
+    assert_stated(spark, cases)
+
+
+@pytest.mark.parametrize("min_score", [0.4, 0.7, 0.9])
+def test_no_passage_that_reaches_the_score_is_skipped(spark, min_score):
+    draw, texts = random.Random(0), []
+    for _, template in TEMPLATES * 2:
+        words = re.findall(WORD, template.lower())
+        start, stop = sorted(draw.sample(range(len(words) + 1), 2))
+        texts.append(" ".join(words[start:stop] + ["frobnitz"] * draw.randrange(2)))
+    table = files(spark, [(at, "r", "f", text) for at, text in enumerate(texts)])
+    found = stated_licenses(table, min_score=min_score).filter("license IS NOT NULL")
+    expected = [(at,) for at, text in enumerate(texts) if plain_best_match(text)[1] >= min_score]
+    assert 0 < len(expected) < len(texts)
+    assert_rows(found.select("doc_id"), expected)
