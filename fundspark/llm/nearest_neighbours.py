@@ -104,25 +104,47 @@ def build_index(
     return _by(dealt.distinct(), "dimensions", "shard").applyInArrow(index_shard, _INDEX)
 
 
+def _nearest_pairs(
+    target: np.ndarray, vec_id: np.ndarray, distance: np.ndarray, count: int
+) -> np.ndarray:
+    """The places of each target's `count` nearest distinct ids, each at its smallest distance."""
+    order = np.lexsort((vec_id, distance, target))
+    _, first = np.unique(np.column_stack((target, vec_id))[order], axis=0, return_index=True)
+    order = order[np.sort(first)]
+    return order[np.arange(len(order)) - np.searchsorted(target[order], target[order]) < count]
+
+
 def _search_shard(nodes: pa.Table, queries: pa.Table, count: int, width: int) -> pa.Table:
-    """The `count` nearest ids that each query's beam holds, other than its own."""
+    """The `count` nearest distinct ids found for each query, other than its own."""
     if not len(nodes) or not len(queries):
         return _FOUND.empty_table()
     nodes, query_ids = nodes.sort_by("node"), queries["vec_id"].to_numpy()
     # Ties go to the smaller id, so a node's further ids can't be among anyone's nearest.
     leading_ids = pc.list_slice(nodes["vec_ids"].combine_chunks(), 0, count + 1)
     points, graph, targets = map(_matrix, (nodes["vector"], nodes["neighbours"], queries["vector"]))
-    found = []
-    for target, node, distance in nearest_nodes(points, graph, targets, width):
+
+    def nearest_ids(
+        target: np.ndarray, node: np.ndarray, distance: np.ndarray
+    ) -> tuple[np.ndarray, pa.Table]:
         ids = leading_ids.take(node)
-        hit = pc.list_parent_indices(ids).to_numpy()
-        target, vec_id, distance = target[hit], ids.flatten().to_numpy(), distance[hit]
-        order = np.lexsort((vec_id, distance, target))
-        order = order[vec_id[order] != query_ids[target[order]]]
-        best = order[np.arange(len(order)) - np.searchsorted(target[order], target[order]) < count]
+        hit, vec_id = pc.list_parent_indices(ids).to_numpy(), ids.flatten().to_numpy()
+        is_other = vec_id != query_ids[target[hit]]
+        target, vec_id, distance = target[hit[is_other]], vec_id[is_other], distance[hit[is_other]]
+        best = _nearest_pairs(target, vec_id, distance, count)
         hits = pa.table([query_ids[target], vec_id, distance], schema=_FOUND)
-        found.append(hits.take(best))
-    return pa.concat_tables(found)
+        return target[best], hits.take(best)
+
+    found, is_full = [], np.zeros(len(targets), bool)
+    for beams in nearest_nodes(points, graph, targets, width):
+        target, hits = nearest_ids(*beams)
+        is_full |= np.bincount(target, minlength=len(targets)) == count
+        found.append(hits.filter(is_full[target]))
+    # A few ids with many vectors each can fill a beam. Such a query is compared with every node.
+    every_node = np.arange(len(points))
+    for short in np.flatnonzero(~is_full):
+        distance = np.linalg.norm(points - targets[short], axis=1)
+        found.append(nearest_ids(np.full(len(points), short), every_node, distance)[1])
+    return pa.concat_tables(found).combine_chunks()
 
 
 def search_index(
@@ -153,6 +175,6 @@ def search_index(
 
     found = nodes.cogroup(asked).applyInArrow(search_shard, from_arrow_schema(_FOUND))
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy("score", "vec_id"))
-    nearest = found.withColumn("rank", rank).filter(F.col("rank") <= count)
-    once = nearest.groupBy("query_id", "vec_id").agg(F.min("score").alias("score"))
-    return once.select("query_id", rank.alias("rank"), "vec_id", "score")
+    once = found.groupBy("query_id", "vec_id").agg(F.min("score").alias("score"))
+    ranked = once.select("query_id", rank.alias("rank"), "vec_id", "score")
+    return ranked.filter(F.col("rank") <= count)

@@ -59,6 +59,21 @@ def test_odd_rows(spark):
     assert_rows(result, [*near_one, (4, 1, 1, 3.0), (4, 2, 2, 3.0), (4, 3, 3, 6.0)])
 
 
+@pytest.mark.parametrize(("busy_id", "vectors"), [(1, 5), (1, 300), (0, 300)])
+def test_an_id_with_many_vectors_takes_one_place_at_most(spark, busy_id, vectors):
+    rows = [(it, [1, it]) for it in range(1, 15)]
+    rows += [(busy_id, [1, 1 + it / 1000]) for it in range(vectors)]
+    index = materialize(build_index(embeddings(spark, rows)))
+    result = search_index(index, embeddings(spark, [(0, [1, 0])]))
+    assert_rows(result, [(0, it, it, float(it)) for it in range(1, 11)])
+
+
+def test_a_query_with_several_vectors_gets_ten_distinct_neighbours(spark):
+    index = materialize(build_index(embeddings(spark, [(it, [1, it]) for it in range(1, 15)])))
+    result = search_index(index, embeddings(spark, [(0, [1, 0]), (0, [1, 0.25])]))
+    assert_rows(result, [(0, it, it, it - 0.25) for it in range(1, 11)])
+
+
 def test_an_empty_table(spark):
     table = embeddings(spark, [])
     assert search_index(build_index(table), table).isEmpty()
