@@ -1,47 +1,78 @@
-"""Wordings of common licences by SPDX identifier: notices, standard headers and short texts."""
+"""Wordings of common licences by SPDX identifier: notices, standard headers and full texts."""
+
+from importlib.resources import files
 
 # What a notice stands for that grants nothing. Any real licence in the same file outranks it.
 ALL_RIGHTS_RESERVED = "LicenseRef-All-Rights-Reserved"
 
-# The names that notices use for each licence.
+_CONDITIONS = {
+    "BY": "Attribution",
+    "BY-NC": "Attribution-NonCommercial",
+    "BY-NC-ND": "Attribution-NonCommercial-NoDerivatives",
+    "BY-NC-SA": "Attribution-NonCommercial-ShareAlike",
+    "BY-ND": "Attribution-NoDerivatives",
+    "BY-SA": "Attribution-ShareAlike",
+}
+_CREATIVE_COMMONS = [
+    *((code, title, "4.0", "International") for code, title in _CONDITIONS.items()),
+    *(
+        (code, title.replace("NoDerivatives", "NoDerivs"), "3.0", "Unported")
+        for code, title in _CONDITIONS.items()
+    ),
+]
+
+# The names that notices use for each licence. An older version that was missing here would be taken
+# for the newer one.
 _NAMES = {
     "AGPL-3.0": ["GNU Affero General Public License, version 3", "GNU AGPL v3", "AGPLv3"],
-    "Apache-2.0": ["Apache License, Version 2.0", "Apache 2.0 License"],
+    "Apache-1.1": ["Apache Software License, Version 1.1"],
+    "Apache-2.0": ["Apache License, Version 2.0", "Apache 2.0 License", "Apache License 2.0"],
+    "Artistic-2.0": ["Artistic License, Version 2.0", "Artistic License 2.0"],
     "BSD-2-Clause": ["BSD 2-Clause License", "Simplified BSD License"],
     "BSD-3-Clause": ["BSD 3-Clause License", "New BSD License"],
     "BSL-1.0": ["Boost Software License, Version 1.0"],
-    "CC-BY-4.0": ["CC BY 4.0", "Creative Commons Attribution 4.0 International License"],
-    "CC-BY-NC-4.0": [
-        "CC BY-NC 4.0",
-        "Creative Commons Attribution-NonCommercial 4.0 International License",
-    ],
-    "CC-BY-NC-ND-4.0": [
-        "CC BY-NC-ND 4.0",
-        "Creative Commons Attribution-NonCommercial-NoDerivatives 4.0 International License",
-    ],
-    "CC-BY-NC-SA-4.0": [
-        "CC BY-NC-SA 4.0",
-        "Creative Commons Attribution-NonCommercial-ShareAlike 4.0 International License",
-    ],
-    "CC-BY-ND-4.0": [
-        "CC BY-ND 4.0",
-        "Creative Commons Attribution-NoDerivatives 4.0 International License",
+    **{
+        f"CC-{code}-{version}": [
+            f"CC {code} {version}",
+            f"Creative Commons {title} {version} {scope} License",
+        ]
+        for code, title, version, scope in _CREATIVE_COMMONS
+    },
+    "CC0-1.0": ["CC0 1.0", "CC0 1.0 Universal Public Domain Dedication"],
+    "EPL-1.0": ["Eclipse Public License 1.0", "Eclipse Public License v1.0"],
+    "EPL-2.0": ["Eclipse Public License 2.0", "Eclipse Public License v2.0"],
+    "GFDL-1.2": ["GNU Free Documentation License, Version 1.2"],
+    "GFDL-1.3": ["GNU Free Documentation License, Version 1.3"],
+    "GPL-1.0": ["GNU General Public License, version 1"],
+    "GPL-2.0": [
+        "GNU General Public License, version 2",
+        "GNU General Public License v2.0",
+        "GNU GPL v2",
+        "GPLv2",
     ],
-    "CC-BY-SA-4.0": [
-        "CC BY-SA 4.0",
-        "Creative Commons Attribution-ShareAlike 4.0 International License",
+    "GPL-3.0": [
+        "GNU General Public License, version 3",
+        "GNU General Public License v3.0",
+        "GNU GPL v3",
+        "GPLv3",
     ],
-    "CC0-1.0": ["CC0 1.0", "CC0 1.0 Universal Public Domain Dedication"],
-    "EPL-2.0": ["Eclipse Public License 2.0"],
-    "GPL-2.0": ["GNU General Public License, version 2", "GNU GPL v2", "GPLv2"],
-    "GPL-3.0": ["GNU General Public License, version 3", "GNU GPL v3", "GPLv3"],
     "ISC": ["ISC License"],
+    "LGPL-2.0": ["GNU Library General Public License, version 2"],
     "LGPL-2.1": ["GNU Lesser General Public License, version 2.1", "GNU LGPL v2.1"],
     "LGPL-3.0": ["GNU Lesser General Public License, version 3", "GNU LGPL v3", "LGPLv3"],
     "MIT": ["MIT License"],
+    "MPL-1.1": ["Mozilla Public License, Version 1.1"],
     "MPL-2.0": ["Mozilla Public License, Version 2.0"],
     "Unlicense": ["Unlicense"],
 }
+# Names that leave the version open. A licence with a version in the same file outranks them.
+FAMILIES = {
+    "LicenseRef-AGPL": "GNU Affero General Public License",
+    "LicenseRef-Apache": "Apache License",
+    "LicenseRef-BSD": "BSD License",
+    "LicenseRef-GPL": "GNU General Public License",
+    "LicenseRef-LGPL": "GNU Lesser General Public License",
+}
 _NOTICES = [
     "{name}",
     "Licensed under {name}",
@@ -49,8 +80,8 @@ _NOTICES = [
     "Released under the {name}",
     "Distributed under the terms of the {name}",
     "This work is licensed under the {name}",
-    "SPDX-License-Identifier: {identifier}",
 ]
+_TAGS = ["SPDX-License-Identifier: {identifier}", "License: {identifier}"]
 
 _GNU_HEADER = """This program is free software: you can redistribute it and/or modify it under the
 terms of the GNU {kind} Public License as published by the Free Software Foundation, either
@@ -103,6 +134,7 @@ _WORDINGS = {
     "ISC": """Permission to use, copy, modify, and/or distribute this software for any purpose with
         or without fee is hereby granted, provided that the above copyright notice and this
         permission notice appear in all copies.""",
+    "LGPL-2.0": _GNU_HEADER.format(kind="Library General", version="2"),
     "LGPL-2.1": _GNU_HEADER.format(kind="Lesser General", version="2.1"),
     "LGPL-3.0": _GNU_HEADER.format(kind="Lesser General", version="3"),
     "MIT": _MIT,
@@ -112,13 +144,32 @@ _WORDINGS = {
     ALL_RIGHTS_RESERVED: "All rights reserved.",
 }
 
+# The titles of licences whose text differs little from another's, and so must be told by them.
+_TITLES = {
+    "AGPL-3.0": "GNU Affero General Public License, Version 3, 19 November 2007",
+    **{
+        f"CC-{code}-{version}": f"{title} {version} {scope}"
+        for code, title, version, scope in _CREATIVE_COMMONS
+    },
+}
+
+_FULL_TEXTS = sorted(
+    (file.name.removesuffix(".txt"), file.read_text(encoding="utf-8"))
+    for file in (files("fundspark.llm") / "license_texts").iterdir()
+    if file.name.endswith(".txt")
+)
+
 # Pairs of a licence and one of its wordings.
 TEMPLATES: tuple[tuple[str, str], ...] = (
     *_WORDINGS.items(),
-    *dict.fromkeys(
-        (identifier, notice.format(name=name, identifier=identifier))
+    *_FULL_TEXTS,
+    *_TITLES.items(),
+    *(
+        (identifier, notice.format(name=name))
         for identifier, names in _NAMES.items()
         for name in names
         for notice in _NOTICES
     ),
+    *((it, notice.format(name=name)) for it, name in FAMILIES.items() for notice in _NOTICES),
+    *((it, tag.format(identifier=it)) for it in _NAMES for tag in _TAGS),
 )

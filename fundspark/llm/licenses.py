@@ -1,8 +1,8 @@
 """Finding the licence of every file: by its own words, or else from the directories above it.
 
-A file's header comment, a licence file's whole text, and the paragraphs, lines and sentences
-anywhere in a text are compared with licence templates by the cosine of sparse TF-IDF vectors. A
-file that states nothing inherits from the nearest ancestor directory that has a licence file.
+A file's whole text, its header comment, and the paragraphs, lines and sentences anywhere in it are
+compared with licence templates by the cosine of sparse TF-IDF vectors. A file that states nothing
+inherits from the nearest ancestor directory that has a licence file.
 
 Texts meet only built-in Spark functions and joins. Equal passages, such as the header of a million
 files, are compared once, and a passage is skipped only if its words rule out every match.
@@ -15,8 +15,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from fundspark.llm.license_templates import ALL_RIGHTS_RESERVED, TEMPLATES
-from fundspark.operators.joins import balanced_join, lookup
+from fundspark.llm.license_templates import ALL_RIGHTS_RESERVED, FAMILIES, TEMPLATES
+from fundspark.operators.joins import balanced_join
 from fundspark.operators.rows import evaluate_once, union_all
 from fundspark.sources.folders import materialize
 
@@ -26,10 +26,16 @@ UNRECOGNISED = "NOASSERTION"
 _LICENSE_FILE = r"(?i)(^|/)((un)?licen[cs]e|copying)([-_][^/]*|\.(txt|md|rst|lesser|lib))?$"
 _FIRST_LINE_OF_CODE = r"(?m)^[ \t]*+[^\s#/*;%!<-]"
 _PARAGRAPH_BREAK = r"\n[ \t\r#/*;%!-]*+\n"
-_SENTENCE_BREAK = r"(?<=[.!?])\s+(?=\p{Lu})"
+_SENTENCE_BREAK = r"(?<=[.!?])\s[\s#/*;%!-]*+(?=\p{Lu})"
 _WORD = r"[\p{L}\p{N}]++(?:\.\p{N}++)?"
 _FILE = ["doc_id", "repository", "path"]
 
+# A template with up to so many distinct terms is a notice, whose rare terms name the licence.
+_NOTICE_TERMS = 40
+# All other terms weigh the least, so that the words around a name don't drown it. The upper bound
+# keeps one rare word from passing for a whole name.
+_MIN_IDF, _MAX_IDF = 0.5, 1.5
+
 Templates = Sequence[tuple[str, str]]
 
 
@@ -42,7 +48,7 @@ def _words(text: Column) -> Column:
     return F.regexp_extract_all(spelt_alike, F.lit(_WORD), 0)
 
 
-def _passages(text: Column, is_license_file: Column, cues: Sequence[str]) -> Column:
+def _passages(text: Column, cues: Sequence[str]) -> Column:
     """The distinct parts of a text that could be a licence notice; null for most texts."""
     literals = [F.lit(cue) for cue in cues]
 
@@ -53,39 +59,42 @@ def _passages(text: Column, is_license_file: Column, cues: Sequence[str]) -> Col
         return F.filter(parts, has_cue)
 
     def parts_of(paragraph: Column) -> Column:
-        smaller = F.concat(F.split(paragraph, "\n"), F.split(paragraph, _SENTENCE_BREAK))
+        breaks = ["\n", _SENTENCE_BREAK, f"{_SENTENCE_BREAK}|\n"]
+        smaller = F.array_distinct(F.concat(*(F.split(paragraph, it) for it in breaks)))
         return F.array_append(with_cue(smaller), paragraph)
 
-    head = F.when(is_license_file, text).otherwise(F.split(text, _FIRST_LINE_OF_CODE, 2)[0])
+    head = with_cue(F.slice(F.split(text, _FIRST_LINE_OF_CODE, 2), 1, 1))
     parts = F.flatten(F.transform(with_cue(F.split(text, _PARAGRAPH_BREAK)), parts_of))
-    return F.when(has_cue(text), F.array_union(with_cue(F.array(head)), parts))
+    return F.when(has_cue(text), F.array_union(F.array_append(head, text), parts))
 
 
 def _term_frequencies(texts: DataFrame, key: Sequence[str]) -> DataFrame:
     """The words and word pairs of each `text` as `term`, with their damped frequency `tf`."""
-    split = evaluate_once(texts, words=_words(F.col("text")))
+    # Paired with one of these, a single word such as "MIT" would count twice.
+    words = F.filter(_words(F.col("text")), lambda word: ~word.isin("a", "an", "of", "the"))
+    split = evaluate_once(texts, words=words)
     following = F.slice("words", 2, F.size("words"))
     pairs = F.zip_with("words", following, lambda word, after: F.concat(word, F.lit(" "), after))
     terms = split.select(*key, F.explode(F.concat("words", F.array_compact(pairs))).alias("term"))
     return terms.groupBy(*key, "term").agg((1 + F.log(F.count("*"))).alias("tf"))
 
 
-def _idf(templates_with_term: Column, templates: int) -> Column:
-    return F.log((templates + 1) / (templates_with_term + 0.5))
-
-
 def _template_index(spark: SparkSession, templates: Templates) -> DataFrame:
     """Per term its `idf` and `postings`: its weight in each template's vector of unit length."""
     licenses, texts = zip(*templates)
     numbered = spark.createDataFrame(
         pa.table({"template": range(len(templates)), "license": licenses, "text": texts})
     )
-    idf = _idf(F.count("*").over(Window.partitionBy("term")), len(templates))
     # The templates are a list in memory, so one task indexes them without any shuffle.
-    weighted = _term_frequencies(numbered.coalesce(1), ["template", "license"]).withColumns(
-        {"idf": idf, "weight": F.col("tf") * idf}
-    )
-    length = F.sqrt(F.sum(F.col("weight") ** 2).over(Window.partitionBy("template")))
+    terms = _term_frequencies(numbered.coalesce(1), ["template", "license"])
+    same_term, same_template = Window.partitionBy("term"), Window.partitionBy("template")
+    marked = terms.withColumn("in_notice", F.count("*").over(same_template) <= _NOTICE_TERMS)
+    # Rarity is counted in licences, since each has many wordings.
+    uses = F.size(F.collect_set("license").over(same_term))
+    rarity = F.least(F.log((len(set(licenses)) + 1) / (uses + 0.5)), F.lit(_MAX_IDF))
+    idf = F.greatest(F.when(F.max("in_notice").over(same_term), rarity), F.lit(_MIN_IDF))
+    weighted = marked.withColumn("idf", idf).withColumn("weight", F.col("tf") * F.col("idf"))
+    length = F.sqrt(F.sum(F.col("weight") ** 2).over(same_template))
     unit = weighted.withColumn("template_weight", F.col("weight") / length)
     postings = F.collect_list(F.struct("template", "license", "template_weight"))
     return unit.groupBy("term", "idf").agg(postings.alias("postings"))
@@ -123,19 +132,23 @@ def _cues(files: DataFrame, index: DataFrame, min_score: float) -> list[str]:
     return sorted(terms_with.keys() - aside)
 
 
-def _best(*columns: str) -> Column:
-    """The `columns` of the best match: a grant before a reservation, then by score and by name."""
+def _best(*columns: str, vague: Sequence[str] = tuple(FAMILIES)) -> Column:
+    """The `columns` of the best match.
+
+    A grant comes before a `vague` one, and that before a reservation; then score and name decide.
+    """
     grants_nothing = F.col("license").isin(ALL_RIGHTS_RESERVED, UNRECOGNISED)
-    order = F.struct(grants_nothing, -F.col("score"), *columns)
+    order = F.struct(grants_nothing, F.col("license").isin(list(vague)), -F.col("score"), *columns)
     return F.min_by(F.struct(*columns), F.when(F.col("license").isNotNull(), order)).alias("best")
 
 
-def _matches(passages: DataFrame, index: DataFrame, templates: int, min_score: float) -> DataFrame:
+def _matches(passages: DataFrame, index: DataFrame, min_score: float) -> DataFrame:
     """Per passage `digest`, the `license` with the highest cosine, if that `score` suffices."""
     terms = _term_frequencies(passages.dropDuplicates(["digest"]), ["digest"])
-    # A term that no template has is as rare as can be, and counts against every match.
-    weight = F.col("tf") * F.coalesce("idf", _idf(F.lit(0), templates))
-    indexed = lookup(terms, index, ["term"], "left", spread_by="digest")
+    # A term that no template has names no licence, and counts a little against every match.
+    weight = F.col("tf") * F.coalesce("idf", F.lit(_MIN_IDF))
+    # The index grows with the templates alone, so it is broadcast and no term is shuffled.
+    indexed = terms.join(F.broadcast(index), "term", "left")
     weighted = indexed.withColumn("weight", weight)
     # The templates' vocabulary bounds the known terms of a passage, however long it is.
     known = F.when(F.col("idf").isNotNull(), F.struct("weight", "postings"))
@@ -152,7 +165,7 @@ def _matches(passages: DataFrame, index: DataFrame, templates: int, min_score: f
     cosine = F.round(F.sum(F.col("weight") * F.col("template_weight")), 9)
     scored = products.groupBy("digest", "template", "license").agg(cosine.alias("score"))
     matches = scored.filter(F.col("score") >= min_score).groupBy("digest")
-    return matches.agg(_best("license", "score")).select("digest", "best.*")
+    return matches.agg(_best("license", "score", vague=())).select("digest", "best.*")
 
 
 def stated_licenses(
@@ -170,13 +183,12 @@ def stated_licenses(
     index = materialize(_template_index(files.sparkSession, templates))
     cues = _cues(files, index, min_score)
     is_license_file = F.col("path").rlike(_LICENSE_FILE)
-    parts = F.explode_outer(_passages(F.col("text"), is_license_file, cues))
+    parts = F.explode_outer(_passages(F.col("text"), cues))
     listed = files.select(*_FILE, parts.alias("text"))
     listed = materialize(listed.withColumn("digest", F.unhex(F.sha2("text", 256))))
 
     passages = listed.filter(F.col("digest").isNotNull())
-    texts = passages.select("digest", "text")
-    matches = materialize(_matches(texts, index, len(templates), min_score))
+    matches = materialize(_matches(passages.select("digest", "text"), index, min_score))
     matched = balanced_join(passages.drop("text"), matches, ["digest"], spread_by=_file())
     best = union_all(listed.select(*_FILE), matched).groupBy(*_FILE).agg(_best("license", "score"))
     license_id = F.coalesce("best.license", F.when(is_license_file, UNRECOGNISED))

@@ -4,7 +4,7 @@ import math
 import random
 import re
 import runpy
-from collections import Counter
+from collections import Counter, defaultdict
 from functools import cache
 
 import pyarrow as pa
@@ -25,6 +25,10 @@ def files(spark, rows):
 
 
 def wording(license_id):
+    return next(text for name, text in TEMPLATES if name == license_id)
+
+
+def full_text(license_id):
     return max((text for name, text in TEMPLATES if name == license_id), key=len)
 
 
@@ -39,17 +43,28 @@ def assert_stated(spark, cases, path="f"):
 
 
 def counts(text):
-    words = re.findall(WORD, text.lower())
+    spelt_alike = text.lower().replace("licenc", "licens")
+    words = [it for it in re.findall(WORD, spelt_alike) if it not in ("a", "an", "of", "the")]
     return Counter([*words, *zip(words, words[1:])])
 
 
-USES = Counter(term for _, template in TEMPLATES for term in counts(template))
+@cache
+def notice_idf():
+    users, in_notices = defaultdict(set), set()
+    for name, template in TEMPLATES:
+        terms = counts(template)
+        in_notices.update(terms if len(terms) <= 40 else ())
+        for term in terms:
+            users[term].add(name)
+    licenses = len(dict(TEMPLATES))
+    rarity = {term: math.log((licenses + 1) / (len(users[term]) + 0.5)) for term in in_notices}
+    return {term: min(max(idf, 0.5), 1.5) for term, idf in rarity.items()}
 
 
 @cache
 def vector(text):
     weights = {
-        term: (1 + math.log(count)) * math.log((len(TEMPLATES) + 1) / (USES[term] + 0.5))
+        term: (1 + math.log(count)) * notice_idf().get(term, 0.5)
         for term, count in counts(text).items()
     }
     length = math.hypot(*weights.values())
@@ -163,7 +178,7 @@ def test_creative_commons_licences_under_their_official_names(spark):
 @pytest.mark.parametrize("min_score", [0.4, 0.7, 0.9])
 def test_no_passage_that_reaches_the_score_is_skipped(spark, min_score):
     draw, texts = random.Random(0), []
-    for _, template in TEMPLATES * 2:
+    for _, template in TEMPLATES:
         words = re.findall(WORD, template.lower())
         start, stop = sorted(draw.sample(range(len(words) + 1), 2))
         texts.append(" ".join(words[start:stop] + ["frobnitz"] * draw.randrange(2)))
@@ -172,3 +187,33 @@ def test_no_passage_that_reaches_the_score_is_skipped(spark, min_score):
     expected = [(at,) for at, text in enumerate(texts) if plain_best_match(text)[1] >= min_score]
     assert 0 < len(expected) < len(texts)
     assert_rows(found.select("doc_id"), expected)
+
+
+def test_ordinary_rewordings_match_and_parts_of_names_do_not(spark):
+    header = (
+        "# Copyright (c) Example Ltd. All rights reserved.\n"
+        "# Licensed under the MIT License.  See License.txt in the project root for\n"
+        "# license information.\nimport os"
+    )
+    cases = [
+        ("MIT", "This project is licensed under the MIT License."),
+        ("MIT", "The source code of Frobnitz is available under the MIT license."),
+        ("MIT", header),
+        ("Apache-2.0", "Frobnitz is made available under the Apache License 2.0."),
+        ("CC-BY-SA-3.0", "All text on this site is available under CC BY-SA 3.0."),
+        ("LicenseRef-GPL", "Frobnitz is released under the GNU General Public License."),
+        ("GPL-3.0", "GNU General Public License\nFrobnitz is released under the GNU GPL v3."),
+        (None, "This work is licensed under the Frobnitz License."),
+        (None, "The MIT Press"),
+        (None, "Courtesy of MIT."),
+        (None, "Komm mit."),
+        (None, "Version 2.0"),
+        (None, "By nd."),
+    ]
+    assert_stated(spark, cases)
+
+
+def test_a_long_licence_is_known_without_its_title_and_appendix(spark):
+    names = ["Apache-2.0", "CC0-1.0", "GPL-2.0", "GPL-3.0", "LGPL-2.1", "LGPL-3.0", "MPL-2.0"]
+    bodies = [text[300 : len(text) * 4 // 5] for text in map(full_text, names)]
+    assert_stated(spark, list(zip(names, bodies)), path="LICENSE")
