@@ -73,9 +73,18 @@ def _cut(members: DataFrame, segments: int, bits: int) -> DataFrame:
     return members.select("fingerprint", F.inline(F.array(*map(segment, range(segments)))))
 
 
+def _never_broadcast(rows: DataFrame) -> DataFrame:
+    """Make the next join of `rows` a shuffle.
+
+    Spark sizes exploded rows like the compressed fingerprints that they come from, and would build
+    a broadcast of many times that size on the driver.
+    """
+    return rows.hint("merge")
+
+
 def _candidate_groups(members: DataFrame, segments: int, bits: int) -> DataFrame:
     """Regroup each group's members by the segment values that are equal or one bit apart."""
-    cut = _cut(members, segments, bits)
+    cut = _never_broadcast(_cut(members, segments, bits))
     values = cut.groupBy("value", "segment").agg(F.count("*").alias("size"))
     wildcard_bit = F.expr("shiftleft(1L, wildcard)")
     variants = values.select("*", F.explode(F.lit(list(range(bits)))).alias("wildcard")).select(
@@ -87,9 +96,8 @@ def _candidate_groups(members: DataFrame, segments: int, bits: int) -> DataFrame
     )
     # A variant stands for two values at most, so this join has no hot keys.
     zeros, ones = (variants.filter(F.col("hidden") == bit).drop("hidden") for bit in (0, 1))
-    one_bit_apart = zeros.join(
-        ones.withColumnRenamed("size", "other_size"), ["variant", "wildcard", "segment"]
-    ).select(
+    ones = _never_broadcast(ones.withColumnRenamed("size", "other_size"))
+    one_bit_apart = zeros.join(ones, ["variant", "wildcard", "segment"]).select(
         "segment",
         F.array("variant", F.col("variant").bitwiseOR(wildcard_bit)).alias("values"),
         (F.col("size") + F.col("other_size")).alias("size"),
@@ -101,7 +109,8 @@ def _candidate_groups(members: DataFrame, segments: int, bits: int) -> DataFrame
         "segment",
         F.explode("values").alias("value"),
     )
-    placed = balanced_join(cut, groups, ["value", "segment"], spread_by="fingerprint")
+    key = ["value", "segment"]
+    placed = balanced_join(cut, groups, key, spread_by="fingerprint", may_broadcast=False)
     return placed.select("group", "size", "fingerprint", "rest")
 
 
@@ -186,4 +195,4 @@ def drop_near_duplicates(
     printed = materialize(documents.select("doc_id", row_key().alias("key"), bits))
     groups = group_fingerprints(printed, "key", max_distance=max_distance)
     copies = materialize(groups.filter("doc_id != component_id").select("key"))
-    return without_rows(documents, copies, distinct=True)
+    return without_rows(documents, _never_broadcast(copies), distinct=True)

@@ -8,7 +8,7 @@ from xxhash import xxh64_intdigest
 from fundspark.llm import queries
 from fundspark.llm.simhash import drop_near_duplicates, group_fingerprints, near_duplicate_groups
 from tests.llm.corpus import assert_extras_kept, documents, edited, frame, prose
-from tests.support import assert_rows, executed_plan, read_raw
+from tests.support import assert_rows, executed_plan, read_raw, recorded_plans
 
 
 def plain_fingerprint(text):
@@ -90,3 +90,10 @@ def test_a_copy_goes_without_the_other_text_of_its_id(spark, large_scale):
 
 def test_an_empty_table(spark):
     assert near_duplicate_groups(documents(spark, [])).isEmpty()
+
+
+def test_variants_and_copies_are_not_broadcast(spark):
+    table = documents(spark, [(1, prose(1, 60)), (2, prose(1, 60)), (3, prose(2, 60))])
+    with recorded_plans(spark) as plans:
+        assert_rows(drop_near_duplicates(table).select("doc_id"), [(1,), (3,)])
+    assert not re.search(r"BroadcastHashJoin \[(variant|value|key)#", "".join(plans))

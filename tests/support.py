@@ -154,9 +154,9 @@ def write_csv(path, *lines):
 
 
 @contextmanager
-def recorded_scans(spark):
-    """Gives a list that ends up with the location of every file scan that the block has run."""
-    store, locations = spark._jsparkSession.sharedState().statusStore(), []
+def recorded_plans(spark):
+    """Gives a list that ends up with the physical plan of every query that the block has run."""
+    store, plans = spark._jsparkSession.sharedState().statusStore(), []
 
     def executions():
         spark._jsc.sc().listenerBus().waitUntilEmpty()
@@ -165,10 +165,20 @@ def recorded_scans(spark):
 
     before = next((it.executionId() for it in executions()), -1)
     with settings(spark, {"spark.sql.maxMetadataStringLength": "100000"}):
-        yield locations
+        yield plans
     for execution in takewhile(lambda it: it.executionId() > before, executions()):
+        plans.append(execution.physicalPlanDescription())
+
+
+@contextmanager
+def recorded_scans(spark):
+    """Gives a list that ends up with the location of every file scan that the block has run."""
+    locations = []
+    with recorded_plans(spark) as plans:
+        yield locations
+    for described in plans:
         # The final plan would hide the scans that turned out to give no rows.
-        plan = execution.physicalPlanDescription().rpartition("== Initial Plan ==")[2]
+        plan = described.rpartition("== Initial Plan ==")[2]
         locations += re.findall(r"FileScan .*?Location: [^\[]*\[([^\]]*)", plan)
 
 
