@@ -159,14 +159,15 @@ def group_fingerprints(
     distinct = fingerprints.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id"))
     links = union_all(*_verified_links(distinct.select("fingerprint"), max_distance, max_group))
     roots = connected_components(links).withColumnRenamed("node", "fingerprint")
-    rooted = distinct.join(roots, "fingerprint", "left")
+    rooted = distinct.join(_never_broadcast(roots), "fingerprint", "left")
     components = with_group_values(
-        rooted.withColumn("root", F.coalesce("root", "fingerprint")),
+        _never_broadcast(rooted.withColumn("root", F.coalesce("root", "fingerprint"))),
         ["root"],
         {"component_id": F.min("first_id")},
         spread_by="fingerprint",
     ).select("fingerprint", "component_id")
-    grouped = balanced_join(fingerprints, components, ["fingerprint"], spread_by="doc_id")
+    rows = _never_broadcast(fingerprints)
+    grouped = balanced_join(rows, components, ["fingerprint"], spread_by="doc_id")
     return grouped.select("doc_id", *carried, "fingerprint", "component_id")
 
 

@@ -97,3 +97,12 @@ def test_variants_and_copies_are_not_broadcast(spark):
     with recorded_plans(spark) as plans:
         assert_rows(drop_near_duplicates(table).select("doc_id"), [(1,), (3,)])
     assert not re.search(r"BroadcastHashJoin \[(variant|value|key)#", "".join(plans))
+
+
+def test_grouping_builds_no_table_on_the_driver(spark):
+    rows = [(1, 0b0), (2, 0b111), (3, 0b111111), (4, -1)]
+    table = spark.createDataFrame(rows, "doc_id long, fingerprint long")
+    with recorded_plans(spark) as plans:
+        groups = group_fingerprints(table).select("doc_id", "component_id")
+        assert_rows(groups, [(1, 1), (2, 1), (3, 1), (4, 4)])
+    assert "BroadcastExchange" not in "".join(plans)
