@@ -241,3 +241,19 @@ def test_links_connect_what_the_correlated_pairs_connect(spark, vectors, block_s
     links = similarity.correlation_links(tiled(spark, vectors, block_size), 8, 0.9)
     assert len(expected) > 5
     assert_rows(connected_components(links), expected)
+
+
+def test_a_block_gets_only_as_much_of_a_vector_as_it_needs(spark):
+    long = [random.Random(at).random() for at in range(50_000)]
+    vectors = stored(spark, [(1, long), (2, [1.0])], "member long, vector array<double>")
+    weights = [(owner, member, 1.0) for owner in range(40) for member in (1, 2)]
+    weights = stored(spark, weights, "owner long, member long, weight double")
+
+    def shuffled():
+        context = spark._jsc.sc()
+        context.listenerBus().waitUntilEmpty()
+        return context.statusStore().executorSummary("driver").totalShuffleWrite()
+
+    before = shuffled()
+    assert_rows(weighted_sums(weights, vectors, 4), [(it, [long[0] + 1]) for it in range(40)])
+    assert shuffled() - before < 3 * 8 * len(long)
