@@ -40,3 +40,7 @@ def test_small_inputs_and_those_of_unknown_size_are_left_to_spark(spark):
 
 def test_a_price_merge_works_in_parts(spark, tiny_dir):
     assert_dealt(spark, tiny_dir, "nav_incremental_fill", "amfi_code, nav_date", "amfi_code")
+
+
+def test_rolling_windows_are_sorted_in_parts(spark, tiny_dir):
+    assert_dealt(spark, tiny_dir, "rolling_risk", "amfi_code, nav_date", "amfi_code")
