@@ -44,3 +44,7 @@ def test_a_price_merge_works_in_parts(spark, tiny_dir):
 
 def test_rolling_windows_are_sorted_in_parts(spark, tiny_dir):
     assert_dealt(spark, tiny_dir, "rolling_risk", "amfi_code, nav_date", "amfi_code")
+
+
+def test_monthly_means_are_taken_in_parts(spark, tiny_dir):
+    assert_dealt(spark, tiny_dir, "monthly_avg_nav", "amfi_code, nav_date", "amfi_code")
