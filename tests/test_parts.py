@@ -48,3 +48,7 @@ def test_rolling_windows_are_sorted_in_parts(spark, tiny_dir):
 
 def test_monthly_means_are_taken_in_parts(spark, tiny_dir):
     assert_dealt(spark, tiny_dir, "monthly_avg_nav", "amfi_code, nav_date", "amfi_code")
+
+
+def test_repeated_rows_are_counted_in_parts(spark, tiny_dir):
+    assert_dealt(spark, tiny_dir, "ingest_quality_report", "amfi_code, nav_date, nav")
