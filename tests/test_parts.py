@@ -52,3 +52,7 @@ def test_monthly_means_are_taken_in_parts(spark, tiny_dir):
 
 def test_repeated_rows_are_counted_in_parts(spark, tiny_dir):
     assert_dealt(spark, tiny_dir, "ingest_quality_report", "amfi_code, nav_date, nav")
+
+
+def test_running_sips_are_described_in_parts(spark, tiny_dir):
+    assert_dealt(spark, tiny_dir, "sip_lapse_model", "investor_id, amfi_code")
