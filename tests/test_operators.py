@@ -257,3 +257,18 @@ def test_a_block_gets_only_as_much_of_a_vector_as_it_needs(spark):
     before = shuffled()
     assert_rows(weighted_sums(weights, vectors, 4), [(it, [long[0] + 1]) for it in range(40)])
     assert shuffled() - before < 3 * 8 * len(long)
+
+
+def test_an_event_without_a_key_or_a_day_matches_nothing(spark):
+    events = [(None, day(3)), (1, None), (1, day(3))]
+    series = [(None, day(1), 1.0), (1, None, 2.0), (1, day(2), 3.0)]
+    joined = asof_join(
+        spark.createDataFrame(events, "key int, at date"),
+        spark.createDataFrame(series, "key int, since date, value double"),
+        "key",
+        event_day="at",
+        series_day="since",
+        spread_by="at",
+    )
+    matches = [(None, None), (None, None), (day(2), 3.0)]
+    assert_rows(joined, [(*event, *match) for event, match in zip(events, matches)])

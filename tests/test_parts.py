@@ -56,3 +56,8 @@ def test_repeated_rows_are_counted_in_parts(spark, tiny_dir):
 
 def test_running_sips_are_described_in_parts(spark, tiny_dir):
     assert_dealt(spark, tiny_dir, "sip_lapse_model", "investor_id, amfi_code")
+
+
+def test_monthly_books_are_priced_and_closed_in_parts(spark, tiny_dir):
+    keys = ("amfi_code, _salt", "amfi_code, investor_id")
+    assert_dealt(spark, tiny_dir, "fund_aum_rollforward", *keys)
