@@ -61,3 +61,7 @@ def test_running_sips_are_described_in_parts(spark, tiny_dir):
 def test_monthly_books_are_priced_and_closed_in_parts(spark, tiny_dir):
     keys = ("amfi_code, _salt", "amfi_code, investor_id")
     assert_dealt(spark, tiny_dir, "fund_aum_rollforward", *keys)
+
+
+def test_merged_prices_are_stored_in_parts(spark, tiny_dir):
+    assert_dealt(spark, tiny_dir, "nav_payload_upsert", "month, amfi_code, nav_date")
