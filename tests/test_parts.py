@@ -65,3 +65,7 @@ def test_monthly_books_are_priced_and_closed_in_parts(spark, tiny_dir):
 
 def test_merged_prices_are_stored_in_parts(spark, tiny_dir):
     assert_dealt(spark, tiny_dir, "nav_payload_upsert", "month, amfi_code, nav_date")
+
+
+def test_sales_are_matched_to_lots_in_parts(spark, tiny_dir):
+    assert_dealt(spark, tiny_dir, "redemption_gains_fifo", "investor_id, amfi_code")
