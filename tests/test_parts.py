@@ -69,3 +69,7 @@ def test_merged_prices_are_stored_in_parts(spark, tiny_dir):
 
 def test_sales_are_matched_to_lots_in_parts(spark, tiny_dir):
     assert_dealt(spark, tiny_dir, "redemption_gains_fifo", "investor_id, amfi_code")
+
+
+def test_daily_cash_flows_are_netted_in_parts(spark, tiny_dir):
+    assert_dealt(spark, tiny_dir, "investor_xirr", "investor_id, transaction_date")
