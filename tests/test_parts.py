@@ -73,3 +73,7 @@ def test_sales_are_matched_to_lots_in_parts(spark, tiny_dir):
 
 def test_daily_cash_flows_are_netted_in_parts(spark, tiny_dir):
     assert_dealt(spark, tiny_dir, "investor_xirr", "investor_id, transaction_date")
+
+
+def test_sector_exposure_is_summed_in_parts(spark, tiny_dir):
+    assert_dealt(spark, tiny_dir, "investor_sector_exposure", "investor_id")
