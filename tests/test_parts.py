@@ -77,3 +77,7 @@ def test_daily_cash_flows_are_netted_in_parts(spark, tiny_dir):
 
 def test_sector_exposure_is_summed_in_parts(spark, tiny_dir):
     assert_dealt(spark, tiny_dir, "investor_sector_exposure", "investor_id")
+
+
+def test_observations_are_numbered_in_parts(spark, tiny_dir):
+    assert_dealt(spark, tiny_dir, "nav_prepare", "amfi_code, nav_date", "amfi_code")
