@@ -81,3 +81,7 @@ def test_sector_exposure_is_summed_in_parts(spark, tiny_dir):
 
 def test_observations_are_numbered_in_parts(spark, tiny_dir):
     assert_dealt(spark, tiny_dir, "nav_prepare", "amfi_code, nav_date", "amfi_code")
+
+
+def test_pooled_returns_are_taken_in_parts(spark, tiny_dir):
+    assert_dealt(spark, tiny_dir, "approx_category_var", "amfi_code, nav_date", "amfi_code")
