@@ -85,3 +85,7 @@ def test_observations_are_numbered_in_parts(spark, tiny_dir):
 
 def test_pooled_returns_are_taken_in_parts(spark, tiny_dir):
     assert_dealt(spark, tiny_dir, "approx_category_var", "amfi_code, nav_date", "amfi_code")
+
+
+def test_daily_returns_are_taken_in_parts(spark, tiny_dir):
+    assert_dealt(spark, tiny_dir, "daily_returns", "amfi_code, nav_date", "amfi_code")
