@@ -89,3 +89,7 @@ def test_pooled_returns_are_taken_in_parts(spark, tiny_dir):
 
 def test_daily_returns_are_taken_in_parts(spark, tiny_dir):
     assert_dealt(spark, tiny_dir, "daily_returns", "amfi_code, nav_date", "amfi_code")
+
+
+def test_the_history_is_cleaned_in_parts(spark, tiny_dir):
+    assert_dealt(spark, tiny_dir, "nav_history_clean", "amfi_code, nav_date", "amfi_code")
