@@ -93,3 +93,7 @@ def test_daily_returns_are_taken_in_parts(spark, tiny_dir):
 
 def test_the_history_is_cleaned_in_parts(spark, tiny_dir):
     assert_dealt(spark, tiny_dir, "nav_history_clean", "amfi_code, nav_date", "amfi_code")
+
+
+def test_prices_are_labelled_in_parts(spark, tiny_dir):
+    assert_dealt(spark, tiny_dir, "nav_regimes", "amfi_code, nav_date")
