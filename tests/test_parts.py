@@ -97,3 +97,7 @@ def test_the_history_is_cleaned_in_parts(spark, tiny_dir):
 
 def test_prices_are_labelled_in_parts(spark, tiny_dir):
     assert_dealt(spark, tiny_dir, "nav_regimes", "amfi_code, nav_date")
+
+
+def test_spikes_are_sought_in_parts(spark, tiny_dir):
+    assert_dealt(spark, tiny_dir, "nav_spike_flags", "amfi_code, nav_date", "amfi_code")
