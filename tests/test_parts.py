@@ -101,3 +101,7 @@ def test_prices_are_labelled_in_parts(spark, tiny_dir):
 
 def test_spikes_are_sought_in_parts(spark, tiny_dir):
     assert_dealt(spark, tiny_dir, "nav_spike_flags", "amfi_code, nav_date", "amfi_code")
+
+
+def test_panels_are_laid_out_in_parts(spark, tiny_dir):
+    assert_dealt(spark, tiny_dir, "nav_wide", "amfi_code, nav_date", "fund_house, nav_date")
