@@ -39,9 +39,9 @@ def _each_row(rows: DataFrame, broken: str) -> DataFrame:
     return rows.selectExpr("1 AS checked", f"int({broken}) AS violations")
 
 
-def _with_known(counts: DataFrame, parents: DataFrame, key: str) -> DataFrame:
+def _with_known(counts: DataFrame, parents: DataFrame, *key: str) -> DataFrame:
     """Counting rows per key first leaves one row per key to join, however hot the key is."""
-    return counts.join(parents.selectExpr(key, "true AS known").distinct(), key, "left")
+    return counts.join(parents.selectExpr(*key, "true AS known").distinct(), list(key), "left")
 
 
 def _orphans(counts: DataFrame, parents: DataFrame, key: str) -> DataFrame:
@@ -49,22 +49,51 @@ def _orphans(counts: DataFrame, parents: DataFrame, key: str) -> DataFrame:
     return matched.selectExpr("count AS checked", "if(known, 0, count) AS violations")
 
 
-def _primary_key(table: DataFrame, key: str) -> DataFrame:
-    """Ids are mostly dense, so 64 share one bit mask and the shuffle is that much smaller."""
-    distinct = F.expr(f"coalesce(bit_count(bit_or(shiftleft(1L, int({key} & 63)))), 0)")
-    rows = F.count("*")
-    figures = {"checked": rows, "null_keys": rows - F.count(key), "violations": rows - distinct}
-    return table.groupBy(F.shiftright(key, 6)).agg(*aliased(figures))
-
-
 def _nullable_key(counts: DataFrame, key: str, violations: str) -> DataFrame:
     return counts.selectExpr(
+        "*",
         "count AS checked",
         f"if({key} IS NULL, count, 0) AS null_keys",
         f"if({key} IS NULL, 0, {violations}) AS violations",
     )
 
 
+def _id_counts(table: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The `count` of rows per `value` of each key, which is known by its `place` in `keys`.
+
+    The first is the primary key. Its ids are mostly dense, so 64 share one value and a bit mask
+    tells how many of them are `used`. The shuffle is that much smaller.
+    """
+    ids = table.select(F.posexplode(F.array(*keys)).alias("place", "id"))
+    value = F.expr("if(place = 0, shiftright(id, 6), id) AS value")
+    used = F.expr("bit_count(bit_or(shiftleft(1L, int(id & 63))))")
+    return ids.groupBy("place", value).agg(*aliased({"count": F.count("*"), "used": used}))
+
+
+def _id_keys(tables: Mapping[str, DataFrame], name: str) -> DataFrame:
+    """The figures of a table's primary and foreign keys from one scan of it, yet to be added up."""
+    parents = [parent for parent, children in FOREIGN_KEYS.items() if name in children]
+    keys = [PRIMARY_KEYS[it] for it in (name, *parents)]
+    counts, violations = _id_counts(tables[name], keys), "count - used"
+    if parents:
+        known = (
+            tables[parent].selectExpr(f"{place} AS place", f"{keys[place]} AS value")
+            for place, parent in enumerate(parents, start=1)
+        )
+        counts = _with_known(counts, union_all(*known), "place", "value")
+        violations = f"if(place = 0, {violations}, if(known, 0, count))"
+    # The keys of an empty table need their rows too.
+    places = counts.sparkSession.range(len(keys), numPartitions=1).toDF("place")
+    return union_all(_nullable_key(counts, "value", violations), places).select(
+        F.lit(name).alias("table_name"),
+        F.lit(keys)[F.col("place")].alias("column_name"),
+        F.expr("if(place = 0, 'primary', 'foreign') AS kind"),
+        "checked",
+        "null_keys",
+        F.expr("violations + if(place = 0, null_keys, 0) AS violations"),
+    )
+
+
 def check_keys(
     tables: Mapping[str, DataFrame], unique_keys: Mapping[str, str] = UNIQUE_KEYS
 ) -> DataFrame:
@@ -73,21 +102,13 @@ def check_keys(
     A null violates a primary key, but no unique or foreign one. Of rows that share a value, all
     but one are violations.
     """
-    checks = {}
-    for name, key in PRIMARY_KEYS.items():
-        checks[name, key, "primary"] = _primary_key(tables[name], key)
-    for name, key in unique_keys.items():
-        counts = tables[name].groupBy(key).count()
-        checks[name, key, "unique"] = _nullable_key(counts, key, "count - 1")
-    for parent, children in FOREIGN_KEYS.items():
-        key = PRIMARY_KEYS[parent]
-        for name in children:
-            counts = _with_known(tables[name].groupBy(key).count(), tables[parent], key)
-            checks[name, key, "foreign"] = _nullable_key(counts, key, "if(known, 0, count)")
     labels, figures = ("table_name", "column_name", "kind"), ("checked", "null_keys", "violations")
-    return union_all(
-        *(_total(rows, figures, **dict(zip(labels, names))) for names, rows in checks.items())
-    )
+    ids = union_all(*(_id_keys(tables, name) for name in PRIMARY_KEYS))
+    checks = [ids.groupBy(*labels).agg(*(F.zeroifnull(F.sum(it)).alias(it) for it in figures))]
+    for name, key in unique_keys.items():
+        rows = _nullable_key(tables[name].groupBy(key).count(), key, "count - 1")
+        checks.append(_total(rows, figures, table_name=name, column_name=key, kind="unique"))
+    return union_all(*checks)
 
 
 def check_exported_star(raw: RawData) -> DataFrame:

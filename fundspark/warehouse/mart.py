@@ -4,8 +4,10 @@ Reports and measures are written once against a `Mart`. Over raw inputs they ski
 keys altogether; over the stored star they skip the cleaning. Both give the same rows.
 """
 
+import threading
 from abc import ABC, abstractmethod
 from collections.abc import Mapping, Sequence
+from functools import cached_property
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -148,3 +150,31 @@ class StarMart(Mart):
     def _dated(self, facts: DataFrame, day: str) -> DataFrame:
         dates = self.tables["dim_date"].select("date_id", F.col("date").alias(day))
         return facts.join(F.broadcast(dates), "date_id")
+
+
+class TotalledMart(StarMart):
+    """A stored star that totals its ledger by all `groupings` in one scan, when first asked to.
+
+    That pays if several of them are needed. Totals by other columns scan the ledger as usual.
+    """
+
+    def __init__(self, tables: Mapping[str, DataFrame], groupings: Sequence[Sequence[str]]):
+        super().__init__(tables)
+        self.groupings = {",".join(sorted(columns)): columns for columns in groupings}
+        self._totalling = threading.Lock()
+
+    def ledger_totals(self, *columns: str) -> DataFrame:
+        grouping = ",".join(sorted(columns))
+        if grouping not in self.groupings:
+            return super().ledger_totals(*columns)
+        with self._totalling:
+            totals = self._totals.filter(F.col("grouped_by") == grouping)
+        return totals.select(*columns, "tx_count", "amount_inr")
+
+    @cached_property
+    def _totals(self) -> DataFrame:
+        columns = sorted(set().union(*self.groupings.values()))
+        grouped_by = F.concat_ws(",", *(F.when(F.grouping(it) == 0, it) for it in columns))
+        groups = super().ledger_totals(*columns).groupingSets([*self.groupings.values()], *columns)
+        totals = F.sum("tx_count").alias("tx_count"), exact_sum("amount_inr").alias("amount_inr")
+        return materialize(groups.agg(grouped_by.alias("grouped_by"), *totals))

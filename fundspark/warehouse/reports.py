@@ -140,3 +140,11 @@ STANDARD_REPORTS = (
     kyc_by_city_tier,
     top_tx_dates,
 )
+# The columns by which the standard reports total the ledger.
+LEDGER_GROUPINGS = (
+    ("transaction_type", "year"),
+    ("state",),
+    ("gender",),
+    ("city_tier", "kyc_status"),
+    ("transaction_date",),
+)

@@ -10,10 +10,11 @@ from fundspark.sources.raw import RawData
 from fundspark.warehouse import refresh, reports, star
 from fundspark.warehouse.integrity import KeyViolation, check_keys
 from fundspark.warehouse.kpis import kpis
-from fundspark.warehouse.mart import RawMart
+from fundspark.warehouse.mart import RawMart, StarMart, TotalledMart
 from tests.support import (
     assert_rows,
     executed_plan,
+    recorded_plans,
     recorded_scans,
     rows_of,
     sql_result,
@@ -116,6 +117,51 @@ def test_each_kind_of_key_is_checked(spark, warehouse):
     }
 
 
+def test_keys_that_share_a_scan_are_counted_apart(spark, either_scale):
+    def table(schema, *rows):
+        return spark.createDataFrame(list(rows), schema)
+
+    facts = [(0, 0, 64), (0, 64, 0), (64, 64, None), (-1, None, 64), (None, 0, 0), (None, 7, 7)]
+    tables = {
+        "dim_fund": table("fund_id long, amfi_code string", (0, "1"), (0, "1"), (None, None)),
+        "dim_date": table("date_id long, date date", (64, None)),
+        "fact_nav": table("nav_id long, fund_id long, date_id long", *facts),
+        "fact_transactions": table("tx_id long, fund_id long, date_id long"),
+        "fact_performance": table("perf_id long, fund_id long", (None, None)),
+        "fact_aum": table("aum_id long, date_id long", (1, 64), (2, 0)),
+    }
+    expected = [
+        ("dim_fund", "fund_id", "primary", 3, 1, 2),
+        ("dim_fund", "amfi_code", "unique", 3, 1, 1),
+        ("dim_date", "date_id", "primary", 1, 0, 0),
+        ("dim_date", "date", "unique", 1, 1, 0),
+        ("fact_nav", "nav_id", "primary", 6, 2, 3),
+        ("fact_nav", "fund_id", "foreign", 6, 1, 3),
+        ("fact_nav", "date_id", "foreign", 6, 1, 3),
+        ("fact_transactions", "tx_id", "primary", 0, 0, 0),
+        ("fact_transactions", "fund_id", "foreign", 0, 0, 0),
+        ("fact_transactions", "date_id", "foreign", 0, 0, 0),
+        ("fact_performance", "perf_id", "primary", 1, 1, 1),
+        ("fact_performance", "fund_id", "foreign", 1, 1, 0),
+        ("fact_aum", "aum_id", "primary", 2, 0, 0),
+        ("fact_aum", "date_id", "foreign", 2, 0, 1),
+    ]
+    assert_rows(check_keys(tables), expected)
+
+
+@pytest.mark.parametrize("source", ["odd_dir", "empty_dir"])
+def test_reports_from_shared_totals_equal_those_from_the_ledger(spark, request, source, tmp_path):
+    loading.warehouse_refresh(spark, request.getfixturevalue(source), str(tmp_path / "shared"))
+    release = refresh.published_release(spark, str(tmp_path / "shared"))
+    tables = refresh.open_warehouse(spark, str(tmp_path / "shared"))
+    assert refresh.save_reports(StarMart(tables), str(tmp_path)) == []
+    for report in reports.STANDARD_REPORTS:
+        shared, own = (csv_rows(f"{it}/reports/{report.__name__}") for it in (release, tmp_path))
+        assert sorted(map(str, shared)) == sorted(map(str, own))
+    other_totals = reports.monthly_sip_trend(TotalledMart(tables, reports.LEDGER_GROUPINGS))
+    assert rows_of(other_totals) == rows_of(reports.monthly_sip_trend(StarMart(tables)))
+
+
 def test_a_published_star_breaks_no_key_and_keeps_its_checks(spark, warehouse):
     checks = rows_of(quality.warehouse_key_check(spark, warehouse))
     assert len(checks) == 14 and all(row[3] > 0 and row[4:] == (0, 0) for row in checks)
@@ -213,6 +259,19 @@ def test_a_load_scans_the_large_inputs_once(spark, little_dir, large_scale, job)
         assert sum(name in location for location in scans) == 1
 
 
+def test_a_refresh_reads_a_large_fact_once_each_for_keys_summary_and_reports(spark, little_dir):
+    with recorded_scans(spark) as scans:
+        loading.warehouse_refresh(spark, little_dir)
+    for name in ("fact_nav", "fact_transactions"):
+        assert sum(location.endswith(name) for location in scans) == 3
+
+
+def test_a_refresh_finds_the_life_of_each_fund_once(spark, little_dir):
+    with recorded_plans(spark) as plans:
+        loading.warehouse_refresh(spark, little_dir)
+    assert sum("min(nav_date" in plan for plan in plans) == 1
+
+
 def test_a_release_records_the_reports_that_failed(spark, little_dir, tmp_path, monkeypatch):
     monkeypatch.setattr(refresh, "save_reports", lambda mart, folder: ["tx_by_state"])
     loading.warehouse_refresh(spark, little_dir, str(tmp_path))
