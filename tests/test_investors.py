@@ -7,7 +7,16 @@ from fundspark.analytics import accounts, flows
 from fundspark.analytics.cleaning import clean_transactions, nav_observations
 from fundspark.analytics.investors import sip_continuity
 from fundspark.plans import investors, loading, performance
-from tests.support import assert_rows, day, prices, raw_frame, rows_of, sql_records, trade
+from tests.support import (
+    assert_rows,
+    day,
+    prices,
+    raw_frame,
+    recorded_plans,
+    rows_of,
+    sql_records,
+    trade,
+)
 
 
 @pytest.fixture(params=["small_dir", "odd_dir"])
@@ -106,6 +115,44 @@ def test_busy_accounts_split_over_tasks_give_the_same_gains(spark, odd_dir, larg
     assert_gains(accounts.realised_gains(trades, busy_trades=40), odd_dir)
 
 
+def test_gains_store_no_priced_trades_without_a_busy_account(spark, tiny_dir):
+    with recorded_plans(spark) as plans:
+        investors.redemption_gains_fifo(spark, tiny_dir).collect()
+    [stored] = [plan for plan in plans if "InsertIntoHadoopFsRelationCommand" in plan]
+    assert "nav_history" not in stored
+
+
+@pytest.mark.parametrize(("busy_trades", "split"), [(3, True), (4, False), (100, False)])
+def test_gains_from_stored_orders_keep_their_answer_on_odd_rows(
+    spark, large_scale, busy_trades, split
+):
+    rows = [
+        trade("SIP", 900, on=day(0)),
+        trade("SIP", 100, src_seq=20),
+        trade("SIP", 100, src_seq=20),
+        trade("Redemption", 300, on=day(2), src_seq=21),
+        trade("Redemption", 200, on=day(2), src_seq=22),
+        trade(None, 700),
+        trade("Redemption", 50, investor=None),
+        trade("Redemption", 50, code=None),
+        trade("Redemption", 50, code=2),
+        trade("Redemption", 50, investor="", src_seq=23),
+        trade("SIP", 50, investor="B"),
+    ]
+    navs = nav_observations(raw_frame(spark, "nav_history", prices(1, [10, 20])))
+    orders = accounts.stored_orders(ledger_of(spark, rows))
+    trades = accounts.priced_trades(orders, navs, stored=True)
+    with recorded_plans(spark) as plans:
+        gains = accounts.realised_gains(trades, busy_trades, orders)
+    assert any("rangepartitioning" in plan for plan in plans) == split
+    expected = [
+        (21, "A", 1, 15.0, 0.0, 150.0, 150.0),
+        (22, "A", 1, 5.0, 5.0, 50.0, 50.0),
+        (23, "", 1, 0.0, 5.0, 0.0, 0.0),
+    ]
+    assert_rows(gains, expected)
+
+
 def test_each_rate_is_a_root_of_the_investors_flows(spark, folder):
     trades, by_investor, final = trades_in(folder), defaultdict(list), defaultdict(float)
     for row in trades:

@@ -15,7 +15,7 @@ from fundspark.operators.rows import evaluate_once, first_per_key, last_per_key
 from fundspark.operators.series import fill_forward
 from fundspark.operators.weighted_sums import weighted_sums
 from fundspark.sources.folders import materialize
-from tests.support import assert_rows, day, executed_plan, rows_of, settings
+from tests.support import assert_rows, day, executed_plan, recorded_plans, rows_of, settings
 
 
 def stored(spark, rows, schema):
@@ -164,6 +164,16 @@ def test_an_asof_join_spreads_a_hot_day(spark, large_scale):
     assert_balanced(joined.dropna(), 30_000)
 
 
+def test_an_asof_join_counts_its_events_in_one_pass(spark, either_scale):
+    events = stored(spark, [(1, day(2)), (1, day(3)), (None, day(2))], "key int, at date")
+    series = stored(spark, [(1, day(1))], "key int, since date")
+    with recorded_plans(spark) as plans:
+        joined = asof_join(events, series, "key", "at", "since", spread_by="at")
+    assert not plans
+    assert "ReusedExchange" in executed_plan(joined)
+    assert_rows(asof_join(events.limit(0), series, "key", "at", "since", spread_by="at"), [])
+
+
 def test_joining_aggregates_back_lets_spark_split_a_hot_key(spark, large_scale):
     rows = with_hot_key(spark, 60_000)
     tiny_partitions = {
