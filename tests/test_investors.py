@@ -1,9 +1,11 @@
+import re
 from bisect import bisect_left, bisect_right
 from collections import defaultdict, deque
+from datetime import date
 
 import pytest
 
-from fundspark.analytics import accounts, flows
+from fundspark.analytics import accounts, flows, portfolios
 from fundspark.analytics.cleaning import clean_transactions, nav_observations
 from fundspark.analytics.investors import sip_continuity
 from fundspark.plans import investors, loading, performance
@@ -153,6 +155,43 @@ def test_gains_from_stored_orders_keep_their_answer_on_odd_rows(
     assert_rows(gains, expected)
 
 
+def test_monthly_books_read_back_nothing_per_account(spark, tiny_dir):
+    with recorded_plans(spark) as plans:
+        investors.fund_aum_rollforward(spark, tiny_dir).collect()
+    read = re.findall(r"ReadSchema: (.*)", "".join(plans))
+    assert any("units:" in columns for columns in read)
+    assert not any("units:" in columns and "investor_id:" in columns for columns in read)
+
+
+def test_monthly_books_count_units_but_no_account_for_a_null_investor(spark, either_scale):
+    rows = [
+        trade("SIP", 900, on=day(0)),
+        trade("SIP", 100, src_seq=20),
+        trade("SIP", 100, src_seq=20),
+        trade("SIP", 50, investor=None),
+        trade("SIP", 30, investor=""),
+        trade("Redemption", 30, investor=""),
+        trade("Redemption", 400, on="2024-03-05"),
+        trade("Redemption", 40, on="2024-03-05", investor="B"),
+        trade("SIP", 70, on="2024-02-01", investor=None, code=2),
+        trade("SIP", 10, on="2024-05-01", code=3),
+        trade("SIP", 10, on="2024-05-01", code=None),
+        trade(None, 700, on="2024-06-01"),
+    ]
+    history = [*prices(1, [10]), *prices(1, [20], 40), *prices(1, [99], 200), *prices(2, [7])]
+    navs = nav_observations(raw_frame(spark, "nav_history", history))
+    priced = accounts.price_transactions(ledger_of(spark, rows), navs)
+    expected = [
+        (1, date(2024, 1, 1), 0.0, 250.0, 0.0, 250.0, 1),
+        (1, date(2024, 2, 1), 250.0, 0.0, 250.0, 500.0, 1),
+        (1, date(2024, 3, 1), 500.0, -440.0, 0.0, 60.0, 0),
+        (2, date(2024, 2, 1), 0.0, 70.0, 0.0, 70.0, 0),
+        (2, date(2024, 3, 1), 70.0, 0.0, 0.0, 70.0, 0),
+    ]
+    assert_rows(portfolios.monthly_books(priced, navs), expected)
+    assert_rows(portfolios.monthly_books(priced.limit(0), navs), [])
+
+
 def test_each_rate_is_a_root_of_the_investors_flows(spark, folder):
     trades, by_investor, final = trades_in(folder), defaultdict(list), defaultdict(float)
     for row in trades:
