@@ -15,7 +15,15 @@ from fundspark.operators.rows import evaluate_once, first_per_key, last_per_key
 from fundspark.operators.series import fill_forward
 from fundspark.operators.weighted_sums import weighted_sums
 from fundspark.sources.folders import materialize
-from tests.support import assert_rows, day, executed_plan, recorded_plans, rows_of, settings
+from tests.support import (
+    assert_rows,
+    assert_same_rows,
+    day,
+    executed_plan,
+    recorded_scans,
+    rows_of,
+    settings,
+)
 
 
 def stored(spark, rows, schema):
@@ -165,12 +173,13 @@ def test_an_asof_join_spreads_a_hot_day(spark, large_scale):
 
 
 def test_an_asof_join_counts_its_events_in_one_pass(spark, either_scale):
-    events = stored(spark, [(1, day(2)), (1, day(3)), (None, day(2))], "key int, at date")
+    rows = [(1, day(2)), (1, day(3)), (None, day(2))]
+    events = stored(spark, rows, "key int, at date")
     series = stored(spark, [(1, day(1))], "key int, since date")
-    with recorded_plans(spark) as plans:
-        joined = asof_join(events, series, "key", "at", "since", spread_by="at")
-    assert not plans
-    assert "ReusedExchange" in executed_plan(joined)
+    with recorded_scans(spark) as scans:
+        joined = rows_of(asof_join(events, series, "key", "at", "since", spread_by="at"))
+    assert sorted(map(scans.count, set(scans))) == [1, 2]
+    assert_same_rows(joined, [(*row, since) for row, since in zip(rows, (day(1), day(1), None))])
     assert_rows(asof_join(events.limit(0), series, "key", "at", "since", spread_by="at"), [])
 
 
